@@ -46,16 +46,12 @@ def merge_exports(spark: SparkSession, source: str, stored: Table) -> DataFrame:
     before = stored.read()
     incoming = stage(graph.triple_set(load_records(spark, source, stored.location)))
     stored.append(stored.missing(incoming))
+    added = stored.written_in(stored.commits()[-1])
 
-    def marked(triples: DataFrame, mark: str) -> DataFrame:
-        return triples.select(*TRIPLE_COLUMNS, F.lit(mark).alias("mark"))
-
-    def occurs_in(mark: str) -> Column:
-        return F.bool_or(F.col("mark") == mark)
-
-    origin = F.when(~occurs_in("before"), "added").when(occurs_in("incoming"), "both")
-    both_sides = marked(before, "before").union(marked(incoming, "incoming"))
-    return both_sides.groupBy(*TRIPLE_COLUMNS).agg(origin.otherwise("stored").alias("origin"))
+    triple = F.struct(*TRIPLE_COLUMNS).alias("triple")
+    confirmed = incoming.select(triple, F.lit("both").alias("origin"))
+    kept = before.select(triple).join(confirmed, "triple", "left").fillna({"origin": "stored"})
+    return kept.select("triple.*", "origin").union(added.withColumn("origin", F.lit("added")))
 
 
 def changes_between(records: DataFrame, old: datetime, new: datetime) -> DataFrame:

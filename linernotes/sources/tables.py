@@ -32,6 +32,11 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return _unwrapped(spark.read.schema(TABLES[name]).parquet(location), name)
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """No rows, in the layout that `scan_table` gives the table `name`."""
+    return _unwrapped(spark.createDataFrame([], TABLES[name]), name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder."""
     return scan_table(spark, table_path(data_dir, name), name)

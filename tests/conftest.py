@@ -1,11 +1,14 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from linernotes.session import get_session
+from linernotes.sources.filesystem import FileSystem
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Stopped, table_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +59,27 @@ def as_if_large(settings):
     )
 
 
+@pytest.fixture
+def stop_after(monkeypatch):
+    """A context in which a job is stopped once it has renamed so many results into place."""
+    rename = FileSystem.rename
+
+    @contextmanager
+    def stopping(renames):
+        attempts = count()
+
+        def rename_or_stop(files, source, target):
+            if next(attempts) >= renames:
+                raise Stopped
+            rename(files, source, target)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(FileSystem, "rename", rename_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -74,3 +98,15 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def export_files(tmp_path_factory, awkward_data):
+    """A folder with the files whose content the awkward `entity_lines` table holds."""
+    folder = tmp_path_factory.mktemp("exports")
+    for line in table_rows(awkward_data, "entity_lines"):
+        path = folder / line["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("a", encoding="utf-8") as file:
+            print(line["line_text"], file=file)
+    return str(folder)

@@ -17,6 +17,10 @@ BASE = DEFAULT_SITE.uri_base
 START = datetime(2016, 10, 9, tzinfo=timezone.utc)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def at(hours):
     return START + timedelta(hours=hours)
 

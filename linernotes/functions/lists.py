@@ -4,6 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column) -> Column:
+    """`value` as a new column that is computed once per row, by exploding a list of one.
+
+    Through a plain projection, Catalyst copies an expression into every later filter on its result.
+    """
+    return F.explode(F.array(value))
+
+
 def or_empty(values: Column | str) -> Column:
     """The list, or an empty one in place of null."""
     return F.coalesce(values, F.array())

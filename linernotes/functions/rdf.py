@@ -1,25 +1,24 @@
 """RDF terms: the triples that a record stands for, and tests on triples.
 
-A triple is a row `(s, p, o, o_kind, o_type)` in which vocabulary terms are prefixed names.
+A triple is a row `(s, p, o, o_kind, o_type)` in which vocabulary terms are prefixed names. On their
+way out of a record, triples travel in a shorter form, as *statements* `(uri, property_no, value)`.
+Property 0 is the record's type, and its fields follow in order.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linernotes.functions.lists import distinct_members
 from linernotes.functions.records import values_of
-from linernotes.model import FIELDS, Field, Shape
+from linernotes.model import FIELDS, Shape
 
 TRIPLE_COLUMNS = ("s", "p", "o", "o_kind", "o_type")
 RDF_TYPE = "rdf:type"
 XSD_STRING = "xsd:string"
 XSD_INTEGER = "xsd:integer"
 
-_LITERAL_TYPES = {Shape.TEXT: XSD_STRING, Shape.INTEGER: XSD_INTEGER}
-
-
-def predicate(field: Field) -> str:
-    return f"schema:{field.json_name}"
+_SHAPE_TYPES = {Shape.TEXT: XSD_STRING, Shape.INTEGER: XSD_INTEGER}
+_PREDICATES = [RDF_TYPE, *(f"schema:{field.json_name}" for field in FIELDS)]
+_LITERAL_TYPES = [None, *(_SHAPE_TYPES.get(field.shape) for field in FIELDS)]
 
 
 def class_iri(class_name: Column) -> Column:
@@ -27,28 +26,22 @@ def class_iri(class_name: Column) -> Column:
     return F.concat(F.when(class_name == "Resource", "rdfs:").otherwise("schema:"), class_name)
 
 
-def _statements(p: str, objects: Column, literal_type: str | None) -> Column:
-    return F.transform(
-        distinct_members(objects),
-        lambda o: F.struct(
-            F.col("uri").alias("s"),
-            F.lit(p).alias("p"),
-            o.alias("o"),
-            F.lit("literal" if literal_type else "iri").alias("o_kind"),
-            F.lit(literal_type).cast("string").alias("o_type"),
-        ),
-    )
-
-
-def record_triples() -> Column:
-    """The triples of the record in the current row, as a list."""
-    return F.concat(
-        _statements(RDF_TYPE, F.transform("type_names", class_iri), None),
-        *(
-            _statements(predicate(field), values_of(field), _LITERAL_TYPES.get(field.shape))
-            for field in FIELDS
-        ),
-    )
+def property_values() -> Column:
+    """For the record in the current row, the list of values of each property, by its number."""
+    return F.array("type_names", *map(values_of, FIELDS))
+
+
+def statement_triple() -> list[Column]:
+    """The five columns of the triple that the statement in the current row stands for."""
+    number, value = F.col("property_no"), F.col("value")
+    literal_type = F.lit(_LITERAL_TYPES)[number]
+    return [
+        F.col("uri").alias("s"),
+        F.lit(_PREDICATES)[number].alias("p"),
+        F.when(number == 0, class_iri(value)).otherwise(value).alias("o"),
+        F.when(literal_type.isNull(), "iri").otherwise("literal").alias("o_kind"),
+        literal_type.alias("o_type"),
+    ]
 
 
 def states_type() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linernotes.functions.lists import as_set
-from linernotes.model import FIELD_NAMES, KINDS, OTHER_KIND, Field, Shape
+from linernotes.model import FIELD_NAMES, FIELDS, KINDS, OTHER_KIND, Field, Shape
 
 
 def kind_of(type_names: Column | str = "type_names") -> Column:
@@ -24,8 +24,13 @@ def content() -> list[Column]:
 
 
 def fields_digest() -> Column:
-    """SHA-256 of the thirteen fields, to compare records without shuffling their content."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*FIELD_NAMES)), 256))
+    """A 128-bit hash of the thirteen fields, to compare records without shuffling their content."""
+    # Spark's hashes skip nulls, so each value is marked with its field and lists are spelled out.
+    marked = []
+    for field in FIELDS:
+        value = F.to_json(field.name) if field.shape is Shape.LINKS else F.col(field.name)
+        marked += [F.lit(field.name), value]
+    return F.struct(F.xxhash64(*marked), F.xxhash64(*reversed(marked)))
 
 
 def values_of(field: Field) -> Column:

@@ -15,7 +15,8 @@ _BASE_LETTERS = {
 
 def search_form(text: Column | str) -> Column:
     """The text as the catalogue search sees it: lower case and single-spaced; null if blank."""
-    return F.nullif(F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\r]+", " ")), F.lit(""))
+    single_spaced = F.regexp_replace(F.lower(text), r"[ \t\n\r]{2,}|[\t\n\r]", " ")
+    return F.nullif(F.trim(single_spaced), F.lit(""))
 
 
 def fold_accents(form: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Triples as lines of Turtle, and back.
 
-Each line is one statement with every name written in full (the N-Triples subset of Turtle), so
+Each line is one triple with every name written in full (the N-Triples subset of Turtle), so
 each part file is a valid document of its own and files can be split at any line.
 """
 
@@ -23,6 +23,14 @@ _PREFIXES = {namespace: prefix for prefix, namespace in _NAMESPACES.items()}
 _SPECIAL = r'\x00-\x20<>"{}|^`\\%'
 _PERCENT_SIGN = rf"\u{ord('%'):04X}"
 
+# Nearly all IRIs are as plain as this, and are written without a closer look.
+_PLAIN_IRI = r"^[\w:/.,#-]*+\z"
+
+
+def _in_full(name: str) -> str:
+    prefix, local_name = name.split(":")
+    return _NAMESPACES[f"{prefix}:"] + local_name
+
 
 def _swap_start(name: Column, starts: dict[str, str]) -> Column:
     swapped = (
@@ -42,54 +50,77 @@ def _write_iri(iri: Column) -> Column:
         )
 
     pieces = F.regexp_extract_all(iri, F.lit(f"[^{_SPECIAL}]+|[{_SPECIAL}]"), 0)
-    return F.concat(F.lit("<"), F.array_join(F.transform(pieces, escape), ""), F.lit(">"))
+    escaped = F.when(iri.rlike(_PLAIN_IRI), iri).otherwise(
+        F.array_join(F.transform(pieces, escape), "")
+    )
+    return F.concat(F.lit("<"), escaped, F.lit(">"))
+
+
+def _inside(term: Column) -> Column:
+    """The term without its first and last character."""
+    return F.substring(term, 2, F.length(term) - 2)
 
 
 def _read_iri(term: Column) -> Column:
-    encoded = F.replace(F.btrim(term, F.lit("<>")), F.lit(_PERCENT_SIGN), F.lit("%25"))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    encoded = F.replace(_inside(term), F.lit(_PERCENT_SIGN), F.lit("%25"))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(term.contains("%") | term.contains("\\"), decoded).otherwise(_inside(term))
 
 
 def _write_string(text: Column) -> Column:
     # Every escape in a JSON string means the same in a Turtle string.
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return _inside(F.to_json(F.array(text)))
 
 
 def _read_string(quoted: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")[0]
+    unescaped = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")[0]
+    return F.when(quoted.contains("\\"), unescaped).otherwise(_inside(quoted))
 
 
-def statement() -> Column:
-    """The triple in the current row as one line of Turtle."""
+def _renamed(starts: dict[str, str], is_type: Column) -> dict[str, Column]:
     p, o, o_type = F.col("p"), F.col("o"), F.col("o_type")
-    datatype = F.concat(F.lit("^^"), _write_iri(_swap_start(o_type, _NAMESPACES)))
-    literal = F.concat(_write_string(o), F.when(o_type != XSD_STRING, datatype).otherwise(""))
-    iri = _write_iri(F.when(p == RDF_TYPE, _swap_start(o, _NAMESPACES)).otherwise(o))
-    return F.concat_ws(
-        " ",
-        _write_iri(F.col("s")),
-        _write_iri(_swap_start(p, _NAMESPACES)),
-        F.when(F.col("o_kind") == "iri", iri).otherwise(literal),
-        F.lit("."),
-    )
+    is_class = is_type & (F.col("o_kind") == "iri")
+    return {
+        "p": _swap_start(p, starts),
+        "o": F.when(is_class, _swap_start(o, starts)).otherwise(o),
+        "o_type": _swap_start(o_type, starts),
+    }
+
+
+def full_names() -> dict[str, Column]:
+    """The columns of a triple that can hold a vocabulary term, with its prefix written out."""
+    return _renamed(_NAMESPACES, F.col("p") == RDF_TYPE)
+
+
+def prefixed_names() -> dict[str, Column]:
+    """The reverse of `full_names`."""
+    return _renamed(_PREFIXES, F.col("p") == _in_full(RDF_TYPE))
+
+
+def line() -> Column:
+    """The triple in the current row, which has `full_names`, as one line of Turtle."""
+    o, o_type = F.col("o"), F.col("o_type")
+    datatype = F.when(o_type != _in_full(XSD_STRING), _write_iri(o_type))
+    literal = F.concat_ws("^^", _write_string(o), datatype)
+    term = F.when(F.col("o_kind") == "iri", _write_iri(o)).otherwise(literal)
+    return F.concat_ws(" ", _write_iri(F.col("s")), _write_iri(F.col("p")), term, F.lit("."))
 
 
-def statement_terms(line: Column) -> Column:
-    """The three terms of a line that `statement` wrote, as a list."""
-    return F.split(F.rtrim(line, F.lit(" .")), " ", 3)
+def terms_of(text: Column) -> Column:
+    """The three terms of a `line`, as a list."""
+    return F.split(F.left(text, F.length(text) - len(" .")), " ", 3)
 
 
 def triple_columns(terms: Column) -> list[Column]:
-    """The five columns of the triple that `statement_terms` spell."""
-    p, term = _swap_start(_read_iri(terms[1]), _PREFIXES), terms[2]
-    is_iri, iri = term.startswith("<"), _read_iri(term)
-    datatype = _swap_start(_read_iri(F.substring_index(term, "^^", -1)), _PREFIXES)
-    text = _read_string(F.regexp_replace(term, r"\^\^<[^<>]*>\z", ""))
-    o = F.when(~is_iri, text).when(p == RDF_TYPE, _swap_start(iri, _PREFIXES)).otherwise(iri)
+    """The five columns, with `full_names`, of the triple that three terms spell."""
+    term = terms[2]
+    is_iri, is_plain = term.startswith("<"), term.endswith('"')
+    datatype = F.substring_index(term, "^^", -1)
+    quoted = F.when(is_plain, term).otherwise(F.regexp_replace(term, r"\^\^<[^<>]*>\z", ""))
     return [
         _read_iri(terms[0]).alias("s"),
-        p.alias("p"),
-        o.alias("o"),
+        _read_iri(terms[1]).alias("p"),
+        F.when(is_iri, _read_iri(term)).otherwise(_read_string(quoted)).alias("o"),
         F.when(is_iri, "iri").otherwise("literal").alias("o_kind"),
-        F.when(term.endswith('"'), XSD_STRING).when(~is_iri, datatype).alias("o_type"),
+        F.when(is_plain, _in_full(XSD_STRING)).when(~is_iri, _read_iri(datatype)).alias("o_type"),
     ]

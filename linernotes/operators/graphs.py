@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import skew_join
+from linernotes.operators.ordering import hash_first
 from linernotes.sources.scratch import stage
 
 
@@ -61,24 +62,21 @@ def _final_groups(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each distinct `node`, the smallest node of its component as `group`, and its `size`.
 
-    Direction is ignored. In each pass every node points to whichever of itself and its neighbours
-    has the lowest hash, and nodes whose pointers lead to the same place become one. The graph
-    shrinks by a constant factor per pass, so even a long chain takes few passes.
+    Direction is ignored. In each pass every node points to its neighbour with the lowest hash. Such
+    pointers soon end in a mutual pair, and nodes whose pointers lead to the same place become one.
+    A hub takes in all its leaves at once, and even a chain shrinks by a constant factor per pass.
     """
 
     def simplified(links: DataFrame) -> DataFrame:
         return stage(links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
 
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("node"))
-
     merges: list[DataFrame] = []
     links = simplified(both_directions(edges))
     while not links.isEmpty():
-        lowest = F.least(F.min(lot("dst")), lot("src"))["node"]
+        lowest = F.min(F.struct(F.xxhash64("dst", F.lit(len(merges))), "dst"))["dst"]
         pointers = stage(links.groupBy("src").agg(lowest).toDF("node", "next"))
-        groups = _walk(pointers, 4).select("node", F.element_at("trail", -1).alias("group"))
-        merges.append(stage(groups))
+        end = F.array_min(F.slice("trail", -2, 2))
+        merges.append(stage(_walk(pointers, 4).select("node", end.alias("group"))))
         links = simplified(_between_groups(links, merges[-1]))
     return _final_groups(nodes, merges)
 
@@ -87,28 +85,29 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, steps_per_pass: int = 4) ->
     """Each `node` that directed edges lead to from the `(node, seed)` rows, and those themselves.
 
     `hops` is the fewest edges needed and `seed` the smallest label at that distance. This is a
-    breadth-first search without a depth limit that only ever expands its frontier.
+    breadth-first search without a depth limit. After each pass the edges into reached nodes are
+    dropped, so following a long chain does not mean reading the rest of the graph again.
     """
 
     def nearest(paths: DataFrame) -> DataFrame:
         best = F.min(F.struct("hops", "seed")).alias("best")
-        return paths.groupBy("node").agg(best).select("node", "best.*")
+        return paths.groupBy(hash_first(["node"])).agg(best).select("node", "best.*")
 
-    edges = stage(edges.select(F.col("src").alias("node"), "dst").distinct())
-    reached = frontier = stage(nearest(seeds.withColumn("hops", F.lit(0))))
+    edges = edges.select(F.col("src").alias("node"), "dst")
+    frontier = stage(nearest(seeds.withColumn("hops", F.lit(0))))
+    waves, reached = [frontier], []
     for depth in count(steps_per_pass, steps_per_pass):
-        if frontier.isEmpty():
-            break
-        waves = []
         for _ in range(steps_per_pass):
-            stepped = skew_join(edges, frontier, "node").select("dst", F.col("hops") + 1, "seed")
-            frontier = nearest(stepped.toDF("node", "hops", "seed"))
+            steps = skew_join(edges, frontier, "node")
+            frontier = nearest(steps.selectExpr("dst AS node", "hops + 1 AS hops", "seed"))
             waves.append(frontier)
-        found = nearest(reduce(DataFrame.union, waves))
-        new = stage(found.join(reached, "node", "left_anti"))
-        reached = reached.union(new)
-        frontier = new.where(F.col("hops") == depth)
-    return reached
+        found = stage(nearest(reduce(DataFrame.union, waves)))
+        reached.append(found)
+        waves, frontier = [], found.where(F.col("hops") == depth)
+        if frontier.isEmpty():
+            break
+        edges = stage(skew_join(edges, found.selectExpr("node AS dst"), "dst", "left_anti"))
+    return reduce(DataFrame.union, reached)
 
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def skew_join(
     hint: a side is broadcast only if Spark measures it as small. Key types must match exactly.
     """
     key = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (left, right))
+    key_hash = F.xxhash64(*key)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 

@@ -20,14 +20,22 @@ from linernotes.sources.scratch import stage
 _BLOCK = "_block"
 
 
+def hash_first(keys: Sequence[str]) -> list[Column]:
+    """Group keys led by their hash, for windows and for aggregates that Spark computes by sorting.
+
+    The groups are the same, but the sort compares numbers instead of uris that begin alike.
+    """
+    return [F.xxhash64(*keys).alias("_hash"), *map(F.col, keys)]
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group by `order`.
 
-    As an aggregate this reduces a hot key to one row per task before the shuffle. Grouping by the
-    key's hash too changes no group, but gives the aggregate's sort a number to compare first.
+    As an aggregate this reduces a hot key to one row per task before the shuffle.
     """
-    last = F.max_by(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_last")
-    return rows.groupBy(F.xxhash64(*keys), *keys).agg(last).select(*keys, "_last.*")
+    last = F.max(F.struct(*order, *rows.drop(*keys, *order).columns)).alias("_last")
+    groups = rows.groupBy(hash_first(keys)).agg(last)
+    return groups.select(*keys, "_last.*").select(rows.columns)
 
 
 def top_rows(
@@ -107,13 +115,14 @@ def with_earlier(
 ) -> DataFrame:
     """Add one column per summary of the rows that come earlier in the group, by ascending `order`.
 
-    No two rows of a group may be equal in `order`. Without keys, all rows form one group.
+    Rows of a group that are equal in `order` must be copies. Without keys, all rows form one group.
     """
     blocks = _stage_blocks(rows.repartitionByRange(*keys, *order).withColumn("_all", F.lit(0)))
     group = list(keys) or ["_all"]
+    piece = [*group, _BLOCK]
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*group, _BLOCK).orderBy(*order).rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*hash_first(piece)).orderBy(*order).rowsBetween(*before)
 
     of_blocks, carried, merged = [], [], []
     for name, summary in summaries.items():
@@ -123,11 +132,14 @@ def with_earlier(
         local = summary.of_frame(value).over(earlier_rows)
         merged.append(summary.merge(F.col(carry), local).alias(name))
 
-    # Only a block's first group can have begun earlier, so this holds at most one row per block.
+    # Only the first and the last group of a block can reach beyond it. So both broadcasts hold at
+    # most two rows per shuffle partition.
+    outer_groups = F.array(F.min(F.struct(*group)), F.max(F.struct(*group))).alias("groups")
+    at_cuts = blocks.groupBy(_BLOCK).agg(outer_groups).select(F.inline("groups"), _BLOCK)
     carries = (
-        blocks.groupBy(*group, _BLOCK)
+        blocks.join(F.broadcast(at_cuts), piece, "left_semi")
+        .groupBy(piece)
         .agg(*of_blocks)
-        .select(*group, _BLOCK, F.count("*").over(earlier_blocks).alias("_earlier"), *carried)
-        .where(F.col("_earlier") > 0)
+        .select(*piece, *carried)
     )
-    return blocks.join(carries, [*group, _BLOCK], "left").select(*rows.columns, *merged)
+    return blocks.join(F.broadcast(carries), piece, "left").select(*rows.columns, *merged)

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from linernotes.functions import rdf
 
 
+def statements_of(records: DataFrame) -> DataFrame:
+    """One row `(uri, property_no, value)` per type, value and list member of each record."""
+    return (
+        records.select("uri", F.posexplode(rdf.property_values()).alias("property_no", "values"))
+        .select("uri", "property_no", F.explode("values").alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+
+
 def triple_set(records: DataFrame) -> DataFrame:
     """The distinct triples of the records, from one pass and one shuffle."""
-    return records.select(F.inline(rdf.record_triples())).distinct()
+    return statements_of(records).distinct().select(rdf.statement_triple())
 
 
 def stated_types(triples: DataFrame, subject: str, class_iri: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions import rdf
+from linernotes.functions.lists import or_empty
 from linernotes.functions.rdf import TRIPLE_COLUMNS
 from linernotes.model import FIELD_NAMES, RECORD_ORDER
 from linernotes.operators import triples as graph
 from linernotes.operators.graphs import reachable
 from linernotes.operators.joins import skew_join
+from linernotes.operators.ordering import hash_first
 from linernotes.sources.filesystem import publish, require_absent
 from linernotes.sources.jsonld import load_records
 from linernotes.sources.scratch import scratch_path, stage
@@ -65,20 +67,25 @@ def changes_between(records: DataFrame, old: datetime, new: datetime) -> DataFra
         order = F.when(F.col("exported_at") < time, F.struct(*RECORD_ORDER))
         return F.max_by(F.struct("type_names", *FIELD_NAMES), order)
 
-    def only_in(triples: str, others: str, change: str) -> Column:
-        return F.transform(
-            F.array_except(triples, others), lambda one: one.withField("change", F.lit(change))
-        )
+    def only_in(version: str, other: str, change: str) -> Column:
+        values = F.array_except(version, or_empty(other))
+        return F.struct(F.lit(change).alias("change"), values.alias("values"))
 
     return (
-        records.groupBy("uri")
+        records.where(F.col("exported_at") < max(old, new))
+        .groupBy(hash_first(["uri"]))
         .agg(version_at(old).alias("old"), version_at(new).alias("new"))
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("uri", "new", "old.*")
-        .select("uri", "new", rdf.record_triples().alias("old"))
+        .select("uri", rdf.property_values().alias("old"), "new")
         .select("uri", "old", "new.*")
-        .select("old", rdf.record_triples().alias("new"))
-        .select(F.inline(F.concat(only_in("old", "new", "delete"), only_in("new", "old", "add"))))
+        .select("uri", "old", rdf.property_values().alias("new"))
+        .select("uri", F.posexplode(F.arrays_zip("old", "new")).alias("property_no", "versions"))
+        .select("uri", "property_no", "versions.*")
+        .select("*", F.inline(F.array(only_in("old", "new", "delete"), only_in("new", "old", "add"))))
+        .withColumn("value", F.explode("values"))
+        .where(F.col("value").isNotNull())
+        .select(*rdf.statement_triple(), "change")
     )
 
 

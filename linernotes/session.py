@@ -4,7 +4,8 @@ Results do not depend on session settings, so any session will do. The defaults
 jobs faster, and give way to whatever the cluster or `spark-submit` has set.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +25,28 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.files.openCostInBytes"] = "256k"
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, defaults)
     return spark
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of `settings` for which the session has no value of its own."""
+    filled = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -6,6 +6,7 @@ the crawls' folders. Each file is in exactly one of the two places, and the next
 moves that a stop interrupted: no line is lost or doubled.
 """
 
+import posixpath
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import skew_join
+from linernotes.session import unless_set
 from linernotes.sources import jsonld
 from linernotes.sources.filesystem import FileSystem, publish
 
@@ -21,7 +23,8 @@ CRAWLS = "crawls"
 BAD_RESPONSES = "quarantine/responses"
 INVALID_ENTRIES = "quarantine/entries"
 
-_PARALLEL_MOVES = 16
+_PARALLEL_MOVES = 8
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class CrawlArchive:
@@ -68,18 +71,24 @@ class CrawlArchive:
         folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+/[^/]+\z", 1)
         has_lines = self._files.exists(f"{self.location}/{jsonld.EXPORT_FILES.partition('/')[0]}")
         paths = [f"{self.location}/{jsonld.EXPORT_FILES}"] if has_lines else []
-        return jsonld.read_written_records(
-            self._spark, paths, folder.cast("bigint").alias("crawl_id")
-        )
+        # Left to itself, Spark starts one task per crawl merely to list the files.
+        listing_tasks = str(self._spark.sparkContext.defaultParallelism)
+        with unless_set(self._spark, {_LISTING_TASKS: listing_tasks}):
+            crawl_id = folder.cast("bigint").alias("crawl_id")
+            return jsonld.read_written_records(self._spark, paths, crawl_id)
 
     def _run(self, run: int | str) -> str:
         return f"{self.location}/_runs/run-{run}"
 
     def _deliver(self, run: int) -> None:
-        def move(path: str) -> None:
-            crawl_id, file_name = path.rpartition("crawl_id=")[2].split("/")
-            folder = jsonld.EXPORT_FILES.replace("*", crawl_id)
-            self._files.rename(path, f"{self.location}/{folder}/{file_name}")
+        def move(folder: str) -> None:
+            crawl_id = folder.rpartition("=")[2]
+            target = f"{self.location}/{jsonld.EXPORT_FILES.replace('*', crawl_id)}"
+            try:
+                self._files.rename(folder, target)
+            except FileExistsError:
+                for file in self._files.glob(f"{folder}/part-*"):
+                    self._files.rename(file, f"{target}/{posixpath.basename(file)}")
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, self._files.glob(f"{self._run(run)}/lines/crawl_id=*/part-*")))
+            list(pool.map(move, self._files.glob(f"{self._run(run)}/lines/crawl_id=*")))

@@ -12,7 +12,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:

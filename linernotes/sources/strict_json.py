@@ -1,14 +1,12 @@
 """Strict reading of JSON objects from a text column.
 
 On its own `from_json` forgives too much for data that must be accounted for: it ignores whatever
-follows the first value, and reads any number, list or object into a string field. Here the text is
-parsed inside an envelope whose end marker only an intact object leaves in place, and scalars are
-read as variants so that their JSON type can be checked. A sound text is still parsed only once.
+follows the first value, and reads any number, list or object into a string field. So the text is
+parsed inside an envelope whose end marker only an intact object leaves in place. If a string field
+then looks like another JSON value, a second parse, into variants, tells whether it was quoted.
 """
 
-from collections.abc import Collection
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +19,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from linernotes.functions.lists import once
+
 MALFORMED = "malformed"
 MISTYPED = "mistyped"
 
@@ -31,6 +31,9 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# What a string field holds after reading a list, an object, a boolean or a number.
+_LIKE_OTHER_JSON = r'^(?:[\[{]|(?:true|false|"-?Infinity"|-?[0-9][-+.0-9eE]*)\z)'
+
 
 def _in_envelope(text: Column, fields: list[StructField]) -> Column:
     value = StructType([*fields, StructField(_END, StringType())])
@@ -54,14 +57,30 @@ def is_json_object(text: Column) -> Column:
     return F.forall(F.array(_in_envelope(text, [])), _is_intact)
 
 
-def _with_variant_scalars(data_type: DataType) -> DataType:
+def _with_variant_strings(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType(
-            [StructField(field.name, _with_variant_scalars(field.dataType)) for field in data_type]
+            [StructField(field.name, _with_variant_strings(field.dataType)) for field in data_type]
         )
     if isinstance(data_type, ArrayType):
-        return ArrayType(_with_variant_scalars(data_type.elementType))
-    return VariantType()
+        return ArrayType(_with_variant_strings(data_type.elementType))
+    return VariantType() if isinstance(data_type, StringType) else data_type
+
+
+def _all_strings(
+    value: str, data_type: DataType, test: Callable[[str, str], str], name: str = ""
+) -> str:
+    """SQL for whether every non-null string within `value` passes `test(string, member name)`."""
+    if isinstance(data_type, StructType):
+        return " AND ".join(
+            _all_strings(f"{value}.`{field.name}`", field.dataType, test, field.name)
+            for field in data_type
+        )
+    if isinstance(data_type, ArrayType):
+        each = _all_strings("member", data_type.elementType, test, name)
+        return f"({value} IS NULL OR forall({value}, member -> {each}))"
+    is_string = isinstance(data_type, StringType)
+    return f"({value} IS NULL OR {test(value, name)})" if is_string else "true"
 
 
 def parse_objects(
@@ -80,34 +99,30 @@ def parse_objects(
     in `unchecked` may be anything.
     """
 
-    def fits(value: Column, data_type: DataType, name: str) -> Column:
-        if isinstance(data_type, StructType):
-            checked = (field for field in data_type if field.name not in unchecked)
-            return reduce(and_, (fits(value[f.name], f.dataType, f.name) for f in checked))
-        if isinstance(data_type, ArrayType):
-            return value.isNull() | F.forall(value, lambda v: fits(v, data_type.elementType, name))
-        allowed = f"VOID|{data_type.simpleString().upper()}"
-        if name in numbers_as_text:
-            allowed += "|BIGINT|DECIMAL|DOUBLE"
-        return value.isNull() | F.schema_of_variant(value).rlike(f"^(?:{allowed})")
-
-    text = F.col(text_column)
-    envelope = _in_envelope(text, _with_variant_scalars(schema).fields)
-    loose = F.col("_loose")
+    def is_beyond_doubt(string: str, _: str) -> str:
+        return f"{string} NOT RLIKE r'{_LIKE_OTHER_JSON}'"
+
+    def has_allowed_type(variant: str, name: str) -> str:
+        allowed = "VOID|STRING" + ("|BIGINT|DECIMAL|DOUBLE" if name in numbers_as_text else "")
+        return "true" if name in unchecked else f"schema_of_variant({variant}) RLIKE '^({allowed})'"
+
+    text, is_intact = F.col(text_column), _is_intact(F.col("_envelope"))
+    in_doubt = is_intact & ~F.expr(_all_strings("document", schema, is_beyond_doubt))
+    variants = F.when(in_doubt, _in_envelope(text, _with_variant_strings(schema).fields))
+    well_typed = F.expr(_all_strings("get(_variants.values, 0)", schema, has_allowed_type))
+    is_sound = F.col("_variants").isNull() | (_is_intact(F.col("_variants")) & well_typed)
     problem = (
-        F.when(_is_intact(F.col("_envelope")) & fits(loose, schema, ""), F.lit(None))
+        F.when(is_intact & is_sound, F.lit(None))
         .when(is_json_object(text), MISTYPED)
         .otherwise(MALFORMED)
     )
-    typed = loose.dropFields(_END).cast(schema)
-    # Exploding a one-element list evaluates it once. Through a plain projection, Catalyst would
-    # copy the parse into every later filter that mentions its result.
+    document = F.when(F.col("json_problem").isNull(), F.col("document").dropFields(_END))
     return (
-        rows.withColumn("_envelope", F.explode(F.array(envelope)))
-        .withColumn("_loose", F.get("_envelope.values", 0))
-        .withColumn("json_problem", F.explode(F.array(problem)))
-        .withColumn("document", F.when(F.col("json_problem").isNull(), typed))
-        .drop("_envelope", "_loose")
+        rows.withColumn("_envelope", once(_in_envelope(text, schema.fields)))
+        .withColumn("document", F.get("_envelope.values", 0))
+        .withColumn("_variants", variants)
+        .withColumn("json_problem", once(problem))
+        .select(*rows.columns, "json_problem", document.alias("document"))
     )
 
 

@@ -8,6 +8,17 @@ from linernotes.model import LINK_FIELDS
 from linernotes.schemas import TABLES
 from linernotes.sources.filesystem import FileSystem
 
+# The tables whose rows take far longer to parse than to read, with their keys. They compress so
+# well that Spark's smallest split holds many seconds of work, so a table too small to give every
+# core a split is dealt out among the cores.
+_COSTLY_ROWS = {
+    "feed_responses": ["response_id"],
+    "feed_pages": ["page_id"],
+    "entity_lines": ["file_path", "line_no"],
+    "playlist_lines": ["playlist_id", "line_no"],
+}
+_MIN_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -29,7 +40,12 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
     The links of entity records come back as the plain uris they lead to.
     """
-    return _unwrapped(spark.read.schema(TABLES[name]).parquet(location), name)
+    rows = spark.read.schema(TABLES[name]).parquet(location)
+    if name in _COSTLY_ROWS:
+        files, cores = FileSystem(spark, location), spark.sparkContext.defaultParallelism
+        if files.exists(location) and files.size(location) < cores * _MIN_SPLIT_BYTES:
+            rows = rows.repartition(cores, *_COSTLY_ROWS[name])
+    return _unwrapped(rows, name)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

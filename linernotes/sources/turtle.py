@@ -7,11 +7,11 @@ from linernotes.functions import turtle
 
 
 def write_turtle(triples: DataFrame, folder: str) -> None:
-    """Write UTF-8 Turtle, one statement per line. Every part file is a document of its own."""
-    triples.select(turtle.statement()).write.text(folder)
+    """Write UTF-8 Turtle, one triple per line. Every part file is a document of its own."""
+    triples.withColumns(turtle.full_names()).select(turtle.line()).write.text(folder)
 
 
 def read_turtle(spark: SparkSession, folder: str) -> DataFrame:
     """The triples that `write_turtle` wrote. Other styles of Turtle are not understood."""
-    terms = spark.read.text(folder).select(turtle.statement_terms(F.col("value")).alias("terms"))
-    return terms.select(*turtle.triple_columns(F.col("terms")))
+    terms = spark.read.text(folder).select(turtle.terms_of(F.col("value")).alias("terms"))
+    return terms.select(turtle.triple_columns(F.col("terms"))).withColumns(turtle.prefixed_names())

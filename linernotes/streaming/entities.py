@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linernotes.functions.rdf import record_triples
+from linernotes.functions import rdf
 from linernotes.functions.records import content
 from linernotes.model import FIELD_NAMES, RECORD_ORDER
 from linernotes.operators.entities import current_records
@@ -42,13 +42,19 @@ def start_graph_append(
     """Append the triples of arriving parsed lines to the table at `output`, each one only once."""
     graph = Table(lines.sparkSession, output)
     rejects = quarantine(lines.sparkSession, output, "lines")
-    # Bad lines travel in the same stream as the triples, so that no line is parsed twice.
+    # A bad line travels in the same stream, in place of a type, so that no line is parsed twice.
     bad_line = F.when(F.col("verdict") != jsonld.LOADED, F.struct(*jsonld.BAD_LINE_COLUMNS))
-    items = lines.select(F.explode_outer(record_triples()).alias("triple"), bad_line.alias("line"))
+    properties = F.posexplode(rdf.property_values()).alias("property_no", "values")
+    is_statement, is_bad_line = F.col("value").isNotNull(), F.col("line").isNotNull()
+    items = (
+        lines.select("uri", bad_line.alias("line"), properties)
+        .select("uri", "line", "property_no", F.explode_outer("values").alias("value"))
+        .where(is_statement | (is_bad_line & (F.col("property_no") == 0)))
+    )
 
     def store(new: DataFrame, batch_id: int) -> None:
-        rejects.append(new.where(F.col("line").isNotNull()).select("line.*"), batch_id)
-        graph.append(new.where(F.col("triple").isNotNull()).select("triple.*"), batch_id)
+        rejects.append(new.where(is_bad_line).select("line.*"), batch_id)
+        graph.append(new.where(is_statement).select(rdf.statement_triple()), batch_id)
 
     return start_batches(first_arrivals(items), output, store, interval)
 

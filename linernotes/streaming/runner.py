@@ -1,12 +1,12 @@
 """What all streams share: saved progress, replay-safe batches, and skew-safe deduplication."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linernotes.session import unless_set
 from linernotes.sources.scratch import scratch_scope, stage
 
 # Without a watermark state only grows, so it belongs on disk rather than on the heap.
@@ -18,18 +18,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start_batches(
     rows: DataFrame, output: str, store: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:
@@ -49,7 +37,7 @@ def start_batches(
             store(stage(batch, spark), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with unless_set(spark, _STATE_ON_DISK):
         return (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{output.rstrip('/')}/_progress")

@@ -4,7 +4,8 @@ Write each set with its rarest tokens first. To be similar enough to another it
 many tokens that the other lacks, its *spare* tokens, so the first token the two share lies within a
 short prefix of both (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Sets are put in one
 bucket per such token. The same argument holds for the second shared token, the third and so on, so
-a crowded bucket is split by the next token for as long as that pays. No true pair is ever lost.
+a crowded bucket is split by the next token for as long as that pays. Sets that meet in a bucket are
+compared by their fingerprints first, and in full only if those allow. No true pair is ever lost.
 """
 
 from fractions import Fraction
@@ -13,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.fingerprints import fingerprint, most_shared
 from linernotes.functions.lists import collect_in_order
 from linernotes.functions.numbers import ceil_div
 from linernotes.functions.text import trigrams
@@ -21,19 +23,22 @@ from linernotes.sources.scratch import stage
 
 LEFT, BOTH, RIGHT = -1, 0, 1
 
+# What stands for a set in a bucket.
+_SET = ("id", "side", "size", "print")
+
 
 class SimilarityJoin:
     """Finds the pairs of sets with at least `min_shared` tokens and `threshold` similarity.
 
-    `max_bucket_pairs` is the number of pairs above which a bucket is considered for splitting, and
-    `max_listed` the size above which a set is never held in one row. Neither affects the result.
+    A bucket is crowded if it has more than `pairs_per_row` pairs for each row that splitting it
+    takes. A set larger than `max_listed` is never held in one row. Neither affects the result.
     """
 
     def __init__(
         self,
         threshold: float,
         min_shared: int = 1,
-        max_bucket_pairs: int = 20_000,
+        pairs_per_row: int = 60,
         max_listed: int = 20_000,
     ) -> None:
         if not 0 < threshold <= 1:
@@ -41,24 +46,25 @@ class SimilarityJoin:
         # Comparing in whole numbers keeps a pair that lies exactly on the threshold.
         self._threshold = Fraction(threshold).limit_denominator()
         self._min_shared = min_shared
-        self._max_bucket_pairs = max_bucket_pairs
+        self._pairs_per_row = pairs_per_row
         self._max_listed = max_listed
 
     def pairs(self, members: DataFrame) -> DataFrame:
         """The similar pairs as `(left_id, right_id, n_shared, similarity)`.
 
-        `members` holds distinct rows `(id, side, token)` and is read several times. Either the side
-        of every set is `BOTH`, and each pair comes once with its smaller id on the left, or each
-        set is `LEFT` or `RIGHT` and pairs only with the other side.
+        `members` holds distinct rows `(id, side, token)`. Either the side of every set is `BOTH`,
+        and each pair comes once with its smaller id on the left, or each set is `LEFT` or `RIGHT`
+        and pairs only with the other side.
         """
-        members = members.withColumn("token", F.xxhash64("token"))
+        members = stage(members.withColumn("token", F.xxhash64("token")))
         sizes = members.groupBy("id").agg(F.count("*").alias("size"))
-        sizes = stage(sizes.where(F.col("size") >= self._min_shared))
-        is_huge = F.col("size") > self._max_listed
-        overlaps = self._listed_overlaps(skew_join(members, sizes.where(~is_huge), "id"))
-        if not sizes.where(is_huge).isEmpty():
-            large = sizes.where(F.col("size") > int(self._max_listed * self._threshold))
-            overlaps = overlaps.unionByName(self._huge_overlaps(skew_join(members, large, "id")))
+        large = stage(sizes.where(F.col("size") > int(self._max_listed * self._threshold)))
+        if large.isEmpty():
+            overlaps = self._listed_overlaps(members)
+        else:
+            huge = large.where(F.col("size") > self._max_listed)
+            listed = self._listed_overlaps(skew_join(members, huge, "id", "left_anti"))
+            overlaps = listed.unionByName(self._huge_overlaps(skew_join(members, large, "id")))
         shared = F.col("n_shared")
         either = F.col("left_size") + F.col("right_size") - shared
         return overlaps.where(self._suffices(shared)).select(
@@ -84,8 +90,13 @@ class SimilarityJoin:
         frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
         sets = stage(
             skew_join(members, frequencies, "token")
-            .groupBy("id", "side", "size")
-            .agg(collect_in_order("token", "frequency").alias("tokens"))
+            .groupBy("id", "side")
+            .agg(
+                F.count("*").alias("size"),
+                fingerprint("token").alias("print"),
+                collect_in_order("token", "frequency").alias("tokens"),
+            )
+            .where(F.col("size") >= self._min_shared)
         )
         needed = F.greatest(
             ceil_div(F.col("size") * self._threshold.numerator, self._threshold.denominator),
@@ -100,9 +111,11 @@ class SimilarityJoin:
             }
         )
         placed = self._split_crowded(stage(_by_next_token(one_bucket)), sets)
+        total_size = F.col("left_size") + F.col("right_size")
+        by_prints = most_shared(total_size, "left_print", "right_print")
         candidates = (
-            _meetings(placed.select("bucket", "id", "side", "size", "shareable"), "bucket")
-            .where(self._suffices(F.least("left_shareable", "right_shareable")))
+            _meetings(placed.select("bucket", *_SET, "shareable"), "bucket")
+            .where(self._suffices(F.least(by_prints, "left_shareable", "right_shareable")))
             .select("left_id", "right_id")
             .distinct()
         )
@@ -114,10 +127,10 @@ class SimilarityJoin:
 
     def _split_crowded(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
         """Replace each crowded bucket by finer ones, as long as that at least halves its pairs."""
+        is_crowded = F.col("n_pairs") > F.col("n_finer_rows") * self._pairs_per_row
         settled = []
         while True:
-            limit = F.greatest(F.lit(self._max_bucket_pairs), "n_finer_rows")
-            crowded = stage(_bucket_costs(placed).where(F.col("n_pairs") > limit))
+            crowded = stage(_bucket_costs(placed).where(is_crowded))
             if crowded.isEmpty():
                 return reduce(DataFrame.unionByName, settled, placed)
             in_crowded = skew_join(placed, crowded.select("bucket"), "bucket", "left_semi")
@@ -137,9 +150,7 @@ def _by_next_token(placed: DataFrame) -> DataFrame:
     return placed.withColumn("skipped", F.explode(F.sequence(F.lit(0), "spare"))).select(
         F.xxhash64("bucket", F.get("tokens", position)).alias("bucket"),
         F.col("bucket").alias("parent"),
-        "id",
-        "side",
-        "size",
+        *_SET,
         position.alias("position"),
         (F.col("spare") - skipped).alias("spare"),
         (F.col("shareable") - skipped).alias("shareable"),

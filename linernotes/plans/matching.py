@@ -69,7 +69,7 @@ def pair_artist_profiles(
         F.lit(BOTH).alias("side"),
         F.explode(F.concat("authors", "labels")).alias("token"),
     )
-    pairs = SimilarityJoin(threshold, min_shared).pairs(stage(profiles.distinct()))
+    pairs = SimilarityJoin(threshold, min_shared).pairs(profiles.distinct())
     return pairs.withColumn("n_shared", F.col("n_shared").cast("int")).toDF(
         "artist_a", "artist_b", "n_shared", "similarity"
     )

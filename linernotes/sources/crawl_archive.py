@@ -68,7 +68,7 @@ class CrawlArchive:
 
     def read_records(self) -> DataFrame:
         """All exported records, each with the `crawl_id` of its folder."""
-        folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+/[^/]+\z", 1)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
         has_lines = self._files.exists(f"{self.location}/{jsonld.EXPORT_FILES.partition('/')[0]}")
         paths = [f"{self.location}/{jsonld.EXPORT_FILES}"] if has_lines else []
         # Left to itself, Spark starts one task per crawl merely to list the files.

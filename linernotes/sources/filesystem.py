@@ -29,15 +29,13 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in matches]
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def rename(self, source: str, target: str) -> None:
         """Move `source` to `target`, which must not exist yet."""
-        if self.exists(target):
+        destination = self._path(target)
+        if self._fs.exists(destination):
             raise FileExistsError(target)
-        self.make_folder(posixpath.dirname(target))
-        if not self._fs.rename(self._path(source), self._path(target)):
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:

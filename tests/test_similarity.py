@@ -27,9 +27,9 @@ def odd_sets():
     "threshold, min_shared, two_sided, tuning",
     [
         (0.7, 1, False, {}),
-        (0.7, 1, True, {"max_bucket_pairs": 4}),
-        (0.5, 1, False, {"max_bucket_pairs": 4}),
-        (0.5, 4, False, {"max_bucket_pairs": 4, "max_listed": 30}),
+        (0.7, 1, True, {"pairs_per_row": 1}),
+        (0.5, 1, False, {"pairs_per_row": 1}),
+        (0.5, 4, False, {"pairs_per_row": 1, "max_listed": 30}),
         (0.7, 1, True, {"max_listed": 9}),
         (1.0, 1, False, {}),
     ],

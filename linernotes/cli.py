@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linernotes.model import DEFAULT_SITE, RECENT_YEAR, TOP_RATING, Site
 from linernotes.operators.playlists import Catalog
 from linernotes.operators.top_reviews import Criteria
+from linernotes.operators.triples import stored_bound
 from linernotes.plans import (
     crawl,
     end_to_end,
@@ -28,8 +29,10 @@ from linernotes.session import get_session
 from linernotes.sources import jsonld
 from linernotes.sources.album_lists import read_album_lists
 from linernotes.sources.filesystem import publish, require_absent
+from linernotes.sources.scratch import stage
 from linernotes.sources.store import Table
 from linernotes.sources.tables import empty_table, scan_table, stream_table
+from linernotes.sources.turtle import read_turtle
 from linernotes.streaming.entities import (
     start_entity_dedup,
     start_entity_upsert,
@@ -168,17 +171,22 @@ def _export_turtle(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "top-albums",
-    _SOURCE,
+    _argument("source", f"{_EXPORTS}, or the .ttl folder that export-turtle wrote"),
     _OUTPUT,
-    _argument("--query-args", "a query_args table", required=True),
+    _argument("--above", "rating to exceed, of 1000", type=int, default=TOP_RATING),
+    _argument("--query-args", "a query_args table to take that bound from instead"),
     _argument("--arg-set", "which of its rows to use", default=top_albums.DEFAULT_ARG_SET),
 )
 def _top_albums(spark: SparkSession, args: Args) -> None:
-    """Store the triples in the table <output>/graph and the best albums in <output>/ranking."""
-    query_args = scan_table(spark, args.query_args, "query_args")
-    graph = f"{args.output}/graph"
-    ranking = top_albums.rank_exported_albums(query_args, args.source, graph, args.arg_set)
-    Table(spark, f"{args.output}/ranking").replace(ranking)
+    """Rank the albums rated above a bound, best first, in the table <output>/ranking."""
+    bound = args.above
+    if args.query_args:
+        bound = stored_bound(scan_table(spark, args.query_args, "query_args"), args.arg_set)
+    if args.source.rstrip("/").endswith(".ttl"):
+        triples = stage(read_turtle(spark, args.source))
+    else:
+        triples = graph_store.store_triples(spark, args.source, f"{args.output}/graph").read()
+    Table(spark, f"{args.output}/ranking").replace(top_albums.rank_albums(triples, bound))
 
 
 @_command(

@@ -35,6 +35,12 @@ def absolute_url(site: Site, path: Column) -> Column:
     return F.concat(F.lit(site.url), path)
 
 
+def next_page_url(site: Site, link: Column | str) -> Column:
+    """The url that a page's `next` link stands for; null on the last page."""
+    target = F.nullif(link, F.lit(""))
+    return F.when(target.startswith("/"), absolute_url(site, target)).otherwise(target)
+
+
 def _uri(site: Site, collection: str, *parts: Column) -> Column:
     return F.concat(F.lit(site.uri_base + collection), *(part.cast("string") for part in parts))
 

@@ -1,16 +1,15 @@
 """Vectors for artists, albums, labels and writers, in which related entities lie close together.
 
-Each album is tied to its artists, its labels and the writers who reviewed it. Every entity starts
-from a vector of random signs and repeatedly takes the weighted mean of its neighbours' vectors; the
-embedding is the sum of these steps. That is a random projection of the graph's walk matrices
-(FastRP; Chen et al., 2019). It needs only joins and sums, so no vocabulary has to fit one machine.
+Each album is tied to its *partners*: its artists, its labels and the writers who reviewed it. The
+partners start from vectors of random signs. Then, in turn, every album takes the mean direction of
+its partners and every partner that of its albums. This truncated power iteration leaves only what
+whole neighbourhoods share. It needs just joins and sums, so no vocabulary has to fit one machine.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators import triples as graph
-from linernotes.operators.graphs import both_directions
 from linernotes.operators.joins import skew_join
 from linernotes.sources.scratch import stage
 from linernotes.sources.tables import read_table
@@ -43,46 +42,51 @@ def _unit(vector: str) -> Column:
     return F.zip_with(vector, lengths, lambda x, by: F.zeroifnull(F.try_divide(x, by)))
 
 
-def embed_nodes(
-    nodes: DataFrame, edges: DataFrame, dimensions: int = 64, steps: int = 3, seed: int = 0
-) -> DataFrame:
-    """A unit-length `embedding` for each distinct `node`, given each undirected edge once."""
-    links = both_directions(edges).union(nodes.select("node", "node"))
-    # A neighbour counts less the more ties it has: sharing the placeholder artist means little.
-    weights = links.groupBy("src").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
-    links = stage(skew_join(links, weights, "src"))
+def _random_signs(uri: str, dimensions: int) -> Column:
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    return F.transform(axes, lambda axis: F.signum(F.xxhash64(uri, axis)))
 
-    signs = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda axis: F.signum(F.xxhash64("node", axis, F.lit(seed))),
-    )
+
+def _propagate(ties: DataFrame, dimensions: int, steps: int) -> tuple[DataFrame, DataFrame]:
+    """The `vector` of each `album` and that of each `partner`."""
+    # A partner counts less the more albums it has: sharing the placeholder artist means little.
+    weights = ties.groupBy("partner").agg((1 / F.log(2 + F.count("*"))).alias("weight"))
+    weighted = stage(skew_join(ties.select("album", "partner"), weights, "partner"))
     sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(dimensions))
-    vectors = nodes.select(F.col("node").alias("src"), signs.alias("vector"))
-    total = vectors.select("src", F.array_repeat(F.lit(0.0), dimensions).alias("total"))
-    for _ in range(steps):
-        mixed = skew_join(links, vectors, "src").groupBy("dst").agg(F.expr(f"array({sums}) AS sum"))
-        vectors = stage(mixed.select("dst", _unit("sum")).toDF("src", "vector"))
-        added = F.zip_with("total", "vector", lambda x, y: x + y)
-        total = total.join(vectors, "src").select("src", added.alias("total"))
-    return total.select("src", _unit("total").cast("array<float>")).toDF("node", "embedding")
-
-
-def embed_entities(triples: DataFrame, dimensions: int = 64) -> DataFrame:
-    """Each artist, album, label and writer of the graph as `(uri, kind, embedding)`."""
+    total, direction = F.expr(f"array({sums}) AS total"), _unit("total").cast("array<float>")
+
+    def mean_direction(vectors: DataFrame, source: str, target: str) -> DataFrame:
+        totals = skew_join(weighted, vectors, source).groupBy(target).agg(total)
+        return stage(totals.select(target, direction.alias("vector")))
+
+    partners = weights.select("partner", _random_signs("partner", dimensions).alias("vector"))
+    albums = mean_direction(partners, "partner", "album")
+    for _ in range(steps - 1):
+        albums = mean_direction(mean_direction(albums, "album", "partner"), "partner", "album")
+    return albums, mean_direction(albums, "album", "partner")
+
+
+def embed_entities(triples: DataFrame, dimensions: int = 64, steps: int = 5) -> DataFrame:
+    """Each artist, album, label and writer of the graph as `(uri, kind, embedding)`.
+
+    Embeddings have unit length. An entity without ties keeps a random one, which is close to none.
+    """
     ties = stage(album_ties(triples))
-    typed = graph.stated_types(triples, "node", "class").select(
-        "node", F.substring_index("class", "schema:", -1).alias("kind")
+    typed = graph.stated_types(triples, "uri", "class").select(
+        "uri", F.substring_index("class", "schema:", -1).alias("kind")
     )
-    kinds = stage(
+    albums, partners = _propagate(ties, dimensions, steps)
+    return (
         typed.where(F.col("kind").isin(*_KINDS))
         .union(ties.select("album", F.lit("MusicAlbum")))
         .union(ties.select("partner", "kind"))
-        .groupBy("node")
+        .groupBy("uri")
         .agg(F.min("kind").alias("kind"))
+        .join(albums.toDF("uri", "as_album"), "uri", "left")
+        .join(partners.toDF("uri", "as_partner"), "uri", "left")
+        .withColumn("vector", F.coalesce("as_album", "as_partner", _random_signs("uri", dimensions)))
+        .select("uri", "kind", _unit("vector").cast("array<float>").alias("embedding"))
     )
-    edges = ties.select("album", "partner").toDF("src", "dst")
-    embeddings = embed_nodes(kinds.select("node"), edges, dimensions)
-    return kinds.join(embeddings, "node").toDF("uri", "kind", "embedding")
 
 
 def more_like_this(embeddings: DataFrame, uri: str, kind: str, limit: int = 20) -> DataFrame:

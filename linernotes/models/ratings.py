@@ -126,15 +126,17 @@ def predict_top_chances(reviews: DataFrame, location: str) -> DataFrame:
     return predictions.select("review_uri", vector_to_array("probability")[1].alias("probability"))
 
 
-def _dated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = entities.album_reviews(entities.read_snapshot(spark, data_dir))
-    columns = ("review_uri", "rating", "day", "artists", "labels", "album_uri", "authors")
-    return stage(reviews.where(F.col("day").isNotNull()).select(*columns))
+def _dated_reviews(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    current = entities.read_snapshot(spark, data_dir, [*entities.TO_ARTISTS, *fields])
+    reviews = entities.album_reviews(current).where(F.col("day").isNotNull())
+    used = ("review_uri", "rating", "day", "album_uri", *_REVIEW_FACETS)
+    return stage(reviews.select([column for column in reviews.columns if column in used]))
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the earlier reviews, and predict the rating of each later one beside the truth."""
-    reviews = _dated_reviews(spark, data_dir).where(F.col("rating") == _on_scale("rating"))
+    dated = _dated_reviews(spark, data_dir, "record_label", "author")
+    reviews = dated.where(F.col("rating").between(WORST_RATING, BEST_RATING))
     is_held_out = F.col("day") >= RATING_HOLDOUT_START
     location = scratch_path(spark, "rating-model")
     train_rating_model(reviews.where(~is_held_out), location)
@@ -145,7 +147,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each later release, before it has a writer, its chance to make the playlist."""
-    reviews = _dated_reviews(spark, data_dir).drop("authors")
+    reviews = _dated_reviews(spark, data_dir, "record_label")
     is_held_out = F.col("day") >= TOP_HOLDOUT_START
     location = scratch_path(spark, "top-model")
     train_top_model(reviews.where(~is_held_out), location)

@@ -26,10 +26,11 @@ def _standardized_point(careers: DataFrame) -> Column:
     return array_to_vector(F.array(*scaled))
 
 
-def segment_artists(current: DataFrame, n_segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_artists(current: DataFrame, n_segments: int = 5, n_starts: int = 4) -> DataFrame:
     """The career and k-means `segment` of each artist with two reviews or more.
 
-    Segments are numbered from the worst-rated to the best-rated.
+    One random start can end in a poor clustering, so the best of `n_starts` is kept. Segments are
+    numbered from the worst-rated to the best-rated.
     """
     careers = stage(
         entities.artist_reviews(current)
@@ -52,7 +53,10 @@ def segment_artists(current: DataFrame, n_segments: int = 5, seed: int = 0) -> D
         .sortWithinPartitions(_CAREER)
         .select(point, "count")
     )
-    model = KMeans(k=n_segments, seed=seed, weightCol="count", tol=0.01).fit(points)
+    # The block solver fails on fewer distinct points than segments.
+    k_means = KMeans(k=n_segments, weightCol="count", tol=0.01, solver="row")
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(n_starts))
+    model = min(fits, key=lambda fit: round(fit.summary.trainingCost / n_artists, 6))
     centre_ratings = [centre[1] for centre in model.clusterCenters()]
     by_rating = sorted(range(len(centre_ratings)), key=centre_ratings.__getitem__)
     segment = F.array_position(F.lit(by_rating), F.col("prediction")).cast("int") - 1
@@ -62,4 +66,4 @@ def segment_artists(current: DataFrame, n_segments: int = 5, seed: int = 0) -> D
 
 def artist_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the artists into five career types."""
-    return segment_artists(entities.read_snapshot(spark, data_dir))
+    return segment_artists(entities.read_snapshot(spark, data_dir, entities.TO_ARTISTS))

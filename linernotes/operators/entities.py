@@ -14,18 +14,13 @@ from linernotes.operators.ordering import latest
 from linernotes.sources.scratch import stage
 from linernotes.sources.tables import read_table
 
-# The fields on the way from a review to its rating, release, album and artists.
-REVIEW_FIELDS = (
-    "name",
-    "date_published",
-    "author",
-    "rating_value",
-    "by_artist",
-    "record_label",
-    "release_of",
-    "item_reviewed",
-    "review_rating",
-)
+# The fields on the way from a review to its rating, and on to its labels, album or artists. The
+# functions below add only those columns whose fields the snapshot was asked for.
+TO_RATING = ("date_published", "review_rating", "rating_value")
+TO_LABELS = (*TO_RATING, "item_reviewed", "record_label")
+TO_ALBUM = (*TO_RATING, "item_reviewed", "release_of")
+TO_ARTISTS = (*TO_ALBUM, "by_artist")
+REVIEW_FIELDS = (*TO_ARTISTS, "name", "author", "record_label")
 
 
 def current_records(records: DataFrame, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:
@@ -77,46 +72,43 @@ def reviews_of(current: DataFrame, *columns: str) -> DataFrame:
     return reviews.select(F.col("uri").alias("review_uri"), *columns)
 
 
+def _held(current: DataFrame, **columns: str) -> dict[str, str]:
+    return {name: field for name, field in columns.items() if field in current.columns}
+
+
+def _without_repeats(rows: DataFrame, links: str) -> DataFrame:
+    return rows.withColumn(links, distinct_members(links)) if links in rows.columns else rows
+
+
 def rated_reviews(current: DataFrame) -> DataFrame:
     """The current reviews that have a rating: `review_uri`, `rating`, `day` and `authors`."""
-    reviews = reviews_of(current, "date_published", "author", "item_reviewed", "review_rating")
+    links = _held(current, authors="author", item_reviewed="item_reviewed")
+    reviews = reviews_of(current, "date_published", "review_rating", *links.values())
     ratings = current.where(F.col("rating_value").isNotNull())
-    return follow(reviews, "review_rating", ratings, "inner", rating="rating_value").select(
+    rated = follow(reviews, "review_rating", ratings, "inner", rating="rating_value").select(
         "review_uri",
         "rating",
         leading_day(F.col("date_published")).alias("day"),
-        distinct_members("author").alias("authors"),
-        "item_reviewed",
+        *(F.col(field).alias(name) for name, field in links.items()),
     )
+    return _without_repeats(rated, "authors")
 
 
 def with_release(reviews: DataFrame, current: DataFrame) -> DataFrame:
     """Add each review's `release_uri`, `release_date`, `year` and `labels`, as far as known."""
+    links = _held(current, labels="record_label", release_of="release_of")
     releases = follow(
-        reviews,
-        "item_reviewed",
-        current,
-        release_uri="uri",
-        release_date="date_published",
-        labels="record_label",
-        release_of="release_of",
-    )
-    return releases.withColumns(
-        {"year": four_digit_year(F.col("release_date")), "labels": distinct_members("labels")}
+        reviews, "item_reviewed", current, release_uri="uri", release_date="date_published", **links
     )
+    dated = releases.withColumn("year", four_digit_year(F.col("release_date")))
+    return _without_repeats(dated, "labels")
 
 
 def with_album(reviews: DataFrame, current: DataFrame) -> DataFrame:
     """Add the columns of `with_release`, and the release's `album_uri`, `album_name`, `artists`."""
-    albums = follow(
-        with_release(reviews, current),
-        "release_of",
-        current,
-        album_uri="uri",
-        album_name="name",
-        artists="by_artist",
-    )
-    return albums.withColumn("artists", distinct_members("artists"))
+    columns = _held(current, album_uri="uri", album_name="name", artists="by_artist")
+    albums = follow(with_release(reviews, current), "release_of", current, **columns)
+    return _without_repeats(albums, "artists")
 
 
 def album_reviews(current: DataFrame) -> DataFrame:

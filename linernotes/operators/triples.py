@@ -42,7 +42,7 @@ def match_values(triples: DataFrame, subject: str, predicate: str, value: Column
     return distinct.select(F.col("s").alias(subject), value)
 
 
-def ratings_above(triples: DataFrame, bound: Column) -> DataFrame:
+def ratings_above(triples: DataFrame, bound: Column | int) -> DataFrame:
     """Each `rating` node with each of its integer `rating_value`s strictly above `bound`."""
     value = rdf.integer_object().alias("rating_value")
     ratings = match_values(triples, "rating", "schema:ratingValue", value)

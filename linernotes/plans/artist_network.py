@@ -109,7 +109,7 @@ def find_scenes(current: DataFrame) -> DataFrame:
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of artists that share albums, and how their joint work was rated."""
-    return list_collaborations(entities.read_snapshot(spark, data_dir))
+    return list_collaborations(entities.read_snapshot(spark, data_dir, entities.TO_ARTISTS))
 
 
 def artist_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def artist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_hops_from_acclaimed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many collaborations separate each artist from the nearest acclaimed one."""
-    return hops_from_acclaim(entities.read_snapshot(spark, data_dir))
+    return hops_from_acclaim(entities.read_snapshot(spark, data_dir, entities.TO_ARTISTS))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:

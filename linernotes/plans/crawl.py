@@ -92,5 +92,5 @@ def incremental_crawl_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity records of every landed feed page, for use in Spark without an export between."""
-    results = feed.results_of(read_table(spark, data_dir, "feed_pages"))
+    results = feed.results_of(read_table(spark, data_dir, "feed_pages", spread=True))
     return feed.entity_records(results).select("crawl_id", "page_id", *RECORD_COLUMNS)

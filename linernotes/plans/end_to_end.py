@@ -55,5 +55,5 @@ def run_chain(
 
 def feed_to_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the landed feed to one batched playlist of this season's top reviews."""
-    pages = read_table(spark, data_dir, "feed_pages")
+    pages = read_table(spark, data_dir, "feed_pages", spread=True)
     return run_chain(pages, Catalog.read(spark, data_dir), scratch_path(spark, "chain")).read()

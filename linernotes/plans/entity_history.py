@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.records import fields_digest
 from linernotes.model import RECORD_ORDER, TOP_RATING
 from linernotes.operators.ordering import number_rows, previous, sum_before, with_earlier
+from linernotes.sources.scratch import stage
 from linernotes.sources.tables import read_table
 
 
@@ -30,7 +31,7 @@ def name_versions(records: DataFrame) -> DataFrame:
     )
     ends = named.groupBy("uri").agg(F.count("*").alias("position"))
     # A version lasts from its start to the next boundary: another start, or the end of the history.
-    boundaries = starts.unionByName(ends, allowMissingColumns=True).withColumns(
+    boundaries = stage(starts.unionByName(ends, allowMissingColumns=True)).withColumns(
         {"boundary": F.struct("position", "name", "exported_at"), "one": F.lit(1)}
     )
     closed = with_earlier(

@@ -99,7 +99,7 @@ def current_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed feed pages into the stored entities, and say what happened to each."""
     store = open_store(read_table(spark, data_dir, "entity_records"), scratch_path(spark, "store"))
-    actions = merge_pages(store, read_table(spark, data_dir, "feed_pages"))
+    actions = merge_pages(store, read_table(spark, data_dir, "feed_pages", spread=True))
     merged = store.read().join(actions, "uri", "left").fillna({"action": "untouched"})
     return merged.select(
         "uri", kind_of().alias("kind"), "as_of", "name", "date_published", "rating_value", "action"

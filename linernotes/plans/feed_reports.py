@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.functions.feed import absolute_url, album_uri, artist_mentions, label_mentions
+from linernotes.functions.feed import (
+    absolute_url,
+    album_uri,
+    artist_mentions,
+    label_mentions,
+    next_page_url,
+)
 from linernotes.functions.lists import or_empty
 from linernotes.functions.times import millis_to_iso, millis_to_timestamp
 from linernotes.model import DEFAULT_SITE, Site
@@ -13,7 +19,7 @@ from linernotes.operators import entities, feed
 from linernotes.operators.joins import skew_join
 from linernotes.operators.ordering import latest
 from linernotes.operators.top_reviews import CURRENT_SEASON
-from linernotes.sources.feed import parse_responses
+from linernotes.sources.feed import GOOD, parse_responses
 from linernotes.sources.scratch import scratch_path
 from linernotes.sources.store import quarantine
 from linernotes.sources.tables import read_table
@@ -31,6 +37,29 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_fetch(responses: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each page that a crawl has asked for or been linked to, and has no good response for.
+
+    `last_verdict` is that of the latest of its `n_attempts`; null if it was never asked for.
+    """
+    attempt = F.struct("fetched_at", "response_id", "verdict")
+    urls = F.posexplode(F.array("page_url", next_page_url(site, "next_url"))).alias("step", "url")
+    return (
+        parse_responses(responses)
+        .select("crawl_id", attempt.alias("attempt"), urls)
+        .where(F.col("url").isNotNull())
+        .withColumn("attempt", F.when(F.col("step") == 0, F.col("attempt")))
+        .groupBy("crawl_id", F.col("url").alias("page_url"))
+        .agg(
+            F.count("attempt").alias("n_attempts"),
+            F.max("attempt")["verdict"].alias("last_verdict"),
+            F.count_if(F.col("attempt.verdict") == GOOD).alias("n_good"),
+        )
+        .where(F.col("n_good") == 0)
+        .drop("n_good")
+    )
+
+
 def flatten_reviews(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One typed row per reviewed album, from the last valid copy of its entry."""
 
@@ -81,7 +110,7 @@ def results_since(pages: DataFrame, cutoff: date) -> DataFrame:
 
 def audit_crawls(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per crawl: its refetches, missing pages, and `next` links that were never followed."""
-    page_no, next_url = F.col("page_no"), F.nullif("next_url", F.lit(""))
+    page_no, next_url = F.col("page_no"), next_page_url(site, "next_url")
     expected_pages = F.greatest(F.max(page_no).cast("bigint") + 1, F.lit(0))
     fetches = (
         pages.groupBy("crawl_id", "page_no")
@@ -94,8 +123,7 @@ def audit_crawls(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
             F.bool_or("is_last").alias("reached_end"),
         )
     )
-    target = F.when(next_url.startswith("/"), absolute_url(site, next_url)).otherwise(next_url)
-    links = pages.where(next_url.isNotNull()).select("crawl_id", target.alias("page_url"))
+    links = pages.where(next_url.isNotNull()).select("crawl_id", next_url.alias("page_url"))
     fetched = pages.select("crawl_id", "page_url").distinct()
     open_links = (
         skew_join(links.distinct(), fetched, ["crawl_id", "page_url"], "left_anti")
@@ -151,7 +179,12 @@ def reconcile(pages: DataFrame, records: DataFrame, site: Site = DEFAULT_SITE) -
 
 def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every fetched document against the feed's schema, and say why it is unusable."""
-    return audit_responses(read_table(spark, data_dir, "feed_responses"))
+    return audit_responses(read_table(spark, data_dir, "feed_responses", spread=True))
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages that the crawler still has to fetch, or fetch again, to finish each crawl."""
+    return pages_to_fetch(read_table(spark, data_dir, "feed_responses", spread=True))
 
 
 def feed_entry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,13 @@ def export_turtle(spark: SparkSession, source: str, output: str) -> str:
     return folder
 
 
+def store_triples(spark: SparkSession, source: str, output: str) -> Table:
+    """Replace the graph table at `output` with the triples of all export files at `source`."""
+    table = Table(spark, output)
+    table.replace(graph.triple_set(load_records(spark, source, output)))
+    return table
+
+
 def open_graph(dumps: DataFrame, location: str) -> Table:
     """The graph table at `location`. If there is none, it starts with the distinct `dumps`."""
     table = Table(dumps.sparkSession, location)

@@ -93,4 +93,5 @@ def near_duplicate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find artists covered by the same writers and released on the same labels."""
-    return pair_artist_profiles(entities.read_snapshot(spark, data_dir))
+    fields = [*entities.TO_ARTISTS, "author", "record_label"]
+    return pair_artist_profiles(entities.read_snapshot(spark, data_dir, fields))

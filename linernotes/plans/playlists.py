@@ -81,7 +81,7 @@ def without_repeats(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def weekly_album_names(records: DataFrame) -> DataFrame:
     """Per `week_start`, each well-rated recent release's `name` and best `rating` of that week."""
-    current = entities.snapshot(records)
+    current = entities.snapshot(records, [*entities.TO_ARTISTS, "name"])
     reviews = entities.artist_reviews(current).where(
         F.col("day").isNotNull() & (F.col("rating") >= TOP_RATING) & (F.col("year") >= RECENT_YEAR)
     )

@@ -231,39 +231,43 @@ def sweep_thresholds(current: DataFrame, step: int = 10) -> DataFrame:
 
 def year_end_top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 50 best-rated albums of each release year."""
-    return rank_albums_by_year(entities.read_snapshot(spark, data_dir))
+    fields = [*entities.TO_ALBUM, "name"]
+    return rank_albums_by_year(entities.read_snapshot(spark, data_dir, fields))
 
 
 def artist_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each artist's reviews."""
-    return summarize_artists(entities.read_snapshot(spark, data_dir))
+    fields = [*entities.TO_ARTISTS, "name"]
+    return summarize_artists(entities.read_snapshot(spark, data_dir, fields))
 
 
 def label_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare record labels by rating per release year, with totals."""
-    return compare_labels(entities.read_snapshot(spark, data_dir))
+    return compare_labels(entities.read_snapshot(spark, data_dir, [*entities.TO_LABELS, "name"]))
 
 
 def author_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which writers rate higher or lower than others do for the same artists."""
-    return measure_author_bias(entities.read_snapshot(spark, data_dir))
+    fields = [*entities.TO_ARTISTS, "author"]
+    return measure_author_bias(entities.read_snapshot(spark, data_dir, fields))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track review volume and ratings per month, with a trailing twelve-month mean."""
-    return track_months(entities.read_snapshot(spark, data_dir))
+    return track_months(entities.read_snapshot(spark, data_dir, entities.TO_RATING))
 
 
 def artist_rating_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each artist's ratings from review to review, marking career bests."""
-    return trace_careers(entities.read_snapshot(spark, data_dir))
+    return trace_careers(entities.read_snapshot(spark, data_dir, entities.TO_ARTISTS))
 
 
 def reissue_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find albums reviewed more than once, and compare the first verdict with the latest."""
-    return compare_reissues(entities.read_snapshot(spark, data_dir))
+    fields = [*entities.TO_ALBUM, "name", "record_label"]
+    return compare_reissues(entities.read_snapshot(spark, data_dir, fields))
 
 
 def rating_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each rating threshold would admit, to tune the playlist bound."""
-    return sweep_thresholds(entities.read_snapshot(spark, data_dir))
+    return sweep_thresholds(entities.read_snapshot(spark, data_dir, entities.TO_ARTISTS))

@@ -77,7 +77,7 @@ def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of ratings for each label and overall."""
-    return estimate_rating_quantiles(entities.read_snapshot(spark, data_dir))
+    return estimate_rating_quantiles(entities.read_snapshot(spark, data_dir, entities.TO_LABELS))
 
 
 def approx_heavy_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,16 @@ It has the semantics of a SPARQL graph pattern. The graph is a set and the resul
 property gives no row, several values multiply, and different solutions that look alike all stay.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators import triples as graph
 from linernotes.operators.joins import skew_join
 from linernotes.operators.ordering import number_rows, sum_before, with_earlier
-from linernotes.sources.jsonld import load_records
+from linernotes.plans.graph_store import export_turtle, store_triples
 from linernotes.sources.scratch import scratch_path, stage
-from linernotes.sources.store import Table
 from linernotes.sources.tables import read_table, table_path
+from linernotes.sources.turtle import read_turtle
 
 DEFAULT_ARG_SET = "default"
 
@@ -27,13 +27,11 @@ def _solutions(first: DataFrame, *patterns: DataFrame) -> DataFrame:
     return solutions
 
 
-def rank_albums(
-    triples: DataFrame, query_args: DataFrame, arg_set: str = DEFAULT_ARG_SET
-) -> DataFrame:
-    """The solutions for one parameter set, numbered in `pos` and delivered best first."""
+def rank_albums(triples: DataFrame, bound: Column | int) -> DataFrame:
+    """The solutions rated strictly above `bound`, numbered in `pos` and delivered best first."""
     types = graph.stated_types(triples, "review", "class")
     solutions = _solutions(
-        graph.ratings_above(triples, graph.stored_bound(query_args, arg_set)),
+        graph.ratings_above(triples, bound),
         graph.match_links(triples, "review", "schema:reviewRating", "rating"),
         types.where(F.col("class") == "schema:Review").drop("class"),
         graph.match_values(triples, "review", "schema:url", F.col("o").alias("url")),
@@ -48,16 +46,6 @@ def rank_albums(
     return ranked.select("pos", "url", "album_name", "rating_value").orderBy("pos")
 
 
-def rank_exported_albums(
-    query_args: DataFrame, source: str, output: str, arg_set: str = DEFAULT_ARG_SET
-) -> DataFrame:
-    """Store the triples of the export files at `source` in the table `output`, and query that."""
-    spark = query_args.sparkSession
-    stored = Table(spark, output)
-    stored.replace(graph.triple_set(load_records(spark, source, output)))
-    return rank_albums(stored.read(), query_args, arg_set)
-
-
 def _admitted_ratings(solutions: DataFrame, query_args: DataFrame) -> DataFrame:
     """Each `arg_set` with each `rating_value` above its bound and that rating's `rating_rank`.
 
@@ -114,17 +102,26 @@ def rank_albums_for_all(records: DataFrame, query_args: DataFrame) -> DataFrame:
     )
 
 
+def _default_bound(spark: SparkSession, data_dir: str) -> Column:
+    return graph.stored_bound(read_table(spark, data_dir, "query_args"), DEFAULT_ARG_SET)
+
+
 def top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the albums of the triple graph that are rated above the default bound."""
     triples = read_table(spark, data_dir, "graph_triples")
-    return rank_albums(triples, read_table(spark, data_dir, "query_args"))
+    return rank_albums(triples, _default_bound(spark, data_dir))
 
 
 def lines_to_top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from export files to a stored triple set to the ranked albums in one run."""
-    query_args = read_table(spark, data_dir, "query_args")
-    source = table_path(data_dir, "entity_lines")
-    return rank_exported_albums(query_args, source, scratch_path(spark, "graph"))
+    stored = store_triples(spark, table_path(data_dir, "entity_lines"), scratch_path(spark, "graph"))
+    return rank_albums(stored.read(), _default_bound(spark, data_dir))
+
+
+def turtle_to_top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export files as Turtle, and rank the albums from that text alone."""
+    folder = export_turtle(spark, table_path(data_dir, "entity_lines"), scratch_path(spark, "rdf"))
+    return rank_albums(stage(read_turtle(spark, folder)), _default_bound(spark, data_dir))
 
 
 def top_albums_by_arg_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ HALF_YEARS = (date(2016, 1, 1), date(2016, 7, 1), date(2017, 1, 1), date(2017, 7
 
 SEARCH_LINKS_QUERY = """
 WITH albums AS (
-    SELECT DISTINCT uri, name, credit['@id'] AS artist_uri
-    FROM objects LATERAL VIEW explode(byArtist) AS credit
+    SELECT uri, name, credit['@id'] AS artist_uri
+    FROM (SELECT DISTINCT uri, name, byArtist FROM objects)
+        LATERAL VIEW explode(array_distinct(byArtist)) AS credit
 ),
 artists AS (
     SELECT DISTINCT uri, name FROM objects
@@ -114,7 +115,7 @@ def register_sql(records: DataFrame) -> None:
 
 def explain_outcomes(records: DataFrame, criteria: Criteria) -> DataFrame:
     """Each current review with the first thing that keeps it off the list, or `listed`."""
-    current = entities.snapshot(records)
+    current = entities.snapshot(records, entities.TO_ARTISTS)
     reviews = entities.reviews_of(current, "date_published", "item_reviewed", "review_rating")
     rated = entities.follow(reviews, "review_rating", current, rating_value="rating_value")
     credits = current.select(F.col("uri").alias("album_uri"), F.explode("by_artist").alias("uri"))

@@ -44,6 +44,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         top_reviews.top_review_funnel,
         top_albums.top_albums,
         top_albums.lines_to_top_albums,
+        top_albums.turtle_to_top_albums,
         top_albums.top_albums_by_arg_set,
         playlists.playlist_replace,
         playlists.playlist_sync,
@@ -52,6 +53,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         playlists.weekly_top_playlists,
         end_to_end.feed_to_playlist,
         feed_reports.feed_response_audit,
+        feed_reports.crawl_frontier,
         feed_reports.feed_entry_rejects,
         feed_reports.feed_review_facts,
         feed_reports.feed_credit_directory,

@@ -13,7 +13,7 @@ GOOD = "good"
 def read_responses(spark: SparkSession, location: str) -> DataFrame:
     """Responses from a `feed_responses` table, or from files `<crawl_id>/<page_no>.json`."""
     if is_table(location):
-        return scan_table(spark, location, "feed_responses")
+        return scan_table(spark, location, "feed_responses", spread=True)
     path = F.col("_metadata.file_path")
     numbers = r"/([0-9]+)/([0-9]+)\.json\z"
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)

@@ -78,7 +78,8 @@ def read_lines(spark: SparkSession, location: str, pattern: str | None = None) -
     `location` is a folder of export files, or an `entity_lines` table that holds their content.
     """
     if is_table(location):
-        return parse_lines(_of_files(scan_table(spark, location, "entity_lines"), pattern))
+        lines = scan_table(spark, location, "entity_lines", spread=True)
+        return parse_lines(_of_files(lines, pattern))
     path = f"{location.rstrip('/')}/{pattern}" if pattern else location
     text = spark.read.text(path, recursiveFileLookup=True)
     return number_lines(located_lines(text), parse_lines, file="file_path")

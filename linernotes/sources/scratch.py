@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linernotes.session import is_local
 from linernotes.sources.filesystem import FileSystem
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -29,12 +29,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = _shared_folder(spark)
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
         folder, _ = FileSystem(spark, shared).temporary_folder(shared, "linernotes")
-        _application_folders[application] = folder
-    return _scoped_folder.get() or _application_folders[application]
+        _application_folders[key] = folder
+    return _scoped_folder.get() or _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

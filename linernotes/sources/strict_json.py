@@ -149,10 +149,11 @@ def member_types(rows: DataFrame, text_column: str) -> DataFrame:
         return F.struct(name.alias("field"), json_type.alias("json_type"))
 
     return (
-        rows.where(is_json_object(F.col(text_column)))
+        rows.withColumn("_is_object", once(is_json_object(F.col(text_column))))
+        .where("_is_object")
         .withColumn("_object", F.from_json(emptied, "map<string,string>"))
         .withColumn("_names", F.reverse(F.map_keys("_object")))
         .withColumn("_values", F.reverse(F.map_values("_object")))
         .withColumn("members", F.transform(F.array_distinct("_names"), member))
-        .drop(text_column, "_object", "_names", "_values")
+        .select(*rows.drop(text_column).columns, "members")
     )

@@ -20,7 +20,8 @@ def start_entity_dedup(
 ) -> StreamingQuery:
     """Append each distinct record to the table at `output` the first time that it arrives."""
     distinct = Table(records.sparkSession, output)
-    return start_batches(first_arrivals(records.select(content())), output, distinct.append, interval)
+    new_records = first_arrivals(records.select(content())).drop("n_copies")
+    return start_batches(new_records, output, distinct.append, interval)
 
 
 def start_entity_upsert(
@@ -53,7 +54,9 @@ def start_graph_append(
     )
 
     def store(new: DataFrame, batch_id: int) -> None:
-        rejects.append(new.where(is_bad_line).select("line.*"), batch_id)
+        # Lines of raw files have no numbers, so equal ones of a file come as one row.
+        copies = new.where(is_bad_line).select("line.*", F.explode(F.sequence(F.lit(1), "n_copies")))
+        rejects.append(copies.select(*jsonld.BAD_LINE_COLUMNS), batch_id)
         graph.append(new.where(is_statement).select(rdf.statement_triple()), batch_id)
 
     return start_batches(first_arrivals(items), output, store, interval)

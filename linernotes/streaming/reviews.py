@@ -102,7 +102,8 @@ def start_top_reviews(
         )
         listed.append(listed.missing(combinations.distinct()), batch_id)
 
-    return start_batches(first_arrivals(_role_facts(records, criteria)), output, store, interval)
+    new_facts = first_arrivals(_role_facts(records, criteria)).drop("n_copies")
+    return start_batches(new_facts, output, store, interval)
 
 
 def _expectations(records: DataFrame) -> DataFrame:
@@ -147,8 +148,10 @@ def start_incomplete_reviews(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         sightings.append(_sightings(batch), batch_id)
-        expected = _expectations(batch)
-        raised = without(expected, _met(expected, sightings.read()), _ALERT)
+        expected, day = _expectations(batch), utc_day(F.col("exported_at"))
+        # As plain dates these bounds reach the scan, which skips the files of all other days.
+        nearby = F.col("day").between(*batch.select(F.min(day) - 1, F.max(day) + 1).first())
+        raised = without(expected, _met(expected, sightings.read().where(nearby)), _ALERT)
         withdrawn = _met(alerts.read(), sightings.written_in(batch_id)) if batch_id > 0 else None
         alerts.upsert(raised, _ALERT, batch_id, cleared=withdrawn)
 

@@ -48,15 +48,17 @@ def start_batches(
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that brings it first and never again.
+    """Each distinct row of a stream and its `n_copies`, only in the batch that brings it first.
 
     `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges copies in
     each task first. Its state is the times of the first and the last batch that held the row, and
     those are equal only while the first one runs.
     """
-    seen = (
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return (
         rows.withColumn("_batch_time", F.current_timestamp())
         .groupBy(rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .agg(F.count("*").alias("n_copies"), is_new.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
-    return seen.where("_is_new").drop("_is_new")

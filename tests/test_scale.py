@@ -79,4 +79,5 @@ def test_feed_to_triples_takes_one_scan_and_one_shuffle(spark, small_data, plan_
 def test_filters_do_not_multiply_the_parsing(spark, small_data, plan_of):
     lines = jsonld.parse_lines(read_table(spark, small_data, "entity_lines"))
     filtered = lines.where("verdict = 'loaded' AND rating_value > 5 AND name IS NULL")
-    assert plan_of(filtered).count("from_json") == plan_of(lines).count("from_json") == 2
+    # One parse for every line, one for lines with doubtful strings, and one for bad lines.
+    assert plan_of(filtered).count("from_json") == plan_of(lines).count("from_json") == 3

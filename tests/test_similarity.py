@@ -52,10 +52,13 @@ def test_similarity_join(spark, threshold, min_shared, two_sided, tuning):
 
 
 def words_of(form):
+    """The words without accents, whether those are part of a letter or combining marks."""
+
     def plain(letter):
         return unicodedata.normalize("NFD", letter)[0] if ord(letter) < 0x250 else letter
 
-    return set(re.findall(r"[^\W_]+", "".join(map(plain, form))))
+    letters = (plain(letter) for letter in form if not 0x300 <= ord(letter) < 0x370)
+    return set(re.findall(r"[^\W_]+", "".join(letters)))
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])

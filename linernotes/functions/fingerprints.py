@@ -14,6 +14,7 @@ def fingerprint(member: Column | str) -> Column:
     return F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no))
 
 
-def most_shared(total_size: Column, one: str, other: str) -> Column:
-    """An upper bound on the members in both of two sets, from their summed sizes and fingerprints."""
-    return F.shiftright(total_size - F.bit_count(F.col(one).bitwiseXOR(F.col(other))), 1)
+def most_shared(size: str, bits: str, other_size: str, other_bits: str) -> Column:
+    """An upper bound on the members that two sets share, from the size and fingerprint of each."""
+    n_differing = F.bit_count(F.col(bits).bitwiseXOR(F.col(other_bits)))
+    return F.least(size, other_size, F.shiftright(F.col(size) + F.col(other_size) - n_differing, 1))

@@ -49,8 +49,11 @@ def _random_signs(uri: str, dimensions: int) -> Column:
 
 def _propagate(ties: DataFrame, dimensions: int, steps: int) -> tuple[DataFrame, DataFrame]:
     """The `vector` of each `album` and that of each `partner`."""
-    # A partner counts less the more albums it has: sharing the placeholder artist means little.
-    weights = ties.groupBy("partner").agg((1 / F.log(2 + F.count("*"))).alias("weight"))
+    # A partner counts by what it can tell an album about others. That is next to nothing if it has
+    # no others, and little if it has very many, as the placeholder artist does.
+    n_albums = F.count("*")
+    weight = (1.001 - 1 / n_albums) / F.log(2 + n_albums)
+    weights = ties.groupBy("partner").agg(weight.alias("weight"))
     weighted = stage(skew_join(ties.select("album", "partner"), weights, "partner"))
     sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(dimensions))
     total, direction = F.expr(f"array({sums}) AS total"), _unit("total").cast("array<float>")
@@ -66,7 +69,7 @@ def _propagate(ties: DataFrame, dimensions: int, steps: int) -> tuple[DataFrame,
     return albums, mean_direction(albums, "album", "partner")
 
 
-def embed_entities(triples: DataFrame, dimensions: int = 64, steps: int = 5) -> DataFrame:
+def embed_entities(triples: DataFrame, dimensions: int = 64, steps: int = 4) -> DataFrame:
     """Each artist, album, label and writer of the graph as `(uri, kind, embedding)`.
 
     Embeddings have unit length. An entity without ties keeps a random one, which is close to none.

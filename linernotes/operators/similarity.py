@@ -111,8 +111,7 @@ class SimilarityJoin:
             }
         )
         placed = self._split_crowded(stage(_by_next_token(one_bucket)), sets)
-        total_size = F.col("left_size") + F.col("right_size")
-        by_prints = most_shared(total_size, "left_print", "right_print")
+        by_prints = most_shared("left_size", "left_print", "right_size", "right_print")
         candidates = (
             _meetings(placed.select("bucket", *_SET, "shareable"), "bucket")
             .where(self._suffices(F.least(by_prints, "left_shareable", "right_shareable")))

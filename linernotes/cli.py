@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timezone
@@ -9,7 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linernotes.functions.display import SEARCH_PREFIX
 from linernotes.model import DEFAULT_SITE, RECENT_YEAR, TOP_RATING, Site
+from linernotes.models import catalog_match, ratings
+from linernotes.operators import entities
 from linernotes.operators.playlists import Catalog
 from linernotes.operators.top_reviews import Criteria
 from linernotes.operators.triples import stored_bound
@@ -60,6 +64,13 @@ _STREAMS = {
     "playlist-sync": (start_playlist_sync, "playlist_lines"),
 }
 
+# How each model is trained and applied, and the table whose layout its input has.
+_MODELS = {
+    "rating": (ratings.train_rating_model, ratings.predict_ratings, "entity_records"),
+    "top-review": (ratings.train_top_model, ratings.predict_top_chances, "entity_records"),
+    "catalog-match": (catalog_match.train_match_model, catalog_match.score_pairs, "match_labels"),
+}
+
 
 def _argument(name: str, meaning: str, **options: object) -> Argument:
     return name, {"help": meaning, **options}
@@ -84,6 +95,12 @@ _BOUNDS = (
     _argument("--min-rating", "lowest rating, of 1000", type=int, default=TOP_RATING),
     _argument("--min-year", "earliest release year", type=int, default=RECENT_YEAR),
 )
+_RESULT = _argument("--output", "new folder for the result as Parquet; else some rows are shown")
+_MODEL = (
+    _argument("model", "which model", choices=_MODELS),
+    _argument("source", "a match_labels table for catalog-match, else an entity_records table"),
+    _argument("location", "the model's folder"),
+)
 _SITE = (
     _argument("--site-url", "root of the review site", default=DEFAULT_SITE.url),
     _argument("--uri-base", "prefix of all entity uris", default=DEFAULT_SITE.uri_base),
@@ -110,6 +127,14 @@ def _starting_rows(spark: SparkSession, args: Args, name: str) -> DataFrame:
     return scan_table(spark, args.start_from, name) if args.start_from else empty_table(spark, name)
 
 
+def _deliver(spark: SparkSession, args: Args, compute: Callable[[], DataFrame]) -> None:
+    if args.output:
+        require_absent(spark, args.output)
+        publish(spark, args.output, compute().write.parquet)
+    else:
+        compute().show(truncate=60)
+
+
 def _utc_midnight(text: str) -> datetime:
     return datetime.combine(date.fromisoformat(text), time(), timezone.utc)
 
@@ -144,10 +169,13 @@ def _export_recent(spark: SparkSession, args: Args) -> None:
     _argument("--input", _EXPORTS, required=True),
     _PATTERN,
     *_BOUNDS,
+    _argument("--search-prefix", "how the player's search links begin", default=SEARCH_PREFIX),
 )
 def _top_reviews(spark: SparkSession, args: Args) -> None:
     """List well-rated recent releases as JSON in <output>/minDate=<start_date>."""
-    top_reviews.export_top_reviews(spark, args.input, args.output, _criteria(args), args.pattern)
+    top_reviews.export_top_reviews(
+        spark, args.input, args.output, _criteria(args), args.pattern, args.search_prefix
+    )
 
 
 @_command(
@@ -209,7 +237,7 @@ def _sync_playlists(spark: SparkSession, args: Args) -> None:
     _RECORDS,
     _OUTPUT,
     _CATALOG,
-    _argument("--weeks", "rebuild only the weeks of these days", type=date.fromisoformat, nargs="+"),
+    _argument("--weeks", "rebuild only these days' weeks", type=date.fromisoformat, nargs="+"),
 )
 def _weekly_playlists(spark: SparkSession, args: Args) -> None:
     """Build a playlist for each week's well-rated releases."""
@@ -333,36 +361,64 @@ def _stream(spark: SparkSession, args: Args) -> None:
     start(rows, args.output, args.interval).awaitTermination()
 
 
+@_command("train", *_MODEL)
+def _train(spark: SparkSession, args: Args) -> None:
+    """Learn a model from all rated reviews or judged pairs, and save it to a new folder."""
+    train, _, table = _MODELS[args.model]
+    examples = scan_table(spark, args.source, table)
+    if table == "entity_records":
+        examples = stage(entities.album_reviews(entities.snapshot(examples)))
+    train(examples, args.location)
+
+
+@_command("score", *_MODEL, _RESULT)
+def _score(spark: SparkSession, args: Args) -> None:
+    """Apply a saved model to all reviews or pairs, whether or not they have a verdict yet."""
+    _, score, table = _MODELS[args.model]
+    cases = scan_table(spark, args.source, table)
+    if table == "entity_records":
+        cases = entities.all_reviews(entities.snapshot(cases))
+    _deliver(spark, args, partial(score, cases, args.location))
+
+
+@_command("sql", _RECORDS, _argument("statement", "a query in Spark SQL"), _RESULT)
+def _sql(spark: SparkSession, args: Args) -> None:
+    """Query the view `objects`, with the functions fullReleaseName, searchURL and link."""
+    top_reviews.register_sql(_records(spark, args))
+    _deliver(spark, args, partial(spark.sql, args.statement))
+
+
 @_command(
     "query",
-    _argument("name", "one of: " + ", ".join(QUERIES), choices=QUERIES, metavar="name"),
+    _argument("name", "one of the queries below", choices=QUERIES, metavar="name"),
     _argument("data_dir", "folder with <table>.parquet for those needed of: " + ", ".join(TABLES)),
-    _argument("--output", "new folder for the result as Parquet; else the first rows are shown"),
+    _RESULT,
 )
 def _query(spark: SparkSession, args: Args) -> None:
     """Run a named query on a data folder."""
-    if not args.output:
-        QUERIES[args.name](spark, args.data_dir).show(truncate=60)
-        return
-    require_absent(spark, args.output)
-    publish(spark, args.output, QUERIES[args.name](spark, args.data_dir).write.parquet)
+    _deliver(spark, args, partial(QUERIES[args.name], spark, args.data_dir))
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linernotes", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    as_written = argparse.RawDescriptionHelpFormatter
     for name, (run, arguments) in _COMMANDS.items():
-        summary = inspect.getdoc(run)
-        command = commands.add_parser(name, help=summary, description=summary)
+        text = inspect.getdoc(run)
+        command = commands.add_parser(name, help=text, description=text, formatter_class=as_written)
         command.set_defaults(run=run)
         for argument, options in arguments:
             command.add_argument(argument, **options)
+    purposes = (f"  {name}\n      {inspect.getdoc(query)}" for name, query in QUERIES.items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *purposes])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    # `spark-submit` brings its own settings. A run from the shell should not start a web server.
+    settings = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.ui.enabled": "false"}
     try:
-        args.run(get_session(f"linernotes {args.command}"), args)
+        args.run(get_session(f"linernotes {args.command}", settings), args)
     except (FileExistsError, ValueError) as error:
         sys.exit(f"linernotes {args.command}: {error}")

@@ -7,13 +7,15 @@ notebook's table display and must not be served to a browser as they are.
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# How a link that opens the music player's search begins.
+SEARCH_PREFIX = "player://search:"
+
 _FULL_NAME = "%s - %s"
 _ANCHOR = '%%html <a href="%s" target="_blank">%s</a>'
-_SEARCH_URL = "player://search:%s"
 
 _SQL_FUNCTIONS = {
     "fullReleaseName(artist STRING, album STRING)": f"format_string('{_FULL_NAME}', artist, album)",
-    "searchURL(text STRING)": f"format_string('{_SEARCH_URL}', url_encode(text))",
+    "searchURL(text STRING)": f"format_string('%s%s', '{SEARCH_PREFIX}', url_encode(text))",
     "link(href STRING, text STRING)": f"format_string('{_ANCHOR}', href, text)",
 }
 
@@ -23,9 +25,9 @@ def full_release_name(artist: Column | str, album: Column | str) -> Column:
     return F.format_string(_FULL_NAME, artist, album)
 
 
-def search_url(text: Column | str) -> Column:
+def search_url(text: Column | str, prefix: str = SEARCH_PREFIX) -> Column:
     """A link that opens the player's search for the form-encoded text."""
-    return F.format_string(_SEARCH_URL, F.url_encode(text))
+    return F.format_string("%s%s", F.lit(prefix), F.url_encode(text))
 
 
 def link(href: Column | str, text: Column | str) -> Column:

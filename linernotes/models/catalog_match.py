@@ -67,12 +67,12 @@ def _hashed(pairs: DataFrame) -> DataFrame:
 
 
 def train_match_model(judged: DataFrame, location: str) -> None:
-    """Learn from `(listed_name, catalog_name, is_match)` rows and save the model to a new folder."""
+    """Learn from `(listed_name, catalog_name, is_match)` rows; save the model to a new folder."""
     require_absent(judged.sparkSession, location)
     pairs = _with_differences(judged.dropna(subset=["catalog_name", "is_match"]))
     labelled = stage(pairs.select(F.col("is_match").cast("double").alias("label"), "differences"))
     examples = with_prior(labelled, (0.0, 1.0), differences=F.array())
-    # Unscaled features make the penalty weigh most on rare words, which mostly carry wrong verdicts.
+    # Unscaled features make the penalty weigh most on rare words, which often carry wrong verdicts.
     regression = LogisticRegression(
         regParam=0.001, standardization=False, tol=1e-4, weightCol="weight"
     )

@@ -79,6 +79,7 @@ def embed_entities(triples: DataFrame, dimensions: int = 64, steps: int = 4) ->
         "uri", F.substring_index("class", "schema:", -1).alias("kind")
     )
     albums, partners = _propagate(ties, dimensions, steps)
+    untied = _random_signs("uri", dimensions)
     return (
         typed.where(F.col("kind").isin(*_KINDS))
         .union(ties.select("album", F.lit("MusicAlbum")))
@@ -87,7 +88,7 @@ def embed_entities(triples: DataFrame, dimensions: int = 64, steps: int = 4) ->
         .agg(F.min("kind").alias("kind"))
         .join(albums.toDF("uri", "as_album"), "uri", "left")
         .join(partners.toDF("uri", "as_partner"), "uri", "left")
-        .withColumn("vector", F.coalesce("as_album", "as_partner", _random_signs("uri", dimensions)))
+        .withColumn("vector", F.coalesce("as_album", "as_partner", untied))
         .select("uri", "kind", _unit("vector").cast("array<float>").alias("embedding"))
     )
 

@@ -65,8 +65,8 @@ def _train(
     extreme_labels: Sequence[float],
 ) -> None:
     require_absent(reviews.sparkSession, location)
-    mean = reviews.select(F.avg(_on_scale("rating"))).scalar()
-    known = reviews.withColumns({"label": label.cast("double"), "excess": _on_scale("rating") - mean})
+    excess = _on_scale("rating") - reviews.select(F.avg(_on_scale("rating"))).scalar()
+    known = reviews.withColumns({"label": label.cast("double"), "excess": excess})
     participants = _participants(known, facets, "review_uri", "label", "excess")
     track_records = stage(
         participants.where(F.col("uri").isNotNull())

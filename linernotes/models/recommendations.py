@@ -75,6 +75,6 @@ def recommend_artists(reviews: DataFrame, n_suggestions: int = 10, levels: int =
 
 
 def author_artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest to each writer ten artists they have not covered, learned from reviews before 2017."""
+    """Suggest to each writer ten artists they have not covered, from the reviews before 2017."""
     current = entities.read_snapshot(spark, data_dir, [*entities.TO_ARTISTS, "author"])
     return recommend_artists(entities.artist_reviews(current).where(F.col("day") < HISTORY_END))

@@ -116,6 +116,12 @@ def album_reviews(current: DataFrame) -> DataFrame:
     return with_album(rated_reviews(current), current)
 
 
+def all_reviews(current: DataFrame) -> DataFrame:
+    """Every current review, rated or not, with its `authors` and the columns of `with_album`."""
+    reviews = reviews_of(current, "author", "item_reviewed")
+    return with_album(reviews.withColumn("authors", distinct_members("author")), current)
+
+
 def artist_reviews(current: DataFrame) -> DataFrame:
     """`album_reviews`, once for each `artist_uri` of the album."""
     return album_reviews(current).withColumn("artist_uri", F.explode("artists"))

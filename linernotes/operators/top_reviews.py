@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.display import full_release_name, link, search_url
+from linernotes.functions.display import SEARCH_PREFIX, full_release_name, link, search_url
 from linernotes.functions.times import year_at_least
 from linernotes.model import RECENT_YEAR, TOP_RATING
 from linernotes.operators.joins import skew_join
@@ -99,7 +99,9 @@ def join_roles(roles: dict[str, DataFrame]) -> DataFrame:
     return skew_join(credits, roles["artist"], "artist_uri")
 
 
-def find_top_reviews(records: DataFrame, criteria: Criteria) -> DataFrame:
+def find_top_reviews(
+    records: DataFrame, criteria: Criteria, search_prefix: str = SEARCH_PREFIX
+) -> DataFrame:
     """The distinct combinations that meet `criteria`, led by their three display columns."""
     roles = {
         role: records.where(plays_role(role, criteria)).select(role_columns(role)).distinct()
@@ -113,7 +115,7 @@ def find_top_reviews(records: DataFrame, criteria: Criteria) -> DataFrame:
         .select(
             name.alias("fullAlbumName"),
             link("url", name).alias("a_tag"),
-            link(search_url(name), F.lit("search")).alias("search_a_tag"),
+            link(search_url(name, search_prefix), F.lit("search")).alias("search_a_tag"),
             "*",
         )
     )

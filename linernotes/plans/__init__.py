@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
 Each module offers its work twice. Functions named for an action take DataFrames or locations, and
-are what a scheduler calls. Functions of `(spark, data_dir)` are the named queries: they run the same
+are what a scheduler calls. Functions of `(spark, data_dir)` are the named queries: they run that
 code on the tables of a data folder, write any output to scratch space, and return the result.
 """

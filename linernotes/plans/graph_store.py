@@ -78,6 +78,7 @@ def changes_between(records: DataFrame, old: datetime, new: datetime) -> DataFra
         values = F.array_except(version, or_empty(other))
         return F.struct(F.lit(change).alias("change"), values.alias("values"))
 
+    changes = F.array(only_in("old", "new", "delete"), only_in("new", "old", "add"))
     return (
         records.where(F.col("exported_at") < max(old, new))
         .groupBy(hash_first(["uri"]))
@@ -89,7 +90,7 @@ def changes_between(records: DataFrame, old: datetime, new: datetime) -> DataFra
         .select("uri", "old", rdf.property_values().alias("new"))
         .select("uri", F.posexplode(F.arrays_zip("old", "new")).alias("property_no", "versions"))
         .select("uri", "property_no", "versions.*")
-        .select("*", F.inline(F.array(only_in("old", "new", "delete"), only_in("new", "old", "add"))))
+        .select("*", F.inline(changes))
         .withColumn("value", F.explode("values"))
         .where(F.col("value").isNotNull())
         .select(*rdf.statement_triple(), "change")
@@ -97,7 +98,7 @@ def changes_between(records: DataFrame, old: datetime, new: datetime) -> DataFra
 
 
 def export_changes(records: DataFrame, output: str, old: datetime, new: datetime) -> DataFrame:
-    """Write `changes_between` below the new folder `output`, as `change=delete` and `change=add`."""
+    """Write `changes_between` to the new folder `output`, as `change=delete` and `change=add`."""
     spark = records.sparkSession
     require_absent(spark, output)
     changes = changes_between(records, old, new)

@@ -45,7 +45,7 @@ def suggest_catalog_names(
 
 
 def pair_artist_names(current: DataFrame, threshold: float = NAME_SIMILARITY) -> DataFrame:
-    """All pairs of artists with equal or nearly equal names. Each distinct name is compared once."""
+    """All pairs of artists with equal or nearly equal names. Each name is compared only once."""
     named = current.where(F.col("kind") == "MusicGroup").select("uri", search_form("name"))
     artists = stage(named.toDF("uri", "text").where(F.length("text") >= 3))
     names = artists.groupBy("text").count()

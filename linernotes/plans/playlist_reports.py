@@ -23,7 +23,7 @@ def list_hits(lines: DataFrame, albums: DataFrame) -> DataFrame:
 
 
 def preview_sync(lines: DataFrame, catalog: Catalog, stored_tracks: DataFrame) -> DataFrame:
-    """The tracks of listed playlists that a sync would add, remove or hold a different number of."""
+    """The tracks of listed playlists that a sync would add, remove or hold another number of."""
     demand = lines.groupBy("playlist_id", "form").agg(F.count("*").alias("n_new"))
     new = catalog.tracks_of(demand).select("playlist_id", "track_uri", "n_new")
     listed = lines.select("playlist_id").distinct()

@@ -29,7 +29,7 @@ def resolve_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def open_playlists(stored_tracks: DataFrame, location: str) -> Table:
-    """The playlist table at `location`. If there is none, it starts as a copy of `stored_tracks`."""
+    """The playlist table at `location`. If there is none, it starts with `stored_tracks`."""
     playlists = Table(stored_tracks.sparkSession, location)
     playlists.replace(stored_tracks, commit=0)
     return playlists

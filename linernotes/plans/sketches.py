@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches of fixed size, for when the exact answer costs a full shuffle."""
+"""Estimates from mergeable sketches of fixed size, where the exact answer costs a full shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

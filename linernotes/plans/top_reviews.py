@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from linernotes.functions.display import register_display_functions
+from linernotes.functions.display import SEARCH_PREFIX, register_display_functions
 from linernotes.functions.records import content, to_link
 from linernotes.functions.times import year_at_least
 from linernotes.operators import entities
@@ -70,6 +70,7 @@ def export_top_reviews(
     output: str,
     criteria: Criteria = ALL_TIME,
     pattern: str = jsonld.EXPORT_FILES,
+    search_prefix: str = SEARCH_PREFIX,
 ) -> None:
     """Write the top reviews among the export files at `source` to `<output>/minDate=<date>`.
 
@@ -78,7 +79,8 @@ def export_top_reviews(
     folder = dated_folder(output, criteria.start_date)
     require_absent(spark, folder)
     records = jsonld.load_records(spark, source, output, pattern)
-    publish(spark, folder, partial(write_top_reviews, find_top_reviews(records, criteria)))
+    reviews = find_top_reviews(records, criteria, search_prefix)
+    publish(spark, folder, partial(write_top_reviews, reviews))
 
 
 def backfill_top_reviews(

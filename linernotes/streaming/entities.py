@@ -55,8 +55,8 @@ def start_graph_append(
 
     def store(new: DataFrame, batch_id: int) -> None:
         # Lines of raw files have no numbers, so equal ones of a file come as one row.
-        copies = new.where(is_bad_line).select("line.*", F.explode(F.sequence(F.lit(1), "n_copies")))
-        rejects.append(copies.select(*jsonld.BAD_LINE_COLUMNS), batch_id)
+        each_copy = F.explode(F.sequence(F.lit(1), "n_copies"))
+        rejects.append(new.where(is_bad_line).select("line", each_copy).select("line.*"), batch_id)
         graph.append(new.where(is_statement).select(rdf.statement_triple()), batch_id)
 
     return start_batches(first_arrivals(items), output, store, interval)

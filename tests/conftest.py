@@ -8,7 +8,7 @@ import pytest
 from linernotes.session import get_session
 from linernotes.sources.filesystem import FileSystem
 from tests.awkward import awkward_tables
-from tests.support import Stopped, table_rows, write_tables
+from tests.support import AS_IF_LARGE, Stopped, table_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,14 +18,20 @@ def spark(tmp_path_factory):
         "linernotes tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "8g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Tests run thousands of tiny jobs, whose time goes into planning and compiling.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.codegen.useIdInClassName": "false",
@@ -56,12 +62,7 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings):
     """Plan as for large data: nothing is broadcast, and every shuffle has several partitions."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture

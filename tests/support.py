@@ -16,6 +16,11 @@ from linernotes.sql_definitions import sql_definitions, with_terms
 BASE = DEFAULT_SITE.uri_base
 START = datetime(2016, 10, 9, tzinfo=timezone.utc)
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""

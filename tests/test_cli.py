@@ -7,7 +7,15 @@ import pytest
 
 from linernotes.cli import main
 from linernotes.sources.store import Table
-from tests.support import feed_entry, feed_result, values_of, write_tables
+from tests.support import (
+    feed_entry,
+    feed_result,
+    numbered,
+    review_records,
+    term_rows,
+    values_of,
+    write_tables,
+)
 
 # Each command, and where below its output it leaves rows.
 COMMANDS = {
@@ -30,6 +38,7 @@ COMMANDS = {
     "graph-changes {records} {out} 2016-01-01 2017-01-01": "change=add",
     "stream graph-append {lines} {out}": "commit=0",
     "stream playlist-sync {data}/playlist_lines.parquet {out} --catalog {data}": "commit=0",
+    "sql {records} 'SELECT searchURL(name) AS url FROM objects' --output {out}": ".",
     "query dangling_links {data} --output {out}": ".",
 }
 
@@ -64,13 +73,16 @@ def test_from_fetched_files_to_a_playlist(spark, tmp_path):
 
     run(f"export-crawls {tmp_path}/fetched {tmp_path}/crawls --site-url https://other.example/")
     listing = f"top-reviews 2016-10-01 {tmp_path}/top --input {tmp_path}/crawls"
-    run(listing)
+    run(f"{listing} --search-prefix other://find%3F")
     album_list = f"{tmp_path}/top/minDate=2016-10-01"
-    run(f"sync-playlists {album_list} --playlist-id 7 --catalog {catalog} --target {tmp_path}/lists")
+    target = f"{tmp_path}/lists"
+    run(f"sync-playlists {album_list} --playlist-id 7 --catalog {catalog} --target {target}")
 
-    tracks = values_of(Table(spark, f"{tmp_path}/lists").read(), "playlist_id", "slot", "track_uri")
+    tracks = values_of(Table(spark, target).read(), "playlist_id", "slot", "track_uri")
     assert tracks == [(7, 0, "blue:0"), (7, 1, "blue:1")]
     assert values_of(spark.read.json(album_list), "url")[0] == "https://other.example/reviews/1/"
+    search_tag = values_of(spark.read.json(album_list), "search_a_tag")[0]
+    assert 'href="other://find%3FArtist+1+-+Blue+Hours"' in search_tag
     with pytest.raises(SystemExit, match="exists already"):
         run(listing)
 
@@ -82,6 +94,28 @@ def test_command_writes_its_output(small_data, tmp_path, command):
     assert list(tmp_path.glob(f"out/{COMMANDS[command]}/part-*"))
 
 
+def test_albums_are_ranked_from_published_turtle(spark, small_data, tmp_path):
+    run(f"export-turtle {small_data}/entity_lines.parquet {tmp_path}")
+    run(f"top-albums {tmp_path}/graph.ttl {tmp_path} --above 800")
+    ratings = (row["rating_value"] for row in term_rows(small_data, "lines_to_top_albums"))
+    ranked = values_of(Table(spark, f"{tmp_path}/ranking").read(), "rating_value")
+    assert ranked and ranked == sorted(rating for rating in ratings if rating > 800)
+
+
+def test_a_trained_model_scores_a_review_that_has_no_rating_yet(spark, small_data, tmp_path):
+    unrated = write_tables(tmp_path, entity_records=numbered(review_records("new", rating=None)))
+    run(f"train rating {small_data}/entity_records.parquet {tmp_path}/model")
+    run(f"score rating {unrated}/entity_records.parquet {tmp_path}/model --output {tmp_path}/out")
+    ((review, rating),) = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert review == "new" and 500 < rating < 900
+
+
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "dangling_links\n      List the links whose target" in capsys.readouterr().out
+
+
 def test_a_start_date_must_be_a_date(capsys):
     with pytest.raises(SystemExit):
         main(["top-reviews", "2016' OR '1", "out", "--input", "in"])

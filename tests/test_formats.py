@@ -65,6 +65,16 @@ def test_only_one_whole_well_typed_object_passes(spark):
     assert [row["document"]["name"] for row in parsed if row["document"]] == [None, None, "last"]
 
 
+def test_a_string_may_look_like_any_other_value(spark):
+    values = ["1989", "-0.5e+3", "1e999", "true", "false", "[1]", "{}"]
+    layouts = ['{"name": %s}', '{"type": [null, %s]}', '{"author": [{"@id": %s}]}']
+    expected = {layout % value: "mistyped" for layout in layouts for value in values}
+    expected |= {layout % json.dumps(value): None for layout in layouts for value in values}
+    parsed = rows_of(parse_objects(texts(spark, expected), "text", ENTITY_DOCUMENT))
+    assert {row["text"]: row["json_problem"] for row in parsed} == expected
+    assert [row["document"]["name"] for row in parsed if row["document"]][: len(values)] == values
+
+
 def test_feed_ids_and_years_may_be_numbers_but_nothing_else(spark):
     years = '{"albums": [{"labels_and_years": [{"year": 2016}]}]}'
     expected = {

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.functions import display, feed, lists, numbers, records, text, times
-from tests.support import at, millis, rows_of
+from linernotes.sources.tables import read_table
+from tests.support import at, millis, record, rows_of, write_tables
 
 
 @pytest.fixture
@@ -115,6 +116,15 @@ def test_the_most_specific_kind_wins(check):
     check(records.kind_of, "array<string>", cases)
 
 
+def test_the_digest_tells_apart_records_that_differ_only_in_where_their_nulls_are(spark, tmp_path):
+    lists_of_a = [None, [], [None], ["a"], ["a", None], [None, "a"], ["a", "a"]]
+    variants = [{"name": "a"}, {"url": "a"}, {"name": "url"}, {"by_artist": ["a"]}, {"name": ""}]
+    variants += [{"author": authors} for authors in lists_of_a]
+    twice = [record("uri", kind, **fields) for fields in variants for kind in ("Thing", "Person")]
+    stored = read_table(spark, write_tables(tmp_path, entity_records=twice), "entity_records")
+    assert stored.select(records.fields_digest()).distinct().count() == len(variants)
+
+
 def test_search_url_is_form_encoded(check):
     cases = {"Béa - A&B c*~.-_/+": "player://search:B%C3%A9a+-+A%26B+c*%7E.-_%2F%2B"}
     check(display.search_url, "string", cases.items())

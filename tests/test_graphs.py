@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -31,9 +32,10 @@ def artist_graph(data_dir):
 
 
 def frames(spark, nodes, edges):
+    weighted = [(*ends, weight) for ends, weight in edges.items()]
     return (
         spark.createDataFrame([(node,) for node in nodes], "node long"),
-        spark.createDataFrame([(*e, w) for e, w in edges.items()], "src long, dst long, weight long"),
+        spark.createDataFrame(weighted, "src long, dst long, weight long"),
     )
 
 
@@ -82,6 +84,16 @@ def test_connected_components(spark):
     assert values_of(found, "node", "group", "size") == sorted(expected)
 
 
+def test_a_hub_takes_no_more_passes_than_a_single_edge(spark):
+    def n_stages(leaves):
+        star = frames(spark, range(leaves + 1), {(0, leaf + 1): 1 for leaf in range(leaves)})
+        with mock.patch.object(graphs, "stage", wraps=graphs.stage) as stage:
+            assert set(values_of(graphs.connected_components(*star), "group")) == {0}
+        return stage.call_count
+
+    assert n_stages(5000) == n_stages(1)
+
+
 def test_nearest_seed_follows_direction_and_breaks_ties_by_seed(spark):
     nodes, edges = odd_graph()
     seeds = [nodes[n] for n in (40, 60, 71, 170, 180, 181, 182, 259)]
@@ -98,7 +110,8 @@ def test_nearest_seed_follows_direction_and_breaks_ties_by_seed(spark):
 
 def test_pagerank_is_within_its_tolerance(spark):
     nodes, edges = odd_graph()
-    scores = values_of(graphs.pagerank(*frames(spark, nodes, edges), tolerance=1e-3), "node", "score")
+    ranked = graphs.pagerank(*frames(spark, nodes, edges), tolerance=1e-3)
+    scores = values_of(ranked, "node", "score")
     assert dict(scores) == pytest.approx(exact_pagerank(nodes, edges), rel=1e-3)
 
 
@@ -115,7 +128,8 @@ def test_artist_pagerank(spark, request, data):
     artists, edges = artist_graph(data_dir)
     ranked = QUERIES["artist_pagerank"](spark, data_dir)
     n_neighbours = degrees(edges)
-    assert values_of(ranked, "artist_uri", "n_neighbours") == [(a, n_neighbours[a]) for a in artists]
+    expected = [(artist, n_neighbours[artist]) for artist in artists]
+    assert values_of(ranked, "artist_uri", "n_neighbours") == expected
     scores = dict(values_of(ranked, "artist_uri", "score"))
     assert scores == pytest.approx(exact_pagerank(artists, edges), rel=0.01)
 

@@ -85,7 +85,8 @@ def test_crawls_are_exported_once_each_to_their_own_folder(spark, awkward_data,
     assert values_of(archive.read_table(BAD_RESPONSES), "response_id", "verdict") == sorted(
         (row["response_id"], row["verdict"]) for row in responses if row["verdict"] != "good"
     )
-    entries = [row for row in term_rows(awkward_data, "feed_entries") if row["origin"] == "response"]
+    all_entries = term_rows(awkward_data, "feed_entries")
+    entries = [row for row in all_entries if row["origin"] == "response"]
     assert values_of(archive.read_table(INVALID_ENTRIES), "page_id", "reasons") == sorted(
         (row["page_id"], row["reasons"]) for row in entries if row["reasons"]
     )
@@ -130,7 +131,8 @@ def test_top_reviews_from_files_are_written_once(spark, awkward_data, export_fil
     assert_as_defined(listed.drop("minDate"), "top_reviews_export", awkward_data)
     parts = files_below(tmp_path / "minDate=1979-01-01")
     documents = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
-    assert {tuple(a) for document in documents for a in document.get("author", []) if a} == {("@id",)}
+    authors = [author for document in documents for author in document.get("author", [])]
+    assert {tuple(author) for author in authors if author} == {("@id",)}
     lines = [line for line in term_rows(awkward_data, "judged_lines") if line["is_export"]]
     assert values_of(quarantine(spark, str(tmp_path), "lines").read(), "verdict") == sorted(
         line["verdict"] for line in lines if line["verdict"] != "loaded"
@@ -157,7 +159,8 @@ def test_a_restarted_backfill_leaves_finished_dates_alone(spark, small_data, tmp
 def test_the_chain_goes_on_after_its_last_stage(
     spark, awkward_data, tmp_path, stop_after, renames, n_finished
 ):
-    pages, catalog = read_table(spark, awkward_data, "feed_pages"), Catalog.read(spark, awkward_data)
+    pages = read_table(spark, awkward_data, "feed_pages")
+    catalog = Catalog.read(spark, awkward_data)
     with stop_after(renames), pytest.raises(Stopped):
         end_to_end.run_chain(pages, catalog, str(tmp_path))
     finished = files_below(tmp_path, "runs/0/entities/_SUCCESS")
@@ -200,7 +203,7 @@ def test_current_entities_are_split_by_kind_and_replaced(spark, awkward_data, sm
     assert len(list(tmp_path.glob("commit=1/kind=*"))) == 8
 
 
-def test_a_merge_of_pages_is_all_or_nothing_and_repeatable(spark, awkward_data, tmp_path, stop_after):
+def test_a_page_merge_is_all_or_nothing_and_repeatable(spark, awkward_data, tmp_path, stop_after):
     records = read_table(spark, awkward_data, "entity_records")
     pages = read_table(spark, awkward_data, "feed_pages")
     store = entity_store.open_store(records, str(tmp_path))
@@ -259,7 +262,8 @@ def test_a_sync_is_all_or_nothing_and_repeatable(spark, awkward_data, tmp_path,
 
 
 def test_rebuilding_one_week_leaves_the_others(spark, small_data, tmp_path):
-    records, catalog = read_table(spark, small_data, "entity_records"), Catalog.read(spark, small_data)
+    records = read_table(spark, small_data, "entity_records")
+    catalog = Catalog.read(spark, small_data)
     table = playlists.publish_weekly_playlists(records, catalog, str(tmp_path))
     first, *others = sorted(set(values_of(table.read(), "week_start")))
     its_sunday = date.fromordinal(first.toordinal() + 6)

@@ -93,7 +93,8 @@ def test_every_awkward_review_gets_a_prediction(spark, awkward_data):
 
 def test_with_nothing_to_learn_from_the_prediction_is_the_middle(spark, tmp_path):
     records = numbered(review_records("new", date="2017-09-01T00:00:00Z"))
-    predictions = QUERIES["rating_prediction"](spark, write_tables(tmp_path, entity_records=records))
+    data_dir = write_tables(tmp_path, entity_records=records)
+    predictions = QUERIES["rating_prediction"](spark, data_dir)
     assert values_of(predictions, "predicted_rating") == [pytest.approx(500)]
 
 
@@ -130,7 +131,8 @@ def test_match_model_tells_editions_from_sequels(spark, medium_data, tmp_path):
 def test_every_awkward_pair_gets_a_score(spark, awkward_data):
     pairs = table_rows(awkward_data, "match_labels")
     unseen = [pair for pair in pairs if pair["is_match"] is None or pair["pair_id"] % 5 == 0]
-    scores = values_of(QUERIES["catalog_match_model"](spark, awkward_data), "pair_id", "probability")
+    scored = QUERIES["catalog_match_model"](spark, awkward_data)
+    scores = values_of(scored, "pair_id", "probability")
     for pair, (pair_id, probability) in zip(unseen, scores, strict=True):
         assert pair_id == pair["pair_id"]
         assert 0 <= probability <= (pair["catalog_name"] is not None)

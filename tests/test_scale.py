@@ -10,6 +10,7 @@ from linernotes.operators.joins import skew_join, tiled_join
 from linernotes.operators.triples import triple_set
 from linernotes.queries import QUERIES
 from linernotes.sources import jsonld
+from linernotes.sources.filesystem import FileSystem
 from linernotes.sources.tables import read_table
 from tests.support import values_of
 
@@ -18,7 +19,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 @pytest.fixture
 def plan_of(capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"})
+    settings(
+        {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}
+    )
 
     def explain(frame):
         frame.explain()
@@ -50,9 +53,10 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, plan_
 
 
 def test_a_tiled_join_shares_one_key_among_tasks(spark):
-    left = spark.range(400).select(F.greatest("id", F.lit(389)).alias("key"), F.col("id").alias("a"))
-    joined = tiled_join(left, left.toDF("key", "b"), "key", tile_rows=10)
-    assert values_of(joined, "a", "b") == values_of(left.join(left.toDF("key", "b"), "key"), "a", "b")
+    left = spark.range(400).select(F.greatest("id", F.lit(389)), "id").toDF("key", "a")
+    right = left.toDF("key", "b")
+    joined = tiled_join(left, right, "key", tile_rows=10)
+    assert values_of(joined, "a", "b") == values_of(left.join(right, "key"), "a", "b")
     per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(per_task) < sum(per_task) / 3
 
@@ -81,3 +85,12 @@ def test_filters_do_not_multiply_the_parsing(spark, small_data, plan_of):
     filtered = lines.where("verdict = 'loaded' AND rating_value > 5 AND name IS NULL")
     # One parse for every line, one for lines with doubtful strings, and one for bad lines.
     assert plan_of(filtered).count("from_json") == plan_of(lines).count("from_json") == 3
+
+
+def test_only_a_small_table_is_spread_over_the_cores(spark, small_data, plan_of, monkeypatch):
+    def is_shuffled():
+        return "Exchange" in plan_of(read_table(spark, small_data, "entity_lines", spread=True))
+
+    assert is_shuffled()
+    monkeypatch.setattr(FileSystem, "size", lambda *_: 2**40)
+    assert not is_shuffled()

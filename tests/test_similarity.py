@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
+from linernotes.functions.fingerprints import fingerprint, most_shared
 from linernotes.operators.similarity import BOTH, LEFT, RIGHT, SimilarityJoin
 from linernotes.queries import QUERIES
 from tests.support import rows_of, term_rows, values_of, write_tables
@@ -51,6 +53,21 @@ def test_similarity_join(spark, threshold, min_shared, two_sided, tuning):
     assert values_of(pairs, "left_id", "right_id", "n_shared", "similarity") == expected
 
 
+def test_fingerprints_never_understate_an_overlap_and_rule_out_most_pairs(spark):
+    sets = dict(list(odd_sets().items())[-60:])
+    rows = [(key, token) for key, tokens in sets.items() for token in tokens]
+    members = spark.createDataFrame(rows, ["id", "token"])
+    prints = members.groupBy("id").agg(F.count("*"), fingerprint("token")).collect()
+    columns = ["a", "a_size", "a_print", "b", "b_size", "b_print"]
+    pairs = spark.createDataFrame([(*a, *b) for a, b in permutations(prints, 2)], columns)
+    bound = most_shared("a_size", "a_print", "b_size", "b_print")
+    bounds = values_of(pairs.withColumn("bound", bound), "a", "b", "bound")
+
+    assert all(most >= len(sets[a] & sets[b]) for a, b, most in bounds)
+    still_possible = [most >= 0.7 * max(len(sets[a]), len(sets[b])) for a, b, most in bounds]
+    assert sum(still_possible) < len(bounds) / 10
+
+
 def words_of(form):
     """The words without accents, whether those are part of a letter or combining marks."""
 

@@ -73,8 +73,9 @@ def test_many_upserts_are_folded_into_the_table(table, rows):
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     table.replace(rows(("a", 1)))
+    failing = rows(("b", 2)).withColumn("value", F.raise_error("lost executor").cast("int"))
     with pytest.raises(Exception, match="lost executor"):
-        table.replace(rows(("b", 2)).withColumn("value", F.raise_error("lost executor").cast("int")))
+        table.replace(failing)
     assert content(table) == [("a", 1)]
 
 

@@ -211,7 +211,7 @@ def _top_albums(spark: SparkSession, args: Args) -> None:
     if args.query_args:
         bound = stored_bound(scan_table(spark, args.query_args, "query_args"), args.arg_set)
     if args.source.rstrip("/").endswith(".ttl"):
-        triples = stage(read_turtle(spark, args.source))
+        triples = read_turtle(spark, args.source)
     else:
         triples = graph_store.store_triples(spark, args.source, f"{args.output}/graph").read()
     Table(spark, f"{args.output}/ranking").replace(top_albums.rank_albums(triples, bound))

@@ -9,6 +9,7 @@ whole neighbourhoods share. It needs just joins and sums, so no vocabulary has t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions import rdf
 from linernotes.operators import triples as graph
 from linernotes.operators.joins import skew_join
 from linernotes.sources.scratch import stage
@@ -74,14 +75,14 @@ def embed_entities(triples: DataFrame, dimensions: int = 64, steps: int = 4) ->
 
     Embeddings have unit length. An entity without ties keeps a random one, which is close to none.
     """
-    ties = stage(album_ties(triples))
-    typed = graph.stated_types(triples, "uri", "class").select(
-        "uri", F.substring_index("class", "schema:", -1).alias("kind")
-    )
+    has_kind = rdf.states_type() & F.col("o").isin([f"schema:{kind}" for kind in _KINDS])
+    needed = graph.subgraph(triples, has_kind | rdf.is_link())
+    ties = stage(album_ties(needed))
     albums, partners = _propagate(ties, dimensions, steps)
     untied = _random_signs("uri", dimensions)
     return (
-        typed.where(F.col("kind").isin(*_KINDS))
+        graph.stated_types(needed, "uri", "class")
+        .select("uri", F.substring_index("class", ":", -1).alias("kind"))
         .union(ties.select("album", F.lit("MusicAlbum")))
         .union(ties.select("partner", "kind"))
         .groupBy("uri")

@@ -35,6 +35,7 @@ ROLES = {
     "album": {"album_uri": "uri", "albumName": "name", "artist_uris": "by_artist"},
     "artist": {"artist_uri": "uri", "artistName": "name"},
 }
+ROLE_FIELDS = tuple(dict.fromkeys(field for role in ROLES.values() for field in role.values()))
 
 _LISTED_COLUMNS = (
     "review_uri",

@@ -1,9 +1,13 @@
-"""Building the triple graph and matching patterns in it."""
+"""Building the triple graph and matching patterns in it.
+
+A pattern has one match per row that fits it. Dumps repeat triples, so match in their `subgraph`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions import rdf
+from linernotes.sources.scratch import stage
 
 
 def statements_of(records: DataFrame) -> DataFrame:
@@ -20,26 +24,33 @@ def triple_set(records: DataFrame) -> DataFrame:
     return statements_of(records).distinct().select(rdf.statement_triple())
 
 
+def subgraph(triples: DataFrame, is_needed: Column) -> DataFrame:
+    """The set of the triples that a query needs, from one pass however many patterns it has.
+
+    They are staged in the order of their predicates, so that each pattern skips the others' rows.
+    """
+    # Only literals have a type. A stray one must not make two triples of one link.
+    o_type = F.when(F.col("o_kind") != "iri", F.col("o_type"))
+    needed = triples.where(is_needed).withColumn("o_type", o_type)
+    return stage(needed.distinct().sortWithinPartitions("p"))
+
+
 def stated_types(triples: DataFrame, subject: str, class_iri: str) -> DataFrame:
-    """The distinct pairs of a subject and one of its stated classes, under the given names."""
+    """The matches of `?subject a ?class_iri`."""
     types = triples.where(rdf.states_type())
-    return types.select(F.col("s").alias(subject), F.col("o").alias(class_iri)).distinct()
+    return types.select(F.col("s").alias(subject), F.col("o").alias(class_iri))
 
 
 def match_links(triples: DataFrame, subject: str, predicate: str, target: str) -> DataFrame:
     """The matches of `?subject predicate ?target` in which the target is an entity."""
     links = triples.where(rdf.is_link() & (F.col("p") == predicate))
-    return links.select(F.col("s").alias(subject), F.col("o").alias(target)).distinct()
+    return links.select(F.col("s").alias(subject), F.col("o").alias(target))
 
 
 def match_values(triples: DataFrame, subject: str, predicate: str, value: Column) -> DataFrame:
-    """One row per distinct triple of `predicate`: its subject, and `value` computed from it.
-
-    Triples that differ only in the type of their object are different, and each keeps its row.
-    """
+    """The matches of `?subject predicate ?object`, with `value` computed from the object."""
     matches = triples.where((F.col("p") == predicate) & value.isNotNull())
-    distinct = matches.select("s", "o", "o_kind", "o_type").distinct()
-    return distinct.select(F.col("s").alias(subject), value)
+    return matches.select(F.col("s").alias(subject), value)
 
 
 def ratings_above(triples: DataFrame, bound: Column | int) -> DataFrame:

@@ -6,7 +6,7 @@ from linernotes.functions.text import search_form
 from linernotes.model import DEFAULT_SITE, Site
 from linernotes.operators import feed
 from linernotes.operators.playlists import Catalog, build_playlists, to_batches
-from linernotes.operators.top_reviews import CURRENT_SEASON, Criteria, find_top_reviews
+from linernotes.operators.top_reviews import CURRENT_SEASON, ROLE_FIELDS, Criteria, find_top_reviews
 from linernotes.plans.top_reviews import dated_folder, read_top_reviews, write_top_reviews
 from linernotes.sources import jsonld
 from linernotes.sources.filesystem import publish
@@ -39,7 +39,7 @@ def run_chain(
         jsonld.write_records(feed.entity_records(results, site), folder)
 
     def write_list(folder: str) -> None:
-        records = stage(jsonld.read_written_records(spark, lines_folder))
+        records = stage(jsonld.read_written_records(spark, lines_folder).select(*ROLE_FIELDS))
         write_top_reviews(find_top_reviews(records, criteria), folder)
 
     publish(spark, lines_folder, write_lines)

@@ -23,8 +23,8 @@ def load_export_files(
     wholly accounted for or not at all.
     """
     table = Table(spark, output)
-    lines = table.missing(jsonld.read_lines(spark, source, pattern), on=["file_path"])
-    table.append(lines, partition_by=["verdict"])
+    loaded = stage(table.read().select("file_path").distinct()) if table.commits() else None
+    table.append(jsonld.read_lines(spark, source, pattern, skip=loaded), partition_by=["verdict"])
     return table
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions import rdf
 from linernotes.operators.joins import skew_join
-from linernotes.operators.triples import stated_types
+from linernotes.operators.triples import stated_types, subgraph
 from linernotes.sources.tables import read_table
 
 # The list columns of a subject's wide row, and the predicates that fill them.
@@ -65,9 +65,10 @@ def profile_predicates(triples: DataFrame) -> DataFrame:
 
 def map_class_links(triples: DataFrame) -> DataFrame:
     """How many links of each predicate lead from each stated class to each other."""
-    links = triples.where(rdf.is_link()).select("s", "p", "o").distinct()
+    graph = subgraph(triples, F.col("o_kind") == "iri")
+    links = graph.where(rdf.is_link()).select("s", "p", "o")
     for end, class_column in (("s", "subject_class"), ("o", "object_class")):
-        links = skew_join(links, stated_types(triples, end, class_column), end, "left")
+        links = skew_join(links, stated_types(graph, end, class_column), end, "left")
     return (
         links.fillna("untyped", ["subject_class", "object_class"])
         .groupBy("subject_class", "p", "object_class")

@@ -123,12 +123,11 @@ def _ancestry(class_parents: DataFrame) -> DataFrame:
 def infer_types(triples: DataFrame, class_parents: DataFrame) -> DataFrame:
     """Each subject's stated classes and all their ancestors, the latter marked as `inferred`."""
     stated = graph.stated_types(triples, "s", "class")
-    implied = skew_join(stated, _ancestry(class_parents), "class")
     return (
-        stated.select("s", F.col("class").alias("type_iri"), F.lit(False).alias("inferred"))
-        .union(implied.select("s", "ancestor", F.lit(True)))
+        skew_join(stated, _ancestry(class_parents), "class", "left")
+        .withColumn("type_iri", F.explode(F.array("class", F.coalesce("ancestor", "class"))))
         .groupBy("s", "type_iri")
-        .agg(F.bool_and("inferred").alias("inferred"))
+        .agg(F.bool_and(F.col("type_iri") != F.col("class")).alias("inferred"))
     )
 
 
@@ -136,7 +135,7 @@ def extract_subgraph(triples: DataFrame, query_args: DataFrame, arg_set: str) ->
     """The triples about reviews rated above a stored bound and about all that they link to."""
     ratings = graph.ratings_above(triples, graph.stored_bound(query_args, arg_set))
     reviews = graph.match_links(triples, "node", "schema:reviewRating", "rating")
-    starts = skew_join(reviews, ratings, "rating", "left_semi").select("node")
+    starts = skew_join(reviews, ratings.distinct(), "rating", "left_semi").select("node")
     links = triples.where(rdf.is_link()).select("s", "o").toDF("src", "dst")
     return skew_join(triples, reachable(links, starts).toDF("s", "depth"), "s").distinct()
 

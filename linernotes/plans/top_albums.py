@@ -7,6 +7,7 @@ property gives no row, several values multiply, and different solutions that loo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions import rdf
 from linernotes.operators import triples as graph
 from linernotes.operators.joins import skew_join
 from linernotes.operators.ordering import number_rows, sum_before, with_earlier
@@ -17,6 +18,15 @@ from linernotes.sources.turtle import read_turtle
 
 DEFAULT_ARG_SET = "default"
 
+_PREDICATES = (
+    "schema:ratingValue",
+    "schema:reviewRating",
+    "schema:url",
+    "schema:itemReviewed",
+    "schema:releaseOf",
+    "schema:name",
+)
+
 
 def _solutions(first: DataFrame, *patterns: DataFrame) -> DataFrame:
     """Join each pattern's matches to those so far, on the variables that they share."""
@@ -29,15 +39,16 @@ def _solutions(first: DataFrame, *patterns: DataFrame) -> DataFrame:
 
 def rank_albums(triples: DataFrame, bound: Column | int) -> DataFrame:
     """The solutions rated strictly above `bound`, numbered in `pos` and delivered best first."""
-    types = graph.stated_types(triples, "review", "class")
+    is_review = rdf.states_type() & (F.col("o") == "schema:Review")
+    needed = graph.subgraph(triples, is_review | F.col("p").isin(*_PREDICATES))
     solutions = _solutions(
-        graph.ratings_above(triples, bound),
-        graph.match_links(triples, "review", "schema:reviewRating", "rating"),
-        types.where(F.col("class") == "schema:Review").drop("class"),
-        graph.match_values(triples, "review", "schema:url", F.col("o").alias("url")),
-        graph.match_links(triples, "review", "schema:itemReviewed", "release"),
-        graph.match_links(triples, "release", "schema:releaseOf", "album"),
-        graph.match_values(triples, "album", "schema:name", F.col("o").alias("album_name")),
+        graph.ratings_above(needed, bound),
+        graph.match_links(needed, "review", "schema:reviewRating", "rating"),
+        graph.stated_types(needed, "review", "class"),
+        graph.match_values(needed, "review", "schema:url", F.col("o").alias("url")),
+        graph.match_links(needed, "review", "schema:itemReviewed", "release"),
+        graph.match_links(needed, "release", "schema:releaseOf", "album"),
+        graph.match_values(needed, "album", "schema:name", F.col("o").alias("album_name")),
     )
     # Breaking ties by review lets a rating that very many reviews share span several tasks.
     order = [F.desc("rating_value"), "review", "url", "album_name"]
@@ -114,14 +125,15 @@ def top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_to_top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from export files to a stored triple set to the ranked albums in one run."""
-    stored = store_triples(spark, table_path(data_dir, "entity_lines"), scratch_path(spark, "graph"))
+    source = table_path(data_dir, "entity_lines")
+    stored = store_triples(spark, source, scratch_path(spark, "graph"))
     return rank_albums(stored.read(), _default_bound(spark, data_dir))
 
 
 def turtle_to_top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the export files as Turtle, and rank the albums from that text alone."""
     folder = export_turtle(spark, table_path(data_dir, "entity_lines"), scratch_path(spark, "rdf"))
-    return rank_albums(stage(read_turtle(spark, folder)), _default_bound(spark, data_dir))
+    return rank_albums(read_turtle(spark, folder), _default_bound(spark, data_dir))
 
 
 def top_albums_by_arg_set(spark: SparkSession, data_dir: str) -> DataFrame:

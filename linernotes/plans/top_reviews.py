@@ -14,7 +14,13 @@ from linernotes.functions.records import content, to_link
 from linernotes.functions.times import year_at_least
 from linernotes.operators import entities
 from linernotes.operators.joins import skew_join
-from linernotes.operators.top_reviews import ALL_TIME, CURRENT_SEASON, Criteria, find_top_reviews
+from linernotes.operators.top_reviews import (
+    ALL_TIME,
+    CURRENT_SEASON,
+    ROLE_FIELDS,
+    Criteria,
+    find_top_reviews,
+)
 from linernotes.schemas import TOP_REVIEW_DOCUMENT
 from linernotes.sources import jsonld
 from linernotes.sources.filesystem import FileSystem, publish, require_absent
@@ -78,7 +84,7 @@ def export_top_reviews(
     """
     folder = dated_folder(output, criteria.start_date)
     require_absent(spark, folder)
-    records = jsonld.load_records(spark, source, output, pattern)
+    records = jsonld.load_records(spark, source, output, pattern, ROLE_FIELDS)
     reviews = find_top_reviews(records, criteria, search_prefix)
     publish(spark, folder, partial(write_top_reviews, reviews))
 

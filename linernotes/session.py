@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort a join side once its partitions have been measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let the repeated steps of an iterative job share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

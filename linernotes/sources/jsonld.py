@@ -1,10 +1,13 @@
 """Records as JSON-LD lines: one object per line, each with its own `@context`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.records import unwrap_links, wrap_links
 from linernotes.model import FIELDS, RECORD_COLUMNS
+from linernotes.operators.joins import skew_join
 from linernotes.schemas import ENTITY_DOCUMENT
 from linernotes.sources.scratch import stage
 from linernotes.sources.store import quarantine
@@ -72,17 +75,24 @@ def _of_files(lines: DataFrame, pattern: str | None) -> DataFrame:
     return lines.where(path_matches(F.col("file_path"), pattern)) if pattern else lines
 
 
-def read_lines(spark: SparkSession, location: str, pattern: str | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, location: str, pattern: str | None = None, skip: DataFrame | None = None
+) -> DataFrame:
     """The parsed lines of the files that match `pattern`, or of all files.
 
-    `location` is a folder of export files, or an `entity_lines` table that holds their content.
+    `location` is a folder of export files, or an `entity_lines` table that holds their content. The
+    files whose `file_path` is in `skip` are left out before anything is parsed.
     """
+
+    def unskipped(lines: DataFrame) -> DataFrame:
+        return lines if skip is None else skew_join(lines, skip, "file_path", "left_anti")
+
     if is_table(location):
         lines = scan_table(spark, location, "entity_lines", spread=True)
-        return parse_lines(_of_files(lines, pattern))
+        return parse_lines(unskipped(_of_files(lines, pattern)))
     path = f"{location.rstrip('/')}/{pattern}" if pattern else location
     text = spark.read.text(path, recursiveFileLookup=True)
-    return number_lines(located_lines(text), parse_lines, file="file_path")
+    return number_lines(unskipped(located_lines(text)), parse_lines, file="file_path")
 
 
 def stream_lines(
@@ -107,12 +117,17 @@ def stream_lines(
 
 
 def load_records(
-    spark: SparkSession, location: str, output: str, pattern: str | None = None
+    spark: SparkSession,
+    location: str,
+    output: str,
+    pattern: str | None = None,
+    columns: Sequence[str] = RECORD_COLUMNS,
 ) -> DataFrame:
     """The records of all good lines, parsed once; the rest go to the quarantine of `output`."""
     lines = read_lines(spark, location, pattern)
+    # Numbering has staged the lines of raw files already.
     if is_table(location):
-        lines = stage(lines)
+        lines = stage(lines.select(*BAD_LINE_COLUMNS, *columns))
     bad_lines = lines.where(F.col("verdict") != LOADED).select(*BAD_LINE_COLUMNS)
     quarantine(spark, output, "lines").replace(bad_lines)
-    return lines.where(F.col("verdict") == LOADED).select(*RECORD_COLUMNS)
+    return lines.where(F.col("verdict") == LOADED).select(*columns)

@@ -64,9 +64,9 @@ class Table:
         """The rows of one commit; all rows of the table, if that commit rewrote it."""
         return self._spark.read.schema(self._schema(commit)).parquet(self._folder(commit))
 
-    def missing(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """Those of `rows` that the table lacks, compared in the columns `on` or else in all."""
-        return without(rows, self.read(), on or rows.columns) if self.commits() else rows
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that the table lacks, where null equals null."""
+        return without(rows, self.read(), rows.columns) if self.commits() else rows
 
     def obsolete_folders(self) -> list[str]:
         """The commits that a later one has replaced, for an operator to archive or remove."""

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import skew_join
 from linernotes.sources.scratch import stage
 
 
@@ -32,8 +31,11 @@ def number_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], file
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy(file).orderBy("_split"))
     shift = lines_so_far - F.col("n_lines") - F.col("first_row")
+    # Being a left join with one row per key, this is optimized away where `line_no` is not used.
+    split = [file, "_split"]
+    shifts = splits.withColumn("shift", shift).groupBy(split).agg(F.max("shift").alias("_shift"))
     return (
-        skew_join(parsed, splits.select(file, "_split", shift.alias("_shift")), [file, "_split"])
+        parsed.join(shifts, split, "left")
         .withColumn("line_no", F.col("_row") + F.col("_shift"))
         .drop("_split", "_row", "_shift")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions import turtle
+from linernotes.functions.lists import once
 
 
 def write_turtle(triples: DataFrame, folder: str) -> None:
@@ -14,4 +15,5 @@ def write_turtle(triples: DataFrame, folder: str) -> None:
 def read_turtle(spark: SparkSession, folder: str) -> DataFrame:
     """The triples that `write_turtle` wrote. Other styles of Turtle are not understood."""
     terms = spark.read.text(folder).select(turtle.terms_of(F.col("value")).alias("terms"))
-    return terms.select(turtle.triple_columns(F.col("terms"))).withColumns(turtle.prefixed_names())
+    parsed = terms.select(once(F.struct(turtle.triple_columns(F.col("terms")))).alias("triple"))
+    return parsed.select("triple.*").withColumns(turtle.prefixed_names())

@@ -13,6 +13,7 @@ from linernotes.functions.times import MILLIS_PER_DAY, utc_day
 from linernotes.operators.joins import skew_join, without
 from linernotes.operators.top_reviews import (
     CURRENT_SEASON,
+    ROLE_FIELDS,
     ROLES,
     Criteria,
     join_roles,
@@ -31,13 +32,12 @@ _ALERT = ("review_uri", "exported_at", "field", "target_uri")
 def _role_facts(records: DataFrame, criteria: Criteria) -> DataFrame:
     """Each record once per `role` that it can play, with only that role's fields filled."""
     roles = F.array_compact(F.array(*(F.when(plays_role(role, criteria), role) for role in ROLES)))
-    fields = dict.fromkeys(field for columns in ROLES.values() for field in columns.values())
 
     def if_used(field: str) -> Column:
         users = [role for role, columns in ROLES.items() if field in columns.values()]
         return F.when(F.col("role").isin(users), F.col(field)).alias(field)
 
-    return records.withColumn("role", F.explode(roles)).select("role", *map(if_used, fields))
+    return records.withColumn("role", F.explode(roles)).select("role", *map(if_used, ROLE_FIELDS))
 
 
 def _by_role(facts: DataFrame) -> dict[str, DataFrame]:

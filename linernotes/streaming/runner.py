@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.session import unless_set
+from linernotes.sources.filesystem import FileSystem
 from linernotes.sources.scratch import scratch_scope, stage
 
 # Without a watermark state only grows, so it belongs on disk rather than on the heap.
@@ -28,7 +29,10 @@ def start_batches(
     commit under that id. Progress lies inside `output`, and so is never separated from the tables
     that its ids refer to.
     """
-    spark = rows.sparkSession
+    spark, output = rows.sparkSession, output.rstrip("/")
+    files, progress = FileSystem(spark, output), f"{output}/_progress"
+    if not files.exists(progress) and files.glob(f"{output}/*"):
+        raise FileExistsError(f"{output} holds data that this stream did not write")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Staging updates the stream's state exactly once, however often `store` reads the batch,
@@ -40,7 +44,7 @@ def start_batches(
     with unless_set(spark, _STATE_ON_DISK):
         return (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{output.rstrip('/')}/_progress")
+            .option("checkpointLocation", progress)
             .foreachBatch(run_batch)
             .trigger(**trigger)
             .start()

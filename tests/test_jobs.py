@@ -19,6 +19,7 @@ from linernotes.plans import (
     top_reviews,
 )
 from linernotes.queries import QUERIES
+from linernotes.sources import jsonld
 from linernotes.sources.crawl_archive import BAD_RESPONSES, INVALID_ENTRIES
 from linernotes.sources.store import Table, quarantine
 from linernotes.sources.tables import read_table, table_path
@@ -195,6 +196,13 @@ def test_no_file_is_loaded_twice(spark, awkward_data, tmp_path, stop_after):
     assert quarantined and set(quarantined) <= texts.items()
 
 
+def test_new_raw_files_keep_their_line_numbers(spark, as_if_large, export_files, tmp_path):
+    entity_store.load_export_files(spark, export_files, str(tmp_path), "v=1/a/data.jsonlines")
+    in_two_runs = entity_store.load_export_files(spark, export_files, str(tmp_path)).read()
+    in_one_run = jsonld.read_lines(spark, export_files, jsonld.EXPORT_FILES)
+    assert_same_table(in_two_runs.toArrow(), in_one_run.toArrow())
+
+
 def test_current_entities_are_split_by_kind_and_replaced(spark, awkward_data, small_data, tmp_path):
     for data_dir in (small_data, awkward_data):
         records = read_table(spark, data_dir, "entity_records")

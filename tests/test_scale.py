@@ -94,3 +94,7 @@ def test_only_a_small_table_is_spread_over_the_cores(spark, small_data, plan_of,
     assert is_shuffled()
     monkeypatch.setattr(FileSystem, "size", lambda *_: 2**40)
     assert not is_shuffled()
+
+
+def test_the_records_of_raw_files_are_not_shuffled(spark, export_files, plan_of, tmp_path):
+    assert "Exchange" not in plan_of(jsonld.load_records(spark, export_files, str(tmp_path)))

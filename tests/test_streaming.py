@@ -93,6 +93,13 @@ def test_scrambled_batches_with_stops(spark, awkward_data, tmp_path, stop_after,
     assert_as_defined(result, name, awkward_data)
 
 
+def test_a_stream_refuses_an_output_whose_commits_are_not_its_own(spark, tmp_path):
+    job = Job(spark, tmp_path, entities.start_entity_dedup, "entity_records")
+    Table(spark, job.output).replace(spark.range(1))
+    with pytest.raises(FileExistsError, match="did not write"):
+        job.after(record("artist", "MusicGroup"))
+
+
 def test_the_graph_grows_from_raw_files(spark, awkward_data, export_files, tmp_path):
     lines = jsonld.stream_lines(spark, export_files, files_per_batch=2)
     entities.start_graph_append(lines, str(tmp_path)).awaitTermination()

@@ -7,7 +7,7 @@ and means that losing an executor costs at most one pass.
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from linernotes.operators.joins import skew_join
 from linernotes.operators.ordering import hash_first
 from linernotes.sources.scratch import stage
 
+# The longest shortcut spans two to the power of this many edges. Longer chains take several.
+_DOUBLINGS = 12
+_DOUBLINGS_PER_PASS = 3
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, with the other columns unchanged."""
@@ -81,33 +85,53 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _final_groups(nodes, merges)
 
 
+def _shortcuts(ways: DataFrame) -> DataFrame:
+    """For `(node, dst, length)` rows of equal length, the ways that two of them make in a row.
+
+    They lead only through nodes with at most two ways out, so they span chains and avoid hubs.
+    """
+    exits = F.array_distinct(F.array(F.min("dst"), F.max("dst"))).alias("exits")
+    narrow = ways.groupBy("node").agg(exits, F.count("*").alias("n")).where("n <= 2")
+    return (
+        skew_join(ways, narrow.withColumnRenamed("node", "dst"), "dst")
+        .selectExpr("node", "explode(exits) AS dst", "2 * length AS length")
+        .where("node <> dst")
+        .distinct()
+    )
+
+
 def nearest_seed(edges: DataFrame, seeds: DataFrame, steps_per_pass: int = 4) -> DataFrame:
     """Each `node` that directed edges lead to from the `(node, seed)` rows, and those themselves.
 
     `hops` is the fewest edges needed and `seed` the smallest label at that distance. This is a
-    breadth-first search without a depth limit. After each pass the edges into reached nodes are
-    dropped, so following a long chain does not mean reading the rest of the graph again.
+    breadth-first search without a depth limit. A search that outlasts a pass drops the edges into
+    settled nodes and gains shortcuts, so a long chain takes few passes over little data.
     """
 
     def nearest(paths: DataFrame) -> DataFrame:
-        best = F.min(F.struct("hops", "seed")).alias("best")
+        best = F.min(F.struct("hops", "seed", "step")).alias("best")
         return paths.groupBy(hash_first(["node"])).agg(best).select("node", "best.*")
 
-    edges = edges.select(F.col("src").alias("node"), "dst")
-    frontier = stage(nearest(seeds.withColumn("hops", F.lit(0))))
-    waves, reached = [frontier], []
-    for depth in count(steps_per_pass, steps_per_pass):
+    ways = edges.selectExpr("src AS node", "dst", "1 AS length")
+    frontier = unsettled = stage(nearest(seeds.selectExpr("*", "0 AS hops", "0 AS step")))
+    settled, step, lengths = [], 0, (2**n for n in range(_DOUBLINGS))
+    while True:
+        waves = [unsettled]
         for _ in range(steps_per_pass):
-            steps = skew_join(edges, frontier, "node")
-            frontier = nearest(steps.selectExpr("dst AS node", "hops + 1 AS hops", "seed"))
+            step += 1
+            onward = ("dst AS node", "hops + length AS hops", "seed", "step + 1 AS step")
+            frontier = nearest(skew_join(ways, frontier, "node").selectExpr(*onward))
             waves.append(frontier)
         found = stage(nearest(reduce(DataFrame.union, waves)))
-        reached.append(found)
-        waves, frontier = [], found.where(F.col("hops") == depth)
+        frontier = found.where(F.col("step") == step)
         if frontier.isEmpty():
-            break
-        edges = stage(skew_join(edges, found.selectExpr("node AS dst"), "dst", "left_anti"))
-    return reduce(DataFrame.union, reached)
+            return reduce(DataFrame.union, settled, found).drop("step")
+        # What a shortcut has reached may yet be reached sooner; what the steps cover may not.
+        settled.append(found.where(F.col("hops") <= step))
+        unsettled = found.where(F.col("hops") > step)
+        ways = stage(skew_join(ways, settled[-1].selectExpr("node AS dst"), "dst", "left_anti"))
+        for length in islice(lengths, _DOUBLINGS_PER_PASS):
+            ways = ways.unionByName(stage(_shortcuts(ways.where(F.col("length") == length))))
 
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def hops_from_acclaim(current: DataFrame, min_rating: int = ACCLAIMED_RATING) ->
 
     # The search runs from artist to album to artist, so one collaboration is two of its hops.
     shared = _line_ups(current).where(F.size("artists") > 1)
-    credits = shared.withColumn("artist_uri", F.explode("artists")).select(
+    one_each = shared.groupBy("artists").agg(F.min("album_uri").alias("album_uri"))
+    credits = one_each.withColumn("artist_uri", F.explode("artists")).select(
         node("artist_uri", True).alias("src"), node("album_uri", False).alias("dst")
     )
     acclaimed = entities.artist_reviews(current).where(F.col("rating") >= min_rating)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 from unittest import mock
 
 import numpy as np
@@ -108,6 +108,18 @@ def test_nearest_seed_follows_direction_and_breaks_ties_by_seed(spark):
     assert values_of(found, "node", "hops", "seed") == sorted(map(min, expected.values()))
 
 
+def test_a_long_chain_takes_few_passes_and_a_shortcut_hides_no_shorter_way(spark):
+    # Beside the chain runs a shorter way to its middle, too branched for any shortcut.
+    side_way = [0, *range(1001, 1014), 500]
+    ends = [*pairwise(range(1001)), *pairwise(side_way)]
+    ends += [(node, node + offset) for node in side_way[1:-1] for offset in (1000, 2000)]
+    edges = graphs.both_directions(frames(spark, [], dict.fromkeys(ends, 1))[1])
+    with mock.patch.object(graphs, "stage", wraps=graphs.stage) as stage:
+        found = graphs.reachable(edges, spark.range(1).toDF("node"))
+    assert dict(values_of(found, "node", "hops")) == distances(ends, 0)
+    assert stage.call_count < 30
+
+
 def test_pagerank_is_within_its_tolerance(spark):
     nodes, edges = odd_graph()
     ranked = graphs.pagerank(*frames(spark, nodes, edges), tolerance=1e-3)

@@ -72,17 +72,20 @@ class FileSystem:
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
     """Make the folder `target` appear whole or not at all; false if it is there already.
 
-    `write` is given a folder to create under `_pending`, a name that Spark's readers skip, and the
-    finished folder is renamed into place. So the presence of `target` means that it is complete,
-    which is what lets a restarted job skip it.
+    `write` is given a folder to create under `_pending-<id>`, a name that Spark's readers skip, and
+    the finished folder is renamed into place. So the presence of `target` means that it is
+    complete, which is what lets a restarted job skip it.
     """
     target = target.rstrip("/")
     files = FileSystem(spark, target)
     if files.exists(target):
         return False
-    pending = posixpath.join(posixpath.dirname(target), "_pending", uuid4().hex)
-    write(pending)
-    files.rename(pending, target)
+    pending, remove = files.temporary_folder(posixpath.dirname(target) or ".", "_pending")
+    try:
+        write(f"{pending}/output")
+        files.rename(f"{pending}/output", target)
+    finally:
+        remove()
     return True
 
 

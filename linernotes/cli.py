@@ -400,6 +400,7 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands, each described by the docstring of its function."""
     parser = argparse.ArgumentParser(prog="linernotes", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     as_written = argparse.RawDescriptionHelpFormatter
@@ -415,6 +416,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv`, or else the command line, names."""
     args = build_parser().parse_args(argv)
     # `spark-submit` brings its own settings. A run from the shell should not start a web server.
     settings = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.ui.enabled": "false"}

@@ -32,6 +32,7 @@ def release_year(labels_and_years: Column) -> Column:
 
 
 def absolute_url(site: Site, path: Column) -> Column:
+    """The url of a path that starts at the site's root."""
     return F.concat(F.lit(site.url), path)
 
 
@@ -46,18 +47,22 @@ def _uri(site: Site, collection: str, *parts: Column) -> Column:
 
 
 def review_uri(site: Site, result_id: Column, entry_pos: Column) -> Column:
+    """An article gives one review per album, told apart by the position of its entry."""
     return _uri(site, "review/", result_id, F.lit("/"), entry_pos)
 
 
 def release_uri(review: Column, entry_pos: Column) -> Column:
+    """The feed has no ids for releases, so each is named as a part of its review."""
     return F.concat(review, F.lit("#itemReviewed/"), entry_pos.cast("string"))
 
 
 def rating_uri(review: Column) -> Column:
+    """A rating is named as a part of its review."""
     return F.concat(review, F.lit("#reviewRating"))
 
 
 def album_uri(site: Site, album: Column) -> Column:
+    """The uri for an `album_id`, which all reviews of the album share."""
     return _uri(site, "album/", album)
 
 

@@ -18,6 +18,7 @@ class Site:
 
     @property
     def publisher_uri(self) -> str:
+        """What every review links to as its publisher. It has no record."""
         return f"{self.url}/"
 
 
@@ -25,6 +26,8 @@ DEFAULT_SITE = Site()
 
 
 class Shape(Enum):
+    """What a field holds: a text, an integer, one link or a list of links."""
+
     TEXT = auto()
     INTEGER = auto()
     LINK = auto()
@@ -73,6 +76,7 @@ class Kind:
 
     @property
     def type_names(self) -> list[str]:
+        """The kind and all its ancestors, sorted so that equal records are written alike."""
         return sorted((self.name, *self.parents, "Thing", "Resource"))
 
 

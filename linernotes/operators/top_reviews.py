@@ -85,6 +85,7 @@ def plays_role(role: str, criteria: Criteria) -> Column:
 
 
 def role_columns(role: str) -> list[Column]:
+    """What the record in the current row contributes in `role`."""
     return [F.col(source).alias(name) for name, source in ROLES[role].items()]
 
 

@@ -55,4 +55,5 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks for a step whose small input must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -36,6 +36,7 @@ class CrawlArchive:
         self._files = FileSystem(spark, location)
 
     def runs(self) -> list[int]:
+        """The numbers of the published runs, oldest first."""
         return sorted(int(path.rpartition("-")[2]) for path in self._files.glob(self._run("*")))
 
     def add(

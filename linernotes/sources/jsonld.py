@@ -44,6 +44,7 @@ def to_line() -> Column:
 
 
 def write_records(records: DataFrame, folder: str) -> None:
+    """Write records as UTF-8 JSON-LD lines to a new folder."""
     records.select(to_line()).write.text(folder)
 
 

@@ -13,6 +13,7 @@ _MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table `name`."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -1,21 +1,23 @@
 """Reading and writing JSON, JSON-LD, Turtle and raw files. All broken input is made up."""
 
 import json
+import random
 import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from linernotes.model import RECORD_COLUMNS
-from linernotes.schemas import ENTITY_DOCUMENT, TABLES
+from linernotes.schemas import ENTITY_DOCUMENT, FEED_DOCUMENT, TABLES
 from linernotes.sources import jsonld
 from linernotes.sources.album_lists import read_album_lists
 from linernotes.sources.feed import parse_responses
 from linernotes.sources.strict_json import member_types, parse_objects
 from linernotes.sources.tables import read_table
 from linernotes.sources.turtle import read_turtle, write_turtle
-from tests.support import assert_same_table, rows_of, values_of
+from tests.support import assert_same_table, feed_result, rows_of, values_of
 
 IRI = r'<(?:[^\x00-\x20<>"{}|^`\\]|\\u[0-9A-F]{4})*>'
 STRING = r'"(?:[^"\\\n\r]|\\[tbnrf"\\]|\\u[0-9A-F]{4})*"'
@@ -75,6 +77,57 @@ def test_a_string_may_look_like_any_other_value(spark):
     assert [row["document"]["name"] for row in parsed if row["document"]][: len(values)] == values
 
 
+def problem_by_python(text, schema, numbers_as_text):
+    def fits(value, data_type, name):
+        if isinstance(data_type, StructType) and isinstance(value, dict):
+            return all(fits(value.get(f.name), f.dataType, f.name) for f in data_type)
+        if isinstance(data_type, ArrayType) and isinstance(value, list):
+            return all(fits(member, data_type.elementType, name) for member in value)
+        if isinstance(data_type, StringType) and type(value) in (str, int, float):
+            return type(value) is str or name in numbers_as_text
+        return value is None or isinstance(data_type, LongType) and type(value) is int
+
+    try:
+        document = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(document, dict):
+        return "malformed"
+    return None if fits(document, schema, "") else "mistyped"
+
+
+@pytest.mark.parametrize(
+    "schema, document, numbers_as_text",
+    [
+        (
+            ENTITY_DOCUMENT,
+            {"uri": "a", "type": ["1"], "author": [{"@id": "b"}], "ratingValue": 70, "x": [{}]},
+            (),
+        ),
+        (FEED_DOCUMENT, {"results": [feed_result("7")], "next": None}, ("id", "year")),
+    ],
+)
+def test_randomly_damaged_json_is_judged_as_python_judges_it(
+    spark, schema, document, numbers_as_text
+):
+    chance = random.Random(6)
+    tokens = re.findall(r'"[^"]*"|\w+|\S', json.dumps(document))
+    others = [*'{}[],:"\\ ', *'null true 1.5 -3 07 "" [] {} [[1]] [{}]'.split()]
+
+    def damaged():
+        start = chance.randrange(len(tokens) + 1)
+        end = start + chance.choice([0, 1, 1, 1, chance.randrange(len(tokens))])
+        return " ".join([*tokens[:start], chance.choice(others), *tokens[end:]])
+
+    expected = {
+        text: problem_by_python(text, schema, numbers_as_text)
+        for text in (damaged() for _ in range(20_000))
+    }
+    parsed = parse_objects(texts(spark, expected), "text", schema, numbers_as_text=numbers_as_text)
+    assert set(expected.values()) == {None, "malformed", "mistyped"}
+    assert {row["text"]: row["json_problem"] for row in rows_of(parsed)} == expected
+
+
 def test_feed_ids_and_years_may_be_numbers_but_nothing_else(spark):
     years = '{"albums": [{"labels_and_years": [{"year": 2016}]}]}'
     expected = {

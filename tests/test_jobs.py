@@ -27,6 +27,7 @@ from tests.support import (
     Stopped,
     assert_as_defined,
     assert_same_table,
+    at,
     feed_entry,
     feed_page,
     feed_result,
@@ -107,6 +108,27 @@ def test_the_daily_export_resumes_after_a_stop(spark, small_data, tmp_path, stop
     )
 
 
+def test_the_frontier_holds_failed_and_unfollowed_pages_but_not_retried_ones(spark, tmp_path):
+    fetches = [("a", 200, "/b"), ("b", 503, "/unread"), ("b", 200, "/c")]
+    fetches += [("d", 503, None), ("d", None, None)]
+    responses = [
+        {
+            "response_id": number,
+            "crawl_id": 1,
+            "fetched_at": at(number),
+            "page_url": f"http://reviews.example/{page}",
+            "http_status": status,
+            "body": json.dumps({"next": next_url, "results": []}),
+        }
+        for number, (page, status, next_url) in enumerate(fetches)
+    ]
+    frontier = QUERIES["crawl_frontier"](spark, write_tables(tmp_path, feed_responses=responses))
+    assert sorted(frontier.collect()) == [
+        (1, "http://reviews.example/c", 0, None),
+        (1, "http://reviews.example/d", 2, "no_answer"),
+    ]
+
+
 def test_a_crawl_ends_at_its_first_review_before_a_fixed_cutoff(spark, tmp_path):
     invalid = feed_entry(rating="N/A")
     pages = [

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -224,12 +225,16 @@ def _top_albums(spark: SparkSession, args: Args) -> None:
     _argument("--playlist-id", "the playlist that the files fill", type=int),
     _CATALOG,
     _start_from("playlist_tracks"),
+    _argument("--requests", "table to replace with the calls that replay the sync on the service"),
 )
 def _sync_playlists(spark: SparkSession, args: Args) -> None:
     """Replace each listed playlist with the tracks of its albums."""
     lines = read_album_lists(spark, args.inputs, args.playlist_id)
     target = playlists.open_playlists(_starting_rows(spark, args, "playlist_tracks"), args.target)
-    playlists.sync_playlists(lines, Catalog.read(spark, args.catalog), target)
+    tracks = playlists.sync_playlists(lines, Catalog.read(spark, args.catalog), target)
+    if args.requests:
+        requests = playlists.service_requests(lines, tracks.where("replaced"))
+        Table(spark, args.requests).replace(requests)
 
 
 @_command(
@@ -381,6 +386,12 @@ def _score(spark: SparkSession, args: Args) -> None:
     _deliver(spark, args, partial(score, cases, args.location))
 
 
+@_command("show", _argument("table", "a table or quarantine that a job wrote"), _RESULT)
+def _show(spark: SparkSession, args: Args) -> None:
+    """Show the present rows of a table, or copy them to a plain Parquet folder."""
+    _deliver(spark, args, Table(spark, args.table).read)
+
+
 @_command("sql", _RECORDS, _argument("statement", "a query in Spark SQL"), _RESULT)
 def _sql(spark: SparkSession, args: Args) -> None:
     """Query the view `objects`, with the functions fullReleaseName, searchURL and link."""
@@ -418,9 +429,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv`, or else the command line, names."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("linernotes").setLevel(logging.INFO)
     # `spark-submit` brings its own settings. A run from the shell should not start a web server.
     settings = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.ui.enabled": "false"}
     try:
         args.run(get_session(f"linernotes {args.command}", settings), args)
-    except (FileExistsError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         sys.exit(f"linernotes {args.command}: {error}")

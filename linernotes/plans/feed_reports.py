@@ -197,12 +197,12 @@ def feed_entry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the nested feed into one current row per reviewed album."""
-    return flatten_reviews(read_table(spark, data_dir, "feed_pages"))
+    return flatten_reviews(read_table(spark, data_dir, "feed_pages", spread=True))
 
 
 def feed_credit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all writers, artists and labels that the feed names."""
-    return list_credits(read_table(spark, data_dir, "feed_pages"))
+    return list_credits(read_table(spark, data_dir, "feed_pages", spread=True))
 
 
 def feed_cutoff_filter(spark: SparkSession, data_dir: str) -> DataFrame:

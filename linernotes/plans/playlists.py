@@ -42,18 +42,18 @@ def sync_playlists(lines: DataFrame, catalog: Catalog, playlists: Table) -> Data
     change in one commit. Returns the whole table afterwards, with `replaced` on each row.
     """
     quarantine(lines.sparkSession, playlists.location, "lines").replace(nameless_lines(lines))
-    listed = lines.select(PLAYLIST).distinct()
+    listed = stage(lines.select(PLAYLIST).distinct())
     playlists.upsert(resolve_lines(lines, catalog), PLAYLIST, cleared=listed)
     marks = listed.withColumn("replaced", F.lit(True))
     return skew_join(playlists.read(), marks, PLAYLIST, "left").fillna({"replaced": False})
 
 
-def service_requests(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """The calls that replay a sync against the streaming service, in order per playlist.
+def service_requests(lines: DataFrame, slots: DataFrame) -> DataFrame:
+    """The calls that give each playlist that has `lines` its new `slots` on the streaming service.
 
-    Request 0 empties the playlist, and each later one appends a batch.
+    Per playlist, request 0 empties it and each later one appends a batch.
     """
-    appends = to_batches(resolve_lines(lines, catalog), PLAYLIST).select(
+    appends = to_batches(slots, PLAYLIST).select(
         "playlist_id",
         (F.col("batch_no") + 1).alias("request_no"),
         F.lit("POST").alias("method"),
@@ -129,7 +129,8 @@ def playlist_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clear and append requests that bring the service's playlists up to date."""
-    return service_requests(read_playlist_lines(spark, data_dir), Catalog.read(spark, data_dir))
+    lines = read_playlist_lines(spark, data_dir)
+    return service_requests(lines, resolve_lines(lines, Catalog.read(spark, data_dir)))
 
 
 def playlist_unique_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
+import logging
 import posixpath
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`."""
@@ -79,6 +82,7 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> b
     target = target.rstrip("/")
     files = FileSystem(spark, target)
     if files.exists(target):
+        _log.info("keeping %s, which is finished already", target)
         return False
     pending, remove = files.temporary_folder(posixpath.dirname(target) or ".", "_pending")
     try:
@@ -86,6 +90,7 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> b
         files.rename(f"{pending}/output", target)
     finally:
         remove()
+    _log.info("published %s", target)
     return True
 
 

@@ -6,6 +6,7 @@ published by a single rename. Nothing is ever deleted. A table has one writer at
 """
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ _KEYS = "_superseded/keys"
 
 _MIN_UPSERTS_BEFORE_REWRITE = 8
 
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """The table at `location`.
@@ -132,6 +135,9 @@ class Table:
     def _write_rows(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(folder)
         self._files.write_text(f"{folder}/{_SCHEMA}", rows.schema.json())
+        if _log.isEnabledFor(logging.INFO):
+            n_rows = self._spark.read.schema(rows.schema).parquet(folder).count()
+            _log.info("wrote %d rows for %s", n_rows, self.location)
 
     def _needs_rewrite(self, live: list[int]) -> bool:
         if len(live) <= _MIN_UPSERTS_BEFORE_REWRITE:

@@ -42,14 +42,21 @@ COMMANDS = {
     "query dangling_links {data} --output {out}": ".",
 }
 
-pytestmark = pytest.mark.usefixtures("spark")
+pytestmark = pytest.mark.usefixtures("spark", "log")
+
+
+@pytest.fixture
+def log(caplog):
+    """What the commands log. The level that they set is undone after the test."""
+    caplog.set_level("INFO", "linernotes")
+    return caplog
 
 
 def run(command):
     main(shlex.split(command))
 
 
-def test_from_fetched_files_to_a_playlist(spark, tmp_path):
+def test_from_fetched_files_to_a_playlist(spark, tmp_path, log):
     pages = [
         feed_result("1", feed_entry(1, "Blue Hours", "8.0"), feed_entry(2, "Filler", "3.0")),
         feed_result("2", feed_entry(3, "Not in the catalogue", "9.0")),
@@ -75,11 +82,18 @@ def test_from_fetched_files_to_a_playlist(spark, tmp_path):
     listing = f"top-reviews 2016-10-01 {tmp_path}/top --input {tmp_path}/crawls"
     run(f"{listing} --search-prefix other://find%3F")
     album_list = f"{tmp_path}/top/minDate=2016-10-01"
-    target = f"{tmp_path}/lists"
-    run(f"sync-playlists {album_list} --playlist-id 7 --catalog {catalog} --target {target}")
+    target, calls = f"{tmp_path}/lists", f"{tmp_path}/calls"
+    outputs = f"--target {target} --requests {calls}"
+    run(f"sync-playlists {album_list} --playlist-id 7 --catalog {catalog} {outputs}")
+    run(f"show {calls} --output {calls}.parquet")
 
     tracks = values_of(Table(spark, target).read(), "playlist_id", "slot", "track_uri")
     assert tracks == [(7, 0, "blue:0"), (7, 1, "blue:1")]
+    assert f"wrote 2 rows for {target}" in log.messages
+    assert values_of(spark.read.parquet(f"{calls}.parquet"), "request_no", "method", "body") == [
+        (0, "PUT", '{"uris":[]}'),
+        (1, "POST", '{"uris":["blue:0","blue:1"]}'),
+    ]
     assert values_of(spark.read.json(album_list), "url")[0] == "https://other.example/reviews/1/"
     search_tag = values_of(spark.read.json(album_list), "search_a_tag")[0]
     assert 'href="other://find%3FArtist+1+-+Blue+Hours"' in search_tag

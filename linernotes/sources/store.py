@@ -44,6 +44,10 @@ class Table:
         """A working table that belongs to this one, hidden in its folder."""
         return Table(self._spark, f"{self.location}/_working/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything has been written, even no rows."""
+        return bool(self.commits())
+
     def commits(self) -> list[int]:
         """The numbers of all commits, oldest first."""
         return self._commits_holding(_SCHEMA)

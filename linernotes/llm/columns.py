@@ -37,10 +37,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def literal(value: Sequence, data_type: str) -> Column:
+    """A constant made of nested lists and dictionaries."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:
     """A table of settings that lives in the plan, so that reading it starts no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    listed = literal(rows, f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def keep_one_per_key(rows: DataFrame, key: Sequence[Column], kept: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from linernotes.plans import (
     entity_extracts,
     entity_store,
     graph_store,
+    migration,
     playlists,
     top_albums,
     top_reviews,
@@ -33,6 +34,7 @@ from linernotes.schemas import TABLES
 from linernotes.session import get_session
 from linernotes.sources import jsonld
 from linernotes.sources.album_lists import read_album_lists
+from linernotes.sources.feed import load_pages
 from linernotes.sources.filesystem import publish, require_absent
 from linernotes.sources.scratch import stage
 from linernotes.sources.store import Table
@@ -87,7 +89,8 @@ def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
 
 _EXPORTS = "folder of JSON-LD export files, or an entity_lines table"
 _SOURCE = _argument("source", _EXPORTS)
-_RECORDS = _argument("records", "an entity_records table")
+_PAGES = "folder of <crawl_id>/<page_no>.json files, or a feed_pages table"
+_RECORDS = _argument("records", "an entity_records table, such as store-exports writes")
 _OUTPUT = _argument("output", "where to write; any URL that Hadoop understands")
 _START_DATE = _argument("start_date", "earliest review date, YYYY-MM-DD", type=date.fromisoformat)
 _CATALOG = _argument("--catalog", "data folder with the two catalogue tables", required=True)
@@ -153,7 +156,7 @@ def _export_crawls(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "export-recent",
-    _argument("source", "a feed_pages table"),
+    _argument("source", _PAGES),
     _OUTPUT,
     _argument("--cutoff", "fixed date in place of the two-day look-back", type=date.fromisoformat),
     *_SITE,
@@ -254,14 +257,14 @@ def _weekly_playlists(spark: SparkSession, args: Args) -> None:
     "feed-to-playlist",
     _START_DATE,
     _OUTPUT,
-    _argument("--input", "a feed_pages table", required=True),
+    _argument("--input", _PAGES, required=True),
     _CATALOG,
     *_BOUNDS,
     *_SITE,
 )
 def _feed_to_playlist(spark: SparkSession, args: Args) -> None:
     """Run the whole chain from feed pages to the table <output>/playlist."""
-    pages, catalog = scan_table(spark, args.input, "feed_pages"), Catalog.read(spark, args.catalog)
+    pages, catalog = load_pages(spark, args.input, args.output), Catalog.read(spark, args.catalog)
     end_to_end.run_chain(pages, catalog, args.output, _criteria(args), _site(args))
 
 
@@ -271,6 +274,24 @@ def _load_lines(spark: SparkSession, args: Args) -> None:
     entity_store.load_export_files(spark, args.source, args.output, args.pattern)
 
 
+@_command(
+    "store-exports",
+    _SOURCE,
+    _argument("store", "the entity_records table to add to"),
+    _argument("--load-date", "for exports not named by date; else today", type=date.fromisoformat),
+)
+def _store_exports(spark: SparkSession, args: Args) -> None:
+    """Add new export files to the entity store that sql, backfill and compact read."""
+    load_date = args.load_date or datetime.now(timezone.utc).date()
+    entity_store.store_export_files(spark, args.source, args.store, load_date)
+
+
+@_command("migrate-exports", _SOURCE, _OUTPUT)
+def _migrate_exports(spark: SparkSession, args: Args) -> None:
+    """Rewrite the export files below v=0 in the present layout, below <output>/v=1."""
+    migration.migrate_exports(spark, args.source, args.output)
+
+
 @_command("compact", _RECORDS, _OUTPUT)
 def _compact(spark: SparkSession, args: Args) -> None:
     """Write the distinct entity records as a table."""
@@ -285,7 +306,7 @@ def _publish_current(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "merge-pages",
-    _argument("pages", "a feed_pages table"),
+    _argument("pages", _PAGES),
     _argument("store", "the entity store to update"),
     _start_from("entity_records"),
     *_SITE,
@@ -293,7 +314,7 @@ def _publish_current(spark: SparkSession, args: Args) -> None:
 def _merge_pages(spark: SparkSession, args: Args) -> None:
     """Upsert the entities of feed pages into the entity store."""
     store = entity_store.open_store(_starting_rows(spark, args, "entity_records"), args.store)
-    entity_store.merge_pages(store, scan_table(spark, args.pages, "feed_pages"), _site(args))
+    entity_store.merge_pages(store, load_pages(spark, args.pages, args.store), _site(args))
 
 
 @_command("export-documents", _RECORDS, _OUTPUT)
@@ -388,8 +409,8 @@ def _score(spark: SparkSession, args: Args) -> None:
 
 @_command("show", _argument("table", "a table or quarantine that a job wrote"), _RESULT)
 def _show(spark: SparkSession, args: Args) -> None:
-    """Show the present rows of a table, or copy them to a plain Parquet folder."""
-    _deliver(spark, args, Table(spark, args.table).read)
+    """Show the present rows of a table, or copy them to a folder without subfolders."""
+    _deliver(spark, args, lambda: spark.read.parquet(args.table).drop("commit", "bucket"))
 
 
 @_command("sql", _RECORDS, _argument("statement", "a query in Spark SQL"), _RESULT)

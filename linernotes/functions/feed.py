@@ -42,6 +42,30 @@ def next_page_url(site: Site, link: Column | str) -> Column:
     return F.when(target.startswith("/"), absolute_url(site, target)).otherwise(target)
 
 
+def resolve_link(site: Site, page_url: Column, link: Column) -> Column:
+    """The url that a link on a page leads to, without its fragment; null for an empty link."""
+
+    def part(url: Column, pattern: str) -> Column:
+        return F.regexp_extract(url, pattern, 0)
+
+    def follow(path: Column, step: Column) -> Column:
+        parent = F.regexp_replace(path, r"/[^/]*\z", "")
+        deeper = F.concat(path, F.lit("/"), step)
+        return F.when(step == "..", parent).when(step == ".", path).otherwise(deeper)
+
+    target = F.nullif(part(link, "^[^#]*"), F.lit(""))
+    origin = F.coalesce(F.nullif(part(page_url, "^[^/?#]+//[^/?#]*"), F.lit("")), F.lit(site.url))
+    folder = F.regexp_extract(page_url, "^(?:[^/?#]+//[^/?#]*+)?+([^?#]*)/", 1)
+    steps = F.split(F.regexp_replace(part(target, "^[^?]*"), r"(?<![^/])\.\.?\z", "$0/"), "/")
+    return (
+        F.when(target.rlike("^[A-Za-z][-+.A-Za-z0-9]*:"), target)
+        .when(target.startswith("//"), F.concat(part(origin, "^[^/]*"), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.startswith("?"), F.concat(part(page_url, "^[^?#]*"), target))
+        .otherwise(F.concat(origin, F.aggregate(steps, folder, follow), part(target, r"(?s)\?.*")))
+    )
+
+
 def _uri(site: Site, collection: str, *parts: Column) -> Column:
     return F.concat(F.lit(site.uri_base + collection), *(part.cast("string") for part in parts))
 

@@ -21,6 +21,10 @@ def skew_join(
     hint: a side is broadcast only if Spark measures it as small. Key types must match exactly.
     """
     key = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = (dict(side.dtypes) for side in (left, right))
+    for name in key:
+        if left_types[name] != right_types[name]:
+            raise TypeError(f"key {name} is both {left_types[name]} and {right_types[name]}")
     key_hash = F.xxhash64(*key)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")

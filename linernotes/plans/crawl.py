@@ -11,10 +11,17 @@ from linernotes.model import DEFAULT_SITE, RECORD_COLUMNS, Site
 from linernotes.operators import feed
 from linernotes.operators.joins import skew_join
 from linernotes.session import shuffle_partitions
-from linernotes.sources.crawl_archive import BAD_RESPONSES, CRAWLS, INVALID_ENTRIES, CrawlArchive
+from linernotes.sources import jsonld
+from linernotes.sources.crawl_archive import (
+    BAD_RESPONSES,
+    CRAWLS,
+    INVALID_ENTRIES,
+    RESPONSES,
+    CrawlArchive,
+)
 from linernotes.sources.feed import bad_responses, good_pages, parse_responses, read_responses
 from linernotes.sources.scratch import scratch_path, stage
-from linernotes.sources.tables import read_table, scan_table, table_path
+from linernotes.sources.tables import is_table, read_table, scan_table, table_path
 
 
 def archive_results(
@@ -28,21 +35,23 @@ def archive_results(
     # Ranges of pages keep a small crawl in one file and still share a huge one among tasks.
     partitions = shuffle_partitions(results.sparkSession)
     clustered = results.repartitionByRange(partitions, "crawl_id", "page_id")
-    rejected = feed.rejected_entries(results)
-    archive.add(feed.entity_records(clustered, site), {**tables, INVALID_ENTRIES: rejected}, run)
+    lines = feed.entity_records(clustered, site).select(
+        F.col("crawl_id").cast("string").alias("export_name"), jsonld.to_line()
+    )
+    archive.add(lines, {**tables, INVALID_ENTRIES: feed.rejected_entries(results)}, run)
 
 
 def export_crawls(
     spark: SparkSession, source: str, output: str, site: Site = DEFAULT_SITE
 ) -> CrawlArchive:
-    """Export all of every crawl whose fetched documents lie at `source`.
+    """Export every response at `source` that the archive at `output` has not taken yet.
 
-    Crawls that the archive at `output` holds already are skipped, so run it on complete crawls.
+    So late pages and retries are added to their crawl by the next run, and nothing is added twice.
     """
     archive = CrawlArchive(spark, output)
-    responses = stage(parse_responses(archive.unfinished(read_responses(spark, source))))
-    crawls = responses.select("crawl_id", F.lit(None).cast("date").alias("cutoff")).distinct()
-    tables = {CRAWLS: crawls, BAD_RESPONSES: bad_responses(responses)}
+    new = archive.unlisted(read_responses(spark, source), RESPONSES, "response_id")
+    responses = stage(parse_responses(new))
+    tables = {RESPONSES: responses.select("response_id"), BAD_RESPONSES: bad_responses(responses)}
     archive_results(archive, feed.results_of(good_pages(responses)), site, tables)
     return archive
 
@@ -54,19 +63,24 @@ def export_recent_reviews(
     cutoff: date | None = None,
     site: Site = DEFAULT_SITE,
 ) -> CrawlArchive:
-    """Export each crawl of the `feed_pages` table at `source` up to its first old review.
+    """Export each crawl of a `feed_pages` table, or of fetched files, up to its first old review.
 
     The feed lists newest first, so a crawl ends at its first result from before `cutoff`, which by
     default is two days before the crawl began. Crawls that the archive holds already are skipped.
     """
     archive = CrawlArchive(spark, output)
-    pages = archive.unfinished(scan_table(spark, source, "feed_pages"))
+    tables = {}
+    if is_table(source):
+        pages = archive.unlisted(scan_table(spark, source, "feed_pages"), CRAWLS, "crawl_id")
+    else:
+        new = archive.unlisted(read_responses(spark, source), CRAWLS, "crawl_id")
+        responses = stage(parse_responses(archive.unlisted(new, BAD_RESPONSES, "response_id")))
+        pages, tables[BAD_RESPONSES] = good_pages(responses), bad_responses(responses)
     crawls = feed.look_back_cutoffs(pages)
-    if cutoff is not None:
-        crawls = crawls.withColumn("cutoff", F.lit(cutoff))
-    results = feed.with_stop(feed.results_of(skew_join(pages, crawls, "crawl_id")))
+    tables[CRAWLS] = stage(crawls if cutoff is None else crawls.withColumn("cutoff", F.lit(cutoff)))
+    results = feed.with_stop(feed.results_of(skew_join(pages, tables[CRAWLS], "crawl_id")))
     kept = results.where(~F.col("stopped")).select("crawl_id", "page_id", "result_pos", "result")
-    archive_results(archive, stage(kept), site, {CRAWLS: crawls})
+    archive_results(archive, stage(kept), site, tables)
     return archive
 
 
@@ -92,5 +106,5 @@ def incremental_crawl_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity records of every landed feed page, for use in Spark without an export between."""
-    results = feed.results_of(read_table(spark, data_dir, "feed_pages", spread=True))
+    results = feed.results_of(read_table(spark, data_dir, "feed_pages"))
     return feed.entity_records(results).select("crawl_id", "page_id", *RECORD_COLUMNS)

@@ -30,7 +30,7 @@ def run_chain(
     """
     spark, output = pages.sparkSession, output.rstrip("/")
     playlist = Table(spark, f"{output}/playlist")
-    run = len(playlist.commits())
+    run = playlist.next_commit()
     lines_folder, lists_folder = (f"{output}/runs/{run}/{name}" for name in ("entities", "top"))
 
     def write_lines(folder: str) -> None:
@@ -55,5 +55,5 @@ def run_chain(
 
 def feed_to_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the landed feed to one batched playlist of this season's top reviews."""
-    pages = read_table(spark, data_dir, "feed_pages", spread=True)
+    pages = read_table(spark, data_dir, "feed_pages")
     return run_chain(pages, Catalog.read(spark, data_dir), scratch_path(spark, "chain")).read()

@@ -1,33 +1,90 @@
 """Loading, compacting, publishing and updating the entity store."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.functions.records import content, kind_of
-from linernotes.model import DEFAULT_SITE, FIELD_NAMES, RECORD_COLUMNS, Site
+from linernotes.functions.lists import or_empty
+from linernotes.functions.records import content, kind_of, unwrap_links, wrap_links
+from linernotes.functions.times import day_start_millis, leading_day
+from linernotes.model import DEFAULT_SITE, FIELD_NAMES, FIELDS, RECORD_COLUMNS, Site
 from linernotes.operators import entities, feed
+from linernotes.operators.joins import skew_join
 from linernotes.operators.ordering import latest
+from linernotes.plans.top_reviews import register_sql
 from linernotes.sources import jsonld
 from linernotes.sources.scratch import scratch_path, stage
 from linernotes.sources.store import Table, quarantine
-from linernotes.sources.tables import read_table, table_path
+from linernotes.sources.tables import read_table, scan_table, table_path
+
+LOAD_DATE = date(2018, 2, 1)
+
+
+def _parse_unless_in(table: Table) -> Callable[[DataFrame], DataFrame]:
+    """A parser that leaves out the lines that `table` holds. Raw files count as a whole."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        if table.exists():
+            key = [column for column in ("file_path", "line_no") if column in lines.columns]
+            lines = skew_join(lines, table.read().select(key).distinct(), key, "left_anti")
+        return jsonld.parse_lines(lines)
+
+    return parse
 
 
 def load_export_files(
     spark: SparkSession, source: str, output: str, pattern: str = jsonld.EXPORT_FILES
 ) -> Table:
-    """Add every line of the export files that the table at `output` does not hold yet.
+    """Add the records of the export files that the table at `output` does not hold yet.
 
-    The table is partitioned by `verdict`. Its `loaded` partition is the typed records; the others
-    are the quarantine and keep each line's text. Both arrive in one commit, so a file is either
-    wholly accounted for or not at all.
+    Bad lines are quarantined and blank ones noted first, so a loaded file is wholly accounted for.
     """
     table = Table(spark, output)
-    loaded = stage(table.read().select("file_path").distinct()) if table.commits() else None
-    table.append(jsonld.read_lines(spark, source, pattern, skip=loaded), partition_by=["verdict"])
+    lines = jsonld.stage_lines(spark, source, pattern, _parse_unless_in(table))
+    others, is_blank = jsonld.bad_lines(lines), F.col("verdict") == "blank"
+    quarantine(spark, output, "lines").append_missing(others.where(~is_blank))
+    table.beside("blank_lines").append_missing(others.where(is_blank))
+    loaded = lines.where(F.col("verdict") == jsonld.LOADED)
+    table.append(loaded.select("file_path", "line_no", *RECORD_COLUMNS))
     return table
 
 
+def account_for_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Every line that `load_export_files` has seen for `output`, with its `verdict`."""
+    table = Table(spark, output)
+    others = quarantine(spark, output, "lines").read().union(table.beside("blank_lines").read())
+    loaded = table.read().withColumn("verdict", F.lit(jsonld.LOADED))
+    return loaded.unionByName(others, allowMissingColumns=True)
+
+
+def store_export_files(spark: SparkSession, source: str, location: str, load_date: date) -> Table:
+    """Add new export files to the `entity_records` table at `location`, and offer it as `objects`.
+
+    Each file is a run, whose id is a hash of the file's path from `v=1` on. It was exported on the
+    date that its export's name begins with, or else on `load_date`.
+    """
+    store = Table(spark, location)
+    lines = jsonld.stage_lines(spark, source, jsonld.EXPORT_FILES, _parse_unless_in(store))
+    quarantine(spark, location, "lines").append_missing(jsonld.bad_lines(lines))
+    name = jsonld.export_name(F.col("file_path"))
+    day = F.coalesce(leading_day(name), F.lit(load_date))
+    store.append(
+        lines.where(F.col("verdict") == jsonld.LOADED).select(
+            "uri",
+            F.xxhash64(name, F.substring_index("file_path", "/", -1)).alias("run_id"),
+            "line_no",
+            F.timestamp_millis(day_start_millis(day)).alias("exported_at"),
+            or_empty("type_names").alias("type_names"),
+            *(wrap_links(field, F.col(field.name)).alias(field.name) for field in FIELDS),
+            "file_path",
+        )
+    )
+    register_sql(scan_table(spark, location, "entity_records"))
+    return store
+
+
 def compact_records(records: DataFrame, output: str) -> Table:
     """Replace the table at `output` with the distinct records and the `n_copies` of each."""
     table = Table(records.sparkSession, output)
@@ -37,9 +94,9 @@ def compact_records(records: DataFrame, output: str) -> Table:
 
 def publish_current(records: DataFrame, output: str) -> Table:
     """Replace the table at `output` with each entity's current record, in one folder per kind."""
-    table = Table(records.sparkSession, output)
+    table = Table(records.sparkSession, output, partition_by="kind")
     current = entities.current_records(records).select("uri", "kind", "exported_at", *FIELD_NAMES)
-    table.replace(current, partition_by=["kind"])
+    table.replace(current)
     return table
 
 
@@ -58,7 +115,7 @@ def merge_pages(store: Table, pages: DataFrame, site: Site = DEFAULT_SITE) -> Da
     """
     results = feed.results_of(pages)
     rejects = quarantine(pages.sparkSession, store.location, "entries")
-    rejects.replace(feed.rejected_entries(results))
+    rejects.append_missing(feed.rejected_entries(results))
 
     order = [*feed.COPY_ORDER, "entry_pos", "record_pos"]
     copies = feed.entity_records(results, site).select(*RECORD_COLUMNS, *order)
@@ -78,12 +135,22 @@ def merge_pages(store: Table, pages: DataFrame, site: Site = DEFAULT_SITE) -> Da
 
 def entity_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files into a typed table, and say what became of every line."""
-    source = table_path(data_dir, "entity_lines")
-    lines = load_export_files(spark, source, scratch_path(spark, "lines")).read()
+    output = scratch_path(spark, "lines")
+    load_export_files(spark, table_path(data_dir, "entity_lines"), output)
+    lines = account_for_lines(spark, output)
     kind = F.when(F.col("verdict") == jsonld.LOADED, kind_of())
     return lines.select("file_path", "line_no", "verdict", "uri", kind.alias("kind"), "name")
 
 
+def export_files_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the run-stamped entity store from the export files, and read every record back."""
+    source, location = table_path(data_dir, "entity_lines"), scratch_path(spark, "records")
+    stored = store_export_files(spark, source, location, LOAD_DATE).read()
+    fields = (unwrap_links(field, F.col(field.name)).alias(field.name) for field in FIELDS)
+    stamps = ("file_path", "line_no", "run_id", "exported_at")
+    return stored.select(*stamps, "uri", "type_names", *fields)
+
+
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact overlapping export runs to their distinct records."""
     records = read_table(spark, data_dir, "entity_records")
@@ -99,7 +166,7 @@ def current_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed feed pages into the stored entities, and say what happened to each."""
     store = open_store(read_table(spark, data_dir, "entity_records"), scratch_path(spark, "store"))
-    actions = merge_pages(store, read_table(spark, data_dir, "feed_pages", spread=True))
+    actions = merge_pages(store, read_table(spark, data_dir, "feed_pages"))
     merged = store.read().join(actions, "uri", "left").fillna({"action": "untouched"})
     return merged.select(
         "uri", kind_of().alias("kind"), "as_of", "name", "date_published", "rating_value", "action"

@@ -11,6 +11,7 @@ from linernotes.functions.feed import (
     artist_mentions,
     label_mentions,
     next_page_url,
+    resolve_link,
 )
 from linernotes.functions.lists import or_empty
 from linernotes.functions.times import millis_to_iso, millis_to_timestamp
@@ -43,7 +44,8 @@ def pages_to_fetch(responses: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
     `last_verdict` is that of the latest of its `n_attempts`; null if it was never asked for.
     """
     attempt = F.struct("fetched_at", "response_id", "verdict")
-    urls = F.posexplode(F.array("page_url", next_page_url(site, "next_url"))).alias("step", "url")
+    linked = resolve_link(site, F.col("page_url"), F.col("next_url"))
+    urls = F.posexplode(F.array("page_url", linked)).alias("step", "url")
     return (
         parse_responses(responses)
         .select("crawl_id", attempt.alias("attempt"), urls)
@@ -179,12 +181,12 @@ def reconcile(pages: DataFrame, records: DataFrame, site: Site = DEFAULT_SITE) -
 
 def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every fetched document against the feed's schema, and say why it is unusable."""
-    return audit_responses(read_table(spark, data_dir, "feed_responses", spread=True))
+    return audit_responses(read_table(spark, data_dir, "feed_responses"))
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that the crawler still has to fetch, or fetch again, to finish each crawl."""
-    return pages_to_fetch(read_table(spark, data_dir, "feed_responses", spread=True))
+    return pages_to_fetch(read_table(spark, data_dir, "feed_responses"))
 
 
 def feed_entry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,12 +199,12 @@ def feed_entry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the nested feed into one current row per reviewed album."""
-    return flatten_reviews(read_table(spark, data_dir, "feed_pages", spread=True))
+    return flatten_reviews(read_table(spark, data_dir, "feed_pages"))
 
 
 def feed_credit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all writers, artists and labels that the feed names."""
-    return list_credits(read_table(spark, data_dir, "feed_pages", spread=True))
+    return list_credits(read_table(spark, data_dir, "feed_pages"))
 
 
 def feed_cutoff_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,15 +52,13 @@ def merge_exports(spark: SparkSession, source: str, stored: Table) -> DataFrame:
 
     Returns the merged graph with each triple's `origin`: `stored`, `added` or `both`.
     """
-    before = stored.read()
-    incoming = stage(graph.triple_set(load_records(spark, source, stored.location)))
-    stored.append(stored.missing(incoming))
-    added = stored.written_in(stored.commits()[-1])
-
     triple = F.struct(*TRIPLE_COLUMNS).alias("triple")
-    confirmed = incoming.select(triple, F.lit("both").alias("origin"))
-    kept = before.select(triple).join(confirmed, "triple", "left").fillna({"origin": "stored"})
-    return kept.select("triple.*", "origin").union(added.withColumn("origin", F.lit("added")))
+    incoming = graph.triple_set(load_records(spark, source, stored.location)).select(triple)
+    known = stored.read().select(triple, F.lit("both").alias("origin"))
+    origins = stage(incoming.join(known, "triple", "left").fillna({"origin": "added"}))
+    stored.append(origins.where(F.col("origin") == "added").select("triple.*"))
+    merged = stored.read().select(triple).join(origins, "triple", "left")
+    return merged.select("triple.*", F.coalesce("origin", F.lit("stored")).alias("origin"))
 
 
 def changes_between(records: DataFrame, old: datetime, new: datetime) -> DataFrame:

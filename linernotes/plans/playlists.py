@@ -30,7 +30,7 @@ def resolve_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def open_playlists(stored_tracks: DataFrame, location: str) -> Table:
     """The playlist table at `location`. If there is none, it starts with `stored_tracks`."""
-    playlists = Table(stored_tracks.sparkSession, location)
+    playlists = Table(stored_tracks.sparkSession, location, bucket_by="playlist_id")
     playlists.replace(stored_tracks, commit=0)
     return playlists
 
@@ -41,9 +41,10 @@ def sync_playlists(lines: DataFrame, catalog: Catalog, playlists: Table) -> Data
     A playlist for which nothing resolves is emptied, and one without lines is left alone. All
     change in one commit. Returns the whole table afterwards, with `replaced` on each row.
     """
-    quarantine(lines.sparkSession, playlists.location, "lines").replace(nameless_lines(lines))
+    rejects = quarantine(lines.sparkSession, playlists.location, "lines")
+    rejects.append_missing(nameless_lines(lines))
     listed = stage(lines.select(PLAYLIST).distinct())
-    playlists.upsert(resolve_lines(lines, catalog), PLAYLIST, cleared=listed)
+    playlists.upsert(resolve_lines(lines, catalog), PLAYLIST, replaced=listed)
     marks = listed.withColumn("replaced", F.lit(True))
     return skew_join(playlists.read(), marks, PLAYLIST, "left").fillna({"replaced": False})
 
@@ -105,10 +106,10 @@ def publish_weekly_playlists(
     if mondays:
         names = names.where(F.col("week_start").isin(mondays))
     batches = to_batches(build_playlists(names, catalog, _WEEK, [F.desc("rating"), "name"]), _WEEK)
-    table = Table(spark, output)
+    table = Table(spark, output, partition_by="week_start")
     if mondays:
         weeks = spark.range(1).select(F.explode(F.lit(mondays)).alias("week_start"))
-        table.upsert(batches, _WEEK, cleared=weeks)
+        table.upsert(batches, _WEEK, replaced=weeks)
     else:
         table.replace(batches)
     return table

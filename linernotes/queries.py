@@ -18,6 +18,7 @@ from linernotes.plans import (
     graph_reports,
     graph_store,
     matching,
+    migration,
     playlist_reports,
     playlists,
     ratings,
@@ -61,6 +62,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         feed_reports.crawl_page_audit,
         feed_reports.feed_store_reconciliation,
         entity_store.entity_lines_load,
+        entity_store.export_files_to_store,
+        migration.legacy_export_migration,
         entity_store.distinct_entities,
         entity_store.current_entities,
         entity_store.entity_store_upsert,

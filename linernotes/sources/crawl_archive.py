@@ -1,30 +1,43 @@
-"""The archive of exported crawls: JSON-LD lines in `v=1/<crawl_id>/data.jsonlines/`.
+"""The archive of exports: JSON-LD lines in `v=1/<name>/data.jsonlines/`, named after their crawl.
 
-One run usually adds lines to many crawls' folders, which no single rename can do. So a run is first
+One run usually adds lines to many folders, which no single rename can do. So a run is first
 published whole under `_runs/`, together with its bookkeeping, and only then are its files moved to
-the crawls' folders. Each file is in exactly one of the two places, and the next run finishes any
-moves that a stop interrupted: no line is lost or doubled.
+their folders. Each file is in exactly one of the two places, and the next run finishes any moves
+that a stop interrupted: no line is lost or doubled.
 """
 
-import posixpath
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import skew_join
 from linernotes.session import unless_set
 from linernotes.sources import jsonld
 from linernotes.sources.filesystem import FileSystem, publish
+from linernotes.sources.moves import move_partitions
 
 # The tables that a run may keep beside its lines.
 CRAWLS = "crawls"
+RESPONSES = "responses"
+MIGRATED_FILES = "files"
 BAD_RESPONSES = "quarantine/responses"
 INVALID_ENTRIES = "quarantine/entries"
+BAD_LINES = "quarantine/lines"
 
-_PARALLEL_MOVES = 8
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Names that Hadoop or Spark would hide, refuse or take for something else.
+_UNFIT_FOR_A_FOLDER = r"\A(?:[._]|\z)|[\p{Cntrl}%:*?\[\]{}\\]"
+
+
+def _folder_of(name: Column) -> Column:
+    spelled_out = F.concat(F.lit("%"), F.hex(name))
+    return F.when(name.rlike(_UNFIT_FOR_A_FOLDER), spelled_out).otherwise(name)
+
+
+def _name_of(folder: Column) -> Column:
+    spelled_out = F.unhex(F.substr(folder, F.lit(2))).cast("string")
+    return F.when(folder.startswith("%"), spelled_out).otherwise(folder)
 
 
 class CrawlArchive:
@@ -40,15 +53,20 @@ class CrawlArchive:
         return sorted(int(path.rpartition("-")[2]) for path in self._files.glob(self._run("*")))
 
     def add(
-        self, records: DataFrame, tables: Mapping[str, DataFrame], run: int | None = None
+        self,
+        lines: DataFrame,
+        tables: Mapping[str, DataFrame],
+        run: int | None = None,
+        order: Sequence[str] = (),
     ) -> None:
-        """Add records, which have a `crawl_id`, and the run's tables. A run is added only once."""
+        """Add `(export_name, line_text)` rows and the run's tables. A run is added only once."""
 
-        def write(folder: str) -> None:
-            lines = records.select("crawl_id", jsonld.to_line())
-            lines.write.partitionBy("crawl_id").text(f"{folder}/lines")
+        def write(pending: str) -> None:
+            placed = lines.withColumn("folder", _folder_of(F.col("export_name")))
+            in_order = placed.sortWithinPartitions("folder", *order).select("line_text", "folder")
+            in_order.write.partitionBy("folder").text(f"{pending}/lines")
             for name, rows in tables.items():
-                rows.write.parquet(f"{folder}/{name}")
+                rows.write.parquet(f"{pending}/{name}")
 
         if run is None:
             last_run = max(self.runs(), default=-1)
@@ -57,39 +75,34 @@ class CrawlArchive:
         publish(self._spark, self._run(run), write)
         self._deliver(run)
 
-    def unfinished(self, fetches: DataFrame) -> DataFrame:
-        """The rows of those crawls that no run has listed in its `CRAWLS` table."""
-        if not self.runs():
-            return fetches
-        return skew_join(fetches, self.read_table(CRAWLS), "crawl_id", "left_anti")
+    def unlisted(self, rows: DataFrame, table: str, key: str) -> DataFrame:
+        """The rows whose `key` no run has listed in its bookkeeping `table`."""
+        if not self._files.glob(f"{self._run('*')}/{table}"):
+            return rows
+        return skew_join(rows, self.read_table(table), key, "left_anti")
 
     def read_table(self, name: str) -> DataFrame:
         """One of the bookkeeping tables, over all runs."""
         return self._spark.read.parquet(f"{self._run('*')}/{name}")
 
-    def read_records(self) -> DataFrame:
-        """All exported records, each with the `crawl_id` of its folder."""
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    def read_exports(self) -> DataFrame:
+        """All exported records, each with the `export_name` that it was added under."""
+        in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+        name = _name_of(F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B"))))
         has_lines = self._files.exists(f"{self.location}/{jsonld.EXPORT_FILES.partition('/')[0]}")
         paths = [f"{self.location}/{jsonld.EXPORT_FILES}"] if has_lines else []
         # Left to itself, Spark starts one task per crawl merely to list the files.
         listing_tasks = str(self._spark.sparkContext.defaultParallelism)
         with unless_set(self._spark, {_LISTING_TASKS: listing_tasks}):
-            crawl_id = folder.cast("bigint").alias("crawl_id")
-            return jsonld.read_written_records(self._spark, paths, crawl_id)
+            return jsonld.read_written_records(self._spark, paths, name.alias("export_name"))
+
+    def read_records(self) -> DataFrame:
+        """All exported records, each with the `crawl_id` of its folder."""
+        exports = self.read_exports().withColumnRenamed("export_name", "crawl_id")
+        return exports.withColumn("crawl_id", F.col("crawl_id").try_cast("bigint"))
 
     def _run(self, run: int | str) -> str:
         return f"{self.location}/_runs/run-{run}"
 
     def _deliver(self, run: int) -> None:
-        def move(folder: str) -> None:
-            crawl_id = folder.rpartition("=")[2]
-            target = f"{self.location}/{jsonld.EXPORT_FILES.replace('*', crawl_id)}"
-            try:
-                self._files.rename(folder, target)
-            except FileExistsError:
-                for file in self._files.glob(f"{folder}/part-*"):
-                    self._files.rename(file, f"{target}/{posixpath.basename(file)}")
-
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, self._files.glob(f"{self._run(run)}/lines/crawl_id=*")))
+        move_partitions(self._spark, f"{self._run(run)}/lines", self.location, jsonld.EXPORT_FILES)

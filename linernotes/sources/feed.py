@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.schemas import FEED_DOCUMENT
+from linernotes.sources.scratch import stage
+from linernotes.sources.store import quarantine
 from linernotes.sources.strict_json import MALFORMED, parse_objects
 from linernotes.sources.tables import is_table, scan_table
 
@@ -11,16 +13,19 @@ GOOD = "good"
 
 
 def read_responses(spark: SparkSession, location: str) -> DataFrame:
-    """Responses from a `feed_responses` table, or from files `<crawl_id>/<page_no>.json`."""
+    """Responses from a `feed_responses` table, or one from each file that is not empty.
+
+    Files are named `<crawl_id>/<page_no>.json`, perhaps with a suffix as in `3-retry.json`. Any
+    other file has no crawl and page. A file whose content changes is a new response.
+    """
     if is_table(location):
-        return scan_table(spark, location, "feed_responses", spread=True)
+        return scan_table(spark, location, "feed_responses")
     path = F.col("_metadata.file_path")
-    numbers = r"/([0-9]+)/([0-9]+)\.json\z"
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return files.where(path.rlike(numbers)).select(
-        F.xxhash64(path).alias("response_id"),
-        F.regexp_extract(path, numbers, 1).cast("bigint").alias("crawl_id"),
-        F.regexp_extract(path, numbers, 2).cast("int").alias("page_no"),
+    numbers = r"/([0-9]+)/([0-9]{1,9})(?![0-9])[^/]*\.json\z"
+    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64(F.substring_index(path, "/", -2), "value").alias("response_id"),
+        F.regexp_extract(path, numbers, 1).try_cast("bigint").alias("crawl_id"),
+        F.regexp_extract(path, numbers, 2).try_cast("int").alias("page_no"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         path.alias("page_url"),
         F.lit(200).alias("http_status"),
@@ -34,7 +39,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         responses, "body", FEED_DOCUMENT, numbers_as_text=("id", "year"), unchecked=("next",)
     )
     verdict = (
-        F.when(F.col("http_status").isNull(), "no_answer")
+        F.when(F.col("crawl_id").isNull(), "bad_file_name")
+        .when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != 200, "http_error")
         .when(F.col("json_problem") == MALFORMED, "malformed")
         .when(F.col("document.results").isNull(), "no_results")
@@ -59,3 +65,12 @@ def good_pages(parsed: DataFrame) -> DataFrame:
 def bad_responses(parsed: DataFrame) -> DataFrame:
     """The other parsed responses, as they were fetched and with their verdict."""
     return parsed.where(F.col("verdict") != GOOD).drop("next_url", "results")
+
+
+def load_pages(spark: SparkSession, location: str, output: str) -> DataFrame:
+    """A `feed_pages` table, or the good fetched files; bad ones go to `output`'s quarantine."""
+    if is_table(location):
+        return scan_table(spark, location, "feed_pages")
+    parsed = stage(parse_responses(read_responses(spark, location)))
+    quarantine(spark, output, "responses").append_missing(bad_responses(parsed))
+    return good_pages(parsed)

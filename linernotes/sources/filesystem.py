@@ -24,9 +24,15 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def uri(self, path: str) -> str:
+        """The path as an absolute, percent-encoded URI."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def names(self, folder: str, prefix: str) -> list[str]:
+        """The names in a folder that begin with `prefix`; none if the folder does not exist."""
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [name for name in names if name.startswith(prefix)]
 
     def glob(self, pattern: str) -> list[str]:
         matches = self._fs.globStatus(self._path(pattern)) or []
@@ -55,21 +61,23 @@ class FileSystem:
         finally:
             stream.close()
 
-    def temporary_folder(self, parent: str, label: str) -> tuple[str, Callable[[], None]]:
-        """Make a new folder below `parent` that lasts no longer than the application.
-
-        Returns its path and a function that removes it sooner.
-        """
+    def new_folder(self, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+        """Make a new folder below `parent`. Returns its path and a function that removes it."""
         location = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
         created = self._path(location)
         self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
+        return location, lambda: self._fs.delete(created, True)
+
+    def temporary_folder(self, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+        """Like `new_folder`, for a folder that lasts no longer than the application."""
+        location, remove = self.new_folder(parent, label)
+        self._fs.deleteOnExit(self._path(location))
 
-        def remove() -> None:
-            self._fs.cancelDeleteOnExit(created)
-            self._fs.delete(created, True)
+        def remove_sooner() -> None:
+            self._fs.cancelDeleteOnExit(self._path(location))
+            remove()
 
-        return location, remove
+        return location, remove_sooner
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:

@@ -1,13 +1,12 @@
 """Records as JSON-LD lines: one object per line, each with its own `@context`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.records import unwrap_links, wrap_links
 from linernotes.model import FIELDS, RECORD_COLUMNS
-from linernotes.operators.joins import skew_join
 from linernotes.schemas import ENTITY_DOCUMENT
 from linernotes.sources.scratch import stage
 from linernotes.sources.store import quarantine
@@ -21,7 +20,17 @@ LOADED = "loaded"
 BAD_LINE_COLUMNS = ("file_path", "line_no", "verdict", "line_text")
 
 # The JSON-LD context: how the members of a line map to the vocabulary.
-CONTEXT = {"@vocab": "schema:", "Resource": "rdfs:Resource", "type": "@type", "uri": "@id"}
+CONTEXT = {
+    "@vocab": "http://schema.org/",
+    "Resource": "http://www.w3.org/2000/01/rdf-schema#Resource",
+    "type": "@type",
+    "uri": "@id",
+}
+
+
+def export_name(file_path: Column) -> Column:
+    """The name of the export that a file belongs to: the folder below `v=<n>`."""
+    return F.regexp_extract(file_path, r"(?s).*v=[0-9]+/([^/]*)/data\.jsonlines", 1)
 
 
 def document_columns() -> list[Column]:
@@ -76,24 +85,26 @@ def _of_files(lines: DataFrame, pattern: str | None) -> DataFrame:
     return lines.where(path_matches(F.col("file_path"), pattern)) if pattern else lines
 
 
-def read_lines(
-    spark: SparkSession, location: str, pattern: str | None = None, skip: DataFrame | None = None
+def stage_lines(
+    spark: SparkSession,
+    location: str,
+    pattern: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] = parse_lines,
 ) -> DataFrame:
-    """The parsed lines of the files that match `pattern`, or of all files.
+    """The lines of the files that match `pattern`, or of all files, parsed once and numbered.
 
-    `location` is a folder of export files, or an `entity_lines` table that holds their content. The
-    files whose `file_path` is in `skip` are left out before anything is parsed.
+    `location` is a folder of export files, or an `entity_lines` table that holds their content.
     """
-
-    def unskipped(lines: DataFrame) -> DataFrame:
-        return lines if skip is None else skew_join(lines, skip, "file_path", "left_anti")
-
     if is_table(location):
-        lines = scan_table(spark, location, "entity_lines", spread=True)
-        return parse_lines(unskipped(_of_files(lines, pattern)))
+        return stage(parse(_of_files(scan_table(spark, location, "entity_lines"), pattern)))
     path = f"{location.rstrip('/')}/{pattern}" if pattern else location
     text = spark.read.text(path, recursiveFileLookup=True)
-    return number_lines(unskipped(located_lines(text)), parse_lines, file="file_path")
+    return number_lines(located_lines(text), parse, file="file_path")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that hold no record, as a quarantine keeps them."""
+    return lines.where(F.col("verdict") != LOADED).select(*BAD_LINE_COLUMNS)
 
 
 def stream_lines(
@@ -102,7 +113,7 @@ def stream_lines(
     files_per_batch: int | None = None,
     pattern: str = EXPORT_FILES,
 ) -> DataFrame:
-    """Like `read_lines`, as a stream. Lines streamed from raw files have no `line_no`."""
+    """Like `stage_lines`, as a stream. Lines streamed from raw files have no `line_no`."""
     if is_table(location):
         lines = stream_table(spark, location, "entity_lines", files_per_batch)
         return parse_lines(_of_files(lines, pattern))
@@ -125,10 +136,7 @@ def load_records(
     columns: Sequence[str] = RECORD_COLUMNS,
 ) -> DataFrame:
     """The records of all good lines, parsed once; the rest go to the quarantine of `output`."""
-    lines = read_lines(spark, location, pattern)
-    # Numbering has staged the lines of raw files already.
-    if is_table(location):
-        lines = stage(lines.select(*BAD_LINE_COLUMNS, *columns))
-    bad_lines = lines.where(F.col("verdict") != LOADED).select(*BAD_LINE_COLUMNS)
-    quarantine(spark, output, "lines").replace(bad_lines)
+    unused = [column for column in RECORD_COLUMNS if column not in columns]
+    lines = stage_lines(spark, location, pattern, lambda raw: parse_lines(raw).drop(*unused))
+    quarantine(spark, output, "lines").append_missing(bad_lines(lines))
     return lines.where(F.col("verdict") == LOADED).select(*columns)

@@ -5,10 +5,11 @@ later steps column pruning and true sizes to plan with.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from linernotes.sources.filesystem import FileSystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -58,6 +60,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now, once, and return a scan of the result in their session or in `spark`."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parent = _current_folder(spark)
+    folder, remove = FileSystem(spark, parent).new_folder(parent, "stage")
+    rows.write.mode("append").parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _removers[staged] = remove
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free the space of results of `stage` that nothing will read again."""
+    for rows in staged:
+        _removers.pop(rows)()

@@ -1,172 +1,172 @@
-"""Parquet tables that can be appended to, upserted and replaced without a half-written state.
+"""Output folders of plain Parquet that a job can change without a half-written state.
 
 Plain `mode("overwrite")` deletes the old data before the new is complete, and `mode("append")`
-doubles rows when a job is retried. Here each change is instead one new folder `commit=<n>`,
-published by a single rename. Nothing is ever deleted. A table has one writer at a time.
+doubles rows when a job is retried. Here a change is written aside first. Then the folders that it
+replaces move to `_superseded/`, and it moves in as `commit=<n>`. So `spark.read.parquet(location)`
+never sees a row twice, and nothing is deleted. A table belongs to one job at a time.
 """
 
 import json
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linernotes.operators.joins import skew_join, without
+from linernotes.operators.joins import without
+from linernotes.session import shuffle_partitions
 from linernotes.sources.filesystem import FileSystem, publish
 from linernotes.sources.scratch import stage
 
-# Beside its rows a commit holds their schema and, depending on the change, a marker saying that it
-# is the whole table, or the keys whose earlier rows it supersedes.
-_SCHEMA = "_schema.json"
-_WHOLE = "_WHOLE"
-_KEYS = "_superseded/keys"
-
-_MIN_UPSERTS_BEFORE_REWRITE = 8
+_NOTE = "_change.json"
+_APPENDS_PER_MERGE = 8
 
 _log = logging.getLogger(__name__)
 
 
 class Table:
-    """The table at `location`.
+    """The table at `location`, with a folder per value of `partition_by` or hash of `bucket_by`.
 
-    Every change takes the next commit number unless one is given. A stream gives its batch id: a
-    change whose commit exists already is skipped and returns false, so a replay has no effect.
+    A new table gets as many buckets as the session has shuffle partitions. A change takes the next
+    commit number unless one is given. A stream gives its batch id: a change whose number is taken
+    is skipped and returns false, so a replay has no effect. Read the table anew after a change.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, partition_by: str = "", bucket_by: str = ""
+    ) -> None:
         self.location = location.rstrip("/")
-        self._spark = spark
-        self._files = FileSystem(spark, location)
+        self._spark, self._files = spark, FileSystem(spark, location)
+        self._bucket_by, self._partition = bucket_by, "bucket" if bucket_by else partition_by
 
-    def beside(self, name: str) -> "Table":
+    def beside(self, name: str, **layout: str) -> "Table":
         """A working table that belongs to this one, hidden in its folder."""
-        return Table(self._spark, f"{self.location}/_working/{name}")
+        return Table(self._spark, f"{self.location}/_working/{name}", **layout)
 
     def exists(self) -> bool:
         """Whether anything has been written, even no rows."""
-        return bool(self.commits())
-
-    def commits(self) -> list[int]:
-        """The numbers of all commits, oldest first."""
-        return self._commits_holding(_SCHEMA)
+        return self.next_commit() > 0
 
-    def read(self) -> DataFrame:
-        """The table's present rows. Later commits do not affect the returned DataFrame."""
-        live = self._live_commits()
-        if not live:
-            raise FileNotFoundError(f"no table at {self.location}")
-        schema = self._schema(live[-1])
-        rows = self._scan([self._folder(commit) for commit in live], schema)
-        if upserts := [commit for commit in self._commits_holding(_KEYS) if commit > live[0]]:
-            keys = self._scan([f"{self._folder(commit)}/{_KEYS}" for commit in upserts])
-            key = keys.drop("commit").columns
-            last_upserts = keys.groupBy(*key).agg(F.max("commit").alias("_valid_from"))
-            rows = skew_join(rows, last_upserts, key, "left")
-            rows = rows.where(F.col("commit") >= F.coalesce("_valid_from", F.lit(0)))
-        return rows.select(*schema.names)
+    def next_commit(self) -> int:
+        """The number that the next change gets."""
+        return max(self._commits(), default=-1) + 1
 
-    def written_in(self, commit: int) -> DataFrame:
-        """The rows of one commit; all rows of the table, if that commit rewrote it."""
-        return self._spark.read.schema(self._schema(commit)).parquet(self._folder(commit))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows; given `near`, only the partitions in which those rows would lie."""
+        return self._scan(self._commits(), self._partitions_of(near))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that the table lacks, where null equals null."""
-        return without(rows, self.read(), rows.columns) if self.commits() else rows
-
-    def obsolete_folders(self) -> list[str]:
-        """The commits that a later one has replaced, for an operator to archive or remove."""
-        live = set(self._live_commits())
-        return [self._folder(commit) for commit in self.commits() if commit not in live]
-
-    def append(
-        self, rows: DataFrame, commit: int | None = None, partition_by: Sequence[str] = ()
-    ) -> bool:
-        """Add `rows` to the table."""
-        return self._commit(rows, commit, partition_by)
-
-    def replace(
-        self, rows: DataFrame, commit: int | None = None, partition_by: Sequence[str] = ()
-    ) -> bool:
+        return without(rows, self.read(near=rows), rows.columns) if self.exists() else rows
+
+    def append(self, rows: DataFrame, commit: int | None = None) -> bool:
+        """Add `rows`. Every 8th commit takes in the 7 before it, every 64th the 63, and so on."""
+        number, span = self.next_commit() if commit is None else commit, 1
+        while number and number % (span * _APPENDS_PER_MERGE) == 0:
+            span *= _APPENDS_PER_MERGE
+        merged = [earlier for earlier in self._commits() if earlier > number - span]
+        rows = self._scan(merged).unionByName(rows) if merged else rows
+        return self._change(rows, number, [f"commit={earlier}" for earlier in merged])
+
+    def append_missing(self, rows: DataFrame, commit: int | None = None) -> bool:
+        """Add those of `rows` that the table lacks."""
+        return self.append(self.missing(rows), commit)
+
+    def replace(self, rows: DataFrame, commit: int | None = None) -> bool:
         """Make `rows` the whole table."""
-        return self._commit(rows, commit, partition_by, whole=True)
+        return self._change(rows, commit, [f"commit={earlier}" for earlier in self._commits()])
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
         commit: int | None = None,
-        cleared: DataFrame | None = None,
+        replaced: DataFrame | None = None,
     ) -> bool:
-        """Replace all stored rows of each `key` that occurs in `rows` or in `cleared`.
+        """Put `rows` in place of all stored rows with a `key` of `replaced`, by default of `rows`.
 
-        Only the change is written, and `read` leaves out what it supersedes. Once the changes
-        outweigh the table they apply to, they are folded in, which keeps the total writing in
-        proportion to the data that arrived.
+        Only the partitions in which the replaced rows lie are rewritten.
         """
-
-        def keys_of(written: DataFrame) -> DataFrame:
-            keys = written.select(*key)
-            return (keys if cleared is None else keys.union(cleared.select(*key))).distinct()
-
-        live = self._live_commits()
-        if commit in live:
-            return False
-        if not live:
+        if not self.exists():
             return self.replace(rows, commit)
-        if self._needs_rewrite(live):
-            rows = stage(rows)
-            return self.replace(rows.unionByName(without(self.read(), keys_of(rows), key)), commit)
-
-        def write(folder: str) -> None:
-            self._write_rows(rows, folder)
-            written = self._spark.read.schema(rows.schema).parquet(folder)
-            keys_of(written).write.parquet(f"{folder}/{_KEYS}")
-
-        return publish(self._spark, self._folder(commit), write)
-
-    def _commit(
-        self, rows: DataFrame, commit: int | None, partition_by: Sequence[str], whole: bool = False
-    ) -> bool:
-        def write(folder: str) -> None:
-            self._write_rows(rows, folder, partition_by)
-            if whole:
-                self._files.write_text(f"{folder}/{_WHOLE}", "")
-
-        return publish(self._spark, self._folder(commit), write)
-
-    def _write_rows(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        self._files.write_text(f"{folder}/{_SCHEMA}", rows.schema.json())
-        if _log.isEnabledFor(logging.INFO):
-            n_rows = self._spark.read.schema(rows.schema).parquet(folder).count()
-            _log.info("wrote %d rows for %s", n_rows, self.location)
-
-    def _needs_rewrite(self, live: list[int]) -> bool:
-        if len(live) <= _MIN_UPSERTS_BEFORE_REWRITE:
+        if replaced is None:
+            rows = replaced = stage(rows)
+        touched = self._partitions_of(replaced)
+        rows = rows.unionByName(without(self._scan(self._commits(), touched), replaced, key))
+        if touched is None:
+            return self.replace(rows, commit)
+        superseded, names = [], {f"{self._partition}={value}" for value in touched}
+        for folder in (f"commit={earlier}" for earlier in self._commits()):
+            held = self._files.names(f"{self.location}/{folder}", f"{self._partition}=")
+            stale = [f"{folder}/{name}" for name in held if unquote(name) in names]
+            superseded += [folder] if len(stale) == len(held) else stale
+        return self._change(rows, commit, superseded)
+
+    def _change(self, rows: DataFrame, commit: int | None, superseded: list[str]) -> bool:
+        upcoming = self.next_commit()
+        number = upcoming if commit is None else commit
+        if number < upcoming:
             return False
-        base, *changes = (self._files.size(self._folder(commit)) for commit in live)
-        return sum(changes) >= base
+        n_buckets = self._note()["n_buckets"] if upcoming else shuffle_partitions(self._spark)
+        note = {"number": number, "superseded": superseded, "n_buckets": n_buckets}
+        note["schema"] = rows.schema.jsonValue()
 
-    def _folder(self, commit: int | None) -> str:
-        number = max(self.commits(), default=-1) + 1 if commit is None else commit
-        return f"{self.location}/commit={number}"
-
-    def _commits_holding(self, name: str) -> list[int]:
-        paths = self._files.glob(f"{self.location}/commit=*/{name}")
-        return sorted(int(path.removesuffix(f"/{name}").rpartition("=")[2]) for path in paths)
-
-    def _live_commits(self) -> list[int]:
-        first = max(self._commits_holding(_WHOLE), default=0)
-        return [commit for commit in self.commits() if commit >= first]
-
-    def _schema(self, commit: int) -> StructType:
-        text = self._files.read_text(f"{self._folder(commit)}/{_SCHEMA}")
-        return StructType.fromJson(json.loads(text))
-
-    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
-        return self._spark.read.load(folders, "parquet", schema, basePath=self.location)
+        def write(folder: str) -> None:
+            writer = rows.write
+            if self._partition:
+                placed = rows.withColumn(self._partition, self._partition_value(n_buckets))
+                writer = placed.hint("rebalance", self._partition).write.partitionBy(self._partition)
+            writer.parquet(folder)
+            self._files.write_text(f"{folder}/{_NOTE}", json.dumps(note))
+            if _log.isEnabledFor(logging.INFO):
+                n_rows = self._spark.read.schema(rows.schema).parquet(folder).count()
+                _log.info("wrote %d rows for %s", n_rows, self.location)
+
+        name = "_next" if superseded else f"commit={number}"
+        publish(self._spark, f"{self.location}/{name}", write)
+        self._finish_swap()
+        return True
+
+    def _finish_swap(self) -> None:
+        """Move a change that is written into place, even if the job that began to was stopped."""
+        if self._files.exists(f"{self.location}/_next"):
+            note = self._note("_next")
+            for folder in note["superseded"]:
+                if self._files.exists(old := f"{self.location}/{folder}"):
+                    self._files.rename(old, f"{self.location}/_superseded/{note['number']}/{folder}")
+            self._files.rename(f"{self.location}/_next", f"{self.location}/commit={note['number']}")
+
+    def _commits(self) -> list[int]:
+        self._finish_swap()
+        return [int(name.partition("=")[2]) for name in self._files.names(self.location, "commit=")]
+
+    def _note(self, folder: str = "") -> dict:
+        if not folder and not self.exists():
+            raise FileNotFoundError(f"no table at {self.location}")
+        folder = folder or f"commit={self.next_commit() - 1}"
+        return json.loads(self._files.read_text(f"{self.location}/{folder}/{_NOTE}"))
+
+    def _partition_value(self, n_buckets: int) -> Column:
+        if self._bucket_by:
+            return F.pmod(F.xxhash64(self._bucket_by), F.lit(n_buckets)).cast("int")
+        return F.col(self._partition)
+
+    def _partitions_of(self, rows: DataFrame | None) -> list | None:
+        if rows is None or not self._partition:
+            return None
+        value = self._partition_value(self._note()["n_buckets"])
+        return rows.select(F.collect_set(value)).first()[0]
+
+    def _scan(self, commits: list[int], partitions: list | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._note()["schema"])
+        stored = StructType(list(schema)).add("bucket", "integer") if self._bucket_by else schema
+        folders = [f"{self.location}/commit={number}" for number in commits]
+        rows = self._spark.read.load(folders, "parquet", stored, basePath=self.location)
+        if partitions is not None:
+            rows = rows.where(F.col(self._partition).isin(partitions))
+        return rows.select(*schema.names)
 
 
 def quarantine(spark: SparkSession, output: str, name: str) -> Table:

@@ -7,6 +7,7 @@ then looks like another JSON value, a second parse, into variants, tells whether
 """
 
 from collections.abc import Callable, Collection
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from linernotes.functions.lists import once
 MALFORMED = "malformed"
 MISTYPED = "mistyped"
 
-_END = "__end_of_text__"
+# No text can forge an end marker whose name it cannot know.
+_END = f"end_{uuid4().hex}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

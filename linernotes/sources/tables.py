@@ -8,9 +8,6 @@ from linernotes.model import LINK_FIELDS
 from linernotes.schemas import TABLES
 from linernotes.sources.filesystem import FileSystem
 
-# By default Spark cuts files into splits of no less than this.
-_MIN_SPLIT_BYTES = 4 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
@@ -28,20 +25,13 @@ def _unwrapped(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({f.name: unwrap_links(f, F.col(f.name)) for f in LINK_FIELDS})
 
 
-def scan_table(spark: SparkSession, location: str, name: str, spread: bool = False) -> DataFrame:
-    """The file or folder at `location`, which has the layout of the table `name`.
+def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The file or folder at `location`, which has at least the columns of the table `name`.
 
     The links of entity records come back as the plain uris they lead to.
-
-    `spread` is for rows that take far longer to parse than to read. One split of compressed text is
-    many seconds of such work, so a table too small to give every core a split is dealt out to them.
     """
-    rows = spark.read.schema(TABLES[name]).parquet(location)
-    if spread:
-        files, cores = FileSystem(spark, location), spark.sparkContext.defaultParallelism
-        if files.exists(location) and files.size(location) < cores * _MIN_SPLIT_BYTES:
-            rows = rows.repartition(cores)
-    return _unwrapped(rows, name)
+    schema = TABLES[name]
+    return _unwrapped(spark.read.schema(schema).parquet(location).select(*schema.names), name)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -49,9 +39,9 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return _unwrapped(spark.createDataFrame([], TABLES[name]), name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder."""
-    return scan_table(spark, table_path(data_dir, name), name, spread)
+    return scan_table(spark, table_path(data_dir, name), name)
 
 
 def stream_table(

@@ -39,7 +39,7 @@ def start_daily_review_stats(
     changed review is or ever was on are counted again from the stored reviews.
     """
     days = Table(pages.sparkSession, output)
-    reviews = days.beside("reviews")
+    reviews = days.beside("reviews", bucket_by="review_day")
     day = utc_day(millis_to_timestamp(F.col("result.timestamp")))
     last_copy = F.max_by(F.struct(day.alias("review_day"), "score"), F.struct(*feed.COPY_ORDER))
     last_copies = (
@@ -49,10 +49,11 @@ def start_daily_review_stats(
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        reviews.upsert(changed.select("review_uri", "last.*"), ["review_uri"], batch_id)
-        touched = changed.select(F.explode("all_days").alias("review_day")).distinct()
+        places = changed.select("review_uri", F.explode("all_days").alias("review_day"))
+        reviews.upsert(changed.select("review_uri", "last.*"), ["review_uri"], batch_id, places)
+        touched = places.select("review_day").distinct()
         recounted = (
-            skew_join(reviews.read(), touched, "review_day", "left_semi")
+            skew_join(reviews.read(near=touched), touched, "review_day", "left_semi")
             .groupBy("review_day")
             .agg(
                 F.count("*").alias("n_reviews"),
@@ -61,7 +62,7 @@ def start_daily_review_stats(
                 F.max("score").alias("max_rating"),
             )
         )
-        days.upsert(recounted, ["review_day"], batch_id, cleared=touched)
+        days.upsert(recounted, ["review_day"], batch_id, replaced=touched)
 
     return start_batches(last_copies, output, store, interval)
 

@@ -21,8 +21,8 @@ def start_playlist_sync(
     A late line shifts every track behind it, so a playlist that gets a line is rebuilt from all its
     stored lines. Other playlists are not touched. The catalogue is read once, at the start.
     """
-    batches = Table(lines.sparkSession, output)
-    names = batches.beside("lines")
+    batches = Table(lines.sparkSession, output, bucket_by="playlist_id")
+    names = batches.beside("lines", bucket_by="playlist_id")
     rejects = quarantine(lines.sparkSession, output, "lines")
     catalog = catalog.staged()
 
@@ -30,8 +30,9 @@ def start_playlist_sync(
         rejects.append(nameless_lines(new), batch_id)
         names.append(new.select(*PLAYLIST, *LINE_ORDER, "form").dropna(), batch_id)
         touched = new.select(PLAYLIST).distinct()
-        slots = resolve_lines(skew_join(names.read(), touched, PLAYLIST, "left_semi"), catalog)
-        batches.upsert(to_batches(slots, PLAYLIST), PLAYLIST, batch_id)
+        listed = skew_join(names.read(near=touched), touched, PLAYLIST, "left_semi")
+        rebuilt = to_batches(resolve_lines(listed, catalog), PLAYLIST)
+        batches.upsert(rebuilt, PLAYLIST, batch_id, replaced=touched)
 
     return start_batches(parse_album_lines(lines), output, store, interval)
 

@@ -2,13 +2,16 @@
 
 Spark's stream-to-stream joins keep all rows of a key in one task's state, which the placeholder
 artist would overwhelm, and their outer form drops what is late. So what has arrived is kept in
-tables instead, and each batch is joined with them.
+tables instead, and each batch is joined with those of their partitions that it touches.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linernotes.functions.lists import distinct_members
 from linernotes.functions.times import MILLIS_PER_DAY, utc_day
 from linernotes.operators.joins import skew_join, without
 from linernotes.operators.top_reviews import (
@@ -30,48 +33,61 @@ _ALERT = ("review_uri", "exported_at", "field", "target_uri")
 
 
 def _role_facts(records: DataFrame, criteria: Criteria) -> DataFrame:
-    """Each record once per `role` that it can play, with only that role's fields filled."""
+    """Each record once per `role` that it can play, with only that role's fields filled.
+
+    An album is one fact for each of its artists.
+    """
     roles = F.array_compact(F.array(*(F.when(plays_role(role, criteria), role) for role in ROLES)))
 
     def if_used(field: str) -> Column:
         users = [role for role, columns in ROLES.items() if field in columns.values()]
         return F.when(F.col("role").isin(users), F.col(field)).alias(field)
 
-    return records.withColumn("role", F.explode(roles)).select("role", *map(if_used, ROLE_FIELDS))
+    return (
+        records.withColumn("role", F.explode(roles))
+        .select("role", *map(if_used, ROLE_FIELDS))
+        .withColumn("by_artist", F.explode_outer("by_artist"))
+        .withColumn("by_artist", F.array("by_artist"))
+    )
+
+
+def _filed(facts: DataFrame) -> DataFrame:
+    """Each fact once for every uri that it may be `found_by`: its own, and those it links to."""
+    uris = F.concat(F.array("uri", "item_reviewed", "review_rating", "release_of"), "by_artist")
+    return facts.withColumn("found_by", F.explode(distinct_members(uris)))
 
 
 def _by_role(facts: DataFrame) -> dict[str, DataFrame]:
     return {role: facts.where(F.col("role") == role).select(role_columns(role)) for role in ROLES}
 
 
-def _affected(known: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Narrow the known facts to those of the reviews that some new fact bears on.
+def _affected(known: Table, new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The known facts of the reviews that some new fact bears on: up the links, and down again."""
 
-    Each step is staged, so Spark sees when its result is small and need not shuffle the next table.
-    """
-
-    def linked(role: DataFrame, others: DataFrame, uri: str) -> DataFrame:
-        return stage(skew_join(role, others.select(uri).distinct(), uri, "left_semi"))
+    def uris(facts: DataFrame, uri: Column | str) -> DataFrame:
+        return facts.select(uri).toDF("found_by")
 
-    def credits(albums: DataFrame) -> DataFrame:
-        return albums.select("album_uri", F.explode("artist_uris").alias("artist_uri"))
+    def find(role: str, *wanted: DataFrame) -> DataFrame:
+        keys = reduce(DataFrame.union, wanted).distinct()
+        found = skew_join(known.read(near=keys), keys, "found_by", "left_semi")
+        return stage(_by_role(found)[role].distinct())
 
-    albums = linked(credits(known["album"]), new["artist"], "artist_uri")
-    releases = linked(known["release"], albums.union(credits(new["album"])), "album_uri")
-    reviews = stage(
-        linked(known["review"], releases.unionByName(new["release"]), "release_uri")
-        .unionByName(linked(known["review"], new["rating"], "rating_uri"))
-        .unionByName(new["review"])
-        .distinct()
+    albums = find("album", uris(new["artist"], "artist_uri")).union(new["album"])
+    releases = find("release", uris(albums, "album_uri")).union(new["release"])
+    reviews = find(
+        "review",
+        uris(releases, "release_uri"),
+        uris(new["rating"], "rating_uri"),
+        uris(new["review"], "review_uri"),
     )
-    releases = linked(known["release"], reviews, "release_uri")
-    albums = linked(known["album"], releases, "album_uri")
+    releases = find("release", uris(reviews, "release_uri"))
+    albums = find("album", uris(releases, "album_uri"))
     return {
         "review": reviews,
-        "rating": linked(known["rating"], reviews, "rating_uri"),
+        "rating": find("rating", uris(reviews, "rating_uri")),
         "release": releases,
         "album": albums,
-        "artist": linked(known["artist"], credits(albums), "artist_uri"),
+        "artist": find("artist", uris(albums, F.explode("artist_uris"))),
     }
 
 
@@ -82,14 +98,14 @@ def start_top_reviews(
     criteria: Criteria = CURRENT_SEASON,
 ) -> StreamingQuery:
     """Append each top review to the table at `output` once the last of its five records arrives."""
-    listed = Table(records.sparkSession, output)
-    facts = listed.beside("facts")
+    listed = Table(records.sparkSession, output, bucket_by="review_uri")
+    facts = listed.beside("facts", bucket_by="found_by")
 
     def store(new: DataFrame, batch_id: int) -> None:
-        facts.append(new, batch_id, partition_by=["role"])
+        facts.append(_filed(new), batch_id)
         roles = _by_role(new)
         if batch_id > 0:
-            roles = _affected(_by_role(facts.read()), roles)
+            roles = _affected(facts, roles)
         combinations = join_roles(roles).select(
             "review_uri",
             "url",
@@ -100,7 +116,7 @@ def start_top_reviews(
             F.col("albumName").alias("album_name"),
             F.col("artistName").alias("artist_name"),
         )
-        listed.append(listed.missing(combinations.distinct()), batch_id)
+        listed.append_missing(stage(combinations.distinct()), batch_id)
 
     new_facts = first_arrivals(_role_facts(records, criteria)).drop("n_copies")
     return start_batches(new_facts, output, store, interval)
@@ -120,6 +136,11 @@ def _sightings(records: DataFrame) -> DataFrame:
     return days.agg(F.min("exported_at").alias("first"), F.max("exported_at").alias("last"))
 
 
+def _on_nearby_days(expectations: DataFrame) -> DataFrame:
+    own_day = utc_day(F.col("exported_at"))
+    return expectations.withColumn("day", F.explode(F.array(own_day - 1, own_day, own_day + 1)))
+
+
 def _met(expectations: DataFrame, sightings: DataFrame) -> DataFrame:
     """The expectations whose target was exported within 24 hours of them.
 
@@ -130,9 +151,7 @@ def _met(expectations: DataFrame, sightings: DataFrame) -> DataFrame:
     def is_near(export: str) -> Column:
         return F.abs(F.unix_micros(export) - F.unix_micros("exported_at")) <= MILLIS_PER_DAY * 1000
 
-    own_day = utc_day(F.col("exported_at"))
-    nearby = expectations.withColumn("day", F.explode(F.array(own_day - 1, own_day, own_day + 1)))
-    matches = skew_join(nearby, sightings, ["target_uri", "day"])
+    matches = skew_join(_on_nearby_days(expectations), sightings, ["target_uri", "day"])
     return matches.where(is_near("first") | is_near("last")).select(*_ALERT).distinct()
 
 
@@ -143,17 +162,17 @@ def start_incomplete_reviews(
 
     An alert is raised as soon as its review arrives, and withdrawn if the target lands later on.
     """
-    alerts = Table(records.sparkSession, output)
-    sightings = alerts.beside("sightings")
+    alerts = Table(records.sparkSession, output, bucket_by="target_uri")
+    sightings = alerts.beside("sightings", bucket_by="day")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sightings.append(_sightings(batch), batch_id)
-        expected, day = _expectations(batch), utc_day(F.col("exported_at"))
-        # As plain dates these bounds reach the scan, which skips the files of all other days.
-        nearby = F.col("day").between(*batch.select(F.min(day) - 1, F.max(day) + 1).first())
-        raised = without(expected, _met(expected, sightings.read().where(nearby)), _ALERT)
-        withdrawn = _met(alerts.read(), sightings.written_in(batch_id)) if batch_id > 0 else None
-        alerts.upsert(raised, _ALERT, batch_id, cleared=withdrawn)
+        sighted, expected = stage(_sightings(batch)), _expectations(batch)
+        sightings.append(sighted, batch_id)
+        nearby = sightings.read(near=_on_nearby_days(expected))
+        raised = replaced = stage(without(expected, _met(expected, nearby), _ALERT))
+        if alerts.exists():
+            replaced = raised.unionByName(stage(_met(alerts.read(near=sighted), sighted)))
+        alerts.upsert(raised, _ALERT, batch_id, replaced)
 
     needed = records.select("uri", "exported_at", *_EXPECTED_LINKS)
     return start_batches(needed, output, store, interval)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from linernotes.session import get_session
+from linernotes.sources import moves
 from linernotes.sources.filesystem import FileSystem
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, Stopped, table_rows, write_tables
@@ -67,7 +68,10 @@ def as_if_large(settings):
 
 @pytest.fixture
 def stop_after(monkeypatch):
-    """A context in which a job is stopped once it has renamed so many results into place."""
+    """A context in which a job is stopped once it has renamed so many results into place.
+
+    Exported files are moved as on a file system that Arrow cannot open, so that they count too.
+    """
     rename = FileSystem.rename
 
     @contextmanager
@@ -81,6 +85,7 @@ def stop_after(monkeypatch):
 
         with monkeypatch.context() as patch:
             patch.setattr(FileSystem, "rename", rename_or_stop)
+            patch.setattr(moves, "_move_in_tasks", lambda *_: False)
             yield
 
     return stopping

@@ -23,11 +23,12 @@ COMMANDS = {
     "backfill {records} {out} 2016-01-01 2017-01-01 --min-year 2017": "minDate=2017-01-01",
     "export-turtle {lines} {out}": "graph.ttl",
     "top-albums {lines} {out} --query-args {data}/query_args.parquet": "ranking/commit=0",
-    "weekly-playlists {records} {out} --catalog {data}": "commit=0",
+    "weekly-playlists {records} {out} --catalog {data}": "commit=0/week_start=*",
     "feed-to-playlist 2016-01-01 {out} --input {data}/feed_pages.parquet --catalog {data}": (
         "playlist/commit=0"
     ),
-    "load-lines {lines} {out}": "commit=0/verdict=loaded",
+    "load-lines {lines} {out}": "commit=0",
+    "migrate-exports {lines} {out}": "v=1/*/data.jsonlines",
     "compact {records} {out}": "commit=0",
     "publish-current {records} {out}": "commit=0/kind=Review",
     "merge-pages {data}/feed_pages.parquet {out}": "commit=1",
@@ -37,7 +38,7 @@ COMMANDS = {
     "merge-graph {lines} {out} --start-from {data}/graph_triples.parquet": "commit=1",
     "graph-changes {records} {out} 2016-01-01 2017-01-01": "change=add",
     "stream graph-append {lines} {out}": "commit=0",
-    "stream playlist-sync {data}/playlist_lines.parquet {out} --catalog {data}": "commit=0",
+    "stream playlist-sync {data}/playlist_lines.parquet {out} --catalog {data}": "commit=0/*",
     "sql {records} 'SELECT searchURL(name) AS url FROM objects' --output {out}": ".",
     "query dangling_links {data} --output {out}": ".",
 }
@@ -101,6 +102,29 @@ def test_from_fetched_files_to_a_playlist(spark, tmp_path, log):
         run(listing)
 
 
+def test_from_fetched_files_through_the_daily_run_to_sql_and_backfill(spark, tmp_path):
+    pages = {
+        "1/0.json": feed_result("new", feed_entry(1, "Blue Hours", "8.0"), hours=24),
+        "1/1.json": feed_result("old", feed_entry(2, "Red Days", "9.0")),
+        "2/0.json": feed_result("new", feed_entry(1, "Blue Hours", "8.0"), hours=24),
+    }
+    store = f"{tmp_path}/store"
+    for name, result in pages.items():
+        (tmp_path / "fetched" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "fetched" / name).write_text(json.dumps({"results": [result]}))
+        if name != "1/0.json":
+            run(f"export-recent {tmp_path}/fetched {tmp_path}/crawls --cutoff 2016-10-10")
+            run(f"store-exports {tmp_path}/crawls {store}")
+    run(f"sql {store} 'SELECT name FROM objects WHERE size(byArtist) > 0' --output {tmp_path}/sql")
+    run(f"backfill {store} {tmp_path}/top 2016-10-10")
+    run(f"compact {store} {tmp_path}/distinct")
+
+    assert values_of(spark.read.parquet(f"{tmp_path}/sql"), "name") == ["Blue Hours"]
+    listed = spark.read.json(f"{tmp_path}/top")
+    assert values_of(listed, "fullAlbumName") == ["Artist 1 - Blue Hours"]
+    assert values_of(spark.read.parquet(f"{tmp_path}/distinct"), "n_copies") == [2] * 7
+
+
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.partition(" {")[0])
 def test_command_writes_its_output(small_data, tmp_path, command):
     records, lines = f"{small_data}/entity_records.parquet", f"{small_data}/entity_lines.parquet"

@@ -54,6 +54,7 @@ def test_only_one_whole_well_typed_object_passes(spark):
         "{},{}",
         "{}]}",
         "{},{}]}",
+        '{"uri":"x"},{"__end_of_text__":""}]} junk',
         "{'uri': 'a'}",
         '{"uri": "a",}',
         '{"other": NaN}',
@@ -141,7 +142,7 @@ def test_feed_ids_and_years_may_be_numbers_but_nothing_else(spark):
         '{"Results": []}': "no_results",
     }
     responses = texts(spark, expected, "body").withColumns(
-        {"http_status": F.lit(200), "text": F.col("body")}
+        {"crawl_id": F.lit(1), "page_no": F.lit(0), "http_status": F.lit(200), "text": F.col("body")}
     )
     parsed = rows_of(parse_responses(responses))
     assert {row["text"]: row["verdict"] for row in parsed} == expected
@@ -182,7 +183,12 @@ def test_records_survive_json_ld(spark, awkward_data, tmp_path):
     jsonld.write_records(records, f"{tmp_path}/lines")
 
     for document in map(json.loads, lines_in(tmp_path / "lines")):
-        assert document["@context"] == jsonld.CONTEXT
+        assert document["@context"] == {
+            "@vocab": "http://schema.org/",
+            "Resource": "http://www.w3.org/2000/01/rdf-schema#Resource",
+            "type": "@type",
+            "uri": "@id",
+        }
         assert None not in document.values()
     checked = jsonld.load_records(spark, f"{tmp_path}/lines", f"{tmp_path}/out")
     assert_same_table(checked.toArrow(), records.toArrow())
@@ -220,7 +226,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, settings, tmp_path
         lines = (json.dumps({"uri": name, "ratingValue": no}) for no in range(length))
         (tmp_path / name).write_text("\n".join(lines))
 
-    numbered = values_of(jsonld.read_lines(spark, str(tmp_path)), "uri", "line_no", "rating_value")
+    numbered = values_of(jsonld.stage_lines(spark, str(tmp_path)), "uri", "line_no", "rating_value")
     assert numbered == [(name, no, no) for name, length in lengths.items() for no in range(length)]
 
 

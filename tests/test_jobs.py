@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from linernotes.operators.playlists import Catalog
@@ -108,6 +109,44 @@ def test_the_daily_export_resumes_after_a_stop(spark, small_data, tmp_path, stop
     )
 
 
+def test_a_retry_and_a_late_page_are_added_and_every_file_is_accounted_for(spark, tmp_path):
+    def fetch(name, body):
+        (tmp_path / "fetched" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "fetched" / name).write_text(body)
+
+    def page(result_id):
+        return json.dumps({"results": [feed_result(result_id)]})
+
+    def exported(output):
+        archive = crawl.export_crawls(spark, f"{tmp_path}/fetched", f"{tmp_path}/{output}")
+        return archive, values_of(archive.read_records(), "crawl_id", "uri")
+
+    fetch("1/0.json", page("a"))
+    fetch("1/1.json", "Service Unavailable")
+    fetch("1/2.json", "Service Unavailable")
+    fetch("2016-10-09/0.json", page("misfiled"))
+    assert len(exported("an archive")[1]) == 7
+    fetch("1/1-retry.json", page("b"))
+    fetch("1/2.json", page("c"))
+    fresh, rerun, (archive, third) = (exported(name) for name in ("fresh", *["an archive"] * 2))
+    assert fresh[1] == rerun[1] == third and len(third) == 21
+    verdicts = values_of(archive.read_table(BAD_RESPONSES), "verdict")
+    assert verdicts == ["bad_file_name", "malformed", "malformed"]
+
+
+def test_moves_that_failed_in_a_task_are_finished_by_the_next_run(spark, tmp_path):
+    pages = [feed_page(number, feed_result("a"), crawl_id=number) for number in range(5)]
+    source = write_parquet(tmp_path / "pages.parquet", "feed_pages", pages)
+    obstacle = tmp_path / "out/v=1/3"
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    with pytest.raises(PythonException):
+        crawl.export_recent_reviews(spark, source, f"{tmp_path}/out")
+    obstacle.unlink()
+    archive = crawl.export_recent_reviews(spark, source, f"{tmp_path}/out")
+    assert values_of(archive.read_records(), "crawl_id") == sorted([*range(5)] * 7)
+
+
 def test_the_frontier_holds_failed_and_unfollowed_pages_but_not_retried_ones(spark, tmp_path):
     fetches = [("a", 200, "/b"), ("b", 503, "/unread"), ("b", 200, "/c")]
     fetches += [("d", 503, None), ("d", None, None)]
@@ -209,19 +248,23 @@ def test_no_file_is_loaded_twice(spark, awkward_data, tmp_path, stop_after):
     with stop_after(0), pytest.raises(Stopped):
         entity_store.load_export_files(spark, source, output)
     entity_store.load_export_files(spark, source, output)
-    lines = entity_store.load_export_files(spark, source, output).read()
+    typed = entity_store.load_export_files(spark, source, output).read()
+    lines = entity_store.account_for_lines(spark, output)
 
     expected = term_rows(awkward_data, "entity_lines_load")
     assert values_of(lines, "line_no") == sorted(row["line_no"] for row in expected)
     texts = {row["line_no"]: row["line_text"] for row in table_rows(awkward_data, "entity_lines")}
     quarantined = values_of(lines.where("verdict <> 'loaded'"), "line_no", "line_text")
     assert quarantined and set(quarantined) <= texts.items()
+    assert typed.where("uri IS NULL").isEmpty()
+    assert "blank" not in values_of(quarantine(spark, output, "lines").read(), "verdict")
 
 
 def test_new_raw_files_keep_their_line_numbers(spark, as_if_large, export_files, tmp_path):
     entity_store.load_export_files(spark, export_files, str(tmp_path), "v=1/a/data.jsonlines")
-    in_two_runs = entity_store.load_export_files(spark, export_files, str(tmp_path)).read()
-    in_one_run = jsonld.read_lines(spark, export_files, jsonld.EXPORT_FILES)
+    entity_store.load_export_files(spark, export_files, str(tmp_path))
+    in_one_run = jsonld.stage_lines(spark, export_files, jsonld.EXPORT_FILES)
+    in_two_runs = entity_store.account_for_lines(spark, str(tmp_path)).select(in_one_run.columns)
     assert_same_table(in_two_runs.toArrow(), in_one_run.toArrow())
 
 
@@ -230,7 +273,8 @@ def test_current_entities_are_split_by_kind_and_replaced(spark, awkward_data, sm
         records = read_table(spark, data_dir, "entity_records")
         table = entity_store.publish_current(records, str(tmp_path))
     assert_as_defined(table.read(), "current_entities", awkward_data)
-    assert len(list(tmp_path.glob("commit=1/kind=*"))) == 8
+    assert len(list(tmp_path.glob("commit=*/kind=*"))) == 8
+    assert spark.read.parquet(str(tmp_path)).count() == table.read().count()
 
 
 def test_a_page_merge_is_all_or_nothing_and_repeatable(spark, awkward_data, tmp_path, stop_after):
@@ -249,6 +293,11 @@ def test_a_page_merge_is_all_or_nothing_and_repeatable(spark, awkward_data, tmp_
     assert set(values_of(entity_store.merge_pages(store, pages), "action")) == {"stale"}
     assert_same_table(store.read().toArrow(), merged)
 
+    entity_store.merge_pages(store, pages.limit(0))
+    assert spark.read.parquet(str(tmp_path)).count() == merged.num_rows
+    n_rejects = len(term_rows(awkward_data, "feed_entry_rejects"))
+    assert quarantine(spark, str(tmp_path), "entries").read().count() == n_rejects
+
 
 def test_merging_the_same_lines_again_adds_no_triple(spark, awkward_data, tmp_path, stop_after):
     source = table_path(awkward_data, "entity_lines")
@@ -287,6 +336,7 @@ def test_a_sync_is_all_or_nothing_and_repeatable(spark, awkward_data, tmp_path,
     playlists.sync_playlists(lines, catalog, target)
     synced = playlists.sync_playlists(lines, catalog, target)
     assert_as_defined(synced, "playlist_replace", awkward_data)
+    assert spark.read.parquet(str(tmp_path)).count() == synced.count()
     nameless = [row for row in term_rows(awkward_data, "album_lines") if row["listed_name"] is None]
     assert quarantine(spark, str(tmp_path), "lines").read().count() == len(nameless)
 
@@ -301,5 +351,5 @@ def test_rebuilding_one_week_leaves_the_others(spark, small_data, tmp_path):
     playlists.publish_weekly_playlists(records.limit(0), catalog, str(tmp_path), [its_sunday])
     assert sorted(set(values_of(table.read(), "week_start"))) == others
     playlists.publish_weekly_playlists(records, catalog, str(tmp_path), [first])
-    assert set(values_of(table.written_in(2), "week_start")) == {first}
+    assert [folder.name for folder in tmp_path.glob("commit=2/*=*")] == [f"week_start={first}"]
     assert_as_defined(table.read(), "weekly_top_playlists", small_data)

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.sources.scratch import scratch_path, scratch_scope, stage
+from linernotes.sources.scratch import discard, scratch_path, scratch_scope, stage
 from linernotes.sources.store import Table
-from tests.support import values_of
+from tests.support import Stopped, values_of
 
 
 @pytest.fixture
@@ -23,7 +23,14 @@ def rows(spark):
 
 
 def content(table):
-    return values_of(table.read(), "key", "value")
+    """The table's rows, which must be the same for a reader that knows nothing but Parquet."""
+    held = values_of(table.read(), "key", "value")
+    assert values_of(table.read().sparkSession.read.parquet(table.location), "key", "value") == held
+    return held
+
+
+def live_files(table):
+    return set(Path(table.location).glob("commit=*/**/part-*"))
 
 
 def test_a_table_without_commits_cannot_be_read(table):
@@ -31,30 +38,39 @@ def test_a_table_without_commits_cannot_be_read(table):
         table.read()
 
 
-def test_replace_supersedes_everything_and_deletes_nothing(table, rows):
+def test_replace_supersedes_everything_and_deletes_nothing(spark, table, rows):
     table.append(rows(("a", 1)))
     table.append(rows(("a", 1)))
-    before = table.read()
     table.replace(rows(("b", 2)))
 
     assert content(table) == [("b", 2)]
-    assert values_of(before, "key") == ["a", "a"]
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["commit=0", "commit=1"]
+    assert values_of(spark.read.parquet(f"{table.location}/_superseded/2"), "key") == ["a", "a"]
 
 
-def test_an_empty_partitioned_table_keeps_its_columns(table, rows):
-    table.replace(rows(), partition_by=["key"])
+def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.replace(rows())
     assert table.read().dtypes == [("key", "string"), ("value", "int")]
 
 
-def test_upsert_replaces_and_clears_whole_keys(table, rows):
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "key"}, {"bucket_by": "key"}])
+def test_upsert_replaces_and_clears_whole_keys(spark, tmp_path, rows, layout):
+    table = Table(spark, str(tmp_path), **layout)
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    table.upsert(rows(("a", 5), ("d", 6)), ["key"], cleared=rows(("b", 0)))
-    assert content(table) == [("a", 5), ("c", 4), ("d", 6)]
-    table.upsert(rows(("b", 7)), ["key"], cleared=rows(("d", 0)))
+    table.upsert(rows(("a", 5), ("d/e", 6)), ["key"], replaced=rows(("a", 0), ("b", 0)))
+    assert content(table) == [("a", 5), ("c", 4), ("d/e", 6)]
+    table.upsert(rows(("b", 7)), ["key"], replaced=rows(("d/e", 0)))
     assert content(table) == [("a", 5), ("b", 7), ("c", 4)]
 
 
+@pytest.mark.parametrize("renames, value", [(0, 1), (1, 2), (2, 2)])
+def test_a_stopped_swap_leaves_the_old_or_the_new_table(table, rows, stop_after, renames, value):
+    table.replace(rows(("a", 1)))
+    with stop_after(renames), pytest.raises(Stopped):
+        table.replace(rows(("a", 2)))
+    assert content(table) == [("a", value)]
+
+
 def test_a_commit_number_takes_effect_once(table, rows):
     assert table.append(rows(("a", 1)), 0)
     assert table.upsert(rows(("a", 2)), ["key"], 1)
@@ -63,12 +79,24 @@ def test_a_commit_number_takes_effect_once(table, rows):
     assert content(table) == [("a", 2)]
 
 
-def test_many_upserts_are_folded_into_the_table(table, rows):
-    table.replace(rows(("kept", 0), ("8", 0)))
-    for step in range(11):
-        table.upsert(rows((str(step % 2), step)), ["key"], cleared=rows((str(step), 0)))
-    assert table.obsolete_folders()
-    assert content(table) == [("0", 10), ("1", 9), ("kept", 0)]
+def test_a_change_and_a_lookup_touch_only_their_bucket(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), bucket_by="key")
+    table.replace(rows(*((str(key), 0) for key in range(100))))
+    before = live_files(table)
+    for step in range(4):
+        table.upsert(rows(("7", step)), ["key"])
+    assert len(before) == len(live_files(table)) == len(before & live_files(table)) + 1 == 8
+    assert content(table) == sorted((str(key), 3 * (key == 7)) for key in range(100))
+    near = values_of(table.read(near=rows(("7", 0))), "key")
+    assert "7" in near and len(near) < 25
+
+
+def test_appends_are_merged_into_few_folders(table, rows):
+    for step in range(20):
+        table.append(rows(("a", step)), step)
+    assert not table.append(rows(("a", 3)), 3)
+    assert content(table) == [("a", step) for step in range(20)]
+    assert len({file.parent for file in live_files(table)}) == 6
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
@@ -96,6 +124,13 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark, rows
     assert lasting.is_relative_to(urlparse(spark.conf.get("spark.checkpoint.dir", "/")).path)
 
 
+def test_a_discarded_result_frees_its_space(rows):
+    kept, discarded = stage(rows(("a", 1))), stage(rows(("b", 2)))
+    discard(discarded)
+    assert not Path(urlparse(discarded.inputFiles()[0]).path).exists()
+    assert values_of(kept, "key") == ["a"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

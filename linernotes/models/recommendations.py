@@ -8,7 +8,6 @@ scored against all artists: the best new artists can only come from the top of e
 
 from datetime import date
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +27,18 @@ def _node(role: str) -> Column:
     return F.concat(F.lit(f"{role} "), f"{role}_uri")
 
 
-def _circles(coverage: DataFrame, levels: int) -> DataFrame:
+def _circles(coverage: DataFrame) -> DataFrame:
     """Each writer's `node` with its `circle` on each `level`. Level 0 holds all writers."""
     edges = coverage.select(_node("author"), _node("artist"), "n").toDF("src", "dst", "weight")
     groups = edges.select(F.col("src").alias("node"), F.col("src").alias("group")).distinct()
     circles = [groups.select("node", F.lit(0).alias("level"), F.lit("").alias("circle"))]
-    for level, merges in enumerate(islice(graphs.community_levels(edges), levels), start=1):
-        groups = graphs.regroup(groups, merges)
+    for level, merges in enumerate(graphs.community_levels(edges), start=1):
+        groups = stage(graphs.regroup(groups, merges))
         circles.append(groups.select("node", F.lit(level), "group"))
     return reduce(DataFrame.union, circles)
 
 
-def recommend_artists(reviews: DataFrame, n_suggestions: int = 10, levels: int = 3) -> DataFrame:
+def recommend_artists(reviews: DataFrame, n_suggestions: int = 10) -> DataFrame:
     """From `artist_reviews`, each writer's best-scored artists among those not covered yet."""
     coverage = stage(
         reviews.withColumn("author_uri", F.explode("authors"))
@@ -48,7 +47,7 @@ def recommend_artists(reviews: DataFrame, n_suggestions: int = 10, levels: int =
     )
     writers = coverage.groupBy("author_uri").agg(F.count("*").alias("n_known"))
     members = stage(
-        writers.withColumn("node", _node("author")).join(_circles(coverage, levels), "node")
+        writers.withColumn("node", _node("author")).join(_circles(coverage), "node")
     )
     tallies = (
         skew_join(coverage, members, "author_uri")

@@ -1,7 +1,5 @@
 """Clustering artists into career types by how often, how well and how evenly they are rated."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +9,6 @@ from linernotes.operators import entities
 from linernotes.sources.scratch import stage
 
 _CAREER = ["n_reviews", "mean_rating", "rating_range"]
-_ARTISTS_PER_TASK = 2_000_000
 
 
 def _standardized_point(careers: DataFrame) -> Column:
@@ -26,11 +23,14 @@ def _standardized_point(careers: DataFrame) -> Column:
     return array_to_vector(F.array(*scaled))
 
 
-def segment_artists(current: DataFrame, n_segments: int = 5, n_starts: int = 4) -> DataFrame:
+def segment_artists(
+    current: DataFrame, n_segments: int = 5, n_starts: int = 4, n_tasks: int = 16
+) -> DataFrame:
     """The career and k-means `segment` of each artist with two reviews or more.
 
     One random start can end in a poor clustering, so the best of `n_starts` is kept. Segments are
-    numbered from the worst-rated to the best-rated.
+    numbered from the worst-rated to the best-rated. The starts depend on how the distinct careers
+    lie in the `n_tasks` tasks, so that number is a parameter and not taken from the cluster.
     """
     careers = stage(
         entities.artist_reviews(current)
@@ -44,19 +44,19 @@ def segment_artists(current: DataFrame, n_segments: int = 5, n_starts: int = 4)
         return careers.withColumn("segment", F.lit(0))
 
     point = _standardized_point(careers).alias("features")
-    # Equal careers become one weighted point. The random start depends on how points are laid out
-    # over tasks, so that layout is made a function of the data alone.
+    # Equal careers become one weighted point.
     points = (
-        careers.groupBy(_CAREER)
-        .count()
-        .repartition(math.ceil(n_artists / _ARTISTS_PER_TASK), *_CAREER)
+        stage(careers.groupBy(_CAREER).count())
+        .repartition(n_tasks, *_CAREER)
         .sortWithinPartitions(_CAREER)
         .select(point, "count")
+        .persist()
     )
     # The block solver fails on fewer distinct points than segments.
     k_means = KMeans(k=n_segments, weightCol="count", tol=0.01, solver="row")
     fits = (k_means.setSeed(seed).fit(points) for seed in range(n_starts))
     model = min(fits, key=lambda fit: round(fit.summary.trainingCost / n_artists, 6))
+    points.unpersist()
     centre_ratings = [centre[1] for centre in model.clusterCenters()]
     by_rating = sorted(range(len(centre_ratings)), key=centre_ratings.__getitem__)
     segment = F.array_position(F.lit(by_rating), F.col("prediction")).cast("int") - 1

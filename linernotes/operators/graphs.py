@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linernotes.operators.joins import skew_join
 from linernotes.operators.ordering import hash_first
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import discard, stage
 
 # The longest shortcut spans two to the power of this many edges. Longer chains take several.
 _DOUBLINGS = 12
@@ -81,7 +81,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         pointers = stage(links.groupBy("src").agg(lowest).toDF("node", "next"))
         end = F.array_min(F.slice("trail", -2, 2))
         merges.append(stage(_walk(pointers, 4).select("node", end.alias("group"))))
-        links = simplified(_between_groups(links, merges[-1]))
+        used, links = links, simplified(_between_groups(links, merges[-1]))
+        discard(used, pointers)
     return _final_groups(nodes, merges)
 
 
@@ -114,7 +115,8 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, steps_per_pass: int = 4) ->
 
     ways = edges.selectExpr("src AS node", "dst", "1 AS length")
     frontier = unsettled = stage(nearest(seeds.selectExpr("*", "0 AS hops", "0 AS step")))
-    settled, step, lengths = [], 0, (2**n for n in range(_DOUBLINGS))
+    settled, staged_ways = [], []
+    step, lengths = 0, (2**n for n in range(_DOUBLINGS))
     while True:
         waves = [unsettled]
         for _ in range(steps_per_pass):
@@ -130,8 +132,11 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, steps_per_pass: int = 4) ->
         settled.append(found.where(F.col("hops") <= step))
         unsettled = found.where(F.col("hops") > step)
         ways = stage(skew_join(ways, settled[-1].selectExpr("node AS dst"), "dst", "left_anti"))
+        discard(*staged_ways)
+        staged_ways = [ways]
         for length in islice(lengths, _DOUBLINGS_PER_PASS):
-            ways = ways.unionByName(stage(_shortcuts(ways.where(F.col("length") == length))))
+            staged_ways.append(stage(_shortcuts(ways.where(F.col("length") == length))))
+            ways = ways.unionByName(staged_ways[-1])
 
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -149,48 +154,70 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
 
 def pagerank(
     nodes: DataFrame,
-    edges: DataFrame,
+    cliques: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.005,
-    steps_per_pass: int = 6,
+    steps_per_pass: int = 4,
 ) -> DataFrame:
-    """Each `node`'s `degree` and PageRank `score`, given each undirected edge once with a `weight`.
+    """Each `node`'s PageRank `score` in a graph that is given as `(members, weight)` cliques.
+
+    A clique adds its weight to the edge between any two of its distinct members. Scores flow from
+    the members into the clique and back, so the work grows with the members and not with the pairs.
 
     A node without edges spreads its score over all nodes. That only rescales the solution of
     `value = 1 + damping * inflow`, which is solved by Chebyshev iteration: in an undirected graph
     it needs about a third of the steps of plain power iteration. It stops when no node's equation
     is off by more than `tolerance`, which bounds the relative error of every score by the same.
     """
-    links = stage(both_directions(edges))
-    totals = links.groupBy("src").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
-    share = (F.col("weight") / F.col("total")).alias("share")
-    # A loop of no weight hands each node its own past, so that a step reads the state only once.
-    loops = totals.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-    flows = stage(skew_join(links, totals, "src").select("src", "dst", share).union(loops))
+    numbered = cliques.where(F.size("members") > 1).withColumn("id", F.monotonically_increasing_id())
+    members = stage(
+        numbered.selectExpr("id", "weight", "size(members) - 1 AS others", "explode(members) AS node")
+    )
+    totals = members.groupBy("node").agg(
+        F.sum(F.col("weight") * F.col("others")).alias("total"), F.sum("weight").alias("own_weight")
+    )
+    # Each node also has a pool to itself. Its negative weight takes back what the node would get
+    # from its own share of its cliques, and it hands the node its past.
+    is_own = F.col("id") < 0
+    pool = F.struct("id", F.when(is_own, F.col("node")).alias("owner")).alias("pool")
+    flows = stage(
+        skew_join(members, totals, "node")
+        .select("id", "node", "weight", "total")
+        .union(totals.select(F.lit(-1), "node", -F.col("own_weight"), "total"))
+        .select(pool, "node", "weight", "total", is_own.alias("is_own"))
+    )
+    discard(members)
 
     def own(column: str) -> Column:
-        return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
+        return F.max(F.when(F.col("is_own"), F.col(column)))
 
     even = F.lit(1 / (1 - damping))
-    state = totals.select("src", even.alias("value"), even.alias("before"))
-    solved = 1 + damping * F.sum(F.col("share") * F.col("value"))
+    state = stage(flows.where("is_own").select("node", even.alias("value"), even.alias("before")))
+    solved = 1 + damping * F.sum(F.col("weight") * F.col("pooled"))
     weights = _chebyshev_weights(damping)
     converged = False
     while not converged:
+        used = state
         for weight in islice(weights, steps_per_pass):
+            pools = (
+                skew_join(flows, state, "node")
+                .groupBy("pool")
+                .agg(F.sum(F.col("value") / F.col("total")), own("value"), own("before"))
+                .toDF("pool", "pooled", "value", "before")
+            )
             state = (
-                skew_join(flows, state, "src")
-                .groupBy("dst")
+                skew_join(flows, pools, "pool")
+                .groupBy("node")
                 .agg(weight * solved + (1 - weight) * own("before"), own("value"), solved)
-                .toDF("src", "value", "before", "solved")
+                .toDF("node", "value", "before", "solved")
             )
         state = stage(state)
+        discard(used)
         converged = state.where(F.abs(F.col("solved") - F.col("before")) > tolerance).isEmpty()
 
-    linked = state.join(totals, "src").select(F.col("src").alias("node"), "degree", "solved")
-    values = stage(nodes.join(linked, "node", "left").fillna({"degree": 0, "solved": 1.0}))
-    exact_total = values.select(F.sum(F.when(F.col("degree") > 0, even).otherwise(1.0))).scalar()
-    return values.select("node", "degree", (F.col("solved") / exact_total).alias("score"))
+    values = stage(nodes.join(state.select("node", "solved"), "node", "left"))
+    exact_total = values.select(F.sum(F.nvl2("solved", even, F.lit(1.0)))).scalar()
+    return values.select("node", (F.coalesce("solved", F.lit(1.0)) / exact_total).alias("score"))
 
 
 def community_levels(edges: DataFrame, min_gain: float = 0.01) -> Iterator[DataFrame]:
@@ -232,7 +259,8 @@ def community_levels(edges: DataFrame, min_gain: float = 0.01) -> Iterator[DataF
         pointers = stage(scored.groupBy("src").agg(choice).toDF("node", "next"))
         groups = stage(_walk(pointers, 6).select("node", group.alias("group")))
         merged = _between_groups(links, groups).groupBy("src", "dst")
-        links = stage(merged.agg(F.sum("weight").alias("weight")))
+        used, links = links, stage(merged.agg(F.sum("weight").alias("weight")))
+        discard(used, pointers)
         gain = modularity_of(links) - modularity
         modularity += gain
         if gain > 0:

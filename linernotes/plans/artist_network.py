@@ -1,16 +1,19 @@
 """The network in which artists are neighbours if some current album credits both.
 
-An album's *line-up* is the set of artists it credits. Where only reachability matters, a line-up
+An album's *line-up* is the set of artists it credits. For reachability and for PageRank, a line-up
 enters the graph as a star, with one edge per credit. Pairs of artists are spelled out only where
 the result is defined on them, and then once per distinct line-up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.lists import as_set
 from linernotes.functions.numbers import floor_div
 from linernotes.operators import entities, graphs
+from linernotes.session import shuffle_partitions
 from linernotes.sources.scratch import stage
 
 ACCLAIMED_RATING = 900
@@ -27,22 +30,42 @@ def _artists(current: DataFrame) -> DataFrame:
     return _line_ups(current).select(F.explode("artists").alias("node")).distinct()
 
 
-def _neighbours(line_ups: DataFrame, *totals: str) -> DataFrame:
-    """Each pair `src < dst` with its number of shared albums as `weight`, and summed `totals`."""
-    sums = [F.sum(column).alias(column) for column in ("weight", *totals)]
+def _sums(totals: Sequence[str]) -> list[Column]:
+    return [F.sum(column).alias(column) for column in ("weight", *totals)]
+
+
+def line_up_pairs(line_ups: DataFrame, *totals: str) -> DataFrame:
+    """The pairs `src < dst` of each distinct line-up, with its albums as `weight` and `totals`."""
     size = F.size("artists")
     # A long line-up is shared among tasks, each of which pairs one tile of it with what follows.
+    # The tiles are small, so without a number of tasks Spark would merge them into one again.
     tile_starts = F.sequence(F.lit(1), size - 1, F.lit(_ARTISTS_PER_TILE))
     tile = F.slice("artists", F.col("start"), _ARTISTS_PER_TILE)
     return (
         line_ups.where(size > 1)
-        .withColumns({"weight": F.lit(1), "start": F.explode(tile_starts)})
-        .groupBy("artists", "start")
-        .agg(*sums)
+        .withColumn("weight", F.lit(1))
+        .groupBy("artists")
+        .agg(*_sums(totals))
+        .withColumn("start", F.explode(tile_starts))
+        .repartition(shuffle_partitions(line_ups.sparkSession), "artists", "start")
         .select("*", F.posexplode(tile).alias("offset", "src"))
         .withColumn("dst", F.explode(F.slice("artists", F.expr("start + offset + 1"), size)))
-        .groupBy("src", "dst")
-        .agg(*sums)
+        .select("src", "dst", "weight", *totals)
+    )
+
+
+def _neighbours(line_ups: DataFrame, *totals: str) -> DataFrame:
+    """Each pair `src < dst` with its number of shared albums as `weight`, and summed `totals`."""
+    return line_up_pairs(line_ups, *totals).groupBy("src", "dst").agg(*_sums(totals))
+
+
+def _with_degree(artists: DataFrame, edges: DataFrame) -> DataFrame:
+    """Name each `node` by `artist_uri` and `n_neighbours`, followed by its other columns."""
+    degrees = graphs.both_directions(edges).groupBy("src").count().toDF("node", "degree")
+    return artists.join(degrees, "node", "left").select(
+        F.col("node").alias("artist_uri"),
+        F.zeroifnull("degree").alias("n_neighbours"),
+        *artists.drop("node").columns,
     )
 
 
@@ -72,8 +95,9 @@ def find_components(current: DataFrame) -> DataFrame:
 
 def rank_artists(current: DataFrame) -> DataFrame:
     """Each artist's number of neighbours and its PageRank, weighted by shared albums."""
-    scores = graphs.pagerank(_artists(current), _neighbours(_line_ups(current)))
-    return scores.toDF("artist_uri", "n_neighbours", "score")
+    cliques = _line_ups(current).groupBy("artists").count().toDF("members", "weight")
+    scores = graphs.pagerank(_artists(current), cliques)
+    return _with_degree(scores, _neighbours(_line_ups(current)))
 
 
 def hops_from_acclaim(current: DataFrame, min_rating: int = ACCLAIMED_RATING) -> DataFrame:
@@ -101,11 +125,8 @@ def hops_from_acclaim(current: DataFrame, min_rating: int = ACCLAIMED_RATING) ->
 def find_scenes(current: DataFrame) -> DataFrame:
     """Each artist's number of neighbours and its community, named after its smallest uri."""
     edges = stage(_neighbours(_line_ups(current)).withColumn("weight", F.lit(1)))
-    degrees = graphs.both_directions(edges).groupBy("src").count().toDF("node", "degree")
-    scenes = graphs.communities(_artists(current), edges).join(degrees, "node", "left")
-    return scenes.select("node", F.zeroifnull("degree"), "group").toDF(
-        "artist_uri", "n_neighbours", "community"
-    )
+    scenes = graphs.communities(_artists(current), edges).selectExpr("node", "group AS community")
+    return _with_degree(scenes, edges)
 
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ It has the semantics of a SPARQL graph pattern. The graph is a set and the resul
 property gives no row, several values multiply, and different solutions that look alike all stay.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +39,28 @@ def _solutions(first: DataFrame, *patterns: DataFrame) -> DataFrame:
     return solutions
 
 
+def _star(subject: str, *patterns: DataFrame) -> DataFrame:
+    """Join patterns about one subject on a single partitioning.
+
+    A set holds each value of a subject once, so unlike a link's target a subject is never hot.
+    """
+    return reduce(lambda so_far, matches: so_far.join(matches, subject), patterns)
+
+
 def rank_albums(triples: DataFrame, bound: Column | int) -> DataFrame:
     """The solutions rated strictly above `bound`, numbered in `pos` and delivered best first."""
     is_review = rdf.states_type() & (F.col("o") == "schema:Review")
     needed = graph.subgraph(triples, is_review | F.col("p").isin(*_PREDICATES))
-    solutions = _solutions(
-        graph.ratings_above(needed, bound),
-        graph.match_links(needed, "review", "schema:reviewRating", "rating"),
+    reviews = _star(
+        "review",
         graph.stated_types(needed, "review", "class"),
+        graph.match_links(needed, "review", "schema:reviewRating", "rating"),
         graph.match_values(needed, "review", "schema:url", F.col("o").alias("url")),
         graph.match_links(needed, "review", "schema:itemReviewed", "release"),
+    )
+    solutions = _solutions(
+        reviews,
+        graph.ratings_above(needed, bound),
         graph.match_links(needed, "release", "schema:releaseOf", "album"),
         graph.match_values(needed, "album", "schema:name", F.col("o").alias("album_name")),
     )

@@ -29,6 +29,7 @@ from linernotes.sources.tables import read_table, table_path
 
 HALF_YEARS = (date(2016, 1, 1), date(2016, 7, 1), date(2017, 1, 1), date(2017, 7, 1))
 
+# Joining on the hash as well lets Spark split the placeholder artist; see `skew_join`.
 SEARCH_LINKS_QUERY = """
 WITH albums AS (
     SELECT uri, name, credit['@id'] AS artist_uri
@@ -43,7 +44,8 @@ credits AS (
         albums.uri AS album_uri,
         artist_uri,
         fullReleaseName(artists.name, albums.name) AS full_album_name
-    FROM albums JOIN artists ON artist_uri = artists.uri
+    FROM albums JOIN artists
+        ON xxhash64(artist_uri) = xxhash64(artists.uri) AND artist_uri = artists.uri
 )
 SELECT
     *,

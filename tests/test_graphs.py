@@ -122,7 +122,9 @@ def test_a_long_chain_takes_few_passes_and_a_shortcut_hides_no_shorter_way(spark
 
 def test_pagerank_is_within_its_tolerance(spark):
     nodes, edges = odd_graph()
-    ranked = graphs.pagerank(*frames(spark, nodes, edges), tolerance=1e-3)
+    node_table, edge_table = frames(spark, nodes, edges)
+    cliques = edge_table.selectExpr("array(src, dst) AS members", "weight")
+    ranked = graphs.pagerank(node_table, cliques, tolerance=1e-3)
     scores = values_of(ranked, "node", "score")
     assert dict(scores) == pytest.approx(exact_pagerank(nodes, edges), rel=1e-3)
 

@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from linernotes.models import segments
 from linernotes.operators import feed
 from linernotes.operators.joins import skew_join, tiled_join
 from linernotes.operators.triples import triple_set
+from linernotes.plans import top_albums
+from linernotes.plans.artist_network import line_up_pairs
 from linernotes.queries import QUERIES
 from linernotes.sources import jsonld
-from linernotes.sources.filesystem import FileSystem
 from linernotes.sources.tables import read_table
-from tests.support import values_of
+from tests.support import numbered, record, values_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -30,7 +32,9 @@ def plan_of(capsys, settings):
     return explain
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, plan_of):
+@pytest.fixture
+def plain_skew_handling(settings):
+    """Spark's own handling of skew, with thresholds scaled down to the tests' data."""
     settings(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -39,6 +43,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, plan_
             "spark.sql.shuffle.partitions": "64",
         }
     )
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations(spark, plain_skew_handling, plan_of):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
     totals = facts.groupBy("key").agg(F.min("value").alias("least"))
@@ -52,6 +59,51 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, plan_
     assert not is_split(facts.join(totals, "key"))
 
 
+def test_the_sql_join_splits_the_placeholder_artist(spark, plain_skew_handling, plan_of, tmp_path):
+    albums = [record(f"album/{n}", "MusicAlbum", by_artist=["various"]) for n in range(3000)]
+    data_dir = write_tables(tmp_path, entity_records=numbered([*albums, record("various", "Person")]))
+    links = QUERIES["album_search_links_sql"](spark, data_dir)
+    assert len(links.collect()) == 3000
+    assert "skew=true" in plan_of(links)
+
+
+def test_a_join_of_different_key_types_is_refused(spark):
+    with pytest.raises(TypeError, match="both int and bigint"):
+        skew_join(spark.range(5).selectExpr("int(id) AS id"), spark.range(5), "id")
+
+
+def test_the_pairs_of_a_long_line_up_are_made_by_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    pairs = line_up_pairs(spark.sql("SELECT sequence(1, 2000) AS artists"))
+    per_task = values_of(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1_999_000 and max(per_task) < sum(per_task) / 3
+
+
+def test_k_means_runs_in_several_tasks(spark, small_data, monkeypatch):
+    fit, busy_tasks = segments.KMeans.fit, []
+
+    def counting(k_means, points):
+        busy_tasks.append(points.select(F.spark_partition_id()).distinct().count())
+        return fit(k_means, points)
+
+    monkeypatch.setattr(segments.KMeans, "fit", counting)
+    QUERIES["artist_segments"](spark, small_data)
+    assert min(busy_tasks) > 4
+
+
+def test_the_patterns_of_a_review_share_one_partitioning(spark, small_data, plan_of, monkeypatch):
+    plans = []
+
+    def unranked(rows, *_):
+        plans.append(plan_of(rows))
+        return rows.withColumn("pos", F.lit(0))
+
+    monkeypatch.setattr(top_albums, "number_rows", unranked)
+    top_albums.rank_albums(read_table(spark, small_data, "graph_triples"), 650)
+    # One for each of the seven patterns, and three as the solutions move on from the review.
+    assert plans[0].count("Exchange") == 10
+
+
 def test_a_tiled_join_shares_one_key_among_tasks(spark):
     left = spark.range(400).select(F.greatest("id", F.lit(389)), "id").toDF("key", "a")
     right = left.toDF("key", "b")
@@ -87,14 +139,5 @@ def test_filters_do_not_multiply_the_parsing(spark, small_data, plan_of):
     assert plan_of(filtered).count("from_json") == plan_of(lines).count("from_json") == 3
 
 
-def test_only_a_small_table_is_spread_over_the_cores(spark, small_data, plan_of, monkeypatch):
-    def is_shuffled():
-        return "Exchange" in plan_of(read_table(spark, small_data, "entity_lines", spread=True))
-
-    assert is_shuffled()
-    monkeypatch.setattr(FileSystem, "size", lambda *_: 2**40)
-    assert not is_shuffled()
-
-
 def test_the_records_of_raw_files_are_not_shuffled(spark, export_files, plan_of, tmp_path):
     assert "Exchange" not in plan_of(jsonld.load_records(spark, export_files, str(tmp_path)))

@@ -1,4 +1,4 @@
-"""An exact join of sets by Jaccard similarity that compares only sets with rare tokens in common.
+"""Joins by Jaccard similarity: an exact one for sets of rare tokens, and MinHash for texts.
 
 Write each set with its rarest tokens first. To be similar enough to another it may have only so
 many tokens that the other lacks, its *spare* tokens, so the first token the two share lies within a
@@ -6,8 +6,12 @@ short prefix of both (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Set
 bucket per such token. The same argument holds for the second shared token, the third and so on, so
 a crowded bucket is split by the next token for as long as that pays. Sets that meet in a bucket are
 compared by their fingerprints first, and in full only if those allow. No true pair is ever lost.
+
+That needs tokens that stay rare as the data grows. The trigrams of texts do not, so texts meet only
+if they agree in a whole band of MinHash values, and are then compared in the same way.
 """
 
+import math
 from fractions import Fraction
 from functools import reduce
 
@@ -15,17 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.fingerprints import fingerprint, most_shared
-from linernotes.functions.lists import collect_in_order
+from linernotes.functions.lists import collect_in_order, once
 from linernotes.functions.numbers import ceil_div
 from linernotes.functions.text import trigrams
 from linernotes.operators.joins import skew_join, tiled_join
-from linernotes.sources.scratch import stage
+from linernotes.session import shuffle_partitions
+from linernotes.sources.scratch import discard, stage
 
 LEFT, BOTH, RIGHT = -1, 0, 1
 
 # What stands for a set in a bucket.
 _SET = ("id", "side", "size", "print")
 
+# The chance that two texts right on the threshold shares a given band, and that it shares none.
+_BAND_CHANCE = 0.08
+_MISS_CHANCE = 0.01
+
 
 class SimilarityJoin:
     """Finds the pairs of sets with at least `min_shared` tokens and `threshold` similarity.
@@ -138,7 +147,9 @@ class SimilarityJoin:
             halved = crowded.join(after, "bucket").where(F.col("after") * 2 <= F.col("n_pairs"))
             split = stage(halved.select("bucket"))
             settled.append(stage(skew_join(placed, split, "bucket", "left_anti")))
+            discard(placed, crowded)
             placed = stage(skew_join(finer, split.toDF("parent"), "parent", "left_semi"))
+            discard(finer, split)
 
 
 def _by_next_token(placed: DataFrame) -> DataFrame:
@@ -175,14 +186,56 @@ def _meetings(rows: DataFrame, on: str) -> DataFrame:
     return tiled_join(left, right, on).where(in_order)
 
 
+def band_meetings(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of `(id, side, text)` rows that agree in a band, once for each such band."""
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must be between 0 and 1")
+    band_width = max(1, round(math.log(_BAND_CHANCE, threshold)))
+    n_bands = math.ceil(math.log(_MISS_CHANCE, 1 - threshold**band_width))
+    least_hashes = (F.min(F.xxhash64("token", F.lit(row))) for row in range(band_width))
+    bands = (
+        texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+        .select("id", "side", F.explode(trigrams("text")).alias("trigram"))
+        .withColumn("band", F.explode(F.lit(list(range(n_bands)))))
+        .withColumn("token", F.xxhash64("trigram", "band"))
+        .groupBy("id", "side", "band")
+        .agg(
+            F.xxhash64(*least_hashes).alias("bucket"),
+            F.count("*").alias("size"),
+            fingerprint("token").alias("print"),
+        )
+    )
+    return _meetings(stage(bands.drop("band")), "bucket")
+
+
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs `(left_text, right_text, similarity)` of distinct `(text, side)` rows.
+    """Pairs `(left_text, right_text, similarity)` of distinct `(text, side)` rows.
 
-    Similarity is that of the texts' sets of trigrams. See `SimilarityJoin.pairs` for the sides.
+    Similarity is that of the texts' sets of trigrams, and is exact. A pair right on the threshold is
+    missed with a chance of 1 %, and a more similar one far more rarely; the same texts always give
+    the same pairs. See `SimilarityJoin.pairs` for the sides.
     """
+    least = Fraction(threshold).limit_denominator()
+
+    def either(shared: Column) -> Column:
+        return F.col("left_size") + F.col("right_size") - shared
+
+    def suffices(shared: Column) -> Column:
+        return shared * least.denominator >= either(shared) * least.numerator
+
     texts = stage(texts.withColumn("id", F.monotonically_increasing_id()))
-    members = texts.select("id", "side", F.explode(trigrams("text")).alias("token"))
-    pairs = SimilarityJoin(threshold).pairs(members)
+    pairs = (
+        band_meetings(texts, threshold)
+        .where(suffices(most_shared("left_size", "left_print", "right_size", "right_print")))
+        .select("left_id", "right_id", "left_size", "right_size")
+        .distinct()
+    )
     for side in ("left", "right"):
         pairs = skew_join(pairs, _prefixed(texts.select("id", "text"), side), f"{side}_id")
-    return pairs.select("left_text", "right_text", "similarity")
+    in_both = F.array_intersect(trigrams("left_text"), trigrams("right_text"))
+    shared = F.col("n_shared")
+    return (
+        pairs.withColumn("n_shared", once(F.size(in_both).cast("bigint")))
+        .where(suffices(shared))
+        .select("left_text", "right_text", (shared / either(shared)).alias("similarity"))
+    )

@@ -1,17 +1,26 @@
-"""The similarity join and the free-text search lose nothing that comparing all pairs finds."""
+"""The similarity joins and the free-text search, against comparing all pairs."""
 
+import json
 import math
 import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from linernotes.functions.fingerprints import fingerprint, most_shared
-from linernotes.operators.similarity import BOTH, LEFT, RIGHT, SimilarityJoin
+from linernotes.operators.similarity import (
+    BOTH,
+    LEFT,
+    RIGHT,
+    SimilarityJoin,
+    band_meetings,
+    similar_texts,
+)
+from linernotes.plans import search
 from linernotes.queries import QUERIES
 from tests.support import rows_of, term_rows, values_of, write_tables
 
@@ -68,6 +77,43 @@ def test_fingerprints_never_understate_an_overlap_and_rule_out_most_pairs(spark)
     assert sum(still_possible) < len(bounds) / 10
 
 
+def invented_names(count):
+    """Distinct names from one stock of syllables, a third of them slight variants of others."""
+    chance, names = random.Random(count), set()
+    syllables = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
+    while len(names) < count:
+        words = ["".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(4)]
+        names.add(name := "{} {} - the {} {}".format(*words))
+        if chance.random() < 0.5:
+            cut = chance.randrange(len(name))
+            names.add(f"{name[:cut]}{chance.choice(syllables)}{name[cut + chance.randint(1, 4) :]}")
+    return sorted(names)
+
+
+def test_similar_texts_are_true_pairs_and_few_are_missed(spark):
+    names = invented_names(900)
+    grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names}
+    expected = {
+        frozenset((a, b)): similarity
+        for a, b in combinations(names, 2)
+        if (similarity := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= 0.7
+    }
+    texts = spark.createDataFrame([(name, BOTH) for name in [*names, "", "ab"]], ["text", "side"])
+    found = [(frozenset(row[:2]), row.similarity) for row in similar_texts(texts, 0.7).collect()]
+    assert len(found) == len(set(found)) and set(found) <= expected.items()
+    assert len(found) >= 0.98 * len(expected) > 100
+
+
+def test_the_meetings_of_texts_grow_in_proportion_to_the_texts(spark):
+    def n_false_meetings(count):
+        rows = [(number, BOTH, name) for number, name in enumerate(invented_names(count))]
+        texts = spark.createDataFrame(rows, ["id", "side", "text"])
+        met = band_meetings(texts, 0.7).select("left_id", "right_id").distinct()
+        return met.count() - similar_texts(texts.drop("id"), 0.7).count()
+
+    assert n_false_meetings(8000) <= 6 * n_false_meetings(2000)
+
+
 def words_of(form):
     """The words without accents, whether those are part of a letter or combining marks."""
 
@@ -75,11 +121,11 @@ def words_of(form):
         return unicodedata.normalize("NFD", letter)[0] if ord(letter) < 0x250 else letter
 
     letters = (plain(letter) for letter in form if not 0x300 <= ord(letter) < 0x370)
-    return set(re.findall(r"[^\W_]+", "".join(letters)))
+    return set(re.findall(r"[^\W_]+", "".join(letters))) or {form}
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-def test_search_returns_the_most_relevant_albums(spark, request, data):
+def test_search_returns_all_relevant_albums_for_every_name(spark, request, data):
     data_dir = request.getfixturevalue(data)
     hits = term_rows(data_dir, "album_hits")
     forms = {hit["form"]: words_of(hit["form"]) for hit in hits}
@@ -88,34 +134,67 @@ def test_search_returns_the_most_relevant_albums(spark, request, data):
     def mass(words):
         return sum(math.log(1 + (len(forms) + 1) / (frequency[word] + 1)) ** 2 for word in words)
 
-    relevant = defaultdict(dict)
+    relevant = {}
     for line in term_rows(data_dir, "album_lines"):
+        if line["listed_name"] is None:
+            continue
+        albums = relevant[line["listed_name"]] = {}
         asked = words_of(line["form"] or "")
+        known = asked & frequency.keys()
         for hit in hits:
-            offered = forms[hit["form"]]
-            cosine = mass(asked & offered) / (math.sqrt(mass(asked) * mass(offered)) or 1)
-            if cosine >= 0.6:
-                albums = relevant[line["listed_name"]]
-                albums[hit["album_id"]] = max(cosine, albums.get(hit["album_id"], 0))
+            if known <= forms[hit["form"]] and 2 * mass(known) > mass(asked):
+                scores = (mass(known) / mass(forms[hit["form"]]), mass(known) / mass(asked))
+                albums[hit["album_id"]] = max(scores, albums.get(hit["album_id"], scores))
 
-    pages = defaultdict(list)
+    found = defaultdict(dict)
     for row in rows_of(QUERIES["catalog_free_text_search"](spark, data_dir).orderBy("result_no")):
-        name = row["listed_name"]
-        assert row["relevance"] == pytest.approx(relevant[name][row["album_id"]], abs=1e-5)
-        pages[name].append(row["relevance"])
-        assert row["result_no"] == len(pages[name])
-    assert pages == {
-        name: pytest.approx(sorted(albums.values(), reverse=True)[:20], abs=1e-5)
-        for name, albums in relevant.items()
-    }
+        albums = found[row["listed_name"]]
+        if row["album_id"]:
+            albums[row["album_id"]] = pytest.approx((row["closeness"], row["relevance"]), abs=1e-5)
+        assert row["result_no"] == (len(albums) or None)
+    assert found == relevant
 
 
-def test_search_ranks_the_exact_name_before_its_variants(spark, tmp_path):
-    names = ["Béa - Blue Hours (Live)", "Blue Hours - Bea", "béa - blue hours", "Béa - Red Days"]
+def search_results(spark, folder, catalog_names, listed_names):
+    """Each listed name's results, as numbers of catalogue names."""
     data_dir = write_tables(
-        tmp_path,
-        catalog_albums=[{"album_id": name, "full_name": name, "album_pos": 0} for name in names],
-        playlist_lines=[{"line_text": '{"fullAlbumName": "Béa - Blue Hours"}'}],
+        folder,
+        catalog_albums=[
+            {"album_id": str(number), "full_name": name, "album_pos": number}
+            for number, name in enumerate(catalog_names)
+        ],
+        playlist_lines=[{"line_text": json.dumps({"fullAlbumName": n})} for n in listed_names],
     )
-    results = QUERIES["catalog_free_text_search"](spark, data_dir)
-    assert [album for _, album in values_of(results, "result_no", "album_id")] == names[2::-1]
+    results = defaultdict(list)
+    for row in rows_of(QUERIES["catalog_free_text_search"](spark, data_dir).orderBy("result_no")):
+        results[row["listed_name"]].append(row["album_id"] and int(row["album_id"]))
+    return results
+
+
+def test_search_puts_exact_hits_first_and_leaves_out_no_name_or_hit(spark, tmp_path):
+    names = ["Béa - Blue Hours (Live)", "Blue Hours - Bea", "béa - blue hours", "Béa - Red Days"]
+    names += ["!!! - ...", "Vex - Seven Long Winters Alone Tonight", *["Many - Editions"] * 25]
+    expected = {
+        "Béa - Blue Hours": [2, 1, 0],
+        "!!! - ...": [4],
+        "Vex": [5],
+        "Vex - Seven Long Wintres": [5],
+        "Many - Editions": list(range(6, 31)),
+        "Nobody - Blue Nothing": [None],
+        " ": [None],
+    }
+    assert search_results(spark, tmp_path, names, expected) == expected
+
+
+def test_a_query_meets_few_irrelevant_names_however_common_its_words(spark, tmp_path, monkeypatch):
+    candidates, n_candidates = search._candidates, []
+
+    def counting(*sides):
+        n_candidates.append(candidates(*sides).count())
+        return candidates(*sides)
+
+    monkeypatch.setattr(search, "_candidates", counting)
+    names = [f"first{a} last{a} - the title{b}" for a in range(60) for b in range(40)]
+    results = search_results(spark, tmp_path, names, names)
+    assert results == {name: [number] for number, name in enumerate(names)}
+    assert n_candidates == [len(names)]

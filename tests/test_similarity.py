@@ -12,14 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.functions.fingerprints import fingerprint, most_shared
-from linernotes.operators.similarity import (
-    BOTH,
-    LEFT,
-    RIGHT,
-    SimilarityJoin,
-    band_meetings,
-    similar_texts,
-)
+from linernotes.operators import similarity
+from linernotes.operators.similarity import BOTH, LEFT, RIGHT, SimilarityJoin, similar_texts
 from linernotes.plans import search
 from linernotes.queries import QUERIES
 from tests.support import rows_of, term_rows, values_of, write_tables
@@ -90,28 +84,32 @@ def invented_names(count):
     return sorted(names)
 
 
-def test_similar_texts_are_true_pairs_and_few_are_missed(spark):
+def name_table(spark, names):
+    return spark.createDataFrame([(name, BOTH) for name in names], ["text", "side"])
+
+
+def test_similar_texts_are_exactly_the_true_pairs(spark):
     names = invented_names(900)
     grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names}
-    expected = {
-        frozenset((a, b)): similarity
+    found = similar_texts(name_table(spark, [*names, "", "ab"]), 0.7).collect()
+    assert sorted((*sorted(row[:2]), row.similarity) for row in found) == [
+        (a, b, share)
         for a, b in combinations(names, 2)
-        if (similarity := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= 0.7
-    }
-    texts = spark.createDataFrame([(name, BOTH) for name in [*names, "", "ab"]], ["text", "side"])
-    found = [(frozenset(row[:2]), row.similarity) for row in similar_texts(texts, 0.7).collect()]
-    assert len(found) == len(set(found)) and set(found) <= expected.items()
-    assert len(found) >= 0.98 * len(expected) > 100
+        if (share := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= 0.7
+    ]
+
 
+def test_the_meetings_of_texts_grow_almost_in_proportion_to_the_texts(spark, monkeypatch):
+    join, n_meetings = similarity.tiled_join, []
 
-def test_the_meetings_of_texts_grow_in_proportion_to_the_texts(spark):
-    def n_false_meetings(count):
-        rows = [(number, BOTH, name) for number, name in enumerate(invented_names(count))]
-        texts = spark.createDataFrame(rows, ["id", "side", "text"])
-        met = band_meetings(texts, 0.7).select("left_id", "right_id").distinct()
-        return met.count() - similar_texts(texts.drop("id"), 0.7).count()
+    def counting(*arguments):
+        n_meetings.append(join(*arguments).count())
+        return join(*arguments)
 
-    assert n_false_meetings(8000) <= 6 * n_false_meetings(2000)
+    monkeypatch.setattr(similarity, "tiled_join", counting)
+    for count in (2000, 8000):
+        similar_texts(name_table(spark, invented_names(count)), 0.7)
+    assert n_meetings[1] <= 6 * n_meetings[0]
 
 
 def words_of(form):

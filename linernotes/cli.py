@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timezone
@@ -31,7 +30,7 @@ from linernotes.plans import (
 )
 from linernotes.queries import QUERIES
 from linernotes.schemas import TABLES
-from linernotes.session import get_session
+from linernotes.session import command_line_session
 from linernotes.sources import jsonld
 from linernotes.sources.album_lists import read_album_lists
 from linernotes.sources.feed import load_pages
@@ -452,9 +451,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("linernotes").setLevel(logging.INFO)
-    # `spark-submit` brings its own settings. A run from the shell should not start a web server.
-    settings = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.ui.enabled": "false"}
     try:
-        args.run(get_session(f"linernotes {args.command}", settings), args)
+        args.run(command_line_session(f"linernotes {args.command}"), args)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         sys.exit(f"linernotes {args.command}: {error}")

@@ -169,9 +169,10 @@ def pagerank(
     it needs about a third of the steps of plain power iteration. It stops when no node's equation
     is off by more than `tolerance`, which bounds the relative error of every score by the same.
     """
-    numbered = cliques.where(F.size("members") > 1).withColumn("id", F.monotonically_increasing_id())
     members = stage(
-        numbered.selectExpr("id", "weight", "size(members) - 1 AS others", "explode(members) AS node")
+        cliques.where(F.size("members") > 1)
+        .withColumn("id", F.monotonically_increasing_id())
+        .selectExpr("id", "weight", "size(members) - 1 AS others", "explode(members) AS node")
     )
     totals = members.groupBy("node").agg(
         F.sum(F.col("weight") * F.col("others")).alias("total"), F.sum("weight").alias("own_weight")

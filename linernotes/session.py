@@ -4,6 +4,7 @@ Results do not depend on session settings, so any session will do. The defaults
 jobs faster, and give way to whatever the cluster or `spark-submit` has set.
 """
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -31,6 +32,12 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     return spark
 
 
+def command_line_session(app_name: str) -> SparkSession:
+    """The session that `spark-submit` has set up, or else a new one without a web UI."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return get_session(app_name, {} if submitted else {"spark.ui.enabled": "false"})
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of `settings` for which the session has no value of its own."""

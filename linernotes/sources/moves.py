@@ -23,11 +23,13 @@ def move_partitions(spark: SparkSession, source: str, root: str, layout: str) ->
     On a file system that Arrow cannot open, they go through Hadoop one after the other.
     """
     files = FileSystem(spark, source)
-    if not files.exists(source) or _move_in_tasks(spark, files.uri(source), files.uri(root), layout):
+    if not files.exists(source):
         return
-    for path in files.glob(f"{source}/*=*/part-*"):
-        _, folder, name = path.rsplit("/", 2)
-        files.rename(path, f"{root}/{layout.replace('*', unquote(folder.partition('=')[2]))}/{name}")
+    if not _move_in_tasks(spark, files.uri(source), files.uri(root), layout):
+        for path in files.glob(f"{source}/*=*/part-*"):
+            _, folder, name = path.rsplit("/", 2)
+            target = layout.replace("*", unquote(folder.partition("=")[2]))
+            files.rename(path, f"{root}/{target}/{name}")
 
 
 def _move_in_tasks(spark: SparkSession, source: str, root: str, layout: str) -> bool:

@@ -115,9 +115,9 @@ class Table:
 
         def write(folder: str) -> None:
             writer = rows.write
-            if self._partition:
-                placed = rows.withColumn(self._partition, self._partition_value(n_buckets))
-                writer = placed.hint("rebalance", self._partition).write.partitionBy(self._partition)
+            if column := self._partition:
+                placed = rows.withColumn(column, self._partition_value(n_buckets))
+                writer = placed.hint("rebalance", column).write.partitionBy(column)
             writer.parquet(folder)
             self._files.write_text(f"{folder}/{_NOTE}", json.dumps(note))
             if _log.isEnabledFor(logging.INFO):
@@ -133,9 +133,10 @@ class Table:
         """Move a change that is written into place, even if the job that began to was stopped."""
         if self._files.exists(f"{self.location}/_next"):
             note = self._note("_next")
+            aside = f"{self.location}/_superseded/{note['number']}"
             for folder in note["superseded"]:
                 if self._files.exists(old := f"{self.location}/{folder}"):
-                    self._files.rename(old, f"{self.location}/_superseded/{note['number']}/{folder}")
+                    self._files.rename(old, f"{aside}/{folder}")
             self._files.rename(f"{self.location}/_next", f"{self.location}/commit={note['number']}")
 
     def _commits(self) -> list[int]:

@@ -46,7 +46,7 @@ def test_the_store_holds_every_good_line_of_the_exports(spark, awkward_data):
         return {(r["file_path"], r["line_no"]): [r[name] for name in RECORD_COLUMNS] for r in rows}
 
     assert len(stored) == len(lines)
-    assert by_line(stored) == by_line(row | {"type_names": row["type_names"] or []} for row in lines)
+    assert by_line(stored) == by_line(r | {"type_names": r["type_names"] or []} for r in lines)
 
 
 def test_runs_keep_their_stamps_as_the_store_grows(spark, tmp_path, stop_after):
@@ -90,7 +90,8 @@ def test_only_top_level_links_and_ratings_are_rewritten(spark, tmp_path):
     escaped = ' {"\\u0072atingValue" : 7, "uri": "b"} '
     bad = ['{"uri": "a", "author": "bare"}', '{"uri": "a", "bestRating": 10.0}', '{"uri": "cut', ""]
     bad += ['{"uri": "a", "ratingValue": "7"}', '{"uri": "a", "ratingValue": 1e30}', "{}"]
-    files = {"v=0/run/data.jsonlines": [json.dumps(old), escaped, *bad], "v=0/data.jsonlines": ["{}"]}
+    files = {"v=0/run/data.jsonlines": [json.dumps(old), escaped, *bad]}
+    files["v=0/data.jsonlines"] = ['{"uri": "stray"}']
     source = lines_table(tmp_path / "lines.parquet", files)
     migration.migrate_exports(spark, source, f"{tmp_path}/out")
     archive = migration.migrate_exports(spark, source, f"{tmp_path}/out")
@@ -135,7 +136,7 @@ def test_the_sample_migrates_as_python_migrates_it(spark, medium_data):
 
 
 def test_next_links_resolve_as_in_a_browser(spark):
-    pages = ["https://a.example/api/v2/feed?offset=0#top", "http://a.example", "http://a.example/x/"]
+    pages = ["https://a.example/api/v2/feed?at=0#top", "http://a.example", "http://a.example/x/"]
     links = "?offset=20 /root?x=/.. next ../up/./x?a=../b ../../../.. //b.example/c . more/#end"
     cases = [(page, link) for page in pages for link in [*links.split(), "http://c.example/d"]]
     resolved = spark.createDataFrame(cases, ["page", "link"]).withColumn(

@@ -142,7 +142,7 @@ def test_feed_ids_and_years_may_be_numbers_but_nothing_else(spark):
         '{"Results": []}': "no_results",
     }
     responses = texts(spark, expected, "body").withColumns(
-        {"crawl_id": F.lit(1), "page_no": F.lit(0), "http_status": F.lit(200), "text": F.col("body")}
+        {"crawl_id": F.lit(1), "http_status": F.lit(200), "text": F.col("body")}
     )
     parsed = rows_of(parse_responses(responses))
     assert {row["text"]: row["verdict"] for row in parsed} == expected

@@ -61,7 +61,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, plain_skew_hand
 
 def test_the_sql_join_splits_the_placeholder_artist(spark, plain_skew_handling, plan_of, tmp_path):
     albums = [record(f"album/{n}", "MusicAlbum", by_artist=["various"]) for n in range(3000)]
-    data_dir = write_tables(tmp_path, entity_records=numbered([*albums, record("various", "Person")]))
+    records = numbered([*albums, record("various", "MusicGroup")])
+    data_dir = write_tables(tmp_path, entity_records=records)
     links = QUERIES["album_search_links_sql"](spark, data_dir)
     assert len(links.collect()) == 3000
     assert "skew=true" in plan_of(links)

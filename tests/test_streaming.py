@@ -25,6 +25,7 @@ from tests.support import (
     term_rows,
     values_of,
     write_parquet,
+    write_tables,
 )
 
 # For each query: its stream, its input, and how many renames succeed before the stop.
@@ -119,6 +120,35 @@ def test_a_top_review_is_emitted_when_its_last_record_arrives(spark, tmp_path):
     assert values_of(job.after(artist, artist | {"name": "Bea"}), "artist_name") == ["Ada", "Bea"]
 
 
+def test_a_small_batch_touches_only_its_part_of_the_history(spark, tmp_path):
+    def line(playlist_id, line_no):
+        listing = {"file_no": 0, "line_text": '{"fullAlbumName": "a"}'}
+        return {"playlist_id": playlist_id, "line_no": line_no, **listing}
+
+    catalog_dir = write_tables(
+        tmp_path / "catalog",
+        catalog_albums=[{"album_id": "a", "full_name": "a", "album_pos": 0}],
+        catalog_tracks=[{"album_id": "a", "track_pos": 0, "track_uri": "t"}],
+    )
+    start = partial(playlists.start_playlist_sync, catalog=Catalog.read(spark, catalog_dir))
+    job = Job(spark, tmp_path, start, "playlist_lines")
+    job.after(*(line(playlist_id, 0) for playlist_id in range(100)))
+
+    # With the files of all other buckets damaged, a batch fails if it reads any of them.
+    (own,) = values_of(spark.read.parquet(job.output).where("playlist_id = 7"), "bucket")
+    parts = (tmp_path / "out").glob("**/bucket=*/part-*")
+    others = {part: part.read_bytes() for part in parts if part.parent.name != f"bucket={own}"}
+    for part in others:
+        part.write_text("damaged")
+    job.after(line(7, 1))
+    for part, content in others.items():
+        part.write_bytes(content)
+
+    batches = Table(spark, job.output).read()
+    assert len(others) == 2 * 7
+    assert values_of(batches, "playlist_id", "n_tracks") == [(n, 1 + (n == 7)) for n in range(100)]
+
+
 def test_an_alert_is_withdrawn_only_by_a_target_exported_in_time(spark, tmp_path):
     job = Job(spark, tmp_path, reviews.start_incomplete_reviews, "entity_records")
     review = record("review", "Review", hours=7, item_reviewed="release", review_rating="rating")

@@ -46,7 +46,8 @@ class HashIndex:
         keyed = (
             docs.select("doc_id", text_or_empty().alias("text"))
             .withColumn("text_sha256", F.sha2("text", 256))
-            .withColumns({"key": self._key(F.col("text_sha256")), "n_bytes": F.octet_length("text")})
+            .withColumn("key", self._key(F.col("text_sha256")))
+            .withColumn("n_bytes", F.octet_length("text"))
         )
         members = stage(keyed.drop("text"))
         sizes = members.select("key", "n_bytes")
@@ -142,7 +143,7 @@ class HashIndex:
             return members
         chained = stage(chained)
         texts, chains = (skew_join(side, chained, "key", "left_semi") for side in (keyed, entries))
-        compared = skew_join(texts, chains, ["key", "text"]).select(columns)
+        compared = stage(skew_join(texts, chains, ["key", "text"]).select(columns))
         return skew_join(members, chained, "key", "left_anti").unionByName(compared)
 
 

@@ -160,7 +160,9 @@ def fit_language_model(
         sample.withColumn("part", F.pmod("hash", F.lit(_FIT_TASKS)))
         .repartition(_FIT_TASKS, "part")
         .groupBy("part")
-        .applyInArrow(lambda part: _sum_equations(part, kernel, landmarks, languages), "sums binary")
+        .applyInArrow(
+            lambda part: _sum_equations(part, kernel, landmarks, languages), "sums binary"
+        )
     )
     sums = sum(np.frombuffer(row.sums) for row in sorted(parts.collect()))
     gram, moments = np.hsplit(sums.reshape(len(landmarks), -1), [len(landmarks)])

@@ -119,9 +119,9 @@ def scan_licenses(
     vocabulary = sorted({word for template in templates for word in _template_words(template)})
     files = docs.select(document_key(), matches(ascii_lower(text_or_empty()), WORD).alias("words"))
     known = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
-    profiles = stage(
-        files.select("document", F.size("words").cast("long").alias("n_words"), known.alias("known"))
-    )
+    n_words = F.size("words").cast("long").alias("n_words")
+    profiles = stage(files.select("document", n_words, known.alias("known")))
+    # At most one count for each word of the templates is collected.
     counts = profiles.select(F.explode("known").alias("word")).groupBy("word").count()
     frequency = dict.fromkeys(vocabulary, 0) | dict(counts.collect())
     postings = [

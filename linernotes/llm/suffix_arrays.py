@@ -118,5 +118,6 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(~reducible)
     others = neighbours[starts]
     ends = np.zeros(size, np.int64)
-    ends[starts] = starts + _common_prefixes(data, starts, others, size - np.maximum(starts, others))
+    limits = size - np.maximum(starts, others)
+    ends[starts] = starts + _common_prefixes(data, starts, others, limits)
     return np.maximum.accumulate(ends) - np.arange(size)

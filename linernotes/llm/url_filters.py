@@ -109,8 +109,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     """Each `(page_id, url)` row's `page_id`, `host`, `path`, `rule`, `priority` and `verdict`.
 
     Of the rules that fit, the one with the highest priority decides, then the longest, and then
-    `block` beats `allow`. Where none fits, the rule is null and the verdict is `default`. A null URL
-    or one without `://` has an empty host and path. Each repeated row is returned.
+    `block` beats `allow`. Where none fits, the rule is null and the verdict is `default`. A null
+    URL or one without `://` has an empty host and path. Each repeated row is returned.
 
     In `rules`, a null host or path fits all, and a rule without a verdict is ignored.
     """

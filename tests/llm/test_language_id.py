@@ -21,7 +21,11 @@ def labelled(spark, rows):
 
 def samples(seed, per_language, n_words=20):
     rng = random.Random(seed)
-    return [(lang, prose(rng, n_words, s)) for lang, s in SYLLABLES.items() for _ in range(per_language)]
+    return [
+        (lang, prose(rng, n_words, syllables))
+        for lang, syllables in SYLLABLES.items()
+        for _ in range(per_language)
+    ]
 
 
 def predictions(spark, model, texts):

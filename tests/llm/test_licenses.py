@@ -28,7 +28,8 @@ def places(text):
 
 def test_every_place_of_a_phrase_is_found(spark, as_if_large):
     rng = random.Random(1)
-    parts = [*PHRASES, *" ".join(PHRASES).split(), "CC BY-NC", "Apache\nLicense, Version 2.0", "ncé"]
+    parts = [*PHRASES, *" ".join(PHRASES).split()]
+    parts += ["CC BY-NC", "Apache\nLicense, Version 2.0", "ncé"]
     texts = [rng.choice(" -_\n").join(rng.choices(parts, k=n)) for n in range(60)]
     texts += [*ODD_TEXTS, "nc", "license", "under the MİT license", "cc by nc " * 30_000]
     rows = numbered(texts)
@@ -48,7 +49,7 @@ def test_a_notice_needs_its_key_phrases_and_its_rare_words_in_line(spark):
         "Permission is hereby granted " + "x " * 23 + "without restriction",
         "GNU Lesser General Public License. All rights reserved.",
     ]
-    found = {r.doc_id: r.matches for r in scan_licenses(documents(spark, enumerate(texts))).collect()}
+    found = dict(scan_licenses(documents(spark, enumerate(texts))).drop("n_words").collect())
     assert [(m.label, m.start, m.score) for m in found[0]] == [("mit", 2, 1.0)]
     assert [m.label for m in found[1]] == ["mit"] and 0.7 <= found[1][0].score < 1
     assert found[2] == found[3] == found[4] == []

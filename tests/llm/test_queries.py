@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linernotes.llm import queries
+from linernotes.llm.__main__ import main
 from linernotes.sources.scratch import stage
 from tests.llm.corpus import plan_of, table, written_plans
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
-NATIVE = [queries.license_labels, queries.url_verdicts, queries.secret_findings, queries.exact_copies]
+NATIVE = [
+    queries.license_labels,
+    queries.url_verdicts,
+    queries.secret_findings,
+    queries.exact_copies,
+]
 OTHERS = [
     queries.piece_round_trip,
     queries.near_copies,
@@ -89,7 +95,13 @@ def test_exact_copies_match_their_sql(spark, medium_data):
     database = duckdb.connect()
     database.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
     expected = database.sql(queries.EXACT_COPIES_SQL).fetchall()
-    assert sorted(map(tuple, queries.exact_copies(spark, medium_data).collect())) == sorted(expected)
+    assert sorted(queries.exact_copies(spark, medium_data).collect()) == sorted(expected)
+
+
+def test_the_command_line_writes_a_result(spark, small_data, tmp_path):
+    main(["url_verdicts", small_data, f"{tmp_path}/out"])
+    n_pages = spark.read.parquet(f"{small_data}/pages.parquet").count()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == n_pages
 
 
 def test_held_out_languages_are_predicted_without_their_labels(spark, medium_data, tmp_path):
@@ -105,9 +117,9 @@ def test_held_out_languages_are_predicted_without_their_labels(spark, medium_dat
 
 def test_each_stage_drops_what_is_planted_for_it_and_nothing_else(spark, small_data):
     sample = queries.read_documents(spark, small_data).where("n_chars > 400").orderBy("doc_id")
-    # Words in reverse order, and without digits, make documents that are all clean and distinct.
+    # The first words of a varied text, without any digits, make a document that is surely clean.
     clean = {
-        row.text[:40]: (row.doc_id, " ".join(re.findall(r"[^\W\d]+", row.text)[:90][::-1]), row.lang)
+        row.text[:40]: (row.doc_id, " ".join(re.findall(r"[^\W\d]+", row.text)[:90]), row.lang)
         for row in sample.collect()
         if len(set(row.text.split()[:90])) > 40
     }

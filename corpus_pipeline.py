@@ -23,7 +23,8 @@ from linernotes.llm.secret_scan import scan_secrets
 from linernotes.llm.simhash import near_duplicates
 from linernotes.sources.scratch import stage
 
-MIN_LANGUAGE_SCORE = 0.2
+# Text in an unknown script scores below this, and even a single known word above it.
+MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,8 +77,7 @@ def piece_round_trip(
 ) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode(read_documents(spark, data_dir), model)
-    return sentence_pieces.decode(encoded, model).select(
+    return sentence_pieces.round_trip(read_documents(spark, data_dir), model).select(
         "doc_id",
         (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -6,12 +6,13 @@ is shuffled. Words too rare for the shared table are segmented once by the task
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from linernotes.llm.batches import cut_bytes, flatten_bytes, small_batches
 from linernotes.llm.chunks import ID, ChunkTable, frequent_chunks, split_at
 from linernotes.llm.columns import text_or_empty
 
+SHARED_WORDS = 1 << 18
+
+_DECODED = "doc_id long, ids binary, text string"
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 # The serialized `normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}`.
 # Appended to a model it overrides those two settings, which chunks have been through already.
@@ -62,26 +66,13 @@ def _encode(
     chunker: PieceChunker, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     table = ChunkTable(chunker, shared.value)
-    for batch in small_batches(batches, ["text"]):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": table.encode(batch["text"])})
-
-
-def encode(docs: DataFrame, model_file: str, shared_words: int = 1 << 18) -> DataFrame:
-    """Each row's `doc_id` and the `ids` that the SentencePiece library gives its text.
-
-    The ids lie between the model's begin and end ids, so an empty text has just those two. Repeated
-    rows are encoded alike. `shared_words` bounds the broadcast table and never affects the result.
-    """
-    chunker = PieceChunker(Path(model_file).read_bytes())
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    table = frequent_chunks(texts, chunker, shared_words).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(table)
     begin, end = (
-        F.lit(np.array([number] if number >= 0 else [], ID).tobytes())
+        np.array([number] if number >= 0 else [], ID).tobytes()
         for number in (chunker.processor.bos_id(), chunker.processor.eos_id())
     )
-    encoded = texts.mapInArrow(partial(_encode, chunker, shared), "doc_id long, ids binary")
-    return encoded.withColumn("ids", F.concat(begin, "ids", end))
+    for batch in small_batches(batches, ["text"], 2 << 20):
+        ids = pc.binary_join_element_wise(begin, table.encode(batch["text"]), end, b"")
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
 def _decode(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +83,32 @@ def _decode(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.append_column("text", pa.array(texts, pa.string()))
 
 
+def _prepare(docs: DataFrame, model: bytes, shared_words: int) -> tuple[DataFrame, Callable]:
+    """The texts to encode, and the function that encodes their batches with the shared table."""
+    chunker = PieceChunker(model)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    table = frequent_chunks(texts, chunker, shared_words).toArrow()
+    return texts, partial(_encode, chunker, docs.sparkSession.sparkContext.broadcast(table))
+
+
+def encode(docs: DataFrame, model_file: str, shared_words: int = SHARED_WORDS) -> DataFrame:
+    """Each row's `doc_id` and the `ids` that the SentencePiece library gives its text.
+
+    The ids lie between the model's begin and end ids, so an empty text has just those two. Repeated
+    rows are encoded alike. `shared_words` bounds the broadcast table and never affects the result.
+    """
+    texts, encoder = _prepare(docs, Path(model_file).read_bytes(), shared_words)
+    return texts.mapInArrow(encoder, "doc_id long, ids binary")
+
+
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Each row's `doc_id` and `ids`, and the `text` that they stand for. Null ids count as none."""
-    ids = F.coalesce("ids", F.lit(b"")).alias("ids")
-    return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(
-        partial(_decode, Path(model_file).read_bytes()), "doc_id long, ids binary, text string"
-    )
+    ids = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return ids.mapInArrow(partial(_decode, Path(model_file).read_bytes()), _DECODED)
+
+
+def round_trip(docs: DataFrame, model_file: str, shared_words: int = SHARED_WORDS) -> DataFrame:
+    """`decode` after `encode`, with one Python worker per task instead of two."""
+    model = Path(model_file).read_bytes()
+    texts, encoder = _prepare(docs, model, shared_words)
+    return texts.mapInArrow(lambda batches: _decode(model, encoder(batches)), _DECODED)

@@ -1,18 +1,29 @@
-"""Clustering artists into career types by how often, how well and how evenly they are rated."""
+"""Clustering artists into career types by how often, how well and how evenly they are rated.
+
+One start of k-means can end in a poor clustering, so many run at once, in one aggregate per step.
+They are drawn by hashes of the careers. MLlib's are drawn per task, which would tie the result to
+the way the data is partitioned. Only the centres are ever collected.
+"""
+
+import json
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators import entities
+from linernotes.session import shuffle_partitions
 from linernotes.sources.scratch import stage
 
+Centres = list[list[float]]
+
 _CAREER = ["n_reviews", "mean_rating", "rating_range"]
+_AXES = range(len(_CAREER))
+_LEAST_GAIN = 1e-3
 
 
 def _standardized_point(careers: DataFrame) -> Column:
-    """The career as a vector whose coordinates have mean 0 and deviation 1, or are all 0."""
+    """The career as a point whose coordinates have mean 0 and deviation 1, or are all 0."""
     axes = [F.log("n_reviews"), F.col("mean_rating"), F.col("rating_range")]
     # The last digits of a sum depend on the order of its terms, and the clustering must not.
     moments = (F.array(F.round(F.avg(axis), 6), F.round(F.stddev_pop(axis), 6)) for axis in axes)
@@ -20,17 +31,57 @@ def _standardized_point(careers: DataFrame) -> Column:
         (axis - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(axes, careers.select(*moments).first())
     )
-    return array_to_vector(F.array(*scaled))
+    return F.array(*scaled).alias("point")
+
+
+def _assigned(points: DataFrame, starts: list[Centres]) -> DataFrame:
+    """Each point once per `start`, with its nearest centre as `segment` and the squared `gap`."""
+
+    def option(centre: Column, number: Column) -> Column:
+        gap = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in _AXES)
+        return F.struct(gap.alias("gap"), number.alias("segment"))
+
+    listed = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    nearest = F.array_min(F.transform("centres", option)).alias("nearest")
+    paired = points.select("*", F.posexplode(listed).alias("start", "centres"))
+    return paired.select(*points.columns, "start", nearest).select("*", "nearest.*")
+
 
+def _draw_starts(points: DataFrame, n_segments: int, n_starts: int) -> list[Centres]:
+    """k-means++: a point is the next centre with a chance in proportion to its squared gap."""
+    starts: list[Centres] = [[] for _ in range(n_starts)]
+    for step in range(n_segments):
+        uniform = (F.pmod(F.xxhash64(*_CAREER, "start", F.lit(step)), F.lit(2**52)) + 1) / 2**52
+        wait = F.try_divide(-F.log(uniform), F.col("count") * F.coalesce("gap", F.lit(1.0)))
+        drawn = _assigned(points, starts).groupBy("start").agg(F.min_by("point", wait))
+        for start, point in drawn.toDF("start", "point").dropna().collect():
+            starts[start].append(point)
+    return starts
 
-def segment_artists(
-    current: DataFrame, n_segments: int = 5, n_starts: int = 4, n_tasks: int = 16
-) -> DataFrame:
+
+def _best_centres(points: DataFrame, starts: list[Centres]) -> Centres:
+    """Move each centre to the mean of its points until no start gains; the best start's centres."""
+
+    def total(value: Column) -> Column:
+        return F.sum(F.col("count") * value)
+
+    mean = F.array(*(F.round(total(F.col("point")[axis]) / F.sum("count"), 6) for axis in _AXES))
+    costs = [math.inf] * len(starts)
+    while True:
+        before, costs = costs, [0.0] * len(starts)
+        segments = _assigned(points, starts).groupBy("start", "segment")
+        summaries = segments.agg(mean, F.round(total(F.col("gap")), 4)).collect()
+        for start, segment, centre, cost in sorted(summaries):
+            starts[start][segment] = centre
+            costs[start] += cost
+        if all(now >= then * (1 - _LEAST_GAIN) for now, then in zip(costs, before)):
+            return starts[costs.index(min(costs))]
+
+
+def segment_artists(current: DataFrame, n_segments: int = 5, n_starts: int = 16) -> DataFrame:
     """The career and k-means `segment` of each artist with two reviews or more.
 
-    One random start can end in a poor clustering, so the best of `n_starts` is kept. Segments are
-    numbered from the worst-rated to the best-rated. The starts depend on how the distinct careers
-    lie in the `n_tasks` tasks, so that number is a parameter and not taken from the cluster.
+    Segments are numbered from the worst-rated to the best-rated.
     """
     careers = stage(
         entities.artist_reviews(current)
@@ -39,29 +90,13 @@ def segment_artists(
         .toDF("artist_uri", *_CAREER)
         .where(F.col("n_reviews") > 1)
     )
-    n_artists = careers.count()
-    if not n_artists:
-        return careers.withColumn("segment", F.lit(0))
-
-    point = _standardized_point(careers).alias("features")
+    point = _standardized_point(careers)
     # Equal careers become one weighted point.
-    points = (
-        stage(careers.groupBy(_CAREER).count())
-        .repartition(n_tasks, *_CAREER)
-        .sortWithinPartitions(_CAREER)
-        .select(point, "count")
-        .persist()
-    )
-    # The block solver fails on fewer distinct points than segments.
-    k_means = KMeans(k=n_segments, weightCol="count", tol=0.01, solver="row")
-    fits = (k_means.setSeed(seed).fit(points) for seed in range(n_starts))
-    model = min(fits, key=lambda fit: round(fit.summary.trainingCost / n_artists, 6))
-    points.unpersist()
-    centre_ratings = [centre[1] for centre in model.clusterCenters()]
-    by_rating = sorted(range(len(centre_ratings)), key=centre_ratings.__getitem__)
-    segment = F.array_position(F.lit(by_rating), F.col("prediction")).cast("int") - 1
-    assigned = model.transform(careers.select("*", point))
-    return assigned.select(*careers.columns, segment.alias("segment"))
+    weighted = careers.groupBy(_CAREER).count().select("*", point)
+    points = stage(weighted.repartition(shuffle_partitions(current.sparkSession), *_CAREER))
+    centres = _best_centres(points, _draw_starts(points, n_segments, n_starts))
+    by_rating = sorted(centres, key=lambda centre: centre[_CAREER.index("mean_rating")])
+    return _assigned(careers.select("*", point), [by_rating]).select(*careers.columns, "segment")
 
 
 def artist_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,13 +81,13 @@ def test_the_pairs_of_a_long_line_up_are_made_by_several_tasks(spark, settings):
 
 
 def test_k_means_runs_in_several_tasks(spark, small_data, monkeypatch):
-    fit, busy_tasks = segments.KMeans.fit, []
+    fit, busy_tasks = segments._best_centres, []
 
-    def counting(k_means, points):
+    def counting(points, starts):
         busy_tasks.append(points.select(F.spark_partition_id()).distinct().count())
-        return fit(k_means, points)
+        return fit(points, starts)
 
-    monkeypatch.setattr(segments.KMeans, "fit", counting)
+    monkeypatch.setattr(segments, "_best_centres", counting)
     QUERIES["artist_segments"](spark, small_data)
     assert min(busy_tasks) > 4
 

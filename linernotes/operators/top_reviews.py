@@ -105,13 +105,13 @@ def find_top_reviews(
     records: DataFrame, criteria: Criteria, search_prefix: str = SEARCH_PREFIX
 ) -> DataFrame:
     """The distinct combinations that meet `criteria`, led by their three display columns."""
-    roles = {
-        role: records.where(plays_role(role, criteria)).select(role_columns(role)).distinct()
-        for role in ROLES
-    }
+    roles = {r: records.where(plays_role(r, criteria)).select(role_columns(r)) for r in ROLES}
+    # Any record can be an artist, so that role is narrowed to the uris that some album credits.
+    credited = roles["album"].select(F.explode("artist_uris").alias("artist_uri")).distinct()
+    roles["artist"] = skew_join(roles["artist"], credited, "artist_uri", "left_semi")
     name = full_release_name("artistName", "albumName")
     return (
-        join_roles(roles)
+        join_roles({role: rows.distinct() for role, rows in roles.items()})
         .select(*_LISTED_COLUMNS)
         .distinct()
         .select(

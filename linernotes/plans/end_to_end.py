@@ -8,6 +8,7 @@ from linernotes.operators import feed
 from linernotes.operators.playlists import Catalog, build_playlists, to_batches
 from linernotes.operators.top_reviews import CURRENT_SEASON, ROLE_FIELDS, Criteria, find_top_reviews
 from linernotes.plans.top_reviews import dated_folder, read_top_reviews, write_top_reviews
+from linernotes.session import side_by_side
 from linernotes.sources import jsonld
 from linernotes.sources.filesystem import publish
 from linernotes.sources.scratch import scratch_path, stage
@@ -35,8 +36,12 @@ def run_chain(
 
     def write_lines(folder: str) -> None:
         results = feed.results_of(pages)
-        quarantine(spark, output, "entries").replace(feed.rejected_entries(results))
-        jsonld.write_records(feed.entity_records(results, site), folder)
+        rejects = quarantine(spark, output, "entries")
+        side_by_side(
+            spark,
+            lambda: rejects.append_missing(feed.rejected_entries(results)),
+            lambda: jsonld.write_records(feed.entity_records(results, site), folder),
+        )
 
     def write_list(folder: str) -> None:
         records = stage(jsonld.read_written_records(spark, lines_folder).select(*ROLE_FIELDS))

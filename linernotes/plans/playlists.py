@@ -13,6 +13,7 @@ from linernotes.operators import entities
 from linernotes.operators.joins import skew_join
 from linernotes.operators.ordering import number_rows
 from linernotes.operators.playlists import Catalog, batch_no, build_playlists, to_batches
+from linernotes.session import side_by_side
 from linernotes.sources.album_lists import LINE_ORDER, nameless_lines, read_playlist_lines
 from linernotes.sources.scratch import scratch_path, stage
 from linernotes.sources.store import Table, quarantine
@@ -42,9 +43,13 @@ def sync_playlists(lines: DataFrame, catalog: Catalog, playlists: Table) -> Data
     change in one commit. Returns the whole table afterwards, with `replaced` on each row.
     """
     rejects = quarantine(lines.sparkSession, playlists.location, "lines")
-    rejects.append_missing(nameless_lines(lines))
-    listed = stage(lines.select(PLAYLIST).distinct())
-    playlists.upsert(resolve_lines(lines, catalog), PLAYLIST, replaced=listed)
+    _, listed, slots = side_by_side(
+        lines.sparkSession,
+        lambda: rejects.append_missing(nameless_lines(lines)),
+        lambda: stage(lines.select(PLAYLIST).distinct()),
+        lambda: resolve_lines(lines, catalog),
+    )
+    playlists.upsert(slots, PLAYLIST, replaced=listed)
     marks = listed.withColumn("replaced", F.lit(True))
     return skew_join(playlists.read(), marks, PLAYLIST, "left").fillna({"replaced": False})
 
@@ -118,8 +123,12 @@ def publish_weekly_playlists(
 def playlist_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a sync to the stored playlists, and return what they then hold, track by track."""
     stored_tracks = read_table(spark, data_dir, "playlist_tracks")
-    playlists = open_playlists(stored_tracks, scratch_path(spark, "playlists"))
-    lines = read_playlist_lines(spark, data_dir)
+    location = scratch_path(spark, "playlists")
+    playlists, lines = side_by_side(
+        spark,
+        lambda: open_playlists(stored_tracks, location),
+        lambda: read_playlist_lines(spark, data_dir),
+    )
     return sync_playlists(lines, Catalog.read(spark, data_dir), playlists)
 
 

@@ -5,9 +5,12 @@ jobs faster, and give way to whatever the cluster or `spark-submit` has set.
 """
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -56,6 +59,17 @@ def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's last tasks leave no core idle; their results.
+
+    The first failure is raised once all steps have ended.
+    """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")

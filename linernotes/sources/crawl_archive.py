@@ -7,12 +7,13 @@ that a stop interrupted: no line is lost or doubled.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import skew_join
-from linernotes.session import unless_set
+from linernotes.session import side_by_side, unless_set
 from linernotes.sources import jsonld
 from linernotes.sources.filesystem import FileSystem, publish
 from linernotes.sources.moves import move_partitions
@@ -64,9 +65,9 @@ class CrawlArchive:
         def write(pending: str) -> None:
             placed = lines.withColumn("folder", _folder_of(F.col("export_name")))
             in_order = placed.sortWithinPartitions("folder", *order).select("line_text", "folder")
-            in_order.write.partitionBy("folder").text(f"{pending}/lines")
-            for name, rows in tables.items():
-                rows.write.parquet(f"{pending}/{name}")
+            writes = [partial(in_order.write.partitionBy("folder").text, f"{pending}/lines")]
+            writes += [partial(rows.write.parquet, f"{pending}/{n}") for n, rows in tables.items()]
+            side_by_side(self._spark, *writes)
 
         if run is None:
             last_run = max(self.runs(), default=-1)

@@ -1,10 +1,12 @@
 """Encoding with a byte-level BPE tokenizer of the `tokenizers` library."""
 
 import json
+import os
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ _SPACE = 0x20
 # The bytes with which a white space character beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _BEGINS_NO_SPACE = (np.arange(256) > _SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
+_PUNCTUATION = ".,!?\n"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 # The library is fastest on inputs of about this size.
 _CALL_BYTES = 2048
@@ -29,7 +34,7 @@ def _check_splits_at_spaces(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
     reaching = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"]
+        set(token["content"]) & {" ", *_PUNCTUATION} or token["lstrip"] or token["rstrip"]
         for token in definition["added_tokens"]
     )
     altering = any(definition[step] for step in ("normalizer", "truncation", "padding"))
@@ -38,7 +43,10 @@ def _check_splits_at_spaces(definition: dict) -> None:
 
 
 class BytePairChunker:
-    """Cuts text before each space that a visible character follows, as the tokenizer does too."""
+    """Cuts text at two kinds of place where the tokenizer always does too.
+
+    These are before a space that a visible character follows, and between a letter and punctuation.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -54,7 +62,10 @@ class BytePairChunker:
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = flatten_bytes(texts)
-        return split_at(data, offsets, self._starts_word(data))
+        starts_chunk = self._starts_word(data)
+        before_marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
+        starts_chunk[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
+        return split_at(data, offsets, starts_chunk)
 
     def segment(self, chunks: pa.Array) -> pa.Array:
         """Encode many chunks per call, and tell their ids apart by the bytes that ids stand for."""
@@ -75,6 +86,8 @@ class BytePairChunker:
 def _encode(
     definition: str, columns: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, on which the library's own thread pool only gets in the way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     table = ChunkTable(BytePairChunker(definition))
     for batch in small_batches(batches, columns):
         ids = {column: table.encode(batch[column]) for column in columns}

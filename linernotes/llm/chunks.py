@@ -61,7 +61,10 @@ class ChunkTable:
         chunks, first_chunks = self._chunker.split(texts)
         positions = chunks.dictionary_encode()
         distinct = positions.dictionary
-        rows = np.array(pc.index_in(distinct, value_set=self._chunks).fill_null(-1))
+        # The batch has fewer chunks than the table, so it is the side that is hashed.
+        in_batch = pc.index_in(self._chunks, value_set=distinct)
+        rows = np.full(len(distinct), -1, np.int32)
+        rows[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
         is_new = rows < 0
         new = distinct.filter(pa.array(is_new))
         rows[is_new] = len(self._chunks) + np.arange(len(new))

@@ -20,6 +20,7 @@ from linernotes.llm.batches import cut_bytes, flatten_bytes
 from linernotes.llm.byte_pairs import encode_columns
 from linernotes.llm.chunks import ID
 from linernotes.llm.columns import text_or_empty
+from linernotes.session import shuffle_partitions
 
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -134,13 +135,15 @@ def pack_examples(
     capacity = astuple(limits)
     padding = limits.tokens if max_padding is None else max_padding
     pooled = examples.where(F.length("ids") > 0).select(
-        F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_pools)).alias("pool"),
+        F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_pools)).cast("int").alias("pool"),
         F.col("doc_id").cast("long"),
         "ids",
         F.coalesce(F.col("n_prompt").cast("long"), F.lit(0)).alias("n_prompt"),
     )
-    return pooled.groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, capacity, padding), _PIECE
+    return (
+        pooled.repartitionById(shuffle_partitions(examples.sparkSession), "pool")
+        .groupBy("pool")
+        .applyInArrow(lambda pool: _pack_pool(pool, capacity, padding), _PIECE)
     )
 
 

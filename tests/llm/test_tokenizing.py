@@ -21,7 +21,7 @@ PIECE_CHUNKER = sentence_pieces.PieceChunker(Path(PIECE_MODEL).read_bytes())
 BYTE_PAIR_CHUNKER = BytePairChunker(Path(BYTE_PAIR_MODEL).read_text(encoding="utf-8"))
 
 FRAGMENTS = st.sampled_from(
-    [" ", "  ", "\n", "\t", "▁", "\xa0", "\u2003", "'s", "'", "the", "7", "é", "<|endoftext|>"]
+    [*" \n\t▁\xa0\u2003'.,!?7é", "  ", "'s", "the", "<|endoftext|>"]
 )
 TEXT_LISTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1)
 

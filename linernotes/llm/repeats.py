@@ -25,7 +25,7 @@ from linernotes.llm.columns import document_key, let, text_or_empty
 from linernotes.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from linernotes.operators.joins import skew_join
 from linernotes.session import shuffle_partitions
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import discard, stage
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 16
@@ -103,7 +103,9 @@ def _shared_segments(pieces: DataFrame, length: int, anchor_length: int) -> Data
     segments = stage(pieces.mapInArrow(partial(_cut_segments, length, anchor_length), _SEGMENT_ROW))
     is_shared = ((F.count("*") > 1) | F.max("periodic")).alias("shared")
     shared = segments.groupBy("anchor").agg(is_shared).where("shared").select("anchor")
-    return stage(skew_join(segments, shared, "anchor", "left_semi"))
+    sharing = stage(skew_join(segments, shared, "anchor", "left_semi"))
+    discard(segments)
+    return sharing
 
 
 def _variants(segments: DataFrame) -> DataFrame:
@@ -163,11 +165,11 @@ def _search_shard(segments: pa.Table, length: int) -> pa.Table:
 
 def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     n_shards = pieces.count() * 3 * length // 2 // shard_bytes + 1
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).cast("int").alias("shard")
     ended = F.concat("data", F.lit(_SEPARATOR)).alias("data")
-    return (
+    return stage(
         pieces.select(shard, "document", "offset", "copied", ended)
-        .repartition(shuffle_partitions(pieces.sparkSession), "shard")
+        .repartitionById(shuffle_partitions(pieces.sparkSession), "shard")
         .groupBy("shard")
         .applyInArrow(
             lambda segments: _search_shard(segments, length),
@@ -184,7 +186,8 @@ def _repeated_windows(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
     for anchor_length in sorted({length // 3 + 1, length - length // 25, length}):
         segments = _shared_segments(pieces, length, anchor_length)
         variants = _variants(segments)
-        copies = skew_join(segments, variants.where("copied").select("digest"), "digest", "left_semi")
+        copied = variants.where("copied").select("digest")
+        copies = skew_join(segments, copied, "digest", "left_semi")
         runs.append(copies.selectExpr("document", "offset + start AS start", "n_windows"))
 
         contested = _contested(variants, pieces, length)

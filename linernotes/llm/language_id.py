@@ -100,10 +100,15 @@ def _training_sample(labelled: DataFrame, per_language: int, max_languages: int)
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select(
         "lang", F.xxhash64("text").alias("hash"), F.make_valid_utf8("text").alias("text")
     )
-    hashes = usable.select("lang", "hash").distinct()
-    chosen = stage(top_rows(hashes, ["lang"], ["hash"], per_language, "place"))
-    if chosen.where(F.col("place") == 1).count() > max_languages:
+    hashes = stage(usable.select("lang", "hash").distinct())
+    sizes = hashes.groupBy("lang").count()
+    if sizes.count() > max_languages:
         raise ValueError("there must be at least as many landmarks as languages")
+    # Hashes are uniform, so the lowest ones lie in a known share of their range, give or take eight
+    # standard deviations. Ranking only that share keeps a large language from filling one task.
+    share = (per_language + 8 * per_language**0.5 + 32) / F.col("count")
+    low = hashes.join(F.broadcast(sizes), "lang").where(F.col("hash") / 2.0**64 + 0.5 <= share)
+    chosen = top_rows(low.drop("count"), ["lang"], ["hash"], per_language, "place")
     sample = usable.join(F.broadcast(chosen), ["lang", "hash"])
     return stage(sample.dropDuplicates(["lang", "hash"]))
 

@@ -46,7 +46,7 @@ def split_at(
 
 
 class ChunkTable:
-    """The chunks whose ids a task knows: those it is given, and those it meets while it has room."""
+    """The chunks whose ids a task knows: those given, and those it meets while it has room."""
 
     def __init__(self, chunker: Chunker, shared: pa.Table | None = None) -> None:
         self._chunker = chunker
@@ -81,7 +81,9 @@ def _count_chunks(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"chunk": chunks.cast(pa.binary()), "count": counts})
 
 
-def _segment_chunks(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segment_chunks(
+    chunker: Chunker, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.append_column("ids", chunker.segment(batch["chunk"]).cast(pa.binary()))
 

@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_AT_ONCE = 32
+_CHARACTERS_AT_ONCE = 1 << 16
 _FIT_TASKS = 16
 
 
@@ -41,12 +42,14 @@ class PresenceKernel:
         """For each text, which features are present anywhere in it."""
         present = np.zeros((len(texts), 1 << self.feature_bits), bool)
         for row, text in zip(present, texts, strict=True):
-            points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-            points = np.maximum(points, ord("a") - 1)
-            hashes = np.zeros(len(points) + 1, np.uint32)
-            for last in range(self.max_ngram):
-                hashes = ((hashes ^ hashes >> 15)[:-1] + points[last:]) * _MULTIPLIER
-                row[(hashes >> 32 - self.feature_bits).astype(np.intp)] = True
+            framed = f" {text.lower()} "
+            for start in range(0, len(framed), _CHARACTERS_AT_ONCE):
+                block = framed[start : start + _CHARACTERS_AT_ONCE + self.max_ngram - 1]
+                points = np.maximum(np.frombuffer(block.encode("utf-32-le"), "<u4"), ord("a") - 1)
+                hashes = np.zeros(len(points) + 1, np.uint32)
+                for last in range(self.max_ngram):
+                    hashes = ((hashes ^ hashes >> 15)[:-1] + points[last:]) * _MULTIPLIER
+                    row[(hashes >> 32 - self.feature_bits).astype(np.intp)] = True
         return present
 
 

@@ -44,7 +44,7 @@ class Limits:
 
 
 class _Pool:
-    """The spans of a pool's tokens that wait for a sequence; at first, one per example that fits."""
+    """The spans of a pool's tokens that wait for a sequence; each fits into an empty one."""
 
     def __init__(self, bounds: np.ndarray, bears_loss: np.ndarray, capacity: np.ndarray) -> None:
         self.loss_before = np.concatenate([[0], np.cumsum(bears_loss, dtype=np.int64)])

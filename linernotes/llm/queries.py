@@ -127,7 +127,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_manifest(pieces: DataFrame) -> DataFrame:
     """Where each packed piece comes from and lies, with a checksum in place of its ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_sequences(
@@ -139,7 +141,7 @@ def packed_sequences(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end` spans, with counts and a digest of the base ones."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the base ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

@@ -20,9 +20,7 @@ BYTE_PAIRS = Tokenizer.from_file(BYTE_PAIR_MODEL)
 PIECE_CHUNKER = sentence_pieces.PieceChunker(Path(PIECE_MODEL).read_bytes())
 BYTE_PAIR_CHUNKER = BytePairChunker(Path(BYTE_PAIR_MODEL).read_text(encoding="utf-8"))
 
-FRAGMENTS = st.sampled_from(
-    [*" \n\t▁\xa0\u2003'.,!?7é", "  ", "'s", "the", "<|endoftext|>"]
-)
+FRAGMENTS = st.sampled_from([*" \n\t▁\xa0\u2003'.,!?7é", "  ", "'s", "the", "<|endoftext|>"])
 TEXT_LISTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1)
 
 
@@ -73,6 +71,7 @@ def test_pieces_and_their_decoding_are_the_librarys(spark, shared_words):
     encoded = sentence_pieces.encode(documents(spark, rows), PIECE_MODEL, shared_words)
     result = sentence_pieces.decode(encoded, PIECE_MODEL).collect()
     assert len(result) == len(rows)
+    assert sentence_pieces.round_trip(documents(spark, rows[5:6]), PIECE_MODEL).first() in result
     for row in result:
         ids = PIECES.encode(dict(rows)[row.doc_id] or "", add_bos=True, add_eos=True)
         assert id_list(row.ids) == ids

@@ -23,6 +23,12 @@ _DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# The size of the Parquet row groups in scratch space. Spark cannot split a row group among tasks.
+SCRATCH_ROW_GROUP_BYTES = "linernotes.scratch.rowGroupBytes"
+
+# On one machine tables are small, and only small splits give every core a part of them.
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "256k", SCRATCH_ROW_GROUP_BYTES: str(2**19)}
+
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with `settings`, with the library's defaults filled in."""
@@ -30,7 +36,7 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     defaults = dict(_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.files.openCostInBytes"] = "256k"
+        defaults |= _SMALL_SPLITS
     _fill_in(spark, defaults)
     return spark
 

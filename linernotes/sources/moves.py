@@ -7,8 +7,8 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from linernotes.session import shuffle_partitions
 from linernotes.sources.filesystem import FileSystem
 from linernotes.sources.scratch import stage
 
@@ -36,13 +36,13 @@ def _move_in_tasks(spark: SparkSession, source: str, root: str, layout: str) ->
     """Returns false if the executors cannot open the file system."""
 
     def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The partition folders, or one null if the file system cannot be opened."""
         paths = [None]
         with suppress(OSError, pa.ArrowException):
             files, path = fs.FileSystem.from_uri(source)
             found = files.get_file_info(fs.FileSelector(path))
             paths = [entry.path for entry in found if "=" in entry.base_name]
-        groups = pa.array([number // _FOLDERS_PER_TASK for number in range(len(paths))], pa.int64())
-        yield pa.record_batch({"group": groups, "path": pa.array(paths, pa.string())})
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = fs.FileSystem.from_uri(root)
@@ -56,10 +56,11 @@ def _move_in_tasks(spark: SparkSession, source: str, root: str, layout: str) ->
                     files.move(file.path, f"{target}/{file.base_name}")
             yield batch
 
-    listing = spark.range(1, numPartitions=1).mapInArrow(list_folders, "group long, path string")
-    folders = stage(listing)
-    if not folders.where("path IS NULL").isEmpty():
+    folders = stage(spark.range(1, numPartitions=1).mapInArrow(list_folders, "path string"))
+    n_rows, n_folders = folders.select(F.count("*"), F.count("path")).first()
+    if n_folders < n_rows:
         return False
-    moved = folders.repartition(shuffle_partitions(spark), "group").mapInArrow(move, folders.schema)
+    n_tasks = n_folders // _FOLDERS_PER_TASK + 1
+    moved = folders.repartition(n_tasks, "path").mapInArrow(move, folders.schema)
     moved.write.format("noop").mode("append").save()
     return True

@@ -13,7 +13,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.session import is_local
+from linernotes.session import SCRATCH_ROW_GROUP_BYTES, is_local
 from linernotes.sources.filesystem import FileSystem
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -62,7 +62,10 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     parent = _current_folder(spark)
     folder, remove = FileSystem(spark, parent).new_folder(parent, "stage")
-    rows.write.mode("append").parquet(folder)
+    writer = rows.write.mode("append")
+    if row_group_bytes := spark.conf.get(SCRATCH_ROW_GROUP_BYTES, None):
+        writer = writer.option("parquet.block.size", row_group_bytes)
+    writer.parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _removers[staged] = remove
     return staged

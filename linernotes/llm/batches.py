@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What a row counts for besides its content, which bounds a batch of empty rows too.
+_ROW_BYTES = 64
+
 
 def runs_of_about(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive runs of items; the sizes in a run exceed `budget` by less than its last one."""
@@ -24,6 +27,23 @@ def small_batches(
         yield from (batch[run] for run in runs_of_about(sizes, max_bytes))
 
 
+def even_batches(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut or merged into batches of about `n_bytes` in a non-null column."""
+    held, n_held = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
+        for run in runs_of_about(sizes, n_bytes // 16 + 1):
+            held.append(batch[run])
+            n_held += sizes[run].sum()
+            if n_held >= n_bytes:
+                yield pa.concat_batches(held)
+                held, n_held = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flatten_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets between which each value lies."""
     values = values.cast(pa.large_binary())

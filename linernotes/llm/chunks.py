@@ -5,22 +5,16 @@ corpus has far fewer distinct words than words. Ids travel as one binary value p
 little-endian unsigned 32-bit integers, which is also the form in which trainers read them.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from linernotes.llm.batches import cut_bytes, flatten_bytes, small_batches
-from linernotes.sources.scratch import stage
+from linernotes.llm.batches import cut_bytes, flatten_bytes
 
 ID = np.dtype("<u4")
 
-_MAX_SHARED_CHUNK_BYTES = 64
 _TASK_TABLE_BYTES = 32 << 20
 
 
@@ -45,20 +39,26 @@ def split_at(
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def join_ids(ids: pa.Array, first_chunks: np.ndarray) -> pa.Array:
+    """The ids of each text, from those of all chunks and the offsets that `Chunker.split` gave."""
+    joined, offsets = flatten_bytes(ids)
+    return cut_bytes(joined, offsets[first_chunks]).cast(pa.binary())
+
+
 class ChunkTable:
-    """The chunks whose ids a task knows: those given, and those it meets while it has room."""
+    """The chunks whose ids a task knows, which are those it meets while it has room."""
 
-    def __init__(self, chunker: Chunker, shared: pa.Table | None = None) -> None:
+    def __init__(self, chunker: Chunker) -> None:
         self._chunker = chunker
         self._chunks = self._ids = pa.array([], pa.large_binary())
-        if shared is not None:
-            self._chunks, self._ids = (
-                shared[name].combine_chunks().cast(pa.large_binary()) for name in ("chunk", "ids")
-            )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         chunks, first_chunks = self._chunker.split(texts)
+        return join_ids(self.ids_of(chunks), first_chunks)
+
+    def ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk. Only those that the table lacks are segmented."""
         positions = chunks.dictionary_encode()
         distinct = positions.dictionary
         # The batch has fewer chunks than the table, so it is the side that is hashed.
@@ -71,44 +71,4 @@ class ChunkTable:
         ids = pa.concat_arrays([self._ids, self._chunker.segment(new)]) if len(new) else self._ids
         if self._chunks.nbytes + new.nbytes + ids.nbytes <= _TASK_TABLE_BYTES:
             self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
-        joined, offsets = flatten_bytes(ids.take(rows[positions.indices.to_numpy()]))
-        return cut_bytes(joined, offsets[first_chunks]).cast(pa.binary())
-
-
-def _count_chunks(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, ["text"], 8 << 20):
-        chunks, counts = chunker.split(batch["text"])[0].value_counts().flatten()
-        yield pa.record_batch({"chunk": chunks.cast(pa.binary()), "count": counts})
-
-
-def _segment_chunks(
-    chunker: Chunker, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("ids", chunker.segment(batch["chunk"]).cast(pa.binary()))
-
-
-def frequent_chunks(texts: DataFrame, chunker: Chunker, max_rows: int) -> DataFrame:
-    """The most frequent chunks of all `text` values, each segmented once: `(chunk, ids)` rows.
-
-    These are the chunks of up to 64 bytes that occur more than n times, for the least n of at least
-    1 that leaves no more than `max_rows`. So the result is safe to broadcast.
-    """
-    counts = stage(
-        texts.select("text")
-        .mapInArrow(partial(_count_chunks, chunker), "chunk binary, count long")
-        .where(F.length("chunk") <= _MAX_SHARED_CHUNK_BYTES)
-        .groupBy("chunk")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 1)
-    )
-    # A corpus of n words has fewer than the square root of 2n different counts.
-    histogram = counts.groupBy("count").agg(F.count("*")).collect()
-    too_rare, n_rows = 1, 0
-    for count, n_chunks in sorted(histogram, reverse=True):
-        n_rows += n_chunks
-        if n_rows > max_rows:
-            too_rare = count
-            break
-    chosen = counts.where(F.col("count") > too_rare).select("chunk")
-    return chosen.mapInArrow(partial(_segment_chunks, chunker), "chunk binary, ids binary")
+        return ids.take(rows[positions.indices.to_numpy()])

@@ -1,29 +1,27 @@
 """SentencePiece encoding through a corpus-wide table of distinct words, and decoding.
 
-Spark counts the marked words of the whole corpus and segments each frequent one once. That table
-is joined back to the words by position inside the tasks that read the texts, so no text and no id
-is shuffled. Words too rare for the shared table are segmented once by the task that meets them.
+No piece crosses a whitespace marker, so each distinct marked word of the corpus is segmented once,
+and its ids are joined back to every position at which it stands.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from linernotes.llm.batches import cut_bytes, flatten_bytes, small_batches
-from linernotes.llm.chunks import ID, ChunkTable, frequent_chunks, split_at
+from linernotes.llm.chunk_join import encode_by_join
+from linernotes.llm.chunks import ID, split_at
 from linernotes.llm.columns import text_or_empty
 
-SHARED_WORDS = 1 << 18
-
+_ENCODED = "doc_id long, ids binary"
 _DECODED = "doc_id long, ids binary, text string"
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 # The serialized `normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}`.
@@ -62,20 +60,17 @@ class PieceChunker:
         return cut_bytes(ids.values.to_numpy().astype(ID), ids.offsets.to_numpy() * ID.itemsize)
 
 
-def _encode(
-    chunker: PieceChunker, shared: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    table = ChunkTable(chunker, shared.value)
+def _enclose(chunker: PieceChunker, encoded: pa.RecordBatch) -> pa.Table:
+    """Put the model's begin and end ids, where it has them, around the ids of each text."""
     begin, end = (
         np.array([number] if number >= 0 else [], ID).tobytes()
         for number in (chunker.processor.bos_id(), chunker.processor.eos_id())
     )
-    for batch in small_batches(batches, ["text"], 2 << 20):
-        ids = pc.binary_join_element_wise(begin, table.encode(batch["text"]), end, b"")
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+    ids = pc.binary_join_element_wise(begin, encoded["ids"], end, b"")
+    return pa.table({"doc_id": encoded["doc_id"], "ids": ids})
 
 
-def _decode(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(model: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model)
     for batch in small_batches(batches, ["ids"]):
         id_lists = (np.frombuffer(ids, ID).tolist() for ids in batch["ids"].to_pylist())
@@ -83,22 +78,19 @@ def _decode(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.append_column("text", pa.array(texts, pa.string()))
 
 
-def _prepare(docs: DataFrame, model: bytes, shared_words: int) -> tuple[DataFrame, Callable]:
-    """The texts to encode, and the function that encodes their batches with the shared table."""
-    chunker = PieceChunker(model)
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    table = frequent_chunks(texts, chunker, shared_words).toArrow()
-    return texts, partial(_encode, chunker, docs.sparkSession.sparkContext.broadcast(table))
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
 
 
-def encode(docs: DataFrame, model_file: str, shared_words: int = SHARED_WORDS) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, **sizes: int) -> DataFrame:
     """Each row's `doc_id` and the `ids` that the SentencePiece library gives its text.
 
-    The ids lie between the model's begin and end ids, so an empty text has just those two. Repeated
-    rows are encoded alike. `shared_words` bounds the broadcast table and never affects the result.
+    The ids lie between the model's begin and end ids, so a null or empty text has just those two.
+    Repeated rows are encoded alike, and a text of any length is encoded whole. `sizes` are the
+    `block_bytes` and `bucket_bytes` of `encode_by_join`, which never affect the result.
     """
-    texts, encoder = _prepare(docs, Path(model_file).read_bytes(), shared_words)
-    return texts.mapInArrow(encoder, "doc_id long, ids binary")
+    chunker = PieceChunker(Path(model_file).read_bytes())
+    return encode_by_join(_texts(docs), chunker, partial(_enclose, chunker), _ENCODED, **sizes)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -107,8 +99,12 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     return ids.mapInArrow(partial(_decode, Path(model_file).read_bytes()), _DECODED)
 
 
-def round_trip(docs: DataFrame, model_file: str, shared_words: int = SHARED_WORDS) -> DataFrame:
+def round_trip(docs: DataFrame, model_file: str, **sizes: int) -> DataFrame:
     """`decode` after `encode`, with one Python worker per task instead of two."""
     model = Path(model_file).read_bytes()
-    texts, encoder = _prepare(docs, model, shared_words)
-    return texts.mapInArrow(lambda batches: _decode(model, encoder(batches)), _DECODED)
+    chunker = PieceChunker(model)
+
+    def finish(encoded: pa.RecordBatch) -> pa.Table:
+        return pa.Table.from_batches(_decode(model, _enclose(chunker, encoded).to_batches()))
+
+    return encode_by_join(_texts(docs), chunker, finish, _DECODED, **sizes)

@@ -3,16 +3,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from linernotes.llm import chunks, sentence_pieces
+from linernotes.llm import chunk_join, chunks, sentence_pieces
 from linernotes.llm.byte_pairs import BytePairChunker, encode_columns
-from linernotes.llm.chunks import ID, ChunkTable, frequent_chunks
+from linernotes.llm.chunks import ID, ChunkTable
 from tests.llm.corpus import BYTE_PAIR_MODEL, ODD_TEXTS, PIECE_MODEL, documents, numbered, prose
 
 PIECES = SentencePieceProcessor(model_file=PIECE_MODEL)
@@ -53,22 +53,36 @@ def test_a_chunk_is_segmented_once_while_the_table_has_room(monkeypatch, room, n
     assert len(segmented) == n_segmented
 
 
-def test_the_shared_table_holds_the_most_frequent_words(spark):
-    texts = documents(spark, enumerate(["a a b c", "a a b b", "c d d e"]))
-    texts = texts.select(F.col("text").cast("binary"))
-    shared = frequent_chunks(texts, PIECE_CHUNKER, max_rows=3).collect()
-    assert {row.chunk.decode(): id_list(row.ids) for row in shared} == {
-        "▁a": PIECES.encode("a"),
-        "▁b": PIECES.encode("b"),
-    }
+def test_each_distinct_word_of_the_corpus_is_segmented_once(monkeypatch):
+    rng, segmented, segment = random.Random(2), [], PIECE_CHUNKER.segment
+    monkeypatch.setattr(PIECE_CHUNKER, "segment", lambda new: segmented.extend(new) or segment(new))
+    texts = [f"{prose(rng, 200)}{' hot' * 100}" for _ in range(12)]
+    rows = pa.record_batch({"doc_id": range(12), "text": [text.encode() for text in texts]})
+    blocks = [
+        block.append_column("block", pa.array([number]))
+        for number, block in enumerate(chunk_join._reduce_blocks(PIECE_CHUNKER, 4000, [rows]))
+    ]
+    requests = pa.Table.from_batches(chunk_join._ask(5, blocks))
+    asked = [c.as_py() for row in requests.to_pylist() for c in chunk_join._unpack_chunks(row)]
+    assert asked.count("▁hot".encode()) == len(blocks) == 4
+    for bucket in range(5):
+        one_by_one = requests.filter(pc.field("bucket") == bucket).to_batches(1)
+        assert sum(map(len, chunk_join._answer(PIECE_CHUNKER, one_by_one))) == 4
+    words = {f"▁{word}".encode() for text in texts for word in text.split()}
+    assert sorted(chunk.as_py() for chunk in segmented) == sorted(words)
+
+
+def test_blocks_without_any_word_are_encoded(spark):
+    encoded = sentence_pieces.encode(documents(spark, [(1, None), (None, "")]), PIECE_MODEL)
+    assert {row.doc_id: id_list(row.ids) for row in encoded.collect()} == {1: [1, 2], None: [1, 2]}
 
 
-@pytest.mark.parametrize("shared_words", [0, 50])
-def test_pieces_and_their_decoding_are_the_librarys(spark, shared_words):
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 100, "bucket_bytes": 20_000}])
+def test_pieces_and_their_decoding_are_the_librarys(spark, sizes):
     rng = random.Random(1)
     rows = numbered([*ODD_TEXTS, *(prose(rng, n) for n in (5, 50, 500, 800_000))])
     rows += [(None, "no id"), rows[5]]
-    encoded = sentence_pieces.encode(documents(spark, rows), PIECE_MODEL, shared_words)
+    encoded = sentence_pieces.encode(documents(spark, rows), PIECE_MODEL, **sizes)
     result = sentence_pieces.decode(encoded, PIECE_MODEL).collect()
     assert len(result) == len(rows)
     assert sentence_pieces.round_trip(documents(spark, rows[5:6]), PIECE_MODEL).first() in result

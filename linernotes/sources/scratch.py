@@ -13,7 +13,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.session import SCRATCH_ROW_GROUP_BYTES, is_local
+from linernotes.session import SCRATCH_ROW_GROUP_BYTES, is_local, shuffle_partitions
 from linernotes.sources.filesystem import FileSystem
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -71,6 +71,18 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return staged
 
 
+def stage_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `stage`, in buckets, so that the result is joined or grouped by `key` where it lies."""
+    spark, name = rows.sparkSession, f"linernotes_stage_{uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    # Only the catalog can describe buckets. The scan keeps that description, and the files of an
+    # external table outlast its name.
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
 def discard(*staged: DataFrame) -> None:
     """Free the space of results of `stage` that nothing will read again."""
     for rows in staged:

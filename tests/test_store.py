@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.sources.scratch import discard, scratch_path, scratch_scope, stage
+from linernotes.sources.scratch import discard, scratch_path, scratch_scope, stage, stage_bucketed
 from linernotes.sources.store import Table
 from tests.support import Stopped, values_of
 
@@ -135,3 +135,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
+def test_a_bucketed_stage_is_grouped_without_a_shuffle_and_leaves_no_table(spark):
+    staged = stage_bucketed(spark.range(40).selectExpr("id % 4 AS key"), "key")
+    counts = staged.groupBy("key").count()
+    assert sorted(map(tuple, counts.collect())) == [(key, 10) for key in range(4)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables(pattern="linernotes_stage_*") == []

@@ -90,16 +90,18 @@ def _encode(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     table = ChunkTable(BytePairChunker(definition))
     for batch in small_batches(batches, columns):
-        ids = {column: table.encode(batch[column]) for column in columns}
-        yield pa.record_batch({"doc_id": batch["doc_id"], **ids})
+        keys = {key: batch[key] for key in batch.column_names if key not in columns}
+        yield pa.record_batch(keys | {column: table.encode(batch[column]) for column in columns})
 
 
-def encode_columns(rows: DataFrame, columns: Sequence[str], tokenizer_file: str) -> DataFrame:
-    """Each row's `doc_id`, and in each of `columns` the ids of its text, without special tokens."""
+def encode_columns(
+    rows: DataFrame, columns: Sequence[str], tokenizer_file: str, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Each row's bigint `keys`, and in each of `columns` its text's ids without special tokens."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_splits_at_spaces(json.loads(definition))
     texts = [F.make_valid_utf8(text_or_empty(column)).alias(column) for column in columns]
-    schema = ", ".join(["doc_id long", *(f"{column} binary" for column in columns)])
-    return rows.select(F.col("doc_id").cast("long"), *texts).mapInArrow(
+    schema = ", ".join([f"{key} long" for key in keys] + [f"{name} binary" for name in columns])
+    return rows.select(*(F.col(key).cast("long") for key in keys), *texts).mapInArrow(
         partial(_encode, definition, columns), schema
     )

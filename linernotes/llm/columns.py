@@ -13,11 +13,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_hash() -> Column:
+    """A `text_hash` that tells apart different texts under one id."""
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def document_key() -> Column:
     """A `document` key that is never null and tells apart different texts under one id."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.hash(text_or_empty()).alias("version")
-    ).alias("document")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()).alias("document")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -46,11 +49,3 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) ->
     """A table of settings that lives in the plan, so that reading it starts no Python worker."""
     listed = literal(rows, f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
-
-
-def keep_one_per_key(rows: DataFrame, key: Sequence[Column], kept: DataFrame) -> DataFrame:
-    """One of `rows`, with all its columns, for each row of `kept` that equals its `key`."""
-    named = [part.alias(name) for part, name in zip(key, kept.columns, strict=True)]
-    keyed = rows.select(F.struct(*named).alias("key"), F.struct("*").alias("row"))
-    wanted = kept.select(F.struct("*").alias("key"))
-    return keyed.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

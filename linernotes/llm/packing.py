@@ -20,6 +20,7 @@ from linernotes.llm.batches import cut_bytes, flatten_bytes
 from linernotes.llm.byte_pairs import encode_columns
 from linernotes.llm.chunks import ID
 from linernotes.llm.columns import text_or_empty
+from linernotes.llm.shared_ids import number_copies
 from linernotes.session import shuffle_partitions
 
 _PIECE = (
@@ -129,13 +130,19 @@ def pack_examples(
     byte per id. An example is cut if it exceeds the limits on its own, or to fill a gap of more
     than `max_padding` tokens into which nothing fits whole.
 
-    Every row is packed, repeated ones too, unless it has no ids. Ties go to the smaller id, and the
-    result does not depend on how the input is partitioned.
+    Every row is packed unless it has no ids, and the repeats of a row are dealt over all pools.
+    Ties go to the smaller id, and the result does not depend on how the input is partitioned.
     """
+    numbered = number_copies(examples.select("doc_id", "ids", "n_prompt"))
+    return _pack(numbered, n_pools, limits, max_padding)
+
+
+def _pack(examples: DataFrame, n_pools: int, limits: Limits, max_padding: int | None) -> DataFrame:
     capacity = astuple(limits)
     padding = limits.tokens if max_padding is None else max_padding
+    first_pool = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_pools))
     pooled = examples.where(F.length("ids") > 0).select(
-        F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_pools)).cast("int").alias("pool"),
+        ((first_pool + F.col("copy")) % n_pools).cast("int").alias("pool"),
         F.col("doc_id").cast("long"),
         "ids",
         F.coalesce(F.col("n_prompt").cast("long"), F.lit(0)).alias("n_prompt"),
@@ -152,6 +159,11 @@ def _count_pools(rows: DataFrame, columns: Sequence[str], pool_bytes: int) -> in
     return (rows.select(F.sum(size + _ROW_BYTES)).first()[0] or 0) // pool_bytes + 1
 
 
+def _tokenize(rows: DataFrame, columns: Sequence[str], tokenizer_file: str) -> DataFrame:
+    numbered = number_copies(rows.select("doc_id", *columns))
+    return encode_columns(numbered, columns, tokenizer_file, keys=["doc_id", "copy"])
+
+
 def _id(number: int) -> Column:
     return F.lit(np.array(number, ID).tobytes())
 
@@ -168,10 +180,10 @@ def pack_documents(
 
     An empty text is the end id alone. A pool holds about `pool_bytes` of text.
     """
-    examples = encode_columns(docs, ["text"], tokenizer_file).select(
-        "doc_id", F.concat("text", _id(end_id)).alias("ids"), F.lit(0).alias("n_prompt")
+    examples = _tokenize(docs, ["text"], tokenizer_file).select(
+        "doc_id", "copy", F.concat("text", _id(end_id)).alias("ids"), F.lit(0).alias("n_prompt")
     )
-    return pack_examples(examples, _count_pools(docs, ["text"], pool_bytes), limits, max_padding)
+    return _pack(examples, _count_pools(docs, ["text"], pool_bytes), limits, max_padding)
 
 
 def pack_instructions(
@@ -186,12 +198,13 @@ def pack_instructions(
     The response and the `end_id` after it bear loss. A null prompt or response counts as empty.
     """
     columns = ["prompt", "response"]
-    examples = encode_columns(pairs, columns, tokenizer_file).select(
+    examples = _tokenize(pairs, columns, tokenizer_file).select(
         "doc_id",
+        "copy",
         F.concat(*columns, _id(end_id)).alias("ids"),
         (F.length("prompt") / ID.itemsize).alias("n_prompt"),
     )
-    return pack_examples(examples, _count_pools(pairs, columns, pool_bytes), limits)
+    return _pack(examples, _count_pools(pairs, columns, pool_bytes), limits, max_padding=None)
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

@@ -87,8 +87,9 @@ def piece_round_trip(
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash and its group of documents linked at up to two differing bits."""
-    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    return near_duplicates(read_documents(spark, data_dir)).withColumn("fingerprint", digits)
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    groups = near_duplicates(read_documents(spark, data_dir))
+    return groups.select("doc_id", digits, "component_id")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.batches import flatten_bytes, small_batches
-from linernotes.llm.columns import document_key, let, text_or_empty
+from linernotes.llm.columns import let, text_or_empty
+from linernotes.llm.shared_ids import split_by_id
 from linernotes.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from linernotes.operators.joins import skew_join
 from linernotes.session import shuffle_partitions
@@ -42,7 +43,7 @@ _SEGMENT = pa.struct(
     }
 )
 _SEGMENT_ROW = (
-    "document struct<doc_id long, version int>, offset long, copied boolean, "
+    "document struct<doc_id long, version long>, offset long, copied boolean, "
     "start long, n_windows long, anchor long, digest binary, periodic boolean"
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -101,7 +102,7 @@ def _cut_segments(
 def _shared_segments(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The segments of `pieces` that may hold a repeated window, without their bytes."""
     segments = stage(pieces.mapInArrow(partial(_cut_segments, length, anchor_length), _SEGMENT_ROW))
-    is_shared = ((F.count("*") > 1) | F.max("periodic")).alias("shared")
+    is_shared = ((F.count("*") > 1) | F.max(F.col("periodic") | F.col("copied"))).alias("shared")
     shared = segments.groupBy("anchor").agg(is_shared).where("shared").select("anchor")
     sharing = stage(skew_join(segments, shared, "anchor", "left_semi"))
     discard(segments)
@@ -173,14 +174,14 @@ def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
         .groupBy("shard")
         .applyInArrow(
             lambda segments: _search_shard(segments, length),
-            "document struct<doc_id long, version int>, start long, n_windows long",
+            "document struct<doc_id long, version long>, start long, n_windows long",
         )
     )
 
 
 def _repeated_windows(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Runs `(document, start, n_windows)` that hold all windows that occur twice, and no others."""
-    pieces = texts.withColumns({"offset": F.lit(0).cast("long"), "copied": F.lit(False)})
+    pieces = texts.withColumn("offset", F.lit(0).cast("long"))
     max_variants = max(2, shard_bytes // length // 8)
     runs, searchable = [], []
     for anchor_length in sorted({length // 3 + 1, length - length // 25, length}):
@@ -223,6 +224,12 @@ def _remove(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         )
 
 
+def _keyed(texts: DataFrame, version: Column) -> DataFrame:
+    """Trade the id for a `document` key that is never null and stands for a single text."""
+    document = F.struct("doc_id", version.cast("long").alias("version")).alias("document")
+    return texts.select(document, "data")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
     """Remove every byte in a string of `length` bytes that also starts anywhere else.
 
@@ -235,11 +242,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     """
     if length < 1:
         raise ValueError("length must be positive")
-    texts = docs.select(document_key(), text_or_empty().cast("binary").alias("data"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data"))
+    alone, shared = split_by_id(texts)
+    alone, shared = _keyed(alone, F.lit(0)), _keyed(shared, F.xxhash64("data"))
+    merged = shared.groupBy("document", "data").agg((F.count("*") > 1).alias("copied"))
+    distinct = alone.withColumn("copied", F.lit(False)).union(merged)
     in_order = F.sort_array(F.collect_set(F.struct("start", "n_windows"))).alias("runs")
-    runs = _repeated_windows(texts, length, shard_bytes).groupBy("document").agg(in_order)
+    runs = _repeated_windows(distinct, length, shard_bytes).groupBy("document").agg(in_order)
     return (
-        texts.join(stage(runs), "document", "left")
+        skew_join(alone.union(shared), stage(runs), "document", "left")
         .select("document.doc_id", F.length("data").cast("long").alias("n_bytes"), "data", "runs")
         .mapInArrow(
             partial(_remove, length),

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.columns import ascii_lower, let, literal, matches, text_or_empty
+from linernotes.llm.columns import ascii_lower, let, literal, matches, text_hash, text_or_empty
 from linernotes.operators.graphs import connected_components
 from linernotes.operators.joins import skew_join
 from linernotes.sources.scratch import stage
@@ -56,17 +56,18 @@ def _majority(hashes: np.ndarray) -> int:
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         voted = pa.array([_majority(row.values.to_numpy()) for row in batch["hashes"]], pa.int64())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": voted})
+        yield batch.drop_columns("hashes").append_column("fingerprint", voted)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Each row's `doc_id` and `fingerprint`: the bits set in over half of its shingles' hashes.
+    """Each row's `doc_id`, `text_hash` and `fingerprint`.
 
-    A text shorter than a shingle is one shingle, and a text without words has fingerprint 0.
+    That has the bits that are set in over half of the shingles' hashes. A text shorter than a
+    shingle is one shingle, and a text without words has fingerprint 0.
     """
     hashes = _shingle_hashes(text_or_empty(), shingle_words).alias("hashes")
-    return docs.select(F.col("doc_id").cast("long"), hashes).mapInArrow(
-        _vote, "doc_id long, fingerprint long"
+    return docs.select(F.col("doc_id").cast("long"), text_hash(), hashes).mapInArrow(
+        _vote, "doc_id long, text_hash long, fingerprint long"
     )
 
 
@@ -131,6 +132,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Documents with one fingerprint are a single node of the search, so copies cost nothing. Texts
     without words are linked like any others, and each repeated row is returned.
+
+    `kept` marks one document of each component, that with the smallest id. A null id comes last,
+    and among rows that share an id the smallest `text_hash` decides.
     """
     marked = stage(fingerprints(docs, shingle_words))
     links = stage(fingerprint_links(marked, max_distance))
@@ -141,5 +145,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
             "group", F.coalesce("group", "fingerprint")
         )
     )
-    names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return skew_join(grouped, names, "group").select("doc_id", "fingerprint", "component_id")
+    document = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    firsts = grouped.groupBy("group").agg(F.min(document).alias("first"))
+    return skew_join(grouped, firsts, "group").select(
+        "doc_id",
+        "fingerprint",
+        F.col("first.doc_id").alias("component_id"),
+        (document == F.col("first")).alias("kept"),
+        "text_hash",
+    )

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import duckdb
@@ -143,3 +144,21 @@ def test_each_stage_drops_what_is_planted_for_it_and_nothing_else(spark, small_d
     assert sorted(row[:3] for row in docs.collect()) == sorted(rows)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, small_data).collect()
     assert {piece.doc_id for piece in pieces} == ids
+
+
+@pytest.mark.parametrize(
+    "stage_name, dropped",
+    [
+        ("exact_dedup", [(None, "one two"), (1, "three four"), (1, "three four")]),
+        ("simhash_near_dedup", [(None, "one two"), (1, "three four"), (2, "three four")]),
+        ("secret_scan", [(1, "token=made-up-for-a-test"), (None, "secret=made-up-for-a-test")]),
+    ],
+)
+def test_texts_that_share_an_id_are_judged_on_their_own(spark, as_if_large, stage_name, dropped):
+    # The token and the secret are made up.
+    rows = [(1, "one two"), (1, "three four"), (1, "three four"), (1, "token=made-up-for-a-test")]
+    rows += [(None, "one two"), (None, "five six"), (None, "secret=made-up-for-a-test")]
+    rows += [(None, None), (2, "three four")]
+    docs = table(spark, rows, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)[stage_name](spark, docs, "")
+    assert Counter(row[:2] for row in kept.collect()) == Counter(rows) - Counter(dropped)

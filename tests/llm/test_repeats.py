@@ -68,7 +68,7 @@ def test_dense_repeats_over_two_letters(spark, length):
     assert_as_brute_force(spark, numbered([*texts, "c"]), length, shard_bytes=600)
 
 
-def test_a_passage_in_every_document_does_not_crowd_a_shard(spark, monkeypatch):
+def test_neither_a_common_passage_nor_a_repeated_row_crowds_a_shard(spark, monkeypatch):
     rng = random.Random(2)
     passage, largest, search = prose(rng, 70), [], repeats._search_shards
 
@@ -78,5 +78,6 @@ def test_a_passage_in_every_document_does_not_crowd_a_shard(spark, monkeypatch):
 
     monkeypatch.setattr(repeats, "_search_shards", measuring)
     texts = [f"{prose(rng, 20)} {passage} {prose(rng, 20)}" for _ in range(300)]
-    assert_as_brute_force(spark, numbered(texts), 400, shard_bytes=64_000)
+    rows = numbered(texts) + [(None, f"{prose(rng, 20)} {passage} again")] * 150
+    assert_as_brute_force(spark, rows, 400, shard_bytes=64_000)
     assert largest[0] <= 20

@@ -58,6 +58,6 @@ def test_components_follow_chains_of_near_copies(spark, as_if_large):
         for a, b in links:
             names[a] = names[b] = min(names[a], names[b])
     assert any(distance(marks[doc_id], marks[name]) > 2 for doc_id, name in names.items())
-    assert Counter(map(tuple, near_duplicates(documents(spark, rows)).collect())) == Counter(
-        (doc_id, marks[doc_id], names[doc_id]) for doc_id, _ in rows
+    assert Counter(row[:4] for row in near_duplicates(documents(spark, rows)).collect()) == Counter(
+        (doc_id, marks[doc_id], names[doc_id], doc_id == names[doc_id]) for doc_id, _ in rows
     )

@@ -2,13 +2,14 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`. All but the last return the documents that they
 keep, unchanged and with all their columns. A null text counts as empty, a row that is repeated
-leaves either deduplication once, and no documents give no rows.
+leaves either deduplication once, different texts under one id or a null id are each judged on their
+own, and no documents give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.llm.columns import keep_one_per_key, text_or_empty
+from linernotes.llm.columns import text_hash, text_or_empty
 from linernotes.llm.exact_dedup import exact_duplicates
 from linernotes.llm.language_id import fit_language_model, has_letter
 from linernotes.llm.packing import pack_documents
@@ -20,6 +21,7 @@ from linernotes.llm.queries import (
     tokenizer_file,
 )
 from linernotes.llm.secret_scan import scan_secrets
+from linernotes.llm.shared_ids import distinct_documents, filter_by_key
 from linernotes.llm.simhash import near_duplicates
 from linernotes.sources.scratch import stage
 
@@ -27,6 +29,15 @@ from linernotes.sources.scratch import stage
 MIN_LANGUAGE_SCORE = 0.1
 
 
+def _drop(docs: DataFrame, digest: Column, rejected: DataFrame) -> DataFrame:
+    """The documents whose id and `digest` are not among the `rejected` pairs.
+
+    Those are written first, so that Spark knows their size before it decides to shuffle the texts.
+    """
+    rejected = stage(rejected.withColumn("doc_id", F.col("doc_id").cast("long")))
+    return filter_by_key(docs, [F.col("doc_id").cast("long"), digest], rejected, "left_anti")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter or resemble none of the labelled languages.
 
@@ -40,21 +51,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text, keep the one with the largest id."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256")
-    return keep_one_per_key(docs, [F.col("doc_id"), F.sha2(text_or_empty(), 256)], kept)
+    copies = exact_duplicates(docs).where("NOT kept").select("doc_id", "text_sha256")
+    return _drop(distinct_documents(docs), F.sha2(text_or_empty(), 256), copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that SimHash links, keep the document with the smallest id."""
     groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    kept = groups.where("doc_id <=> component_id").select("doc_id")
-    return keep_one_per_key(docs, [F.col("doc_id").cast("long")], kept)
+    copies = groups.where("NOT kept").select("doc_id", "text_hash")
+    return _drop(distinct_documents(docs), text_hash(), copies)
 
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which a secret is found."""
-    leaking = scan_secrets(docs).where(F.size("findings") > 0).select("doc_id")
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    scanned = scan_secrets(docs.select("doc_id", text_hash(), "text"), ["doc_id", "text_hash"])
+    return _drop(docs, text_hash(), scanned.where(F.size("findings") > 0).drop("findings"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@
    numbered *slot*, and to the slot that stands at each position of its texts.
 2. The chunks are shuffled by hash into *buckets*. The task that owns a bucket holds that part of
    the corpus's table of distinct chunks, and answers every block that asks with the ids.
-3. The answers are shuffled to their block, whose positions lay them out as texts again.
+3. The answers are shuffled to their block, whose positions lay them out as texts again. Blocks are
+   stored in buckets of their own, so the positions never move.
 
 A block asks for a chunk once however often it holds it, so no word is a hot key. Nothing is
 broadcast. What one block asks of one bucket travels as one compressed row, since a row per word
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from linernotes.llm.batches import cut_bytes, even_batches, flatten_bytes, small_batches
 from linernotes.llm.chunks import ID, Chunker, ChunkTable, join_ids
 from linernotes.session import shuffle_partitions
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import stage_bucketed
 
 BLOCK_BYTES = 12 << 20
 BUCKET_BYTES = 4 << 20
@@ -170,7 +171,7 @@ def encode_by_join(
     """
     # Which texts share a block depends on how they were read, so blocks are fixed in writing.
     reduced = texts.mapInArrow(partial(_reduce_blocks, chunker, block_bytes), _BLOCK)
-    blocks = stage(reduced.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stage_bucketed(reduced.withColumn("block", F.monotonically_increasing_id()), "block")
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(chunker, requests)

@@ -92,6 +92,10 @@ def _encode(
     for batch in small_batches(batches, columns):
         keys = {key: batch[key] for key in batch.column_names if key not in columns}
         yield pa.record_batch(keys | {column: table.encode(batch[column]) for column in columns})
+        pa.default_memory_pool().release_unused()
+    # The worker outlives the task, and would otherwise keep the table's memory from later stages.
+    del table
+    pa.default_memory_pool().release_unused()
 
 
 def encode_columns(

@@ -124,14 +124,21 @@ def _pack_presence(
         yield batch.drop_columns("text").append_column("presence", pa.array(packed, pa.binary()))
 
 
+def _landmark_kernels(presence: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Each text's kernel with each landmark, counted on the landmarks' packed feature bits."""
+    packed = np.packbits(presence, axis=1)
+    shared = [np.bitwise_count(landmarks & row).sum(axis=1, dtype=np.uint32) for row in packed]
+    sizes = np.outer(presence.sum(axis=1), np.bitwise_count(landmarks).sum(axis=1))
+    return np.array(shared) / np.sqrt(sizes)
+
+
 def _sum_equations(
     sample: pa.Table, kernel: PresenceKernel, landmarks: np.ndarray, languages: Sequence[str]
 ) -> pa.Table:
     """K'[K Y] over a part of the sample, for its landmark kernels K and its 0/1 targets Y."""
-    columns, sample = _unit_columns(landmarks), sample.sort_by("hash")
     total = np.zeros((len(landmarks), len(landmarks) + len(languages)))
-    for batch in sample.to_batches(_TEXTS_AT_ONCE):
-        kernels = _products(kernel.presence(batch["text"].to_pylist()), columns)
+    for batch in sample.sort_by("hash").to_batches(_TEXTS_AT_ONCE):
+        kernels = _landmark_kernels(kernel.presence(batch["text"].to_pylist()), landmarks)
         targets = [[lang == other for other in languages] for lang in batch["lang"].to_pylist()]
         total += kernels.T @ np.hstack([kernels, targets])
     return pa.table({"sums": [total.tobytes()]})

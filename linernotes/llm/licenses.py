@@ -67,7 +67,10 @@ def _postings(template: Template, frequency: Mapping[str, int], rare_words: int)
 
 
 def _hits(files: DataFrame, index: DataFrame) -> DataFrame:
-    """The postings that each word fetches; those of key phrases only where the phrase stands."""
+    """The postings that each word fetches; those of key phrases only where the phrase stands.
+
+    The repeats of a row have the same hits, which each task merges before they are shuffled.
+    """
     # The outer form stops Spark from tokenizing each text again just to test it for emptiness.
     placed = files.select("*", F.posexplode_outer("words").alias("place", "word"))
     start = F.col("place") - F.col("place_in_phrase")
@@ -76,7 +79,8 @@ def _hits(files: DataFrame, index: DataFrame) -> DataFrame:
         placed.join(F.broadcast(index), "word")
         .where(F.col("phrase").isNull() | (standing == F.col("phrase")))
         .withColumns({"start": start.cast("long"), "origin": F.col("place") - F.col("position")})
-        .drop("words", "word", "phrase")
+        .drop("words", "word", "phrase", "place", "position", "place_in_phrase")
+        .distinct()
     )
 
 

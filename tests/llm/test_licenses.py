@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from linernotes.llm import licenses
 from linernotes.llm.license_templates import BASE_TEMPLATES, NOTICE_TEMPLATES, Template
 from linernotes.llm.licenses import WORD, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, numbered, prose
@@ -66,6 +67,19 @@ def test_repeated_rows_are_one_document_and_ids_may_be_null_or_shared(spark):
     ]
 
 
+def test_the_repeats_of_a_row_bring_no_further_hits(spark, as_if_large, monkeypatch):
+    intersect, n_hits = licenses._intersect, []
+
+    def counting(hits, *limits):
+        n_hits.append(hits.count())
+        return intersect(hits, *limits)
+
+    monkeypatch.setattr(licenses, "_intersect", counting)
+    rows = [(1, "cc by nc or cc by nc")] * 900
+    [found] = scan_licenses(documents(spark, rows), BASE_TEMPLATES).collect()
+    assert ([match.start for match in found.matches], n_hits) == ([0, 4], [2])
+
+
 def test_a_key_phrase_must_be_in_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(documents(spark, []), [Template("x", ("absent",), "some text")])

@@ -19,11 +19,16 @@ _COPIES_PER_RUN = 256
 
 def split_by_id(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose id is theirs alone, and those that share it."""
-    counts = rows.groupBy("doc_id").count()
-    shared = stage(counts.where(F.col("count") > 1).select("doc_id"))
+    return split_by_key(rows, rows.select("doc_id"))
+
+
+def split_by_key(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like `split_by_id` for any key; `keys` holds just the key columns of each of the rows."""
+    counts = keys.groupBy(keys.columns).count()
+    shared = stage(counts.where(F.col("count") > 1).select(keys.columns))
     if shared.isEmpty():
         return rows, rows.where(F.lit(False))
-    key = [F.col("doc_id")]
+    key = [F.col(name) for name in keys.columns]
     return filter_by_key(rows, key, shared, "left_anti"), filter_by_key(rows, key, shared)
 
 

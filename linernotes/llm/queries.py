@@ -31,10 +31,10 @@ EXACT_COPIES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER copies AS keep_id,
        count(*) OVER copies AS group_size,
-       doc_id = max(doc_id) OVER copies AS kept,
-       sha256(coalesce(text, '')) AS text_sha256
-FROM documents
-WINDOW copies AS (PARTITION BY coalesce(text, ''))
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept,
+       sha256(text) AS text_sha256
+FROM (SELECT DISTINCT doc_id, coalesce(text, '') AS text FROM documents)
+WINDOW copies AS (PARTITION BY text)
 """
 
 

@@ -99,6 +99,15 @@ def test_exact_copies_match_their_sql(spark, medium_data):
     assert sorted(queries.exact_copies(spark, medium_data).collect()) == sorted(expected)
 
 
+def test_exact_copies_match_their_sql_on_nulls_and_repeated_rows(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "a"), (None, "b"), (3, None), (3, ""), (1, "c")]
+    folder = data_folder(spark, tmp_path, [(*row, None, None, None) for row in rows])
+    database = duckdb.connect()
+    database.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
+    expected = database.sql(queries.EXACT_COPIES_SQL).fetchall()
+    assert Counter(map(tuple, queries.exact_copies(spark, folder).collect())) == Counter(expected)
+
+
 def test_the_command_line_writes_a_result(spark, small_data, tmp_path):
     main(["url_verdicts", small_data, f"{tmp_path}/out"])
     n_pages = spark.read.parquet(f"{small_data}/pages.parquet").count()

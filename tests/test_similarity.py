@@ -139,16 +139,25 @@ def test_search_returns_all_relevant_albums_for_every_name(spark, request, data)
         albums = relevant[line["listed_name"]] = {}
         asked = words_of(line["form"] or "")
         known = asked & frequency.keys()
+        counts = sorted(frequency[word] for word in known)
+        telling = {
+            word
+            for word in known
+            if frequency[word] in counts[:2]
+            or mass(other for other in known if frequency[other] >= frequency[word])
+            >= max(mass([other]) for other in known)
+        }
         for hit in hits:
-            if known <= forms[hit["form"]] and 2 * mass(known) > mass(asked):
-                scores = (mass(known) / mass(forms[hit["form"]]), mass(known) / mass(asked))
+            shared = known & forms[hit["form"]]
+            if shared & telling or (shared and len(known - shared) <= 1):
+                scores = (mass(shared) / mass(asked), mass(shared) / mass(forms[hit["form"]]))
                 albums[hit["album_id"]] = max(scores, albums.get(hit["album_id"], scores))
 
     found = defaultdict(dict)
     for row in rows_of(QUERIES["catalog_free_text_search"](spark, data_dir).orderBy("result_no")):
         albums = found[row["listed_name"]]
         if row["album_id"]:
-            albums[row["album_id"]] = pytest.approx((row["closeness"], row["relevance"]), abs=1e-5)
+            albums[row["album_id"]] = pytest.approx((row["relevance"], row["closeness"]), abs=1e-5)
         assert row["result_no"] == (len(albums) or None)
     assert found == relevant
 
@@ -178,12 +187,27 @@ def test_search_puts_exact_hits_first_and_leaves_out_no_name_or_hit(spark, tmp_p
         "Vex": [5],
         "Vex - Seven Long Wintres": [5],
         "Many - Editions": list(range(6, 31)),
-        "Nobody - Blue Nothing": [None],
+        "Nobody - Blue Nothing": [1, 2, 0],
+        "Nobody - Nothing": [None],
         " ": [None],
     }
     assert search_results(spark, tmp_path, names, expected) == expected
 
 
+def test_search_finds_misspelt_catalogue_names(spark, tmp_path):
+    # The names and their misspellings are made up for the test.
+    names = ["Mora Quill - Glass Harbours", "Tam Orr - Harbour", "Sela Voss - Vajer"]
+    names += ["Ada Finch - Papre Moons", "Ada Finch - Paper Moons (Live)"]
+    names += ["Ivo Marsh - Wintre Gardn", "Winter", "Garden"]
+    expected = {
+        "Mora Quill - Glass Harbour": [0, 1],
+        "Voss - Vaajer": [2],
+        "Ada Finch - Paper Moons": [4, 3],
+        "Ivo Marsh - Winter Garden": [5, 6, 7],
+    }
+    assert search_results(spark, tmp_path, names, expected) == expected
+
+
 def test_a_query_meets_few_irrelevant_names_however_common_its_words(spark, tmp_path, monkeypatch):
     candidates, n_candidates = search._candidates, []
 
@@ -194,5 +218,9 @@ def test_a_query_meets_few_irrelevant_names_however_common_its_words(spark, tmp_
     monkeypatch.setattr(search, "_candidates", counting)
     names = [f"first{a} last{a} - the title{b}" for a in range(60) for b in range(40)]
     results = search_results(spark, tmp_path, names, names)
-    assert results == {name: [number] for number, name in enumerate(names)}
-    assert n_candidates == [len(names)]
+    # The artist's other albums lack just one word. No name by anyone else is even met.
+    assert results == {
+        name: [number, *(other for b in range(40) if (other := number // 40 * 40 + b) != number)]
+        for number, name in enumerate(names)
+    }
+    assert n_candidates == [40 * len(names)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.columns import text_hash, text_or_empty
 from linernotes.llm.exact_dedup import exact_duplicates
-from linernotes.llm.language_id import fit_language_model, has_letter
+from linernotes.llm.known_languages import fit_familiarity
+from linernotes.llm.language_id import fit_language_model, has_letter, training_sample
 from linernotes.llm.packing import pack_documents
 from linernotes.llm.queries import (
     BYTE_PAIR_MODEL,
@@ -25,7 +26,8 @@ from linernotes.llm.shared_ids import distinct_documents, filter_by_key
 from linernotes.llm.simhash import near_duplicates
 from linernotes.sources.scratch import stage
 
-# Text in an unknown script scores below this, and even a single known word above it.
+# A short text in an unknown script scores below this, and even a single known word above it. Longer
+# foreign texts can score above it too, and are told by their unfamiliar n-grams.
 MIN_LANGUAGE_SCORE = 0.1
 
 
@@ -43,10 +45,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document has a label to learn from, all that have a letter stay.
     """
-    model = fit_language_model(docs.where(~is_held_out()))
+    labelled = docs.where(~is_held_out())
+    model = fit_language_model(labelled)
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
-    return docs.where(model.predict(F.col("text"))["score"] >= MIN_LANGUAGE_SCORE)
+    familiarity = fit_familiarity(training_sample(labelled))
+    return docs.where(familiarity.accepts(F.col("text"), model, MIN_LANGUAGE_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_AT_ONCE = 32
 _CHARACTERS_AT_ONCE = 1 << 16
 _FIT_TASKS = 16
+_TEXTS_PER_LANGUAGE = 1000
+_LANDMARKS = 256
 
 
 def has_letter(text: Column) -> Column:
@@ -31,6 +33,14 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
+def ngram_hashes(points: np.ndarray, max_ngram: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to `max_ngram`, a 32-bit hash of every run of so many code points."""
+    hashes = np.zeros(len(points) + 1, np.uint32)
+    for last in range(max_ngram):
+        hashes = ((hashes ^ hashes >> 15)[:-1] + points[last:]) * _MULTIPLIER
+        yield hashes
+
+
 @dataclass(frozen=True)
 class PresenceKernel:
     """The blended-spectrum presence kernel, which ignores case, digits and most ASCII symbols."""
@@ -46,9 +56,7 @@ class PresenceKernel:
             for start in range(0, len(framed), _CHARACTERS_AT_ONCE):
                 block = framed[start : start + _CHARACTERS_AT_ONCE + self.max_ngram - 1]
                 points = np.maximum(np.frombuffer(block.encode("utf-32-le"), "<u4"), ord("a") - 1)
-                hashes = np.zeros(len(points) + 1, np.uint32)
-                for last in range(self.max_ngram):
-                    hashes = ((hashes ^ hashes >> 15)[:-1] + points[last:]) * _MULTIPLIER
+                for hashes in ngram_hashes(points, self.max_ngram):
                     row[(hashes >> 32 - self.feature_bits).astype(np.intp)] = True
         return present
 
@@ -76,7 +84,8 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
+    def predict_batch(self, texts: pa.Array) -> pa.Array:
+        """What `predict` gives for texts that are null or have a letter."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         rows = np.flatnonzero(texts.is_valid()) if self.languages else []
         for start in range(0, len(rows), _TEXTS_AT_ONCE):
@@ -94,11 +103,13 @@ class LanguageModel:
         sorts first. A null text or one without a letter is `und` with score 0, as is any text if
         the model knows no language.
         """
-        predict = F.arrow_udf(lambda texts: self._predict(texts), "lang string, score double")
+        predict = F.arrow_udf(lambda texts: self.predict_batch(texts), "lang string, score double")
         return predict(F.when(has_letter(text), F.make_valid_utf8(text)))
 
 
-def _training_sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
+def training_sample(
+    labelled: DataFrame, per_language: int = _TEXTS_PER_LANGUAGE, max_languages: int = _LANDMARKS
+) -> DataFrame:
     """Each language's distinct texts with the lowest hashes, and their `place` in that order."""
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select(
         "lang", F.xxhash64("text").alias("hash"), F.make_valid_utf8("text").alias("text")
@@ -146,8 +157,8 @@ def _sum_equations(
 
 def fit_language_model(
     labelled: DataFrame,
-    per_language: int = 1000,
-    n_landmarks: int = 256,
+    per_language: int = _TEXTS_PER_LANGUAGE,
+    n_landmarks: int = _LANDMARKS,
     ridge: float = 0.01,
     kernel: PresenceKernel = PresenceKernel(),
 ) -> LanguageModel:
@@ -157,7 +168,7 @@ def fit_language_model(
     it ignores repeated rows and the order of rows. The languages take turns in giving the
     `n_landmarks` landmarks. Only their feature bits and the summed equations are collected.
     """
-    sample = _training_sample(labelled, per_language, n_landmarks)
+    sample = training_sample(labelled, per_language, n_landmarks)
     rows = sorted(
         sample.select("place", "lang", "text")
         .where(F.col("place") <= n_landmarks)

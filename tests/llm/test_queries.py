@@ -1,5 +1,6 @@
 """The named queries and the pipeline, on sample, hand-made and empty tables."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -125,6 +126,23 @@ def test_held_out_languages_are_predicted_without_their_labels(spark, medium_dat
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_unknown_languages_are_dropped_and_known_ones_kept_at_any_length(spark, small_data):
+    sample = queries.read_documents(spark, small_data).select("doc_id", "text", "lang")
+    rows, rng = sorted(sample.collect()), random.Random(0)
+    # The random letters and the two sentences are made up for the test.
+    alphabets = ["abcdefghijklmnopqrstuvwxyz    ", [*map(chr, range(0x4E00, 0xA000))]]
+    foreign = ["".join(rng.choices(each, k=n)) for each in alphabets for n in (30, 300, 70_000)]
+    foreign += ["Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa järven yllä."]
+    foreign += ["Wczoraj wieczorem poszliśmy z przyjaciółmi do kina, żeby obejrzeć nowy film."]
+    english = " ".join(row.text for row in rows if row.lang == "en")
+    known = ["the", "und", english, " ".join(row.text for row in rows)]
+    known += [f"{foreign[-1]} {english[:500]}", "1 " * 50_000 + english[:200]]
+    added = [(-1 - number, text, None) for number, text in enumerate(known + foreign)]
+    docs = sample.union(spark.createDataFrame(added, sample.schema))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_data).select("doc_id").collect()
+    assert {row.doc_id for row in kept} == {row[0] for row in rows + added[: len(known)]}
+
+
 def test_each_stage_drops_what_is_planted_for_it_and_nothing_else(spark, small_data):
     sample = queries.read_documents(spark, small_data).where("n_chars > 400").orderBy("doc_id")
     # The first words of a varied text, without any digits, make a document that is surely clean.

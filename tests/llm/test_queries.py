@@ -78,7 +78,7 @@ def test_digest_columns_of_a_hand_made_document(spark, tmp_path):
         (4, 13, 2, 3, 6, "cc-by-nc,mit", "all-rights-reserved,cc-by-nc,mit", 1.0),
         (5, 0, 0, None, None, "", "", 0.0),
     ]
-    spans = "assign:8:24,hex:8:24"
+    spans = "assign:2:24,hex:8:24"
     assert result(queries.secret_findings) == [
         (4, 1, 0, 1, digest(spans.encode()), spans),
         (5, 0, 0, 0, digest(b""), ""),

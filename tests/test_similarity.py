@@ -224,3 +224,17 @@ def test_a_query_meets_few_irrelevant_names_however_common_its_words(spark, tmp_
         for number, name in enumerate(names)
     }
     assert n_candidates == [40 * len(names)]
+
+
+def test_search_ranks_its_results_without_their_texts(spark, tmp_path, monkeypatch):
+    number_rows, types = search.number_rows, set()
+
+    def recording(rows, keys, *order_and_name):
+        if keys:
+            types.update(dict(rows.dtypes).values())
+        return number_rows(rows, keys, *order_and_name)
+
+    monkeypatch.setattr(search, "number_rows", recording)
+    names = ["Ada - Red Days", "Ada - Blue", "Ada - Red"]
+    assert search_results(spark, tmp_path, names, ["Red Ada"]) == {"Red Ada": [2, 0, 1]}
+    assert types == {"bigint", "boolean"}

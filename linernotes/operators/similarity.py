@@ -6,32 +6,44 @@ short prefix of both (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Set
 bucket per such token. The same argument holds for the second shared token, the third and so on, so
 a crowded bucket is split by the next token for as long as that pays. Sets that meet in a bucket are
 compared by their fingerprints first, and in full only if those allow. No true pair is ever lost.
+
+The pairs of a small bucket of short sets are the rows of a join. Any other is shuffled in tiles,
+whose fingerprints and bitmaps are compared as arrays. That costs far less than the rows of a split.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.bitmaps import BitmapFilter, bitmaps_of
 from linernotes.functions.fingerprints import fingerprint, most_shared
 from linernotes.functions.lists import collect_in_order
 from linernotes.functions.numbers import ceil_div
 from linernotes.functions.text import trigrams
 from linernotes.operators.joins import skew_join, tiled_join
+from linernotes.session import shuffle_partitions
 from linernotes.sources.scratch import discard, stage
 
 LEFT, BOTH, RIGHT = -1, 0, 1
 
 # What stands for a set in a bucket.
-_SET = ("id", "side", "size", "print")
+_SET = ("id", "side", "size", "print", "bitmap")
+
+# Fingerprints hardly tell longer sets apart, so only their bitmaps can.
+_MAX_PRINTED = 64
 
 
 class SimilarityJoin:
     """Finds the pairs of sets with at least `min_shared` tokens and `threshold` similarity.
 
-    A bucket is crowded if it has more than `pairs_per_row` pairs for each row that splitting it
-    takes. A set larger than `max_listed` is never held in one row. Neither affects the result.
+    A bucket is small if it has at most `pairs_per_row` pairs for each row that splitting it takes,
+    and crowded if it has more than `split_above`. A tile holds about `tile_sets` sets. A set larger
+    than `max_listed` is never held in one row. None of these affects the result.
     """
 
     def __init__(
@@ -40,6 +52,8 @@ class SimilarityJoin:
         min_shared: int = 1,
         pairs_per_row: int = 2,
         max_listed: int = 20_000,
+        split_above: int = 8_000,
+        tile_sets: int = 32_768,
     ) -> None:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
@@ -48,6 +62,8 @@ class SimilarityJoin:
         self._min_shared = min_shared
         self._pairs_per_row = pairs_per_row
         self._max_listed = max_listed
+        self._split_above = split_above
+        self._tile_sets = tile_sets
 
     def pairs(self, members: DataFrame) -> DataFrame:
         """The similar pairs as `(left_id, right_id, n_shared, similarity)`.
@@ -87,9 +103,10 @@ class SimilarityJoin:
         )
 
     def _listed_overlaps(self, members: DataFrame) -> DataFrame:
-        frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
+        frequencies = stage(members.groupBy("token").agg(F.count("*").alias("frequency")))
         sets = stage(
             skew_join(members, frequencies, "token")
+            .repartition("id")
             .groupBy("id", "side")
             .agg(
                 F.count("*").alias("size"),
@@ -97,6 +114,7 @@ class SimilarityJoin:
                 collect_in_order("token", "frequency").alias("tokens"),
             )
             .where(F.col("size") >= self._min_shared)
+            .withColumn("bitmap", F.arrow_udf(bitmaps_of, "binary")("tokens"))
         )
         needed = F.greatest(
             ceil_div(F.col("size") * self._threshold.numerator, self._threshold.denominator),
@@ -110,24 +128,35 @@ class SimilarityJoin:
                 "shareable": F.col("size"),
             }
         )
-        placed = self._split_crowded(stage(_by_next_token(one_bucket)), sets)
-        by_prints = most_shared("left_size", "left_print", "right_size", "right_print")
-        candidates = (
-            _meetings(placed.select("bucket", *_SET, "shareable"), "bucket")
-            .where(self._suffices(F.least(by_prints, "left_shareable", "right_shareable")))
-            .select("left_id", "right_id")
-            .distinct()
-        )
+        placed = self._split_crowded(_by_next_token(one_bucket), sets)
+        candidates = stage(self._candidates(placed))
         for side in ("left", "right"):
             lists = sets.select("id", "size", "tokens")
             candidates = skew_join(candidates, _prefixed(lists, side), f"{side}_id")
         shared = F.size(F.array_intersect("left_tokens", "right_tokens")).cast("bigint")
         return candidates.withColumn("n_shared", shared).drop("left_tokens", "right_tokens")
 
+    def _candidates(self, placed: DataFrame) -> DataFrame:
+        """The distinct pairs `(left_id, right_id)` that share a bucket and are not ruled out."""
+        is_large = F.col("n_pairs") > F.col("n_finer_rows") * self._pairs_per_row
+        is_large |= (F.col("n_long") > 1) & (F.col("n_pairs") > 0)
+        n_tiles = ceil_div(F.col("n_sets"), self._tile_sets).alias("n_tiles")
+        large = stage(_bucket_costs(placed).where(is_large).select("bucket", n_tiles))
+        placed = skew_join(placed.select("bucket", *_SET, "shareable"), large, "bucket", "left")
+        is_small = F.col("n_tiles").isNull()
+        by_prints = most_shared("left_size", "left_print", "right_size", "right_print")
+        return (
+            _meetings(stage(placed.where(is_small).drop("bitmap", "n_tiles")), "bucket")
+            .where(self._suffices(F.least(by_prints, "left_shareable", "right_shareable")))
+            .select("left_id", "right_id")
+            .union(_candidates_in_tiles(placed.where(~is_small), self._threshold))
+            .distinct()
+        )
+
     def _split_crowded(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
         """Replace each crowded bucket by finer ones, as long as that at least halves its pairs."""
-        is_crowded = F.col("n_pairs") > F.col("n_finer_rows") * self._pairs_per_row
-        settled = []
+        is_crowded = F.col("n_pairs") > F.col("n_finer_rows") * self._split_above
+        settled, staged = [], []
         while True:
             crowded = stage(_bucket_costs(placed).where(is_crowded))
             if crowded.isEmpty():
@@ -138,11 +167,43 @@ class SimilarityJoin:
             halved = crowded.join(after, "bucket").where(F.col("after") * 2 <= F.col("n_pairs"))
             split = stage(halved.select("bucket"))
             settled.append(stage(skew_join(placed, split, "bucket", "left_anti")))
-            discard(placed, crowded)
+            discard(*staged, crowded)
             placed = stage(skew_join(finer, split.toDF("parent"), "parent", "left_semi"))
+            staged = [placed]
             discard(finer, split)
 
 
+def _candidates_in_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Deal each bucket into its `n_tiles`, and filter the pairs of every two tiles in one group."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = [("size", "ascending"), ("shareable", "ascending")]
+        sets = pa.Table.from_batches(batches).sort_by(order)
+        sides, bitmap_filter = sets["side"].to_numpy(), BitmapFilter(sets, threshold)
+        named = sets.select(["side", "id"]).to_struct_array().combine_chunks()
+        for side in np.unique(sides):
+            own, opposite = np.flatnonzero(sides == side), np.flatnonzero(sides == -side)
+            for a, b in bitmap_filter.possible_pairs(own, opposite):
+                yield pa.record_batch({"a": named.take(a), "b": named.take(b)})
+
+    n_tiles = F.col("n_tiles")
+    steps = F.sequence(F.lit(1), F.greatest(n_tiles - 1, F.lit(1)))
+    own = F.pmod(F.xxhash64("id"), n_tiles)
+    other = (own + F.col("step")) % n_tiles
+    group = ["bucket", "low_tile", "high_tile"]
+    named_set = F.struct("side", "id")
+    return (
+        placed.withColumn("step", F.explode(steps))
+        .withColumns({"low_tile": F.least(own, other), "high_tile": F.greatest(own, other)})
+        .select(*group, *_SET, "shareable")
+        .repartition(shuffle_partitions(placed.sparkSession), *group)
+        .groupBy(group)
+        .applyInArrow(compare, placed.select(named_set.alias("a"), named_set.alias("b")).schema)
+        .select(F.least("a", "b")["id"], F.greatest("a", "b")["id"])
+        .toDF("left_id", "right_id")
+    )
+
+
 def _by_next_token(placed: DataFrame) -> DataFrame:
     """Put each set in one finer bucket per token that could be the next it shares with a match."""
     skipped = F.col("skipped")
@@ -163,6 +224,8 @@ def _bucket_costs(placed: DataFrame) -> DataFrame:
     return placed.groupBy("parent", "bucket").agg(
         (n_left.cast("double") * n_right).alias("n_pairs"),
         F.sum(F.col("spare") + 1).alias("n_finer_rows"),
+        F.count("*").alias("n_sets"),
+        F.count_if(F.col("size") > _MAX_PRINTED).alias("n_long"),
     )
 
 

@@ -238,3 +238,28 @@ def test_search_ranks_its_results_without_their_texts(spark, tmp_path, monkeypat
     names = ["Ada - Red Days", "Ada - Blue", "Ada - Red"]
     assert search_results(spark, tmp_path, names, ["Red Ada"]) == {"Red Ada": [2, 0, 1]}
     assert types == {"bigint", "boolean"}
+
+
+@pytest.mark.parametrize(
+    "two_sided, tuning", [(True, {"tile_sets": 4}), (False, {"tile_sets": 9, "split_above": 3})]
+)
+def test_tiles_and_splits_lose_no_pair(spark, two_sided, tuning):
+    test_similarity_join(spark, 0.5, 1, two_sided, {"pairs_per_row": 0, **tuning})
+
+
+def test_long_sets_are_compared_in_full_only_if_nearly_similar(spark, monkeypatch):
+    join, n_compared = similarity.skew_join, []
+
+    def counting(rows, other, on, *how):
+        if on == "left_id":
+            n_compared.append(rows.count())
+        return join(rows, other, on, *how)
+
+    monkeypatch.setattr(similarity, "skew_join", counting)
+    chance = random.Random(5)
+    sets = [chance.sample(range(1500), 400) for _ in range(60)]
+    sets.append(sets[0][:280])
+    members = [(key, BOTH, token) for key, tokens in enumerate(sets) for token in tokens]
+    pairs = SimilarityJoin(0.7).pairs(spark.createDataFrame(members, ["id", "side", "token"]))
+    assert pairs.collect() == [(0, 60, 280, 0.7)]
+    assert n_compared == [1]

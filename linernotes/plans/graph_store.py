@@ -12,7 +12,7 @@ from linernotes.model import FIELD_NAMES, RECORD_ORDER
 from linernotes.operators import triples as graph
 from linernotes.operators.graphs import reachable
 from linernotes.operators.joins import skew_join
-from linernotes.operators.ordering import hash_first
+from linernotes.operators.ordering import hash_first, in_even_parts
 from linernotes.sources.filesystem import publish, require_absent
 from linernotes.sources.jsonld import load_records
 from linernotes.sources.scratch import scratch_path, stage
@@ -78,7 +78,7 @@ def changes_between(records: DataFrame, old: datetime, new: datetime) -> DataFra
 
     changes = F.array(only_in("old", "new", "delete"), only_in("new", "old", "add"))
     return (
-        records.where(F.col("exported_at") < max(old, new))
+        in_even_parts(records.where(F.col("exported_at") < max(old, new)), ["uri"])
         .groupBy(hash_first(["uri"]))
         .agg(version_at(old).alias("old"), version_at(new).alias("new"))
         .where(~F.col("old").eqNullSafe(F.col("new")))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linernotes.operators import ordering
 from linernotes.operators.ordering import (
     latest,
     max_before,
@@ -67,3 +68,14 @@ def test_batches_are_full_but_for_the_last(spark):
     batches = values_of(to_batches(tracks, ["size"]), "size", "batch_no", "n_tracks", "track_uris")
     assert [batch[2] for batch in batches] == [1, 100, 100, 1, 100, 100, 50]
     assert [uri for batch in batches for uri in batch[3]] == [uri for _, _, uri in slots]
+
+
+def test_latest_shuffles_few_versions_or_copies_of_a_hot_key(spark):
+    key = "if(id < 1000, id + 2, id % 2) AS key"
+    rows = spark.range(200_000).selectExpr(key, "if(id % 2 = 0, id, 7) AS time", "'x' AS name")
+    rows = rows.union(spark.sql("SELECT NULL, id, NULL FROM range(3000)"))
+    expected = [(None, 2999, None), (0, 199_998, "x"), (1, 7, "x")]
+    expected += [(n + 2, 7 if n % 2 else n, "x") for n in range(1000)]
+    assert latest(rows, ["key"], ["time"]).orderBy("key").collect() == expected
+    versions = rows.selectExpr("key", "struct(time, name) AS _version")
+    assert ordering._contenders(versions, ["key"]).count() < 20_000

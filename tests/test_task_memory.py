@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from linernotes.operators import entities
 from linernotes.plans import graph_store
+from linernotes.queries import QUERIES
 from linernotes.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -34,3 +36,21 @@ def test_the_editions_are_picked_after_a_shuffle(spark, awkward_data, first_step
     records = read_table(spark, awkward_data, "entity_records")
     editions = (graph_store.LAST_EDITION, graph_store.NEXT_EDITION)
     assert first_step(graph_store.changes_between(records, *editions)) == "Exchange"
+
+
+@pytest.fixture
+def snapshot_steps(first_step, monkeypatch):
+    """The `first_step` of each snapshot that is taken during the test."""
+    stage, steps = entities.stage, []
+
+    def recording(rows):
+        steps.append(first_step(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(entities, "stage", recording)
+    return steps
+
+
+def test_the_sample_picks_current_records_after_a_shuffle(spark, awkward_data, snapshot_steps):
+    QUERIES["review_graph_sample"](spark, awkward_data)
+    assert snapshot_steps == ["Exchange"]

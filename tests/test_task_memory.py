@@ -7,7 +7,8 @@ import pytest
 from linernotes.operators import entities
 from linernotes.plans import graph_store
 from linernotes.queries import QUERIES
-from linernotes.sources.tables import read_table
+from linernotes.sources.tables import read_table, read_table_stream
+from linernotes.streaming.entities import start_entity_upsert
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -54,3 +55,10 @@ def snapshot_steps(first_step, monkeypatch):
 def test_the_sample_picks_current_records_after_a_shuffle(spark, awkward_data, snapshot_steps):
     QUERIES["review_graph_sample"](spark, awkward_data)
     assert snapshot_steps == ["Exchange"]
+
+
+def test_the_stream_picks_its_winners_after_a_shuffle(spark, awkward_data, first_step, tmp_path):
+    records = read_table_stream(spark, awkward_data, "entity_records")
+    stream = start_entity_upsert(records, str(tmp_path))
+    stream.awaitTermination()
+    assert first_step(stream) == "Exchange"

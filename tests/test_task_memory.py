@@ -62,3 +62,7 @@ def test_the_stream_picks_its_winners_after_a_shuffle(spark, awkward_data, first
     stream = start_entity_upsert(records, str(tmp_path))
     stream.awaitTermination()
     assert first_step(stream) == "Exchange"
+
+
+def test_the_shape_check_picks_current_records_after_a_shuffle(spark, awkward_data, first_step):
+    assert first_step(QUERIES["entity_shape_violations"](spark, awkward_data)) == "Exchange"

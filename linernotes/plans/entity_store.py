@@ -103,6 +103,8 @@ def publish_current(records: DataFrame, output: str) -> Table:
 def open_store(records: DataFrame, location: str) -> Table:
     """The store at `location`. If there is none, it starts with the current ones of `records`."""
     store = Table(records.sparkSession, location)
+    if store.exists():
+        return store
     current = entities.current_records(records, ["type_names", *FIELD_NAMES])
     store.replace(current.select(*RECORD_COLUMNS, F.col("exported_at").alias("as_of")), commit=0)
     return store
@@ -129,7 +131,8 @@ def merge_pages(store: Table, pages: DataFrame, site: Site = DEFAULT_SITE) -> Da
         .join(store.read().select("uri", "as_of"), "uri", "left")
         .select(*RECORD_COLUMNS, F.col("fetched_at").alias("as_of"), action.alias("action"))
     )
-    store.upsert(incoming.where(F.col("action") != "stale").drop("action"), key=["uri"])
+    winners = incoming.where(F.col("action") != "stale").drop("action")
+    store.upsert(winners, key=["uri"], replaced=winners)
     return incoming.select("uri", "action")
 
 
@@ -167,7 +170,5 @@ def entity_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed feed pages into the stored entities, and say what happened to each."""
     store = open_store(read_table(spark, data_dir, "entity_records"), scratch_path(spark, "store"))
     actions = merge_pages(store, read_table(spark, data_dir, "feed_pages"))
-    merged = store.read().join(actions, "uri", "left").fillna({"action": "untouched"})
-    return merged.select(
-        "uri", kind_of().alias("kind"), "as_of", "name", "date_published", "rating_value", "action"
-    )
+    shown = ("uri", kind_of().alias("kind"), "as_of", "name", "date_published", "rating_value")
+    return store.read().select(*shown).join(actions, "uri", "left").fillna({"action": "untouched"})

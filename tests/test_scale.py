@@ -9,10 +9,10 @@ from linernotes.models import segments
 from linernotes.operators import feed
 from linernotes.operators.joins import skew_join, tiled_join
 from linernotes.operators.triples import triple_set
-from linernotes.plans import top_albums
+from linernotes.plans import entity_store, top_albums
 from linernotes.plans.artist_network import line_up_pairs
 from linernotes.queries import QUERIES
-from linernotes.sources import jsonld
+from linernotes.sources import jsonld, store
 from linernotes.sources.tables import read_table
 from tests.support import numbered, record, values_of, write_tables
 
@@ -142,3 +142,17 @@ def test_filters_do_not_multiply_the_parsing(spark, small_data, plan_of):
 
 def test_the_records_of_raw_files_are_not_shuffled(spark, export_files, plan_of, tmp_path):
     assert "Exchange" not in plan_of(jsonld.load_records(spark, export_files, str(tmp_path)))
+
+
+def test_incoming_records_are_shuffled_and_staged_once(spark, awkward_data, plan_of, monkeypatch):
+    stage, plans = store.stage, []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    for module in (entity_store, store):
+        monkeypatch.setattr(module, "stage", recording)
+    QUERIES["entity_store_upsert"](spark, awkward_data)
+    # One shuffle for the incoming records, and one for the times of the stored ones.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]

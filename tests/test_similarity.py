@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.fingerprints import fingerprint, most_shared
 from linernotes.operators import similarity
 from linernotes.operators.similarity import BOTH, LEFT, RIGHT, SimilarityJoin, similar_texts
-from linernotes.plans import search
+from linernotes.plans import matching, search
 from linernotes.queries import QUERIES
 from tests.support import rows_of, term_rows, values_of, write_tables
 
@@ -263,3 +263,22 @@ def test_long_sets_are_compared_in_full_only_if_nearly_similar(spark, monkeypatc
     pairs = SimilarityJoin(0.7).pairs(spark.createDataFrame(members, ["id", "side", "token"]))
     assert pairs.collect() == [(0, 60, 280, 0.7)]
     assert n_compared == [1]
+
+
+def test_an_artist_is_shuffled_only_once_per_rare_trigram(spark, monkeypatch):
+    by_next_token, n_placed = similarity._by_next_token, []
+
+    def counting(rows):
+        n_placed.append(by_next_token(rows).count())
+        return by_next_token(rows)
+
+    monkeypatch.setattr(similarity, "_by_next_token", counting)
+    names = invented_names(1500)
+    grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names}
+    artists = spark.createDataFrame([(n, "MusicGroup", n) for n in names], ["uri", "kind", "name"])
+    assert sorted(matching.pair_artist_names(artists).collect()) == [
+        (a, b, share)
+        for a, b in combinations(names, 2)
+        if (share := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= 0.7
+    ]
+    assert sum(n_placed) == sum(len(members) * 3 // 10 + 1 for members in grams.values())

@@ -66,3 +66,8 @@ def test_the_stream_picks_its_winners_after_a_shuffle(spark, awkward_data, first
 
 def test_the_shape_check_picks_current_records_after_a_shuffle(spark, awkward_data, first_step):
     assert first_step(QUERIES["entity_shape_violations"](spark, awkward_data)) == "Exchange"
+
+
+def test_the_sweep_picks_current_records_after_a_shuffle(spark, awkward_data, snapshot_steps):
+    QUERIES["orphan_entities"](spark, awkward_data)
+    assert snapshot_steps == ["Exchange"]

@@ -1,14 +1,19 @@
-"""No task sorts a whole split of the entity records, which is far larger in memory than on disk."""
+"""No task sorts a whole split of the entity records, which is far larger in memory than on disk.
+
+Nor does a task's share of a shuffle grow with the records.
+"""
 
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from linernotes.operators import entities
 from linernotes.plans import graph_store
 from linernotes.queries import QUERIES
 from linernotes.sources.tables import read_table, read_table_stream
 from linernotes.streaming.entities import start_entity_upsert
+from tests.support import numbered, record, values_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,3 +76,30 @@ def test_the_shape_check_picks_current_records_after_a_shuffle(spark, awkward_da
 def test_the_sweep_picks_current_records_after_a_shuffle(spark, awkward_data, snapshot_steps):
     QUERIES["orphan_entities"](spark, awkward_data)
     assert snapshot_steps == ["Exchange"]
+
+
+@pytest.fixture
+def small_tasks(settings):
+    """A session with too few partitions, and task sizes scaled down to the tests' data."""
+    settings(
+        {
+            "linernotes.shuffle.taskBytes": "200000",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        }
+    )
+
+
+def rows_per_task(rows):
+    return values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+@pytest.mark.parametrize("n_records", [5000, 20_000])
+def test_more_records_are_checked_by_more_tasks(spark, small_tasks, tmp_path, n_records):
+    nameless = numbered(record(f"artist/{n}", "MusicGroup") for n in range(n_records))
+    data_dir = write_tables(tmp_path, entity_records=nameless)
+    per_task = rows_per_task(QUERIES["entity_shape_violations"](spark, data_dir))
+    assert sum(per_task) == n_records
+    assert max(per_task) < 1500

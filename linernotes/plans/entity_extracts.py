@@ -7,6 +7,7 @@ from linernotes.functions.lists import collect_in_order, distinct_members
 from linernotes.model import FIELD_NAMES
 from linernotes.operators import entities
 from linernotes.operators.graphs import reachable
+from linernotes.operators.sizing import sized_shuffles
 from linernotes.sources import jsonld
 from linernotes.sources.filesystem import publish, require_absent
 from linernotes.sources.scratch import scratch_path, stage
@@ -77,9 +78,10 @@ def sweep_orphans(records: DataFrame, output: str) -> DataFrame:
     current = entities.snapshot(records, _WHOLE_RECORD)
     marked = _with_hops(current, F.col("kind") == "Review")
     is_live = F.col("hops").isNotNull()
-    Table(records.sparkSession, output).replace(marked.where(is_live).drop("hops"))
+    with sized_shuffles(current):
+        Table(records.sparkSession, output).replace(marked.where(is_live).drop("hops"))
+        orphans = stage(marked.where(~is_live))
 
-    orphans = stage(marked.where(~is_live))
     linked_from = (
         entities.links_of(orphans)
         .groupBy("target_uri")
@@ -99,7 +101,9 @@ def sample_reviews(records: DataFrame, output: str, share: float = 0.1, seed: in
     lot = F.pmod(F.xxhash64("uri", F.lit(seed)), F.lit(_LOTS))
     is_picked = (F.col("kind") == "Review") & (lot < share * _LOTS)
     current = entities.snapshot(records, _WHOLE_RECORD)
-    sample = stage(_with_hops(current, is_picked).where(F.col("hops").isNotNull()))
+    marked = _with_hops(current, is_picked)
+    with sized_shuffles(current):
+        sample = stage(marked.where(F.col("hops").isNotNull()))
     publish(records.sparkSession, output, lambda folder: jsonld.write_records(sample, folder))
     return sample.select("uri", "kind", "name", is_picked.alias("picked"))
 

@@ -8,12 +8,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.operators import entities
-from linernotes.plans import graph_store
+from linernotes.operators import entities, graphs
+from linernotes.plans import entity_extracts, graph_store
 from linernotes.queries import QUERIES
+from linernotes.sources.store import Table
 from linernotes.sources.tables import read_table, read_table_stream
 from linernotes.streaming.entities import start_entity_upsert
-from tests.support import numbered, record, values_of, write_tables
+from tests.support import numbered, record, review_records, values_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -103,3 +104,27 @@ def test_more_records_are_checked_by_more_tasks(spark, small_tasks, tmp_path, n_
     per_task = rows_per_task(QUERIES["entity_shape_violations"](spark, data_dir))
     assert sum(per_task) == n_records
     assert max(per_task) < 1500
+
+
+def rows_per_writing_task(written):
+    return values_of(written.groupBy(F.input_file_name()).count(), "count")
+
+
+def test_many_live_records_are_swept_by_many_tasks(spark, small_tasks, tmp_path):
+    live = [one for n in range(3000) for one in review_records(f"review/{n}")]
+    stored = numbered([*live, record("lost", "MusicGroup")])
+    records = read_table(spark, write_tables(tmp_path, entity_records=stored), "entity_records")
+    orphans = entity_extracts.sweep_orphans(records, f"{tmp_path}/live")
+    assert orphans.collect() == [("lost", "MusicGroup", None, 0)]
+    per_task = rows_per_writing_task(Table(spark, f"{tmp_path}/live").read())
+    assert sum(per_task) == len(live)
+    assert max(per_task) < 1500
+
+
+def test_many_links_are_followed_by_many_tasks(spark, small_tasks):
+    edges = spark.range(20_000).selectExpr("sha(string(id)) AS src", "md5(string(id)) AS dst")
+    settings_before = spark.conf.getAll
+    per_task = rows_per_writing_task(graphs.reachable(edges, edges.selectExpr("src AS node")))
+    assert sum(per_task) == 40_000
+    assert max(per_task) < 10_000
+    assert spark.conf.getAll == settings_before

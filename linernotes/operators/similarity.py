@@ -26,13 +26,14 @@ from linernotes.functions.lists import collect_in_order
 from linernotes.functions.numbers import ceil_div
 from linernotes.functions.text import trigrams
 from linernotes.operators.joins import skew_join, tiled_join
-from linernotes.session import shuffle_partitions
+from linernotes.operators.sizing import partitions_for, sized_shuffles
 from linernotes.sources.scratch import discard, stage
 
 LEFT, BOTH, RIGHT = -1, 0, 1
 
-# What stands for a set in a bucket.
+# What stands for a set in a bucket, and about how many bytes that takes.
 _SET = ("id", "side", "size", "print", "bitmap")
+_SET_BYTES = 128
 
 # Fingerprints hardly tell longer sets apart, so only their bitmaps can.
 _MAX_PRINTED = 64
@@ -73,20 +74,23 @@ class SimilarityJoin:
         and pairs only with the other side.
         """
         members = stage(members.withColumn("token", F.xxhash64("token")))
-        sizes = members.groupBy("id").agg(F.count("*").alias("size"))
-        large = stage(sizes.where(F.col("size") > int(self._max_listed * self._threshold)))
-        if large.isEmpty():
-            overlaps = self._listed_overlaps(members)
-        else:
-            huge = large.where(F.col("size") > self._max_listed)
-            listed = self._listed_overlaps(skew_join(members, huge, "id", "left_anti"))
-            overlaps = listed.unionByName(self._huge_overlaps(skew_join(members, large, "id")))
+        with sized_shuffles(members):
+            overlaps = self._overlaps(members)
         shared = F.col("n_shared")
         either = F.col("left_size") + F.col("right_size") - shared
         return overlaps.where(self._suffices(shared)).select(
             "left_id", "right_id", "n_shared", (shared / either).alias("similarity")
         )
 
+    def _overlaps(self, members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("id").agg(F.count("*").alias("size"))
+        large = stage(sizes.where(F.col("size") > int(self._max_listed * self._threshold)))
+        if large.isEmpty():
+            return self._listed_overlaps(members)
+        huge = large.where(F.col("size") > self._max_listed)
+        listed = self._listed_overlaps(skew_join(members, huge, "id", "left_anti"))
+        return listed.unionByName(self._huge_overlaps(skew_join(members, large, "id")))
+
     def _suffices(self, shared: Column) -> Column:
         either = F.col("left_size") + F.col("right_size") - shared
         similar = shared * self._threshold.denominator >= either * self._threshold.numerator
@@ -141,15 +145,19 @@ class SimilarityJoin:
         is_large = F.col("n_pairs") > F.col("n_finer_rows") * self._pairs_per_row
         is_large |= (F.col("n_long") > 1) & (F.col("n_pairs") > 0)
         n_tiles = ceil_div(F.col("n_sets"), self._tile_sets).alias("n_tiles")
-        large = stage(_bucket_costs(placed).where(is_large).select("bucket", n_tiles))
-        placed = skew_join(placed.select("bucket", *_SET, "shareable"), large, "bucket", "left")
+        large = stage(_bucket_costs(placed).where(is_large).select("bucket", "n_sets", n_tiles))
+        # A set is copied for every other tile of its bucket, so copies grow faster than sets.
+        n_copies = F.col("n_sets") * F.greatest(F.col("n_tiles") - 1, F.lit(1))
+        n_tasks = partitions_for(large, n_copies * _SET_BYTES)
+        tiled = large.drop("n_sets")
+        placed = skew_join(placed.select("bucket", *_SET, "shareable"), tiled, "bucket", "left")
         is_small = F.col("n_tiles").isNull()
         by_prints = most_shared("left_size", "left_print", "right_size", "right_print")
         return (
             _meetings(stage(placed.where(is_small).drop("bitmap", "n_tiles")), "bucket")
             .where(self._suffices(F.least(by_prints, "left_shareable", "right_shareable")))
             .select("left_id", "right_id")
-            .union(_candidates_in_tiles(placed.where(~is_small), self._threshold))
+            .union(_candidates_in_tiles(placed.where(~is_small), self._threshold, n_tasks))
             .distinct()
         )
 
@@ -173,7 +181,7 @@ class SimilarityJoin:
             discard(finer, split)
 
 
-def _candidates_in_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates_in_tiles(placed: DataFrame, threshold: Fraction, n_tasks: int) -> DataFrame:
     """Deal each bucket into its `n_tiles`, and filter the pairs of every two tiles in one group."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +204,7 @@ def _candidates_in_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
         placed.withColumn("step", F.explode(steps))
         .withColumns({"low_tile": F.least(own, other), "high_tile": F.greatest(own, other)})
         .select(*group, *_SET, "shareable")
-        .repartition(shuffle_partitions(placed.sparkSession), *group)
+        .repartition(n_tasks, *group)
         .groupBy(group)
         .applyInArrow(compare, placed.select(named_set.alias("a"), named_set.alias("b")).schema)
         .select(F.least("a", "b")["id"], F.greatest("a", "b")["id"])

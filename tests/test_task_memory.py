@@ -8,8 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.operators import entities, graphs
-from linernotes.plans import entity_extracts, graph_store
+from linernotes.operators import entities, graphs, similarity
+from linernotes.plans import entity_extracts, graph_store, matching
 from linernotes.queries import QUERIES
 from linernotes.sources.store import Table
 from linernotes.sources.tables import read_table, read_table_stream
@@ -128,3 +128,23 @@ def test_many_links_are_followed_by_many_tasks(spark, small_tasks):
     assert sum(per_task) == 40_000
     assert max(per_task) < 10_000
     assert spark.conf.getAll == settings_before
+
+
+def test_many_names_are_compared_by_many_tasks(spark, small_tasks, monkeypatch):
+    frame = type(spark.range(0))
+    repartition, largest_share = frame.repartition, {}
+
+    def measuring(rows, *by):
+        dealt = repartition(rows, *by)
+        if by[-1] in ("id", "high_tile"):
+            per_task = rows_per_task(dealt)
+            largest_share[by[-1]] = max(per_task) / sum(per_task)
+        return dealt
+
+    monkeypatch.setattr(frame, "repartition", measuring)
+    name = "concat(md5(string(id % 4000)), if(id < 4000, '', 's')) AS name"
+    artists = spark.range(4002).selectExpr("string(id) AS uri", "'MusicGroup' AS kind", name)
+    pairs = matching.pair_artist_names(artists)
+    assert values_of(pairs, "artist_a", "artist_b") == [("0", "4000"), ("1", "4001")]
+    assert largest_share["id"] < 0.2
+    assert largest_share["high_tile"] < 0.2

license_labels: split each text into words once, and cheaply

Symptom: The licence scan took 300 CPU seconds per GB of documents while shuffling almost nothing.
Evidence: On 0.51 GB, two stages of 78 and 69 CPU seconds each read, lower-cased and split every text, and most of a pass went into the word pattern's character ranges.
Fix: One pass splits the texts, with the separators listed singly, and keeps the places of template words for documents that can match; the index is looked up against those.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 658 -> 233 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5056 -> 896 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 6.20 GB, longest task 62 -> 26 s, peak JVM execution memory of a task 126 -> 92 MB; with hot keys, at 0.6 GB of input CPU 289 -> 208 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -3,7 +3,8 @@
 The index holds, for each template, the few words that are rarest in the corpus and where in the
 template they stand. A file's word at place p that the template has at position q says that the
 template starts at p - q. Hits that agree on a start are the evidence for a match, and each key
-phrase is compared word for word at the hit of its own rarest word. Only hits are shuffled.
+phrase is compared word for word at the hit of its own rarest word. Each text is read and split into
+words once, and only hits are shuffled.
 """
 
 import re
@@ -13,11 +14,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linernotes.functions.lists import distinct_members
 from linernotes.llm.columns import ascii_lower, document_key, literal_table, matches, text_or_empty
 from linernotes.llm.license_templates import TEMPLATES, Template
+from linernotes.session import unless_set
 from linernotes.sources.scratch import stage
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but letters and digits ends a word. They are listed singly because Java
+# looks such a list up in a table, which is several times faster than trying range after range.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # The postings of a template are the bits of one bigint. Together these bound the broadcast index.
 _MAX_POSTINGS = 63
@@ -66,12 +72,40 @@ def _postings(template: Template, frequency: Mapping[str, int], rare_words: int)
         }
 
 
+def _telling_words(template: Template) -> list[str]:
+    """Words of which every match has one: the longest of the key phrases, or without those all."""
+    required = _words(" ".join(template.key_phrases))
+    return [max(required, key=len)] if required else _template_words(template)
+
+
+def _profiles(docs: DataFrame, templates: Sequence[Template], vocabulary: list[str]) -> DataFrame:
+    """Each document's `n_words`, the `known` words that it has of `vocabulary`, and its `outline`.
+
+    The outline is its words between single spaces, with all but the known ones left blank so that
+    these keep their places. It is null for a document that lacks every template's telling words.
+    """
+    telling = sorted({word for template in templates for word in _telling_words(template)})
+    words = matches(ascii_lower(text_or_empty()), WORD)
+    known_or_null = F.transform(words, lambda word: F.when(word.isin(vocabulary), word))
+    may_match = F.exists("known", lambda word: word.isin(telling))
+    return (
+        docs.select(document_key(), known_or_null.alias("words"))
+        .withColumn("known", distinct_members("words"))
+        .select(
+            "document",
+            F.size("words").cast("long").alias("n_words"),
+            "known",
+            F.when(may_match, F.array_join("words", " ", null_replacement="")).alias("outline"),
+        )
+    )
+
+
 def _hits(files: DataFrame, index: DataFrame) -> DataFrame:
     """The postings that each word fetches; those of key phrases only where the phrase stands.
 
     The repeats of a row have the same hits, which each task merges before they are shuffled.
     """
-    # The outer form stops Spark from tokenizing each text again just to test it for emptiness.
+    # The outer form stops Spark from splitting each outline again just to test it for emptiness.
     placed = files.select("*", F.posexplode_outer("words").alias("place", "word"))
     start = F.col("place") - F.col("place_in_phrase")
     standing = F.when(start >= 0, F.slice("words", start + 1, F.array_size("phrase")))
@@ -121,10 +155,7 @@ def scan_licenses(
     if len(templates) > _MAX_TEMPLATES:
         raise ValueError(f"scan for at most {_MAX_TEMPLATES} templates at a time")
     vocabulary = sorted({word for template in templates for word in _template_words(template)})
-    files = docs.select(document_key(), matches(ascii_lower(text_or_empty()), WORD).alias("words"))
-    known = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
-    n_words = F.size("words").cast("long").alias("n_words")
-    profiles = stage(files.select("document", n_words, known.alias("known")))
+    profiles = stage(_profiles(docs, templates, vocabulary))
     # At most one count for each word of the templates is collected.
     counts = profiles.select(F.explode("known").alias("word")).groupBy("word").count()
     frequency = dict.fromkeys(vocabulary, 0) | dict(counts.collect())
@@ -134,9 +165,15 @@ def scan_licenses(
         for posting in _postings(template, frequency, rare_words)
     ]
     index = literal_table(docs.sparkSession, postings, _POSTING)
-    found = _intersect(_hits(files, index), min_score, max_drift)
+    outlines = profiles.where(F.col("outline").isNotNull())
+    files = outlines.select("document", F.split("outline", " ").alias("words"))
+    # Outlines are small on disk, so one task would otherwise hold the hits of many splits of text.
+    file_per_task = {"spark.sql.files.minPartitionNum": str(max(1, len(profiles.inputFiles())))}
+    with unless_set(docs.sparkSession, file_per_task):
+        # Written first, so that Spark knows their size and no task both gathers and joins them.
+        found = stage(_intersect(_hits(files, index), min_score, max_drift))
     return (
-        profiles.drop("known")
+        profiles.select("document", "n_words")
         .dropDuplicates(["document"])
         .join(found, "document", "left")
         .select("document.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))

@@ -83,3 +83,42 @@ def test_the_repeats_of_a_row_bring_no_further_hits(spark, as_if_large, monkeypa
 def test_a_key_phrase_must_be_in_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(documents(spark, []), [Template("x", ("absent",), "some text")])
+
+
+def test_the_texts_are_read_once(spark, tmp_path, monkeypatch):
+    stage, staged = licenses.stage, []
+    monkeypatch.setattr(licenses, "stage", lambda rows: staged.append(rows) or stage(rows))
+    documents(spark, [(1, "so CC BY-NC"), (2, "by the way")]).write.parquet(f"{tmp_path}/texts")
+    docs = spark.read.parquet(f"{tmp_path}/texts")
+    found = scan_licenses(docs)
+    texts = set(docs.inputFiles())
+    assert sum(texts <= set(step.inputFiles()) for step in (*staged, found)) == 1
+    assert {r.doc_id: [m.start for m in r.matches] for r in found.collect()} == {1: [1], 2: []}
+
+
+def test_every_ascii_character_but_letters_and_digits_ends_a_word(spark):
+    rows = [(code, chr(code).join(["x", "cc", "by", "nc"])) for code in range(0x180)]
+    found = scan_licenses(documents(spark, rows)).collect()
+    ends_a_word = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
+    assert {r.doc_id: (r.n_words, [m.start for m in r.matches]) for r in found} == {
+        code: (4, [1]) if code in ends_a_word else (1, []) for code, _ in rows
+    }
+
+
+def test_unknown_words_keep_their_places_and_empty_texts_their_rows(spark):
+    texts = [None, "", " \n", "x y cc by nc z", "cc x by nc", "cc by x", "x cc", "x y"]
+    rows = [*enumerate(texts), *enumerate(texts), (None, None)]
+    found = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [r.n_words for r in found] == [0, 0, 0, 0, 6, 4, 3, 2, 2]
+    assert [(r.doc_id, m.start) for r in found for m in r.matches] == [(3, 2)]
+
+
+def test_a_template_may_lack_key_phrases_or_be_in_any_script(spark):
+    # Both notices are made up for the test.
+    templates = [Template("free", (), "do what you like"), Template("libre", ("Œuvre libre",))]
+    texts = ["so do what you like", "une Œuvre LIBRE", "une œuvre libre"]
+    found = scan_licenses(documents(spark, enumerate(texts)), templates).collect()
+    assert sorted((r.doc_id, m.label, m.start) for r in found for m in r.matches) == [
+        (0, "free", 1),
+        (1, "libre", 1),
+    ]

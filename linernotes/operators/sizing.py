entity_conflicts: count values only for uris whose records vary

Symptom: The conflict report spilled on a large store, because each task held an entry for every uri, field and value or run that it had read.
Evidence: 2.7 million records became 8.6 million entries, 302 MB in one scanning task, for 11,482 conflicts; 26.6 million records in 128 MB splits spilled 4,858 MB (event log of a local run).
Fix: Records first meet by uri in partitions sized by their data, and only uris that vary in a field go on to be counted; hot uris, at most 1,000, skip that shuffle and are counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1162 -> 464 s, shuffle 3.90 -> 1.32 GB, spill 1.78 -> 0.00 GB, read 0.42 -> 1.26 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 738 -> 78 MB; at 6 GB of input CPU 5657 -> 1762 s, shuffle 23.81 -> 7.87 GB, spill 10.61 -> 0.00 GB, read 2.52 -> 7.58 GB, longest task 95 -> 21 s, peak JVM execution memory of a task 1476 -> 403 MB; with hot keys, at 1 GB of input CPU 1123 -> 770 s, shuffle 3.75 -> 1.85 GB, spill 1.73 -> 0.00 GB, read 0.43 -> 1.28 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 738 -> 352 MB.

@@ -21,6 +21,10 @@ _TASK_BYTES = 2**27
 _UNBUFFERED_PARTITIONS = 200
 _MAX_GROWTH = 4
 
+# A key is hot if it alone fills this share of an average partition.
+_HOT_SHARE = 0.125
+_MAX_HOT_KEYS = 1000
+
 
 def sized_sample(rows: DataFrame) -> DataFrame:
     """A few of the rows, each with roughly the `_bytes` in memory of those that it stands for."""
@@ -38,6 +42,16 @@ def partitions_for(sizes: DataFrame, n_bytes: Column | str = "_bytes") -> int:
     return max(ceil(needed), shuffle_partitions(spark))
 
 
+def hot_keys(sizes: DataFrame, key: str, n_parts: int) -> DataFrame:
+    """The keys whose `_bytes` would unbalance `n_parts` partitions; always few enough to broadcast.
+
+    Ties are broken by `key`, so that every reading of the result gives the same keys.
+    """
+    part_bytes = sizes.select(F.sum("_bytes") / n_parts).first()[0] or 0
+    hot = sizes.where(F.col("_bytes") > _HOT_SHARE * part_bytes)
+    return hot.orderBy(F.desc("_bytes"), key).limit(_MAX_HOT_KEYS).select(key)
+
+
 def sized_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
     """A block whose joins and aggregates start from enough partitions for `rows`.
 

@@ -353,3 +353,29 @@ def test_rebuilding_one_week_leaves_the_others(spark, small_data, tmp_path):
     playlists.publish_weekly_playlists(records, catalog, str(tmp_path), [first])
     assert [folder.name for folder in tmp_path.glob("commit=2/*=*")] == [f"week_start={first}"]
     assert_as_defined(table.read(), "weekly_top_playlists", small_data)
+
+
+@pytest.mark.parametrize("n_copies", [1, 2000])
+def test_conflicts_among_nulls_copies_and_reordered_lists(spark, as_if_large, tmp_path, n_copies):
+    records = [
+        record(None, "Person", 0, name="Ada"),
+        record(None, "Person", 1, name="ada"),
+        record("runless", "Person", name="") | {"run_id": None},
+        record("runless", "Person", name=" ") | {"run_id": None},
+        record("gap", "Rating", 0, rating_value=1, name="only once"),
+        record("gap", "Rating", 1),
+        record("gap", "Rating", 2, rating_value=2),
+        record("reordered", "MusicAlbum", 0, by_artist=["a", "b"]),
+        record("reordered", "MusicAlbum", 1, by_artist=["b", None, "a", "b"]),
+        record("emptied", "MusicAlbum", 0, by_artist=["a"]),
+        record("emptied", "MusicAlbum", 0, by_artist=[]),
+        record("emptied", "MusicAlbum", 0, by_artist=[None]),
+        record("blank", "Thing"),
+    ]
+    data_dir = write_tables(tmp_path, entity_records=numbered(records) * n_copies)
+    assert QUERIES["entity_conflicts"](spark, data_dir).orderBy("uri").collect() == [
+        (None, "name", 2, 2),
+        ("emptied", "by_artist", 2, 1),
+        ("gap", "rating_value", 2, 2),
+        ("runless", "name", 2, 0),
+    ]

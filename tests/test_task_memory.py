@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.operators import entities, graphs, similarity
-from linernotes.plans import entity_extracts, graph_store, matching
+from linernotes.plans import entity_extracts, entity_quality, graph_store, matching
 from linernotes.queries import QUERIES
 from linernotes.sources.store import Table
-from linernotes.sources.tables import read_table, read_table_stream
+from linernotes.sources.tables import empty_table, read_table, read_table_stream
 from linernotes.streaming.entities import start_entity_upsert
 from tests.support import numbered, record, review_records, values_of, write_tables
 
@@ -148,3 +148,35 @@ def test_many_names_are_compared_by_many_tasks(spark, small_tasks, monkeypatch):
     assert values_of(pairs, "artist_a", "artist_b") == [("0", "4000"), ("1", "4001")]
     assert largest_share["id"] < 0.2
     assert largest_share["high_tile"] < 0.2
+
+
+def test_conflicts_are_counted_only_for_uris_that_vary(spark, small_tasks, tmp_path, monkeypatch):
+    frame = type(spark.range(0))
+    group_by, n_counted = frame.groupBy, []
+
+    def measuring(rows, *by):
+        if by == ("uri", "field"):
+            n_counted.append(rows.count())
+        return group_by(rows, *by)
+
+    monkeypatch.setattr(frame, "groupBy", measuring)
+    steady = [record(f"artist/{n // 3}", "MusicGroup", n % 3, name="Ada") for n in range(6000)]
+    stored = numbered([*steady, record("artist/7", "MusicGroup", 3, name="Bea")])
+    conflicts = QUERIES["entity_conflicts"](spark, write_tables(tmp_path, entity_records=stored))
+    assert conflicts.collect() == [("artist/7", "name", 2, 4)]
+    assert 4 <= sum(n_counted) < 100
+
+
+@pytest.mark.parametrize("n_records", [20_000, 80_000])
+@pytest.mark.parametrize("hot_uri", ["various", None])
+def test_no_task_gathers_a_hot_uri_to_find_conflicts(spark, small_tasks, n_records, hot_uri):
+    number = F.col("id")
+    uri = F.when(number % 5 == 0, F.lit(hot_uri)).otherwise(F.floor(number / 5).cast("string"))
+    records = (
+        spark.range(n_records, numPartitions=n_records // 2000)
+        .select(uri.alias("uri"), number.cast("string").alias("name"))
+        .unionByName(empty_table(spark, "entity_records"), allowMissingColumns=True)
+    )
+    per_task = rows_per_task(entity_quality._suspects(records))
+    assert sum(per_task) == n_records
+    assert max(per_task) < 1500

stream_entity_upsert: store changed records without another shuffle

Symptom: The stream wrote and read 474 MB of shuffle for 0.05 GB of records.
Evidence: 92 MB of that only dealt the winning records into the table's buckets, although the stream's state had just dealt them by uri under another hash.
Fix: A new table takes the state's partitions for its buckets, so changed records are written as they lie, unsorted; existing tables keep their buckets and their streams resume as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 765 s, shuffle 4.66 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4423 -> 2696 s, shuffle 28.51 -> 22.15 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.74 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 874 -> 709 s, shuffle 4.58 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes.operators.joins import without
-from linernotes.session import shuffle_partitions
+from linernotes.session import shuffle_partitions, unless_set
 from linernotes.sources.filesystem import FileSystem, publish
 from linernotes.sources.scratch import stage
 
@@ -32,14 +32,24 @@ class Table:
     A new table gets as many buckets as the session has shuffle partitions. A change takes the next
     commit number unless one is given. A stream gives its batch id: a change whose number is taken
     is skipped and returns false, so a replay has no effect. Read the table anew after a change.
+
+    `grouped` says that new rows come staged from an aggregate by `hash_first([bucket_by])`. A new
+    table then takes that aggregate's partitions for its buckets, and so stores such rows without a
+    shuffle. A table that exists keeps the buckets it has.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, partition_by: str = "", bucket_by: str = ""
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str = "",
+        bucket_by: str = "",
+        grouped: bool = False,
     ) -> None:
         self.location = location.rstrip("/")
         self._spark, self._files = spark, FileSystem(spark, location)
         self._bucket_by, self._partition = bucket_by, "bucket" if bucket_by else partition_by
+        self._grouped = grouped and bool(bucket_by)
 
     def beside(self, name: str, **layout: str) -> "Table":
         """A working table that belongs to this one, hidden in its folder."""
@@ -94,7 +104,11 @@ class Table:
         if replaced is None:
             rows = replaced = stage(rows)
         touched = self._partitions_of(replaced)
-        rows = rows.unionByName(without(self._scan(self._commits(), touched), replaced, key))
+        kept = without(self._scan(self._commits(), touched), replaced, key)
+        if self._grouped and (layout := self._layout())["grouped"]:
+            # The write will not gather these, which the join has scattered or left in old files.
+            kept = self._placed(kept, layout).hint("rebalance", "bucket").drop("bucket")
+        rows = rows.unionByName(kept)
         if touched is None:
             return self.replace(rows, commit)
         superseded, names = [], {f"{self._partition}={value}" for value in touched}
@@ -109,16 +123,12 @@ class Table:
         number = upcoming if commit is None else commit
         if number < upcoming:
             return False
-        n_buckets = self._note()["n_buckets"] if upcoming else shuffle_partitions(self._spark)
-        note = {"number": number, "superseded": superseded, "n_buckets": n_buckets}
+        layout = self._layout()
+        note = {"number": number, "superseded": superseded, **layout}
         note["schema"] = rows.schema.jsonValue()
 
         def write(folder: str) -> None:
-            writer = rows.write
-            if column := self._partition:
-                placed = rows.withColumn(column, self._partition_value(n_buckets))
-                writer = placed.hint("rebalance", column).write.partitionBy(column)
-            writer.parquet(folder)
+            self._write(rows, folder, layout)
             self._files.write_text(f"{folder}/{_NOTE}", json.dumps(note))
             if _log.isEnabledFor(logging.INFO):
                 n_rows = self._spark.read.schema(rows.schema).parquet(folder).count()
@@ -129,6 +139,21 @@ class Table:
         self._finish_swap()
         return True
 
+    def _write(self, rows: DataFrame, folder: str, layout: dict) -> None:
+        placed = self._placed(rows, layout) if self._partition else rows
+        if self._grouped and layout["grouped"]:
+            # Each task reads about one bucket, and sorts nothing unless it meets a second.
+            bucket_per_task = {
+                "spark.sql.files.minPartitionNum": str(layout["n_buckets"]),
+                "spark.sql.maxConcurrentOutputFileWriters": "2",
+            }
+            with unless_set(self._spark, bucket_per_task):
+                placed.write.partitionBy("bucket").parquet(folder)
+        elif column := self._partition:
+            placed.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+
     def _finish_swap(self) -> None:
         """Move a change that is written into place, even if the job that began to was stopped."""
         if self._files.exists(f"{self.location}/_next"):
@@ -149,15 +174,29 @@ class Table:
         folder = folder or f"commit={self.next_commit() - 1}"
         return json.loads(self._files.read_text(f"{self.location}/{folder}/{_NOTE}"))
 
-    def _partition_value(self, n_buckets: int) -> Column:
-        if self._bucket_by:
-            return F.pmod(F.xxhash64(self._bucket_by), F.lit(n_buckets)).cast("int")
-        return F.col(self._partition)
+    def _layout(self) -> dict:
+        """How rows are dealt to buckets, which the first commit fixes for good."""
+        if not self.exists():
+            return {"n_buckets": shuffle_partitions(self._spark), "grouped": self._grouped}
+        note = self._note()
+        return {"n_buckets": note["n_buckets"], "grouped": note.get("grouped", False)}
+
+    def _placed(self, rows: DataFrame, layout: dict) -> DataFrame:
+        return rows.withColumn(self._partition, self._partition_value(layout))
+
+    def _partition_value(self, layout: dict) -> Column:
+        if not self._bucket_by:
+            return F.col(self._partition)
+        key_hash = F.xxhash64(self._bucket_by)
+        if layout["grouped"]:
+            # This is the hash by which Spark deals the groups of `hash_first` to partitions.
+            key_hash = F.hash(key_hash, self._bucket_by)
+        return F.pmod(key_hash, F.lit(layout["n_buckets"])).cast("int")
 
     def _partitions_of(self, rows: DataFrame | None) -> list | None:
         if rows is None or not self._partition:
             return None
-        value = self._partition_value(self._note()["n_buckets"])
+        value = self._partition_value(self._layout())
         return rows.select(F.collect_set(value)).first()[0]
 
     def _scan(self, commits: list[int], partitions: list | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def start_entity_upsert(
     records: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table at `output` at the current record of each uri, however late a run lands."""
-    current = Table(records.sparkSession, output, bucket_by="uri")
+    current = Table(records.sparkSession, output, bucket_by="uri", grouped=True)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         current.upsert(changed, ["uri"], batch_id, replaced=changed)

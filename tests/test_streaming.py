@@ -1,15 +1,18 @@
 """Streams give the same result whatever the order of arrival, the batches and the restarts."""
 
+import json
 import random
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from linernotes.operators.playlists import Catalog
 from linernotes.plans.crawl import count_exported
 from linernotes.sources import jsonld
 from linernotes.sources.crawl_archive import CrawlArchive
+from linernotes.sources.filesystem import FileSystem
 from linernotes.sources.store import Table, quarantine
 from linernotes.sources.tables import stream_table
 from linernotes.streaming import entities, feed, playlists, reviews
@@ -167,3 +170,49 @@ def test_a_corrected_review_leaves_its_old_day(spark, tmp_path):
     assert days_after(feed_page(1, original, hours=30)) == [("2016-10-09", 700)]
     assert days_after(feed_page(2, corrected, hours=50)) == [("2016-10-10", 500)]
     assert days_after(feed_page(3, original, hours=40)) == [("2016-10-10", 500)]
+
+
+def artists(numbers, hours):
+    return numbered(record(f"artist/{n}", "MusicGroup", hours) for n in numbers)
+
+
+def test_current_records_are_stored_without_a_further_shuffle(spark, tmp_path, monkeypatch, capsys):
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, folder):
+        if str(tmp_path) in folder:
+            writer._df.explain()
+            plans.append(capsys.readouterr().out)
+        parquet(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    job = Job(spark, tmp_path, entities.start_entity_upsert, "entity_records")
+    assert job.after(*artists(range(200), 0)).count() == 200
+    assert [plan.count("Exchange") for plan in plans] == [0]
+    assert len(list(tmp_path.glob("out/commit=*/bucket=*/part-*"))) == 8
+
+
+def test_upserts_keep_null_uris_and_do_not_pile_up_files(spark, settings, tmp_path):
+    job = Job(spark, tmp_path, entities.start_entity_upsert, "entity_records")
+    job.after(*artists(range(200), 1) * 2, record(None, "Thing", 1, name="old"))
+    settings({"spark.sql.shuffle.partitions": "5"})
+    job.after(*artists(range(150), 2), record(None, "Thing", 3))
+    stored = job.after(*artists(range(100), 3), *artists(range(200), 0), record(None, "Thing", 2))
+    assert values_of(stored, "run_id") == [1] * 50 + [2] * 50 + [3] * 101
+    assert values_of(stored.where("uri IS NULL"), "run_id", "name") == [(3, None)]
+    assert len(list(tmp_path.glob("out/commit=*/bucket=*/part-*"))) <= 2 * 8
+
+
+def test_a_stream_goes_on_in_a_table_with_plain_buckets(spark, tmp_path, monkeypatch):
+    write_text = FileSystem.write_text
+
+    def silent_on_grouping(files, path, text):
+        note = {key: value for key, value in json.loads(text).items() if key != "grouped"}
+        write_text(files, path, json.dumps(note))
+
+    job = Job(spark, tmp_path, entities.start_entity_upsert, "entity_records")
+    with monkeypatch.context() as patch:
+        patch.setattr(entities, "Table", lambda *place, **_: Table(*place, bucket_by="uri"))
+        patch.setattr(FileSystem, "write_text", silent_on_grouping)
+        job.after(*artists(range(200), 0))
+    assert values_of(job.after(*artists([7, 8], 1)), "run_id") == [0] * 198 + [1] * 2

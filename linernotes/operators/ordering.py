stream_entity_upsert: stop shuffling a hash with every record

Symptom: The stream's first shuffle, which keeps its sorts small, moved 230 MB for 0.05 GB of records.
Evidence: Each of the 2.7 million records carried the hash that chose its part as a column, which does not compress and is never read afterwards.
Fix: The shuffle computes that hash itself, and every record goes to the same part as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 765 s, shuffle 4.66 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4423 -> 2696 s, shuffle 28.51 -> 22.15 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.74 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 874 -> 709 s, shuffle 4.58 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -39,13 +39,14 @@ def in_even_parts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     compressed file is many times larger in memory. A hot key is cut wherever the input is split:
     its rows compress too well for adaptive execution to notice them.
     """
-    parts = rows.withColumn("_part", F.hash(*keys, F.spark_partition_id()))
+    part = F.hash(*keys, F.spark_partition_id())
     if rows.isStreaming:
         # A stream with state has no adaptive execution to size the parts.
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_parts = max(shuffle_partitions(rows.sparkSession), _PARTS_PER_CORE * n_cores)
-        return parts.repartition(n_parts, "_part").drop("_part")
-    return parts.hint("rebalance", "_part").drop("_part")
+        # As a column, the hash would be shuffled with every row, and it does not compress.
+        return rows.repartition(n_parts, part)
+    return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
 
 
 def _contenders(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from functools import partial
 
 import pytest
@@ -14,7 +15,7 @@ from linernotes.sources import jsonld
 from linernotes.sources.crawl_archive import CrawlArchive
 from linernotes.sources.filesystem import FileSystem
 from linernotes.sources.store import Table, quarantine
-from linernotes.sources.tables import stream_table
+from linernotes.sources.tables import read_table_stream, stream_table
 from linernotes.streaming import entities, feed, playlists, reviews
 from tests.support import (
     assert_as_defined,
@@ -216,3 +217,12 @@ def test_a_stream_goes_on_in_a_table_with_plain_buckets(spark, tmp_path, monkeyp
         patch.setattr(FileSystem, "write_text", silent_on_grouping)
         job.after(*artists(range(200), 0))
     assert values_of(job.after(*artists([7, 8], 1)), "run_id") == [0] * 198 + [1] * 2
+
+
+def test_arriving_records_are_shuffled_without_their_hash(spark, awkward_data, tmp_path, capsys):
+    records = read_table_stream(spark, awkward_data, "entity_records")
+    stream = entities.start_entity_upsert(records, str(tmp_path))
+    stream.awaitTermination()
+    stream.explain()
+    # The exchange computes the hash itself instead of reading it from a column.
+    assert re.search(r"hashpartitioning\(hash\(uri.*REPARTITION_BY_NUM", capsys.readouterr().out)
